@@ -57,9 +57,14 @@ def daily_order_forecast(
 
 
 def _expected_counts(past_days: np.ndarray, counts: np.ndarray, future_days: np.ndarray) -> np.ndarray:
-    """A ridge-penalised Poisson regression around the mean count, in which recent days weigh more."""
+    """A ridge-penalised Poisson regression around the mean count, in which recent days weigh more.
+
+    Past and forecast days are both held under a ceiling, so that one bulk import is not taken for a season or a trend.
+    """
     if not counts.any():
         return np.zeros(len(future_days))
+    ceiling = 2 * np.quantile(counts, 0.99) + 1
+    counts = np.minimum(counts, ceiling)
     terms, mean = _terms(past_days), counts.mean()
     weights = 0.5 ** (-past_days / _DAYS_PER_YEAR / _HALF_LIFE_YEARS)
     effects = np.zeros(terms.shape[1])
@@ -68,7 +73,7 @@ def _expected_counts(past_days: np.ndarray, counts: np.ndarray, future_days: np.
         curvature = (terms.T * weights * fitted) @ terms + np.eye(len(effects))
         step = np.linalg.solve(curvature, terms.T @ (weights * (counts - fitted)) - effects)
         effects += step / max(1.0, np.abs(terms @ step).max())
-    return mean * np.exp(_terms(future_days) @ effects)
+    return np.minimum(mean * np.exp(_terms(future_days) @ effects), ceiling)
 
 
 def _terms(days: np.ndarray) -> np.ndarray:

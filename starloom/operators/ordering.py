@@ -7,6 +7,7 @@ each slice, and add what the earlier slices hold from a summary of one row per g
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,6 +100,11 @@ def with_counts_below(df: DataFrame, group_by: Sequence[str], scores: Mapping[st
     return result.drop(*(f"_{name}" for name in scores))
 
 
+def descending(name: str) -> Column:
+    """A score for ``with_counts_below`` that reverses a column's order, in which Spark puts NaN above every number."""
+    return -F.nanvl(F.col(name).cast("double"), F.lit(math.inf))
+
+
 def _sum_before(measure: str, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> Column:
     earlier = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(measure).over(earlier), F.lit(0))

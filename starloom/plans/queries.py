@@ -17,7 +17,7 @@ from starloom.operators.conform import labelled, literal_frame, stack
 from starloom.operators.joins import lookup_join
 from starloom.plans import orders
 from starloom.plans.incremental import IncrementalFact, Load
-from starloom.plans.ingest import AUDIT_LOG_TABLE, LOADED, backfill, ingest, ingest_with_audit
+from starloom.plans.ingest import AUDIT_LOG_TABLE, LOADED, OUTCOME_LAYOUT, backfill, ingest, ingest_with_audit
 from starloom.plans.rebuild import REBUILT_TABLES, export_warehouse, rebuild_warehouse
 from starloom.plans.refresh import refresh_warehouse, upsert_star
 from starloom.plans.schema import (
@@ -124,7 +124,7 @@ def audited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("audit_records"), F.count_if(F.col("status") == FAILED).alias("failed_records"))
     )
     return (
-        literal_frame(spark, outcomes, "db_name string, table_name string, outcome string, error string")
+        literal_frame(spark, outcomes, OUTCOME_LAYOUT)
         .join(F.broadcast(stored), "table_name", "left")
         .join(F.broadcast(audited), "table_name", "left")
         .select("db_name", "table_name", "outcome", "snapshot_rows", "audit_records", "failed_records")

@@ -56,6 +56,6 @@ def hot_keys(tables: NamedTables, key_columns: Mapping[str, Sequence[str]], min_
         .groupBy(*COLUMN_KEY, "key_value")
         .agg(F.count("*").alias("count_estimate"))
         .withColumn("value_count", F.sum("count_estimate").over(Window.partitionBy(*COLUMN_KEY)))
-        .where(F.isnotnull("key_value") & (F.col("count_estimate") >= F.floor(F.col("value_count") * min_share)))
+        .where(F.isnotnull("key_value") & (F.col("count_estimate") / F.col("value_count") >= min_share))
         .select(*COLUMN_KEY, "key_value", "value_count", "count_estimate")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from starloom.quality.chain import FAILED, PASSED, SKIPPED, Check, build_checks
 from starloom.quality.rule_sets import RuleSet, TableRules
 from starloom.quality.rules import ColumnRules
 from starloom.sources.catalog import Tables
+from starloom.sources.lake import RUN_DATE, Lake
 from starloom.steps import run_each
 
 ALL = "ALL"
+REPORT_TABLE = ("quality", "report")
 
 _CHECK_LAYOUT = "column_name string, step int, role_type string, rule_name string"
 
@@ -95,6 +98,12 @@ def quality_report(counts: DataFrame) -> DataFrame:
     )
 
 
+def store_report(counts: DataFrame, lake: Lake, run_date: date) -> DataFrame:
+    """Make the quality report the lake's ``REPORT_TABLE`` for that date, and return it as stored."""
+    lake.replace(quality_report(counts), *REPORT_TABLE, run_date)
+    return lake.snapshot(*REPORT_TABLE, run_date).drop(RUN_DATE)
+
+
 def sample_failures(failures: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``size`` different failing rows per check, with the exact number of them, from failed audit records.
 

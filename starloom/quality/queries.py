@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import labelled, stack
-from starloom.quality.audit import across_tables, audit_log, check_counts, quality_report, sample_failures
+from starloom.quality.audit import across_tables, audit_log, check_counts, quality_report, sample_failures, store_report
 from starloom.quality.chain import FAILED, PASSED, SKIPPED, SUCCESS, build_checks, clean, clean_with_status
 from starloom.quality.email_rules import EMAIL_RULES
 from starloom.quality.quarantine import ACCEPTED, QUARANTINED, quarantine
 from starloom.quality.rule_sets import AUDIT_RULES, COLUMN_RULES, rules_for
 from starloom.quality.rules import VALIDATOR, Rule, fall_back_to, fill_unknown, fill_zero, is_positive, not_null
 from starloom.sources.catalog import DATED_TABLES, DEFAULT_TRACK_PRICE, YEAR_END
-from starloom.sources.lake import RUN_DATE, Lake
+from starloom.sources.lake import Lake
 from starloom.sources.raw import EXTRACT_DATE, RawZone
 from starloom.workspace import new_folder
 
@@ -93,8 +93,7 @@ def filter_audit_status(spark: SparkSession, data_dir: str, status: str = FAILED
 def dq_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = YEAR_END) -> DataFrame:
     """The quality report over both sources, stored in the lake under the run date and returned as stored."""
     lake = Lake(spark, lake_dir or new_folder(spark, "lake"))
-    lake.replace(quality_report(_current_check_counts(spark, data_dir)), "quality", "report", run_date)
-    return lake.snapshot("quality", "report", run_date).drop(RUN_DATE)
+    return store_report(_current_check_counts(spark, data_dir), lake, run_date)
 
 
 def dq_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:

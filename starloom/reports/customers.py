@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, month_label, month_start, on_days
 from starloom.functions.measures import money_total
-from starloom.operators.ordering import with_counts_below
+from starloom.operators.ordering import descending, with_counts_below
 from starloom.plans import orders
 from starloom.plans.schema import CALENDAR_START
 from starloom.profiling.estimates import distinct_sketch
@@ -44,7 +44,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = YEAR_E
             money_total("net_sales").alias("net_sales"),
         )
     )
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("net_sales")}
+    merits = {"r_score": descending("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("net_sales")}
     return with_counts_below(customers, ["source_system_id"], merits).select(
         orders.warehouse_key("customer_id").alias("customer_id"),
         "recency_days",

@@ -9,7 +9,7 @@ from starloom.functions.keys import prefixed_key
 from starloom.functions.measures import money_total
 from starloom.operators import hierarchy
 from starloom.operators.conform import stack
-from starloom.operators.ordering import with_counts_below
+from starloom.operators.ordering import descending, with_counts_below
 from starloom.plans import orders
 from starloom.sources.catalog import FOOD, MUSIC, SYSTEMS
 from starloom.sources.raw import RawZone
@@ -56,7 +56,7 @@ def employee_sales_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total("net_sales").alias("net_sales"),
         )
     )
-    return with_counts_below(scores, league, {"sellers_ahead": -F.col("net_sales")}).select(
+    return with_counts_below(scores, league, {"sellers_ahead": descending("net_sales")}).select(
         *league,
         orders.warehouse_key("employee_id").alias("employee_id"),
         "order_count",

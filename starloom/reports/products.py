@@ -37,10 +37,11 @@ def top_products_per_group(spark: SparkSession, data_dir: str, count: int = 10)
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food products in order of net sales, classed A, B or C by how much of all sales the better ones already hold."""
-    sales = _product_sales(orders.mart_lines(RawZone(spark, data_dir).current, [FOOD])).where("net_sales > 0")
+    sales = _product_sales(orders.mart_lines(RawZone(spark, data_dir).current, [FOOD]))
     # Decimal running totals are exact, so a class boundary does not depend on how the rows were partitioned.
     measured = sales.withColumns({"products": F.lit(1), "sales": F.col("net_sales").try_cast("decimal(28,4)")})
-    ranked = with_running_totals(measured, [F.desc("net_sales"), "product_id"], ["products", "sales"], ["source_system_id"])
+    sellers = measured.where("product_id IS NOT NULL AND sales > 0")
+    ranked = with_running_totals(sellers, [F.desc("sales"), "product_id"], ["products", "sales"], ["source_system_id"])
     before, whole = F.col("sales_before"), F.col("sales_total").cast("double")
     share_before = before / whole
     return ranked.select(

@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.columns import quoted
 
 
+def qualified_tables(sources: Mapping[str, Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+    """The tables of all sources under the names ``<alias>_<table>``, with spaces as underscores."""
+    return {
+        f"{alias}_{name}".replace(" ", "_"): table for alias, tables in sources.items() for name, table in tables.items()
+    }
+
+
 def query_sources(spark: SparkSession, sources: Mapping[str, Mapping[str, DataFrame]], query: str) -> DataFrame:
-    """Run a Spark SQL query in which each source's tables are called ``<alias>_<table>``.
+    """Run a Spark SQL query over the sources' tables under their qualified names.
 
-    Spaces in table names become underscores. The views exist only while the query is resolved, and a name that the
-    session already uses for a view is an error rather than overwritten.
+    The names are common table expressions around the query, so they do not touch the session's views.
     """
-    created = []
-    try:
-        for alias, tables in sources.items():
-            for name, table in tables.items():
-                view = f"{alias}_{name.replace(' ', '_')}"
-                table.createTempView(quoted(view))
-                created.append(view)
-        return spark.sql(query)
-    finally:
-        for view in created:
-            spark.catalog.dropTempView(view)
+    named = qualified_tables(sources)
+    definitions = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{n}}})" for n, name in enumerate(named))
+    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} (\n{body}\n)", **{f"table_{n}": table for n, table in enumerate(named.values())})

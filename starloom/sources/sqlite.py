@@ -85,10 +85,11 @@ def read_sqlite(
     return scanned.select(*(column(name).try_cast(reading.spark_type).alias(name) for name, reading in readings.items()))
 
 
-def list_sqlite_tables(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
-    """The names of a database's own tables."""
-    statement = r"SELECT name, type FROM sqlite_master WHERE type = ? AND name NOT LIKE 'sqlite\_%' ESCAPE '\'"
-    return sorted(name for name, _ in _query_first_file(*_open_files(spark, paths), statement, "table"))
+def read_sqlite_database(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, DataFrame]:
+    """Every table of a database by name, leaving out SQLite's own."""
+    listing = "SELECT name, type FROM sqlite_master WHERE type = ? AND substr(name, 1, 7) != 'sqlite_' ORDER BY name"
+    tables = _query_first_file(*_open_files(spark, paths), listing, "table")
+    return {name: read_sqlite(spark, paths, name) for name, _ in tables}
 
 
 class SqliteSources:
@@ -162,7 +163,9 @@ def _query_first_file(databases: DataFrame, mounted: bool, statement: str, argum
 def _splits(databases: DataFrame, mounted: bool, bytes_per_task: int) -> DataFrame:
     if not mounted:
         return databases.select("path", "content", F.lit(0).alias("part"), F.lit(1).alias("parts"))
-    sized = databases.select("path", F.ceil(F.col("length") / bytes_per_task).alias("parts"))
+    # Unlike the plain path column, this one is percent-encoded, as SQLite needs a URI to be.
+    uri = F.col("_metadata.file_path").alias("path")
+    sized = databases.select(uri, F.ceil(F.col("length") / bytes_per_task).alias("parts"))
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     splits = sized.select("*", part.alias("part"), F.lit(None).cast("binary").alias("content"))
     return splits.repartition(splits.count())

@@ -14,6 +14,7 @@ from starloom.sources.raw import LANDED_AT
 from starloom.streaming.deliveries import DELIVERY_SCHEMAS, to_parquet
 
 _NO_LINES_SALT = -1
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def match_lines(
@@ -37,11 +38,12 @@ def match_lines(
     offered = headers.withColumn("salt", F.explode(header_salts)).select(
         F.struct("order_id", "salt").alias("header_key"), "customer_id", "order_date", as_utc_instant(LANDED_AT).alias("header_landed")
     )
-    reach = f"INTERVAL {within_hours:d} HOURS"
+    # Spark expires state by the first condition, whose intervals bend with daylight saving. The second is exact.
+    reach = F.expr(f"INTERVAL {within_hours + 2:d} HOURS")
+    near = F.col("header_landed").between(F.col("line_landed") - reach, F.col("line_landed") + reach)
+    in_time = F.abs(F.unix_micros("header_landed") - F.unix_micros("line_landed")) <= within_hours * _MICROS_PER_HOUR
     joined = waiting.withWatermark("line_landed", disorder).join(
-        offered.withWatermark("header_landed", disorder),
-        F.expr(f"key = header_key AND header_landed >= line_landed - {reach} AND header_landed <= line_landed + {reach}"),
-        "left",
+        offered.withWatermark("header_landed", disorder), (F.col("key") == F.col("header_key")) & near & in_time, "left"
     )
     outcomes = joined.select("line_id", "key.order_id", F.isnotnull("header_key").alias("matched"), "customer_id", "order_date")
     return to_parquet(outcomes.where("matched OR line_id IS NOT NULL"), target_dir)
