@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_join, shuffle_partitions
+from starloom.operators.joins import lookup_join
+from starloom.operators.sizing import shuffle_partitions
 from starloom.workspace import materialize
 
 TILE_WIDTH = 512

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import fits_broadcast, shuffle_partitions
 from starloom.workspace import materialize_counting
 
 _SAMPLE_FRACTION = 0.01
@@ -39,18 +40,12 @@ def lookup_join(
         lookup = lookup.withColumnsRenamed({name: name + suffix for name in clashes})
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot, hot_count = materialize_counting(_hot_keys(rows if keys_like is None else keys_like, keys), F.lit(True))
-    return _salted_join(rows, lookup, keys, how, hot) if hot_count else rows.join(lookup, keys, how)
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size that Spark derives from ``df``'s files is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed_rows = rows if keys_like is None else keys_like
+    if not fits_broadcast(keyed_rows):
+        hot, hot_count = materialize_counting(_hot_keys(keyed_rows, keys), F.lit(True))
+        if hot_count:
+            return _salted_join(rows, lookup, keys, how, hot)
+    return rows.join(lookup, keys, how)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -287,9 +287,8 @@ FROM {current("music_customers")}
 PADDED_SELLER_KEYS = f"SELECT order_id, employee_id, {_padded('N', 'employee_id')} AS employee_key FROM food_orders"
 
 SALES_KEYS_WITHOUT_COLLISIONS = f"""
-SELECT count(DISTINCT (source_system_id, order_id, product_id)) AS key_count, key_count AS hash_count,
-       0::BIGINT AS collisions
-FROM ({DELIVERED_LINES})
+SELECT count(DISTINCT ({_FACT_KEY})) AS key_count, key_count AS hash_count, 0::BIGINT AS collisions
+FROM ({STAGED_FACT})
 """
 
 CONTACT_NAME_PARTS = f"""

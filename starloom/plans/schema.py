@@ -68,6 +68,7 @@ DIM_PRODUCTS = MartTable(
 )
 
 # Keyed by the parts of sales_key rather than by the hash itself, so that a collision can never drop a sale.
+# The most selective part comes first, because Spark sorts fastest when a key's first bytes decide.
 FACT_ORDERS = MartTable(
     "fact_orders",
     {
@@ -81,7 +82,7 @@ FACT_ORDERS = MartTable(
         "discount": "double",
         "sales_amount": "double",
     },
-    key=("source_system_id", "source_order_id", "product_id"),
+    key=("source_order_id", "product_id", "source_system_id"),
 )
 
 DIMENSIONS = (DIM_SOURCE_SYSTEM, DIM_DATE, DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starloom.functions.dates import calendar_parts, date_key, day_of, parse_date
-from starloom.functions.keys import hash_key, numeric_foreign_key, padded_key, prefixed_key
+from starloom.functions.keys import numeric_foreign_key, padded_key, prefixed_key
 from starloom.functions.measures import gross_amount, sales_amount
 from starloom.functions.missing import NOT_APPLICABLE, UNKNOWN
 from starloom.functions.text import full_name, split_name
 from starloom.operators.conform import columns_of_type, conform, fill_missing_text, labelled, stack
 from starloom.plans import orders
-from starloom.plans.star import with_list_name
+from starloom.plans.schema import FACT_ORDERS
+from starloom.plans.star import Star, with_list_name
 from starloom.plans.unified import raw_customers
 from starloom.sources.catalog import FOOD, MUSIC
 from starloom.sources.raw import RawZone
@@ -49,9 +50,8 @@ def padded_seller_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's distinct keys and distinct hashes. While they agree, readers can use ``sales_key`` as a row id."""
-    delivered = orders.all_lines(RawZone(spark, data_dir).current).select(*orders.LINE_KEY).distinct()
-    sales_key = hash_key("source_system_id", orders.warehouse_key("order_id"), orders.warehouse_key("product_id"))
-    counts = delivered.agg(F.count("*").alias("key_count"), F.count_distinct(sales_key).alias("hash_count"))
+    keys = Star(spark, RawZone(spark, data_dir).current).order_lines().select("sales_key", *FACT_ORDERS.key).distinct()
+    counts = keys.agg(F.count("*").alias("key_count"), F.count_distinct("sales_key").alias("hash_count"))
     return counts.withColumn("collisions", F.col("key_count") - F.col("hash_count"))
 
 

@@ -18,6 +18,7 @@ from starloom.operators.ordering import with_sequence
 from starloom.plans import orders, schema
 from starloom.sources.catalog import DEFAULT_TRACK_PRICE, FOOD, MUSIC, SYSTEMS, SourceSystem, Tables
 from starloom.sources.mart import MartTable
+from starloom.steps import run_each
 
 # How the product dimension labels each source's products.
 TRACK_TYPE, TRACK_CATEGORY, FOOD_TYPE = "Digital Music Track", "Music", "Food & Beverage Item"
@@ -95,7 +96,7 @@ class Star:
 
     def order_lines(self) -> DataFrame:
         """A fact row, with its ``line_id``, for every delivered line whose order exists."""
-        return stack(self.order_lines_of(system) for system in SYSTEMS)
+        return stack(run_each(self.spark, self.order_lines_of, SYSTEMS))
 
     def order_lines_of(self, system: SourceSystem) -> DataFrame:
         joined = orders.with_header(orders.lines(self.tables, system), orders.headers_with_seller(self.tables, system))

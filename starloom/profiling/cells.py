@@ -1,61 +1,96 @@
-"""Tables turned into one row per cell, so that one aggregate serves any number of columns."""
+"""Two ways to compute a statistic for every column of several tables in one pass over each.
+
+Statistics of fixed size are aggregates side by side. Those that group by value first turn the tables into one row
+per cell, where a small integer names the column, since that hashes and shuffles far more cheaply than its names.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from starloom.functions.columns import quoted
+from starloom.functions.columns import column
 from starloom.functions.missing import nan_to_null
-from starloom.operators.conform import columns_of_type, labelled, literal_frame, stack
+from starloom.operators.conform import literal_frame, stack
 
 NamedTables = Mapping[str, DataFrame]
 
 COLUMN_KEY = ["table_name", "column_name"]
 
 
-def describe_columns(tables: NamedTables) -> DataFrame:
-    """One row per column, from the schemas alone: its position from 1, its type and whether that is a number."""
-    rows = [
-        (name, field.name, position, field.dataType.simpleString(), isinstance(field.dataType, NumericType))
-        for name, table in tables.items()
-        for position, field in enumerate(table.schema, start=1)
-    ]
-    layout = "table_name string, column_name string, column_position int, data_type string, is_numeric boolean"
-    return literal_frame(next(iter(tables.values())).sparkSession, rows, layout)
-
-
-def numeric_cells(tables: NamedTables) -> DataFrame:
-    """The cells of all numeric columns as a double ``value``, which is null where the cell is null or NaN."""
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for name, table in tables.items():
-        if numeric := columns_of_type(table, NumericType):
-            doubles = table.selectExpr(*(f"CAST({quoted(c)} AS double) AS {quoted(c)}" for c in numeric))
-            parts.append(_unpivot(name, doubles, numeric))
-    return _stack_cells(parts or [literal_frame(spark, [], "table_name string, column_name string, value double")])
-
-
-def cells_by_type(tables: NamedTables, by: Sequence[str] = ()) -> list[DataFrame]:
-    """The cells of all columns but ``by``, in one frame per data type so that no value is converted. NaN becomes null."""
-    parts = defaultdict(list)
-    for name, table in tables.items():
-        columns = defaultdict(list)
-        for field in table.schema:
-            if field.name not in by:
-                columns[field.dataType].append(field.name)
-        for data_type, names in columns.items():
-            parts[data_type].append(_unpivot(name, table, names, by))
-    return [_stack_cells(frames) for frames in parts.values()]
-
-
-def _unpivot(name: str, table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    return labelled(table.unpivot(list(by), [quoted(c) for c in columns], "column_name", "value"), table_name=name)
-
-
-def _stack_cells(parts: list[DataFrame]) -> DataFrame:
-    cells = stack(parts)
-    return cells.withColumn("value", nan_to_null(cells["value"], cells.schema["value"].dataType))
+class ProfiledColumn(NamedTuple):
+    number: int
+    table: str
+    name: str
+    position: int
+    data_type: DataType
+
+    @property
+    def value(self) -> Column:
+        """The column with NaN as null."""
+        return nan_to_null(column(self.name), self.data_type)
+
+
+class ColumnSet:
+    """The columns of some tables that are of type ``kind``, apart from the grouping columns ``by``."""
+
+    def __init__(self, tables: NamedTables, kind: type[DataType] = DataType, by: Sequence[str] = ()) -> None:
+        self.tables = tables
+        self.by = list(by)
+        found = sorted(
+            (table_name, field.dataType.simpleString(), position, field)
+            for table_name, table in tables.items()
+            for position, field in enumerate(table.schema, start=1)
+            if isinstance(field.dataType, kind) and field.name not in by
+        )
+        # Sorted by table and type, so that the columns that are read together have consecutive numbers.
+        self.columns = [
+            ProfiledColumn(number, table_name, field.name, position, field.dataType)
+            for number, (table_name, _, position, field) in enumerate(found)
+        ]
+
+    def aggregate(self, statistic: Callable[[ProfiledColumn], Column]) -> DataFrame:
+        """One row per column, even of an empty table: ``column_no``, ``row_count``, ``value_count`` and the ``result``."""
+
+        def of_table(table: DataFrame, columns: list[ProfiledColumn]) -> DataFrame:
+            figures = (F.struct(F.count(c.value).alias("value_count"), statistic(c).alias("result")) for c in columns)
+            wide = table.agg(F.count("*").alias("row_count"), F.array(*figures).alias("figures"))
+            return _explode(wide, ["row_count"], F.col("figures"), columns).select("column_no", "row_count", "value.*")
+
+        return stack(itertools.starmap(of_table, self._runs(lambda c: c.table)))
+
+    def as_doubles(self) -> DataFrame:
+        """One row per cell: ``column_no`` and the ``value`` as a double."""
+        return stack(
+            _explode(table, self.by, F.array(*(c.value.cast("double") for c in columns)), columns)
+            for table, columns in self._runs(lambda c: c.table)
+        )
+
+    def by_type(self) -> list[DataFrame]:
+        """One row per cell, in one frame per data type so that no ``value`` is converted."""
+        frames: dict[DataType, list[DataFrame]] = {}
+        for table, columns in self._runs(lambda c: (c.table, c.data_type)):
+            cells = _explode(table, self.by, F.array(*(c.value for c in columns)), columns)
+            frames.setdefault(columns[0].data_type, []).append(cells)
+        return [stack(same_type) for same_type in frames.values()]
+
+    def named(self, per_column: DataFrame) -> DataFrame:
+        """Replace ``column_no`` by ``table_name``, ``column_name``, ``column_position`` and ``data_type``."""
+        rows = [(c.number, c.table, c.name, c.position, c.data_type.simpleString()) for c in self.columns]
+        layout = "column_no int, table_name string, column_name string, column_position int, data_type string"
+        names = literal_frame(per_column.sparkSession, rows, layout)
+        return F.broadcast(names).join(per_column, "column_no").drop("column_no")
+
+    def _runs(self, key: Callable[[ProfiledColumn], object]) -> list[tuple[DataFrame, list[ProfiledColumn]]]:
+        runs = (list(run) for _, run in itertools.groupby(self.columns, key))
+        return [(self.tables[run[0].table], run) for run in runs]
+
+
+def _explode(df: DataFrame, keep: Sequence[str], values: Column, columns: list[ProfiledColumn]) -> DataFrame:
+    exploded = df.select(*keep, F.posexplode(values).alias("position", "value"))
+    return exploded.selectExpr(*keep, f"position + {columns[0].number} AS column_no", "value")

@@ -12,24 +12,14 @@ from starloom.functions.columns import column
 from starloom.functions.measures import total
 from starloom.functions.missing import nan_to_null
 from starloom.operators.conform import labelled, stack
-from starloom.profiling.cells import COLUMN_KEY, NamedTables, cells_by_type, describe_columns
+from starloom.profiling.cells import COLUMN_KEY, ColumnSet, NamedTables
 
 
 def inventory(tables: NamedTables) -> DataFrame:
     """Every column with its position and type, its table's rows, and its values that are neither null nor NaN."""
-    counts = stack(
-        table.agg(F.count("*").alias("row_count"), F.array(*map(F.count, _without_nan(table))).alias("present")).select(
-            F.lit(name).alias("table_name"), "row_count", "present"
-        )
-        for name, table in tables.items()
-    )
-    return counts.join(F.broadcast(describe_columns(tables)), "table_name").select(
-        *COLUMN_KEY,
-        "column_position",
-        "data_type",
-        "row_count",
-        F.element_at("present", F.col("column_position")).alias("non_null_count"),
-    )
+    columns = ColumnSet(tables)
+    counts = columns.aggregate(lambda _: F.lit(None)).drop("result")
+    return columns.named(counts).withColumnRenamed("value_count", "non_null_count")
 
 
 def duplicate_rows(tables: NamedTables) -> DataFrame:
@@ -50,17 +40,18 @@ def value_counts(tables: NamedTables, by: Sequence[str] = ()) -> DataFrame:
 
     Distinct values leave out the missing ones. Duplicates are the rows that repeat a value, missing being one value.
     """
-    column_key = ["table_name", *by, "column_name"]
+    columns, group = ColumnSet(tables, by=by), ["column_no", *by]
     frequencies = stack(
-        cells.groupBy(*column_key, "value").count().select(*column_key, F.isnull("value").alias("is_missing"), "count")
-        for cells in cells_by_type(tables, by)
+        cells.groupBy(*group, "value").count().select(*group, F.isnull("value").alias("is_missing"), "count")
+        for cells in columns.by_type()
     )
-    return frequencies.groupBy(*column_key).agg(
+    counts = frequencies.groupBy(*group).agg(
         F.sum("count").alias("row_count"),
         total(F.when(F.col("is_missing"), F.col("count"))).alias("missing_count"),
         F.count_if(~F.col("is_missing")).alias("distinct_count"),
         F.sum(F.col("count") - 1).alias("duplicate_count"),
     )
+    return columns.named(counts)
 
 
 def missing_rate_drift(tables: NamedTables, over: str, tolerance: Fraction = Fraction(2, 100)) -> DataFrame:
@@ -73,7 +64,7 @@ def missing_rate_drift(tables: NamedTables, over: str, tolerance: Fraction = Fra
     drifted = moved * tolerance.denominator > rows * rows_before * tolerance.numerator
     return (
         value_counts(tables, by=[over])
-        .drop("duplicate_count")
+        .select("table_name", over, "column_name", "row_count", "missing_count", "distinct_count")
         .withColumn("missing_rate", F.col("missing_count") / F.col("row_count"))
         .withColumn("previous_missing_rate", F.lag("missing_rate").over(timeline))
         .withColumn("drifted", F.coalesce(drifted, F.lit(False)))

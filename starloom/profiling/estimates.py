@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import as_column, column
 from starloom.operators.conform import labelled, stack
-from starloom.profiling.cells import COLUMN_KEY, NamedTables, cells_by_type, describe_columns
+from starloom.profiling.cells import COLUMN_KEY, ColumnSet, NamedTables
 
 # 2^14 registers take 16 kB at most and give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -25,15 +25,11 @@ def distinct_sketch(value: Column | str) -> Column:
 
 def estimate_distinct(tables: NamedTables) -> DataFrame:
     """Per column, the exact ``row_count`` and ``missing_count``, and an estimate of the other distinct values."""
-    estimates = stack(
-        cells.groupBy(*COLUMN_KEY).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("value")).alias("missing_count"),
-            F.hll_sketch_estimate(distinct_sketch("value")).alias("distinct_estimate"),
-        )
-        for cells in cells_by_type(tables)
+    columns = ColumnSet(tables)
+    estimates = columns.aggregate(lambda profiled: F.hll_sketch_estimate(distinct_sketch(profiled.value)))
+    return columns.named(estimates).selectExpr(
+        *COLUMN_KEY, "row_count", "row_count - value_count AS missing_count", "result AS distinct_estimate"
     )
-    return describe_columns(tables).select(*COLUMN_KEY).join(F.broadcast(estimates), COLUMN_KEY, "left").fillna(0)
 
 
 def hot_keys(tables: NamedTables, key_columns: Mapping[str, Sequence[str]], min_share: float = 0.01) -> DataFrame:

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starloom.functions.columns import column
 from starloom.functions.missing import nan_to_null
+from starloom.operators.conform import literal_frame
 from starloom.operators.joins import lookup_join
 from starloom.operators.quantiles import exact_quantiles
-from starloom.profiling.cells import COLUMN_KEY, NamedTables, describe_columns, numeric_cells
+from starloom.operators.sizing import spread_if_small
+from starloom.profiling.cells import COLUMN_KEY, ColumnSet, NamedTables, ProfiledColumn
 from starloom.workspace import materialize
 
 FENCE_WIDTH = 1.5
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
+_FIGURES = (*QUARTILES, "lower_bound", "upper_bound")
+_REPORT_LAYOUT = (
+    "table_name string, column_name string, row_count bigint, value_count bigint, q1 double, q3 double, "
+    "lower_bound double, upper_bound double, outlier_count bigint"
+)
+
 
 def column_outliers(tables: NamedTables, rank_error: float | None = None) -> DataFrame:
     """Per numeric column: ``row_count``, ``value_count``, the quartiles, the fences and the ``outlier_count``.
@@ -24,32 +33,25 @@ def column_outliers(tables: NamedTables, rank_error: float | None = None) -> Dat
     Quartiles are exact. With ``rank_error`` they come from a sketch in a single pass and may be off by that share of
     the values; outliers are still counted exactly against the fences returned. A column without values has no fences.
     """
-    cells = numeric_cells(tables)
-    if rank_error is None:
-        quartiles = exact_quantiles(cells, COLUMN_KEY, "value", QUARTILES)
-    else:
-        sketched = F.approx_percentile("value", list(QUARTILES.values()), round(1 / rank_error))
-        quartiles = cells.groupBy(*COLUMN_KEY).agg(*(sketched[n].alias(name) for n, name in enumerate(QUARTILES)))
-    counts = (
-        cells.join(F.broadcast(_with_fences(quartiles)), COLUMN_KEY, "left")
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("value_count"),
-            *(F.first(name).alias(name) for name in (*QUARTILES, "lower_bound", "upper_bound")),
-            F.count_if(F.expr("value < lower_bound OR value > upper_bound")).alias("outlier_count"),
-        )
-    )
-    columns = describe_columns(tables).where("is_numeric").select(*COLUMN_KEY)
-    return columns.join(F.broadcast(counts), COLUMN_KEY, "left").fillna(0, ["row_count", "value_count", "outlier_count"])
+    numeric = ColumnSet(tables, NumericType)
+    if not numeric.columns:
+        return literal_frame(next(iter(tables.values())).sparkSession, [], _REPORT_LAYOUT)
+    quartiles = _exact_quartiles(numeric) if rank_error is None else _sketched_quartiles(tables, rank_error)
+    fences = {row.column_no: row for row in _with_fences(quartiles).collect()}
+
+    def judged(profiled: ProfiledColumn) -> Column:
+        found = fences.get(profiled.number, dict.fromkeys(_FIGURES))
+        outliers = F.count_if(_outside(profiled.value, found["lower_bound"], found["upper_bound"]))
+        return F.struct(*(F.lit(found[name]).cast("double").alias(name) for name in _FIGURES), outliers.alias("outlier_count"))
+
+    return numeric.named(numeric.aggregate(judged)).select(*COLUMN_KEY, "row_count", "value_count", "result.*")
 
 
 def outlier_rows(df: DataFrame, name: str) -> DataFrame:
     """The rows whose column ``name`` lies strictly outside that column's exact fences. Missing values never do."""
-    quartiles = exact_quantiles(numeric_cells({"": df.select(column(name))}), COLUMN_KEY, "value", QUARTILES)
+    quartiles = _exact_quartiles(ColumnSet({"": df.select(column(name))}))
     lower, upper = _with_fences(quartiles).select("lower_bound", "upper_bound").first() or (None, None)
-    value = nan_to_null(column(name).cast("double"))
-    return df.where((value < lower) | (value > upper))
+    return df.where(_outside(column(name), lower, upper))
 
 
 def outlier_rows_by_group(df: DataFrame, group_by: Sequence[str], name: str, tolerance: float = 0.0) -> DataFrame:
@@ -57,13 +59,29 @@ def outlier_rows_by_group(df: DataFrame, group_by: Sequence[str], name: str, tol
 
     Rows with a null group key belong to no group. ``df`` is read several times, so store it first if it is costly.
     """
-    value = nan_to_null(column(name).cast("double"))
-    rows = df.dropna(subset=list(group_by)).where(value.isNotNull())
+    rows = df.dropna(subset=list(group_by))
     fences = materialize(_with_fences(exact_quantiles(rows, group_by, name, QUARTILES)).drop(*QUARTILES))
-    outside = (value < F.col("lower_bound") - tolerance) | (value > F.col("upper_bound") + tolerance)
+    outside = _outside(column(name), F.col("lower_bound") - tolerance, F.col("upper_bound") + tolerance)
     return lookup_join(rows, fences, group_by, "inner").where(outside)
 
 
+def _exact_quartiles(columns: ColumnSet) -> DataFrame:
+    return exact_quantiles(columns.as_doubles(), ["column_no"], "value", QUARTILES)
+
+
+def _sketched_quartiles(tables: NamedTables, rank_error: float) -> DataFrame:
+    numeric = ColumnSet({name: spread_if_small(table) for name, table in tables.items()}, NumericType)
+    sketched = numeric.aggregate(
+        lambda profiled: F.approx_percentile(profiled.value.cast("double"), list(QUARTILES.values()), int(1 / rank_error))
+    )
+    return sketched.select("column_no", *(F.col("result")[n].alias(name) for n, name in enumerate(QUARTILES)))
+
+
+def _outside(value: Column, lower: Column | float | None, upper: Column | float | None) -> Column:
+    number = nan_to_null(value.cast("double"))
+    return (number < lower) | (number > upper)
+
+
 def _with_fences(quartiles: DataFrame) -> DataFrame:
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
     return quartiles.withColumns({"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import percent_text
 from starloom.functions.missing import NOT_APPLICABLE
-from starloom.profiling.cells import COLUMN_KEY, NamedTables, describe_columns
+from starloom.profiling.cells import COLUMN_KEY, NamedTables
 from starloom.profiling.counts import value_counts
 from starloom.profiling.outliers import column_outliers
 
@@ -20,7 +20,6 @@ def profile(tables: NamedTables) -> DataFrame:
     outliers = column_outliers(tables).select(*COLUMN_KEY, "outlier_count")
     return (
         value_counts(tables)
-        .join(F.broadcast(describe_columns(tables)), COLUMN_KEY)
         .join(F.broadcast(outliers), COLUMN_KEY, "left")
         .select(
             *COLUMN_KEY,

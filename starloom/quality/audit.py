@@ -12,6 +12,7 @@ from starloom.functions.columns import column
 from starloom.functions.measures import total
 from starloom.operators.conform import labelled, literal_frame, stack
 from starloom.operators.ordering import first_rows_per_group
+from starloom.operators.sizing import spread_if_small
 from starloom.quality.chain import FAILED, PASSED, SKIPPED, Check, build_checks
 from starloom.quality.rule_sets import RuleSet, TableRules
 from starloom.quality.rules import ColumnRules
@@ -48,7 +49,7 @@ def audit_log(
         for check, check_status in zip(checks, statuses)
     )
     # Failures are rare, so rows without a wanted record are dropped before they are multiplied.
-    rows = df if status is None else df.where(F.lit(status).isin(*statuses))
+    rows = spread_if_small(df) if status is None else df.where(F.lit(status).isin(*statuses))
     log = rows.select(column(row_key or df.columns[0]).cast("string").alias("row_key"), F.inline(F.array(*records)))
     return log if status is None else log.where(F.col("status") == status)
 
