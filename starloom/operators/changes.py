@@ -1,4 +1,4 @@
-"""Change tracking over dated full extracts, in which a key comes at most once per date.
+"""Change tracking between full copies of a table, in each of which a key comes at most once.
 
 A key therefore has no more rows than there are extracts, which bounds every window here.
 """
@@ -17,6 +17,18 @@ from starloom.operators.joins import lookup_join
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 
+def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of counts: the keys that ``new`` has inserted, updated or left unchanged, and those that vanished."""
+    row = F.struct(*(column(name) for name in old.columns if name not in key))
+    paired = old.select(*key, row.alias("old")).join(new.select(*key, row.alias("new")), list(key), "full")
+    return paired.selectExpr(
+        "count_if(old IS NULL) AS inserted_rows",
+        "count_if(old != new) AS updated_rows",
+        "count_if(old = new) AS unchanged_rows",
+        "count_if(new IS NULL) AS vanished_rows",
+    )
+
+
 def diff_extracts(extracts: DataFrame, key: Sequence[str], dated_by: str) -> DataFrame:
     """The keys that each extract inserted, updated or deleted against the one before, and an update's changed columns.
 

@@ -6,7 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from starloom.functions.columns import column
+from starloom.operators.conform import columns_of_type
 from starloom.operators.sizing import fits_broadcast, shuffle_partitions
 from starloom.workspace import materialize_counting
 
@@ -63,7 +66,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition separates even exact copies, and a retried task salts its rows as before.
-    spread = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    # The input partition separates even exact copies. Unlike a random salt, a retried task draws this one again.
+    telling = [name for name in columns_of_type(rows, AtomicType) if name not in keys][:1]
+    salt = (F.spark_partition_id() + F.pmod(F.hash(*keys, *map(column, telling)), salts)) % salts
+    spread = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

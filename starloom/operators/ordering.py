@@ -38,14 +38,17 @@ def first_rows_per_group(
     return df.withColumn(number_as, position).where(F.col(number_as) <= count)
 
 
+def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted across and within partitions. Rows that tie may span partitions, so many copies overload none."""
+    sliced = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
+    return sliced.sortWithinPartitions(*order_by).drop("_origin")
+
+
 def with_sequence(df: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps. Rows that tie take consecutive numbers."""
     # Storing the slices pins their boundaries and positions, which a recomputation would sample afresh.
-    slices = materialize(
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)})
-    )
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    slices = materialize(sorted_slices(df, order_by).withColumns({"_slice": F.spark_partition_id(), name: position}))
     sizes = dict(sorted(slices.groupBy("_slice").count().collect()))
     firsts = zip(sizes, itertools.accumulate(sizes.values(), initial=start))
     offsets = literal_frame(df.sparkSession, firsts, "_slice int, _first bigint")

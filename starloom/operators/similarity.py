@@ -1,7 +1,12 @@
 """An exact edit-distance join that never compares all pairs of a block.
 
-It uses the partition filter of Li et al., "Pass-Join" (2011): cut a text into one more segment than the edits allowed,
-and any text within that distance must contain one of the segments unchanged, close to the same position.
+Texts are compared only if they share a signature, and two kinds of signature guarantee that close texts do:
+
+* Segments, after Li et al., "Pass-Join" (2011). Cut a text into one more segment than the edits allowed, and any text
+  within that distance contains one of them unchanged, near the same position. There are few, whatever the length.
+* Deletions, after Bocek et al., "Fast Similarity Search in Large Dictionaries" (2007). Close texts become equal once
+  each has lost at most that many characters. There are many, but only close texts share one. Short texts in crowded
+  blocks use these, because a segment such as a common first name would pair up much of the block.
 """
 
 from __future__ import annotations
@@ -11,58 +16,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.conform import labelled
 from starloom.operators.joins import lookup_join
 from starloom.workspace import materialize
 
+CROWDED_FROM = 1000
+
+_SHORT_TEXT = 40
+
 
-def edit_distance_join(left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
-    """All pairs of rows with equal ``block`` columns whose ``text`` is at most ``max_edits`` apart, with the ``distance``.
+def edit_distance_join(
+    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_edits: int, crowded_from: int = CROWDED_FROM
+) -> DataFrame:
+    """All pairs of rows with equal ``block`` columns whose ``text`` is at most ``max_edits`` apart.
 
     Both frames have the block and text columns; their other columns must differ in name. Rows with a null among the
-    former match nothing. Texts of any length are compared whole, and each distinct pair of texts only once.
+    former match nothing. Texts of any length are compared whole, and come back as ``left_<text>`` and
+    ``right_<text>`` with their ``distance`` in code points.
     """
-    left, right = (
-        side.dropna(subset=[*block, text]).withColumnRenamed(text, name)
-        for side, name in ((left, f"left_{text}"), (right, f"right_{text}"))
-    )
-    left_key, right_key = [*block, f"left_{text}"], [*block, f"right_{text}"]
-    own_segments = [(0, index, 0) for index in range(max_edits + 1)]
-    segments = _with_signatures(right.select(*right_key).distinct(), f"right_{text}", own_segments, max_edits)
-    probes = _with_signatures(left.select(*left_key).distinct(), f"left_{text}", _probe_positions(max_edits), max_edits)
+    left_text, right_text = f"left_{text}", f"right_{text}"
+    left, right = left.dropna(subset=[*block, text]), right.dropna(subset=[*block, text])
+    left_texts, right_texts = (side.select(*block, F.col(text).alias("_text")).distinct() for side in (left, right))
+    sizes = right_texts.groupBy(*block).count()
+    crowded = materialize(labelled(sizes.where(F.col("count") >= crowded_from).select(*block), _crowded=True))
+
+    probes = _probes(lookup_join(left_texts, crowded, block), max_edits).withColumnRenamed("_text", left_text)
+    index = _index(lookup_join(right_texts, crowded, block), max_edits).withColumnRenamed("_text", right_text)
     matches = materialize(
-        lookup_join(probes, segments, [*block, "_signature"], "inner")
-        .select(*left_key, f"right_{text}", F.levenshtein(f"left_{text}", f"right_{text}", max_edits).alias("distance"))
+        lookup_join(probes, materialize(index), [*block, "_signature"], "inner")
+        .select(*block, left_text, right_text, F.levenshtein(left_text, right_text, max_edits).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
-    with_left = lookup_join(left, matches, left_key, "inner")
-    return lookup_join(with_left, right, right_key, "inner")
+    with_left = lookup_join(left.withColumnRenamed(text, left_text), matches, [*block, left_text], "inner")
+    return lookup_join(with_left, right.withColumnRenamed(text, right_text), [*block, right_text], "inner")
 
 
-def _probe_positions(max_edits: int) -> list[tuple[int, int, int]]:
-    """Every (how much shorter the other text is, which of its segments, how far that may have moved) worth trying.
+def _index(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each text under one kind of signature."""
+    by_deletions = F.isnotnull("_crowded") & (F.length("_text") <= _SHORT_TEXT)
+    own_segments = [(0, number, 0) for number in range(max_edits + 1)]
+    segments = _segments(texts.where(~by_deletions), own_segments, max_edits)
+    return segments.unionByName(_deletions(texts.where(by_deletions), max_edits))
 
-    Some unchanged segment has at most as many edits before it as it has segments before it, and likewise after it.
-    """
-    return [
-        (shorter_by, index, shift)
+
+def _probes(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each text under every signature that a close text could be indexed by."""
+    # Some unchanged segment has no more edits before it than it has segments before it, and likewise after it.
+    places = [
+        (shorter_by, number, shift)
         for shorter_by in range(-max_edits, max_edits + 1)
-        for index in range(max_edits + 1)
-        for shift in range(-index, index + 1)
-        if abs(shorter_by - shift) <= max_edits - index
+        for number in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(shorter_by - shift) <= max_edits - number
     ]
+    near_short = texts.where(F.isnotnull("_crowded") & (F.length("_text") <= _SHORT_TEXT + max_edits))
+    return _segments(texts, places, max_edits).unionByName(_deletions(near_short, max_edits))
 
 
-def _with_signatures(texts: DataFrame, text: str, positions: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    listed = ", ".join(f"named_struct('shorter_by', {a}, 'index', {b}, 'shift', {c})" for a, b, c in positions)
-    length, index = F.length(text) - F.col("_at.shorter_by"), F.col("_at.index")
+def _segments(texts: DataFrame, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
+    """A place says how much shorter the indexed text is, which of its segments is meant, and how far that has moved."""
+    listed = ", ".join(f"named_struct('shorter_by', {a}, 'number', {b}, 'shift', {c})" for a, b, c in places)
+    length, number = F.length("_text") - F.col("_at.shorter_by"), F.col("_at.number")
 
-    def boundary(number: Column) -> Column:
-        return F.floor(length * number / (max_edits + 1)).cast("int")
+    def boundary(before_segment: Column) -> Column:
+        return F.floor(length * before_segment / (max_edits + 1)).cast("int")
 
-    start, size = boundary(index) + F.col("_at.shift"), boundary(index + 1) - boundary(index)
+    start, size = boundary(number) + F.col("_at.shift"), boundary(number + 1) - boundary(number)
     return (
         texts.withColumn("_at", F.explode(F.expr(f"array({listed})")))
-        .where((length >= 0) & (start >= 0) & (start + size <= F.length(text)))
-        .select(*texts.columns, F.xxhash64(length, index, F.substring(text, start + 1, size)).alias("_signature"))
+        .where((length >= 0) & (start >= 0) & (start + size <= F.length("_text")))
+        .select(*texts.columns, F.xxhash64(length, number, F.substring("_text", start + 1, size)).alias("_signature"))
     )
+
+
+def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Delete from left to right, so that each choice of characters comes once. Deleting past the end is a no-op."""
+    variants = texts.withColumns({"_rest": F.col("_text"), "_at": F.lit(1)})
+    for _ in range(max_edits):
+        chosen = variants.withColumn("_at", F.explode(F.sequence("_at", F.length("_rest") + 1)))
+        variants = chosen.withColumn("_rest", F.overlay("_rest", F.lit(""), "_at", 1))
+    return variants.select(*texts.columns, F.xxhash64("_rest").alias("_signature"))

@@ -127,6 +127,10 @@ def _after_both_runs(build: Callable[..., str], key: str, order: str = "run DESC
     return _last(runs, key, order)
 
 
+def _keyed_fact(rows_of: Callable[[str], str] = current) -> str:
+    return f"SELECT * EXCLUDE (line_id) FROM ({_last(_fact(rows_of), _FACT_KEY, 'line_id DESC')})"
+
+
 def _count(rows: str, what: str = "*") -> str:
     return f"(SELECT count({what}) FROM ({rows}))"
 
@@ -141,7 +145,7 @@ PRODUCT_DIMENSION = _products()
 
 STAGED_FACT = f"SELECT * EXCLUDE (line_id) FROM ({_fact()})"
 
-KEYED_FACT = _last(_fact(), _FACT_KEY, "line_id DESC")
+KEYED_FACT = _keyed_fact()
 
 NUMBERED_FACT = f"""
 SELECT 10000 + row_number() OVER (ORDER BY source_system_id, line_id) AS sales_key, date_key,
@@ -212,6 +216,22 @@ UNION ALL SELECT 'fact_orders', {_count(_fact(_in_november), f"DISTINCT ({_FACT_
           FROM ({_REFRESHED_FACT})
 """
 
+_NOVEMBER_CUSTOMERS = f"SELECT * EXCLUDE (extract_date) FROM ({_customers(_in_november)})"
+
+CHANGES_SINCE_NOVEMBER = union(
+    f"""WITH old AS ({old}), new AS ({new}), shared AS (SELECT {key} FROM old INTERSECT SELECT {key} FROM new),
+             same AS (FROM old INTERSECT FROM new)
+        SELECT '{table}' AS table_name, {_count("FROM new")} - {_count("FROM shared")} AS inserted_rows,
+               {_count("FROM shared")} - {_count("FROM same")} AS updated_rows, {_count("FROM same")} AS unchanged_rows,
+               {_count("FROM old")} - {_count("FROM shared")} AS vanished_rows"""
+    for table, key, old, new in [
+        ("dim_customers", "customer_id", _NOVEMBER_CUSTOMERS, CUSTOMER_DIMENSION),
+        ("dim_employees", "employee_id", EMPLOYEE_DIMENSION, EMPLOYEE_DIMENSION),
+        ("dim_products", "product_id", _products(_in_november), PRODUCT_DIMENSION),
+        ("fact_orders", _FACT_KEY, _keyed_fact(_in_november), KEYED_FACT),
+    ]
+)
+
 STAGED_AND_STORED_ROWS = f"""
 SELECT *, staged_rows - mart_rows AS collapsed_rows
 FROM (SELECT 'dim_source_system' AS table_name, 2::BIGINT AS staged_rows, 2::BIGINT AS mart_rows

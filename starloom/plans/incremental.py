@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.operators.conform import labelled, literal_frame, stack
+from starloom.operators.conform import labelled, literal_frame
 from starloom.plans import orders
 from starloom.plans.schema import LIVE_FACT_ORDERS
 from starloom.sources.catalog import FOOD, Tables
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
 from starloom.sources.versions import VersionedFolder
+from starloom.steps import run_each
 
 LOAD_LOG = MartTable("load_log", {"load_no": "int", "load_name": "string", "landed_before": "date"}, key=("load_no",))
 
@@ -31,9 +32,9 @@ class Load(NamedTuple):
 class IncrementalFact:
     """Loads each order line into the mart's live fact once both the line and its order have landed.
 
-    A load first stores its work: the new lines and those still waiting, each beside its header or marked as waiting.
-    It then upserts the matched ones, and last adds itself to the load log. It reads only the work of loads in that log,
-    so one that stopped at any point is simply run again.
+    A load reads only its own stretch of the sources. It stores the new headers, for lines that come later, and the new
+    and still waiting lines, each beside its header or marked as waiting. It then upserts the matched lines, and last
+    adds itself to the load log. It builds only on loads in that log, so one that stopped anywhere is simply run again.
     """
 
     def __init__(self, mart: Mart) -> None:
@@ -55,40 +56,42 @@ class IncrementalFact:
         return self.mart.read(LIVE_FACT_ORDERS)
 
     def entered_lines(self) -> DataFrame:
-        """Every line that a finished load matched with its order, winner or not, with ``load_no`` and ``load_name``."""
-        return stack(
-            labelled(self._work(number).where("has_header"), load_no=number, load_name=load.name)
-            for number, load in enumerate(self.finished_loads(), start=1)
-        )
+        """Every line that a finished load matched with its order, winner or not, with that load's ``load_no``."""
+        return self._stored("lines", range(1, len(self.finished_loads()) + 1)).where("has_header")
 
     def waiting_lines(self) -> DataFrame:
         """The lines whose order had not landed by the last finished load."""
-        return self._work(len(self.finished_loads())).where(F.isnull("has_header"))
+        return self._waiting_after(len(self.finished_loads()))
 
     def _run_load(self, sources: Tables, load: Load, finished: list[Load]) -> None:
         number = len(finished) + 1
+        is_new = _landed_between(finished[-1], load) if finished else _landed_by(load)
+        headers = new_headers = orders.headers(sources, FOOD).where(is_new)
         # A line without an order id can never be matched, so it does not wait either.
-        lines = orders.lines(sources, FOOD).where(_landed_by(load) & F.isnotnull("order_id"))
+        lines = orders.lines(sources, FOOD).where(is_new & F.isnotnull("order_id"))
         if finished:
-            _check_order(finished[-1], load)
-            waiting = self._work(number - 1).where(F.isnull("has_header")).select(*lines.columns)
-            lines = lines.where(~_landed_by(finished[-1])).unionByName(waiting)
-        headers = orders.headers(sources, FOOD).where(_landed_by(load))
-        self._work_folder(number).write(orders.with_header(lines, headers, "left"))
-        self.mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(self._work(number).where("has_header"), FOOD))
+            headers = new_headers.unionByName(self._stored("headers", range(1, number)))
+            lines = lines.unionByName(self._waiting_after(number - 1).select(*lines.columns))
+        work = {"headers": new_headers, "lines": labelled(orders.with_header(lines, headers, "left"), load_no=number)}
+        run_each(self.spark, lambda part: self._folder(part, number).write(work[part]), work)
+        self.mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(self._stored("lines", [number]).where("has_header"), FOOD))
         self.mart.insert(LOAD_LOG, literal_frame(self.spark, [(number, *load)], LOAD_LOG.ddl))
 
-    def _work_folder(self, number: int) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.mart.root}/load_work/{number:06d}")
+    def _waiting_after(self, number: int) -> DataFrame:
+        return self._stored("lines", [number]).where(F.isnull("has_header"))
 
-    def _work(self, number: int) -> DataFrame:
-        return self._work_folder(number).read()
+    def _stored(self, part: str, numbers: Iterable[int]) -> DataFrame:
+        return self.spark.read.parquet(*(write.path for n in numbers for write in self._folder(part, n).current()))
+
+    def _folder(self, part: str, number: int) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.mart.root}/loaded_{part}/{number:06d}")
 
 
 def _landed_by(load: Load) -> Column:
     return F.lit(True) if load.landed_before is None else F.col(LANDED_AT) < midnight(load.landed_before)
 
 
-def _check_order(previous: Load, load: Load) -> None:
+def _landed_between(previous: Load, load: Load) -> Column:
     if (load.landed_before or date.max) <= (previous.landed_before or date.max):
         raise ValueError(f"Load {load.name!r} must end after load {previous.name!r}")
+    return ~_landed_by(previous) & _landed_by(load)

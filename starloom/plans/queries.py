@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, on_days
 from starloom.functions.measures import total
 from starloom.functions.missing import UNKNOWN
+from starloom.operators.changes import count_changes
 from starloom.operators.conform import labelled, literal_frame, stack
+from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.plans import orders
 from starloom.plans.incremental import IncrementalFact, Load
@@ -155,6 +157,22 @@ def labelled_sales(mart: Mart) -> DataFrame:
     return sales.select(*FACT_ORDERS.columns, *labels)
 
 
+def refresh_preview(spark: SparkSession, data_dir: str, since: date = NOVEMBER_END) -> DataFrame:
+    """What a refresh would do to each table of a mart loaded at ``since``, to catch a bad extract before it is loaded."""
+    stars = [Star(spark, cleaned(RawZone(spark, data_dir, as_of).current)) for as_of in (since, None)]
+
+    def loaded(star: Star, table: MartTable) -> DataFrame:
+        if table is not FACT_ORDERS:
+            return star.build(table)
+        return keep_last(star.order_lines(), table.key, ["line_id"]).drop("line_id")
+
+    def preview(table: MartTable) -> DataFrame:
+        old, new = (loaded(star, table) for star in stars)
+        return labelled(count_changes(old, new, table.key), table_name=table.name)
+
+    return stack(run_each(spark, preview, [DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS, FACT_ORDERS]))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star into an empty mart; then the rows sent to each table, those it holds, and those that shared a key."""
     star, mart = _current_star(spark, data_dir), Mart(spark, new_folder(spark, "mart"))

@@ -134,6 +134,19 @@ FROM ({_column_counts(["music_customers", "food_customers", "food_products"], by
 WINDOW w AS (PARTITION BY table_name, column_name ORDER BY extract_date)
 """
 
+VALUE_PATTERNS = union(
+    rf"""SELECT '{table}' AS table_name, '{name}' AS column_name,
+                regexp_replace(regexp_replace({name}, '\pL+', 'a', 'g'), '[0-9]', '9', 'g') AS pattern,
+                count(*) AS value_count, count(*) / sum(count(*)) OVER () AS share, min({name}) AS example
+         FROM {table} WHERE {name} IS NOT NULL GROUP BY pattern"""
+    for table, names in {
+        "music_customers": ["phone", "postal_code"],
+        "food_customers": ["phone", "postal_code"],
+        "food_employees": ["extension", "birth_date", "hire_date"],
+    }.items()
+    for name in names
+)
+
 KEY_FREQUENCIES = union(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {name}::VARCHAR AS key_value,
                (sum(count(*)) OVER ())::BIGINT AS value_count, count(*) AS count_estimate

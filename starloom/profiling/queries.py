@@ -10,12 +10,18 @@ from starloom.profiling.cells import COLUMN_KEY
 from starloom.profiling.counts import duplicate_rows, inventory, missing_rate_drift, value_counts
 from starloom.profiling.estimates import estimate_distinct, hot_keys
 from starloom.profiling.outliers import column_outliers, outlier_rows, outlier_rows_by_group
+from starloom.profiling.patterns import text_patterns
 from starloom.profiling.profile import profile
 from starloom.sources.catalog import DATED_TABLES
 from starloom.sources.raw import EXTRACT_DATE, RawZone
 from starloom.workspace import materialize
 
 _TABLES_WITH_MEASURES = ("food_order_details", "music_invoices", "music_tracks")
+_FORMATTED_COLUMNS = {
+    "music_customers": ["phone", "postal_code"],
+    "food_customers": ["phone", "postal_code"],
+    "food_employees": ["extension", "birth_date", "hire_date"],
+}
 _JOIN_KEYS = {
     "food_order_details": ["product_id"],
     "food_orders": ["customer_id", "employee_id"],
@@ -54,6 +60,12 @@ def column_duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats of the phones, postal codes, extensions and date texts, to see what their rules must allow for."""
+    tables = RawZone(spark, data_dir).tables(_FORMATTED_COLUMNS)
+    return text_patterns({name: table.select(*_FORMATTED_COLUMNS[name]) for name, table in tables.items()})
+
+
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column counts of each extract, flagged where the missing rate moved by over two points since the one before."""
     return missing_rate_drift(RawZone(spark, data_dir).tables(DATED_TABLES), over=EXTRACT_DATE)

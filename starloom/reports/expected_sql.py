@@ -13,7 +13,7 @@ from starloom.plans.expected_sql import (
     sold_lines,
 )
 from starloom.profiling.expected_sql import quantiles
-from starloom.sources.expected_sql import TABLE_COLUMNS, ascii_lower, current, lookup_list, present, union
+from starloom.sources.expected_sql import TABLE_COLUMNS, ascii_lower, current, empty, lookup_list, present, union
 
 _MART_LINES = f"""(
     SELECT *, coalesce(sales_amount, 0) AS amount FROM ({sold_lines()})
@@ -33,6 +33,13 @@ FROM (SELECT DISTINCT extract_date FROM music_customers) WINDOW w AS (ORDER BY e
 """
 
 
+def _commonest(name: str) -> str:
+    return f"""(
+        SELECT {name} FROM members
+        WHERE master_id = person.master_id AND NOT {empty(name)} AND {name} NOT IN ('N/A', 'UNKNOWN')
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+
+
 def _tidy(text: str) -> str:
     return f"nullif(trim(regexp_replace({ascii_lower(text)}, ' +', ' ', 'g'), ' '), '')"
 
@@ -231,13 +238,15 @@ FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'
 GROUP BY ALL
 """
 
+_CUSTOMERS_WITH_KEYS = f"""
+SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
+       if(length(digits) >= 7 AND trim(digits, '0') != '', digits, NULL) AS phone_key,
+       if(contains(email, '@'), {ascii_lower("trim(email, ' ')")}, NULL) AS email_key
+FROM ({CUSTOMER_DIMENSION})
+"""
+
 IDENTITY_CLUSTERS = f"""
-WITH RECURSIVE records AS (
-    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
-           if(length(digits) >= 7 AND trim(digits, '0') != '', digits, NULL) AS phone_key,
-           if(contains(email, '@'), {ascii_lower("trim(email, ' ')")}, NULL) AS email_key
-    FROM ({CUSTOMER_DIMENSION})
-), keys AS (
+WITH RECURSIVE records AS ({_CUSTOMERS_WITH_KEYS}), keys AS (
     SELECT customer_id, unnest([phone_key, email_key]) AS shared FROM records
 ), reached AS (
     SELECT customer_id, customer_id AS other FROM records
@@ -247,6 +256,15 @@ WITH RECURSIVE records AS (
 SELECT customer_id, min(other) AS master_id, count(*) AS cluster_size FROM reached GROUP BY 1
 """
 
+GOLDEN_CUSTOMERS = f"""
+WITH members AS MATERIALIZED (SELECT * FROM ({_CUSTOMERS_WITH_KEYS}) JOIN ({IDENTITY_CLUSTERS}) USING (customer_id))
+SELECT master_id, cluster_size, {_commonest("company_name")} AS company_name,
+       {_commonest("contact_first_name")} AS contact_first_name, {_commonest("contact_last_name")} AS contact_last_name,
+       {_commonest("city")} AS city, {_commonest("country")} AS country, {_commonest("phone_key")} AS phone,
+       {_commonest("email_key")} AS email
+FROM (SELECT DISTINCT master_id, cluster_size FROM members) person
+"""
+
 FUZZY_CUSTOMER_MATCHES = f"""
 WITH pairs AS (
     SELECT m.customer_id AS music_customer_id, f.customer_id AS food_customer_id,
@@ -335,6 +353,13 @@ FROM music_invoices LEFT JOIN (SELECT DISTINCT * FROM music_invoice_lines) USING
 GROUP BY invoice_id, total HAVING problem IS NOT NULL
 """
 
+_KNOWN_KEYS = {
+    "date_key": "BETWEEN 20000101 AND 20301231",
+    "customer_id": f"IN (SELECT customer_id FROM ({CUSTOMER_DIMENSION}))",
+    "employee_id": f"IN (SELECT employee_id FROM ({EMPLOYEE_DIMENSION}))",
+    "product_id": f"IN (SELECT product_id FROM ({PRODUCT_DIMENSION}))",
+}
+
 DANGLING_FACT_KEYS = union(
     f"""SELECT source_system_id, '{key}' AS key_name, count(*) AS fact_rows, count(*) FILTER (missing) AS missing_rows,
                count(*) FILTER (orphan) AS orphan_rows, count(DISTINCT {key}) FILTER (orphan) AS orphan_keys
@@ -342,12 +367,14 @@ DANGLING_FACT_KEYS = union(
                      NOT missing AND {key} NOT {known} AS orphan
               FROM ({STAGED_FACT}))
         GROUP BY 1"""
-    for key, known in {
-        "date_key": "BETWEEN 20000101 AND 20301231",
-        "customer_id": f"IN (SELECT customer_id FROM ({CUSTOMER_DIMENSION}))",
-        "employee_id": f"IN (SELECT employee_id FROM ({EMPLOYEE_DIMENSION}))",
-        "product_id": f"IN (SELECT product_id FROM ({PRODUCT_DIMENSION}))",
-    }.items()
+    for key, known in _KNOWN_KEYS.items()
+)
+
+MISSING_DIMENSION_MEMBERS = union(
+    f"""SELECT source_system_id, '{key}' AS key_name, {key}::VARCHAR AS key_value, count(*) AS fact_rows,
+               coalesce(sum(sales_amount), 0) AS sales_amount
+        FROM ({STAGED_FACT}) WHERE {key}::VARCHAR != 'UNKNOWN' AND {key} NOT {known} GROUP BY 1, 3"""
+    for key, known in _KNOWN_KEYS.items()
 )
 
 ARRIVAL_DELAYS = f"""

@@ -5,27 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import prefixed_key
-from starloom.functions.text import email_key, phone_key, tidy
+from starloom.functions.missing import NOT_APPLICABLE, UNKNOWN
+from starloom.functions.text import email_key, is_blank, phone_key, tidy
 from starloom.operators.components import cluster_by_keys
-from starloom.operators.conform import optional, stack
 from starloom.operators.similarity import edit_distance_join
-from starloom.sources.catalog import FOOD, MUSIC
+from starloom.plans.star import Star
+from starloom.quality.rule_sets import cleaned
 from starloom.sources.raw import RawZone
 
+SURVIVING_COLUMNS = ("company_name", "contact_first_name", "contact_last_name", "city", "country", "phone", "email")
+
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current customers of both sources, grouped by chains of shared phones and emails under one master record."""
-    raw = RawZone(spark, data_dir)
-    records = stack(
-        customers.select(
-            prefixed_key(system.key_prefix, "customer_id").alias("customer_id"),
-            phone_key("phone").alias("phone"),
-            email_key(optional(customers, "email")).alias("email"),
-        )
-        for system, customers in ((MUSIC, raw.current("music_customers")), (FOOD, raw.current("food_customers")))
+    """Both sources' current customers, grouped under one master record by chains of shared phones and emails."""
+    return _clusters(Star(spark, RawZone(spark, data_dir).current).customers())
+
+
+def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, in which each column has the real value that most of the person's records agree on.
+
+    Ties go to the smaller text. Blanks and placeholders do not vote, so a column is null if no record has more.
+    Phones and emails are compared, and returned, in their matching form.
+    """
+    customers = Star(spark, cleaned(RawZone(spark, data_dir).current)).customers()
+    clusters = _clusters(customers)
+    votes = (
+        _with_contact_keys(customers)
+        .join(clusters, "customer_id")
+        .unpivot(["master_id", "cluster_size"], list(SURVIVING_COLUMNS), "column_name", "value")
+        .groupBy("master_id", "cluster_size", "column_name", "value")
+        .count()
     )
-    return cluster_by_keys(records, "customer_id", ["phone", "email"])
+    is_real = ~is_blank("value") & ~F.col("value").isin(NOT_APPLICABLE, UNKNOWN)
+
+    def winner(name: str) -> Column:
+        ballot = F.when((F.col("column_name") == name) & is_real, F.struct(-F.col("count"), "value"))
+        return F.min(ballot)["value"].alias(name)
+
+    return votes.groupBy("master_id", "cluster_size").agg(*map(winner, SURVIVING_COLUMNS))
 
 
 def customer_fuzzy_matches(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
@@ -40,3 +57,11 @@ def customer_fuzzy_matches(spark: SparkSession, data_dir: str, max_edits: int =
     music = comparable("music_customers", "music_customer_id", F.concat("first_name", F.lit(" "), "last_name"))
     food = comparable("food_customers", "food_customer_id", F.col("contact_name"))
     return edit_distance_join(music, food, place, "name", max_edits).select("music_customer_id", "food_customer_id", "distance")
+
+
+def _with_contact_keys(customers: DataFrame) -> DataFrame:
+    return customers.withColumns({"phone": phone_key("phone"), "email": email_key("email")})
+
+
+def _clusters(customers: DataFrame) -> DataFrame:
+    return cluster_by_keys(_with_contact_keys(customers), "customer_id", ["phone", "email"])

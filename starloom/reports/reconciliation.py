@@ -16,6 +16,7 @@ from starloom.plans.schema import DIM_CUSTOMERS, DIM_DATE, DIM_EMPLOYEES, DIM_PR
 from starloom.plans.star import Star
 from starloom.sources.catalog import Tables
 from starloom.sources.raw import LANDED_AT, RawZone
+from starloom.steps import run_each
 
 _HALF_CENT = 0.005
 _SECONDS_PER_DAY = 86_400
@@ -109,40 +110,24 @@ def invoice_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source and dimension key of the fact, the rows that have no key and those whose key names nothing."""
-    star = Star(spark, RawZone(spark, data_dir).current)
-    dimensions = {table.key[0]: star.build(table) for table in (DIM_DATE, DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS)}
-    return dangling_keys(star.build(FACT_ORDERS), dimensions)
-
-
-def dangling_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Count a fact's missing and orphaned references to the dimensions, which are given by their unique key column.
-
-    References are counted per key first, so the one join is between distinct keys and no key is hot in it.
-    """
-    references = (
-        fact.select("source_system_id", *(F.col(name).cast("string") for name in dimensions))
-        .unpivot("source_system_id", list(dimensions), "key_name", "key")
-        .groupBy("source_system_id", "key_name", "key")
-        .count()
-    )
-    known = stack(
-        labelled(rows.select(F.col(name).cast("string").alias("key")), key_name=name, known=True)
-        for name, rows in dimensions.items()
-    )
-    missing = F.isnull("key") | (F.col("key") == UNKNOWN)
-    orphan = ~missing & F.isnull("known")
     return (
-        references.join(known, ["key_name", "key"], "left")
+        _references(Star(spark, RawZone(spark, data_dir).current))
         .groupBy("source_system_id", "key_name")
         .agg(
-            F.sum("count").alias("fact_rows"),
-            total(F.when(missing, F.col("count"))).alias("missing_rows"),
-            total(F.when(orphan, F.col("count"))).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_keys"),
+            F.sum("fact_rows").alias("fact_rows"),
+            total(F.when(F.col("is_missing"), F.col("fact_rows"))).alias("missing_rows"),
+            total(F.when(F.col("is_orphan"), F.col("fact_rows"))).alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_keys"),
         )
     )
 
 
+def missing_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key that the fact uses but its dimension lacks, with the rows and sales that an inner join would lose."""
+    orphans = _references(Star(spark, RawZone(spark, data_dir).current)).where("is_orphan")
+    return orphans.select("source_system_id", "key_name", "key_value", "fact_rows", "sales_amount")
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many seconds after their date orders reached the raw zone, per month, to choose how far back loads look."""
     month = ["source_system_id", "landed_month"]
@@ -160,3 +145,22 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _order_keys(tables: Tables) -> DataFrame:
     return orders.all_headers(tables).select(*orders.ORDER_KEY)
+
+
+def _references(star: Star) -> DataFrame:
+    """The fact's rows and sales per dimension key. Counting first makes the one join a join of distinct keys."""
+    dimensions = {table.key[0]: table for table in (DIM_DATE, DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS)}
+    fact, *built = run_each(star.spark, star.build, [FACT_ORDERS, *dimensions.values()])
+    known = stack(
+        labelled(rows.select(F.col(name).cast("string").alias("key_value")), key_name=name, is_known=True)
+        for name, rows in zip(dimensions, built)
+    )
+    is_missing = F.isnull("key_value") | (F.col("key_value") == UNKNOWN)
+    return (
+        fact.withColumn("date_key", F.col("date_key").cast("string"))
+        .unpivot(["source_system_id", "sales_amount"], list(dimensions), "key_name", "key_value")
+        .groupBy("source_system_id", "key_name", "key_value")
+        .agg(F.count("*").alias("fact_rows"), total("sales_amount").alias("sales_amount"))
+        .join(known, ["key_name", "key_value"], "left")
+        .withColumns({"is_missing": is_missing, "is_orphan": ~is_missing & F.isnull("is_known")})
+    )

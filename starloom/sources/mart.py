@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import column, quoted
 from starloom.operators.conform import labelled, literal_frame, stack
 from starloom.operators.dedupe import keep_last
+from starloom.operators.ordering import sorted_slices
+from starloom.operators.sizing import fits_broadcast
 from starloom.sources import files
 from starloom.sources.versions import ADD, FULL, PATCH, VersionedFolder, Write
 
@@ -64,7 +66,7 @@ class Mart:
         if not writes:
             return literal_frame(self.spark, [], table.ddl)
         if any(write.kind == PATCH for write in writes):
-            return _winners(table, self._numbered(table, writes))
+            return _patched(table, *self._numbered(table, writes))
         return self.spark.read.schema(table.ddl).parquet(*(write.path for write in writes))
 
     def row_counts(self, tables: Iterable[MartTable]) -> DataFrame:
@@ -79,7 +81,7 @@ class Mart:
 
     def replace(self, table: MartTable, batch: DataFrame) -> None:
         """Put the batch, sorted by key, in place of all earlier rows and columns. Repeated keys stay."""
-        self._write(table, bind(table, batch).repartitionByRange(*table.key).sortWithinPartitions(*table.key), FULL)
+        self._write(table, sorted_slices(bind(table, batch), table.key), FULL)
 
     def upsert(self, table: MartTable, batch: DataFrame, order_by: Sequence[str] = (), *, rewrite: bool = False) -> None:
         """Replace the whole rows of the batch's keys and keep all others.
@@ -163,6 +165,16 @@ def bind(table: MartTable, batch: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return batch.select(*(bound(name, sql_type) for name, sql_type in table.columns.items()), *extras)
 
 
+def _patched(table: MartTable, base: DataFrame, *patches: DataFrame) -> DataFrame:
+    """While the patches' keys fit a broadcast, only the rows that they touch are shuffled."""
+    keys = stack(patches).select(*map(quoted, table.key))
+    if not fits_broadcast(keys):
+        return _winners(table, [base, *patches])
+    untouched, touched = (base.join(F.broadcast(keys), list(table.key), how) for how in ("left_anti", "left_semi"))
+    contenders = [touched, *patches] if table.version else list(patches)
+    return _winners(table, contenders).unionByName(untouched.drop(_WRITE_NUMBER))
+
+
 def _winners(table: MartTable, numbered: list[DataFrame], order_by: Sequence[str] = ()) -> DataFrame:
     precedence = [table.version, _WRITE_NUMBER] if table.version else [_WRITE_NUMBER]
     precedence += [name for name in order_by if name != table.version]

@@ -61,11 +61,13 @@ def test_the_last_write_wins_and_repeating_it_changes_nothing(mart, items, frame
         assert_rows(mart.read(ITEMS), [(1, "a"), (2, "c"), (3, "d"), (4, None)])
 
 
-def test_a_versioned_table_ignores_arrival_order(mart, items):
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
+def test_a_versioned_table_ignores_arrival_order(mart, items, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     versioned = replace(ITEMS, version="label")
-    for label in "bca":
-        mart.upsert(versioned, items((1, label)))
-    assert_rows(mart.read(versioned), [(1, "c")])
+    mart.upsert(versioned, items((1, "b"), (2, "b"), (3, "b")))
+    mart.upsert(versioned, items((1, "c"), (2, "a"), (4, "a")))
+    assert_rows(mart.read(versioned), [(1, "c"), (2, "b"), (3, "b"), (4, "a")])
 
 
 def test_a_small_upsert_does_not_rewrite_the_table(spark, mart, items):

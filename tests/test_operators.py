@@ -74,6 +74,12 @@ def test_sequence_has_no_gaps_across_partitions_and_copies(frame):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+def test_sorting_spreads_a_flood_of_copies(spark):
+    rows = spark.range(40_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS v")
+    sizes = ordering.sorted_slices(rows, ["v"]).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 10_000
+
+
 def test_running_totals_equal_those_of_one_pass(frame):
     rows = [("hot" if n % 3 else f"g{n % 7}", n, n % 11 - 2) for n in range(400)]
     totals = ordering.with_running_totals(frame("g string, n int, x int", rows), [F.desc("n")], ["x"], ["g"])
@@ -169,22 +175,24 @@ def _edits(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_edit_distance_join_misses_no_pair(frame, max_edits):
+@pytest.mark.parametrize(("max_edits", "crowded_from"), [(1, 1000), (2, 1000), (2, 10)])
+def test_edit_distance_join_misses_no_pair(frame, max_edits, crowded_from):
     draw = random.Random(5)
     long_text = "".join(draw.choices("abc", k=300))
 
     def side(*extra: str) -> list[tuple]:
         texts = ["".join(draw.choices("ab𝒜é", k=draw.randrange(9))) for _ in range(120)] + list(extra)
-        return [(n, n // 200 if n >= 120 else n % 2, text) for n, text in enumerate(texts)]
+        return [(n, n % 2 if n < 120 else 0, text) for n, text in enumerate(texts)]
 
-    left, right = side(long_text), side("x" + long_text[:-1], long_text[:-3] + "xyz")
+    middling = [long_text[:length] for length in range(37, 45)]
+    left, right = side(long_text, *middling), side("x" + long_text[:-1], long_text[:-3] + "xyz", *middling)
     pairs = edit_distance_join(
         frame("l int, block int, name string", [*left, (900, None, "ab"), (901, 0, None)]),
         frame("r int, block int, name string", [*right, (900, None, "ab"), (901, 0, None)]),
         ["block"],
         "name",
         max_edits,
+        crowded_from,
     )
     compared = [(i, j, _edits(a, b)) for i, block, a in left for j, other, b in right if block == other]
     assert_rows(pairs.select("l", "r", "distance"), [pair for pair in compared if pair[2] <= max_edits])
