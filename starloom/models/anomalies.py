@@ -19,14 +19,16 @@ TRAITS = ("line_count", "quantity", "price", "discount", "time_of_day", "weekend
 
 # A customer's habits start from everyone's, which count for as much as this many orders of their own.
 _PRIOR_ORDERS = 5
+# Prices count as at most this many times above or below the list, which also covers free and negative ones.
+_MAX_PRICE_RATIO = 1000.0
 _MIN_VARIANCE = 1e-9
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each food order with lines is for its customer, and the trait that is most so.
 
-    The traits are the order's number of lines, its quantities, its prices against the list, its discounts, and the hour
-    and day on which it was placed. Ordinary orders score around 1.
+    The traits are the order's number of lines, its quantities, its prices against the list, its discounts, and the
+    hour and day on which it was placed. Ordinary orders score around 1.
     """
     traits = order_traits(RawZone(spark, data_dir).current)
     scored = with_anomaly_score(traits, "customer_id", TRAITS)
@@ -34,56 +36,67 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_traits(tables: Tables) -> DataFrame:
-    """One row per food order with lines. Sizes and prices are on a log scale, where doubling and halving weigh alike."""
-    list_prices = tables("food_products").selectExpr("product_id", "unit_price AS list_price").where("list_price > 0")
-    # Free and negative prices count as a hundredth of the list price.
-    price_ratio = nan_to_null(F.col("unit_price") / F.col("list_price"))
-    line_traits = {
-        "quantity": F.asinh("quantity"),
-        "price": F.log(F.when(price_ratio < 0.01, 0.01).otherwise(price_ratio)),
-        "discount": nan_to_null(F.tanh("discount")),
-    }
+    """One row per food order with lines. Sizes and prices are logarithms, so doubling and halving weigh alike."""
+    list_prices = tables("food_products").where("unit_price > 0").selectExpr("product_id", "unit_price AS list_price")
+    ratio = nan_to_null(F.col("unit_price") / F.col("list_price"))
+    bounded_ratio = F.least(F.greatest(ratio, F.lit(1 / _MAX_PRICE_RATIO)), F.lit(_MAX_PRICE_RATIO))
     contents = (
         lookup_join(tables("food_order_details"), list_prices, "product_id")
         .select("line_id", "order_id", "quantity", "unit_price", "list_price", "discount")
         .distinct()
         .groupBy("order_id")
-        .agg(F.log(F.count("*")).alias("line_count"), *(F.avg(value).alias(name) for name, value in line_traits.items()))
+        .agg(
+            F.log(F.count("*")).alias("line_count"),
+            F.avg(F.asinh("quantity")).alias("quantity"),
+            F.avg(F.when(ratio.isNotNull(), F.log(bounded_ratio))).alias("price"),
+            F.avg(nan_to_null(F.tanh("discount"))).alias("discount"),
+        )
+    )
+    return (
+        tables("food_orders")
+        .select("order_id", "customer_id", "order_date")
+        .join(contents, "order_id")
+        .withColumn("time_of_day", F.abs(F.hour("order_date") + F.minute("order_date") / 60 - 12))
+        .withColumn("weekend", (F.weekday("order_date") >= 5).cast("double"))
     )
-    timing = {
-        "time_of_day": F.abs(F.hour("order_date") + F.minute("order_date") / 60 - 12),
-        "weekend": (F.weekday("order_date") >= 5).cast("double"),
-    }
-    return tables("food_orders").select("order_id", "customer_id", "order_date").join(contents, "order_id").withColumns(timing)
 
 
 def with_anomaly_score(df: DataFrame, owner: str, traits: Sequence[str]) -> DataFrame:
-    """Add ``anomaly_score`` and ``main_trait``, from how far each row's traits lie from those of its owner's other rows.
+    """Add ``anomaly_score`` and ``main_trait``, from how far a row's traits lie from those of its owner's other rows.
 
-    The score is the Mahalanobis distance per trait. It takes the traits' correlations into account, so a combination
-    can stand out although each trait alone is in range. Null traits count as usual, and so does a trait that never varies.
+    The score is the Mahalanobis distance per trait. It allows for correlations, so a combination can stand out
+    although each trait alone is in range. A null trait counts as usual, and so does one that never varies.
     """
-    rows = materialize(df)
-    overall = rows.agg(*(F.avg(name).alias(name) for name in traits)).first()
-    habits = rows.groupBy(owner).agg(*(F.struct(F.sum(t).alias("sum"), F.count(t).alias("rows")).alias(f"_{t}") for t in traits))
+    measured = materialize(_with_surprises(materialize(df), owner, traits))
+    surprises = [F.col(f"surprises.{name}") for name in traits]
+    moments = _second_moments(measured, surprises)
+
+    whitening = np.linalg.inv(np.linalg.cholesky(moments)).tolist()
+    uncorrelated = [sum(x * weight for x, weight in zip(surprises, row) if weight) for row in whitening]
+    score = F.sqrt(sum(z * z for z in uncorrelated) / len(traits))
+
+    spreads = np.sqrt(moments.diagonal()).tolist()
+    sizes = F.array(*(F.abs(x) / spread for x, spread in zip(surprises, spreads)))
+    main_trait = F.element_at(F.lit(list(traits)), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    return measured.select(*df.columns, score.alias("anomaly_score"), main_trait.alias("main_trait"))
+
+
+def _with_surprises(rows: DataFrame, owner: str, traits: Sequence[str]) -> DataFrame:
+    """Add the struct ``surprises``: each trait less what is usual for the row's owner."""
+    overall = rows.agg(*(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in traits)).first()
+    habits = rows.groupBy(owner).agg(
+        F.struct(*(F.sum(name).alias(name) for name in traits)).alias("sums"),
+        F.struct(*(F.count(name).alias(name) for name in traits)).alias("counts"),
+    )
 
     def surprise(name: str) -> Column:
         # The row itself is left out of its owner's habit, so that one huge order cannot make itself look usual.
-        others_sum = F.coalesce(F.col(f"_{name}.sum") - F.col(name), F.lit(0.0))
-        others = F.coalesce(F.col(f"_{name}.rows") - 1, F.lit(0))
-        usual = (others_sum + _PRIOR_ORDERS * (overall[name] or 0.0)) / (others + _PRIOR_ORDERS)
-        return F.coalesce(F.col(name) - usual, F.lit(0.0))
+        others_sum = F.coalesce(F.col(f"sums.{name}") - F.col(name), F.lit(0.0))
+        others = F.coalesce(F.col(f"counts.{name}") - 1, F.lit(0))
+        usual = (others_sum + _PRIOR_ORDERS * overall[name]) / (others + _PRIOR_ORDERS)
+        return F.coalesce(F.col(name) - usual, F.lit(0.0)).alias(name)
 
-    measured = materialize(lookup_join(rows, habits, owner).withColumns({f"_{name}": surprise(name) for name in traits}))
-    surprises = [F.col(f"_{name}") for name in traits]
-    moments = _second_moments(measured, surprises)
-    whitened = [sum(x * w for x, w in zip(surprises, row) if w) for row in np.linalg.inv(np.linalg.cholesky(moments)).tolist()]
-    sizes = (F.struct((F.abs(x) / spread).alias("size"), F.lit(name).alias("name")) for name, x, spread in zip(traits, surprises, np.sqrt(moments.diagonal()).tolist()))
-    return measured.select(
-        *df.columns,
-        F.sqrt(sum(z * z for z in whitened) / len(traits)).alias("anomaly_score"),
-        F.array_max(F.array(*sizes))["name"].alias("main_trait"),
-    )
+    return lookup_join(rows, habits, owner).select(*rows.columns, F.struct(*map(surprise, traits)).alias("surprises"))
 
 
 def _second_moments(rows: DataFrame, values: list[Column]) -> np.ndarray:

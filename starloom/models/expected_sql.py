@@ -24,7 +24,8 @@ FROM music_invoices WHERE customer_id IS NOT NULL AND year(invoice_date) BETWEEN
 """
 
 REPEAT_ORDER_OUTCOMES = """
-SELECT customer_id, (DATE '2024-07-01' - (max(order_date) FILTER (order_date < '2024-07-01'))::DATE)::INT AS recency_days,
+SELECT customer_id,
+       (DATE '2024-07-01' - (max(order_date) FILTER (order_date < '2024-07-01'))::DATE)::INT AS recency_days,
        max(order_date) >= '2024-07-01' AS ordered_again
 FROM food_orders WHERE customer_id IS NOT NULL AND year(order_date) BETWEEN 2000 AND 2024
 GROUP BY 1 HAVING recency_days IS NOT NULL

@@ -43,7 +43,8 @@ def daily_order_forecast(
         .agg(F.count("*").alias("actual_orders"))
     )
     each_source = F.explode(F.lit([system.id for system in SYSTEMS])).alias("source_system_id")
-    series = calendar(spark, history_from, last).select(each_source, "full_date").join(counts, day_key, "left").fillna(0)
+    every_day = calendar(spark, history_from, last).select(each_source, "full_date")
+    series = every_day.join(counts, day_key, "left").fillna(0)
 
     def forecast(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("full_date")

@@ -22,15 +22,17 @@ def track_genre_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = RawZone(spark, data_dir)
     known = raw.table("genre").select(F.col("lookup_id").alias("genre_id"), F.lit(True).alias("known"))
-    split = F.when(F.isnull("known"), "unlabelled").when(F.col("track_id") % _TEST_EVERY == 0, "test").otherwise("train")
+    held_out = F.col("track_id") % _TEST_EVERY == 0
+    split = F.when(F.isnull("known"), "unlabelled").when(held_out, "test").otherwise("train")
     tracks = lookup_join(raw.table("music_tracks"), known, "genre_id").withColumn("split", split)
     label = F.when(F.col("split") == "train", F.col("genre_id"))
-    predictions = naive_bayes(tracks.select("track_id", label.alias("label"), _track_tokens().alias("tokens")), "track_id")
+    examples = tracks.select("track_id", label.alias("label"), _track_tokens().alias("tokens"))
+    predictions = naive_bayes(examples, "track_id")
     return tracks.join(predictions, "track_id", "left").selectExpr("track_id", "split", "label AS predicted_genre_id")
 
 
 def naive_bayes(rows: DataFrame, key: str) -> DataFrame:
-    """The likeliest ``label`` for every row, from its array of ``tokens``, learned from the rows whose label is not null.
+    """The likeliest ``label`` for every row by its array of ``tokens``, learned from the rows that have a label.
 
     The model is a table of the token and label pairs that occur, joined to the rows. MLlib would hold a dense matrix
     of them in memory, and tokens such as album ids grow with the catalogue. Without labelled rows the result is empty.

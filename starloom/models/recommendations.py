@@ -19,46 +19,62 @@ from starloom.operators.ordering import first_rows, first_rows_per_group, with_r
 from starloom.sources.raw import RawZone
 from starloom.workspace import materialize
 
+_PURCHASE = ["customer_id", "track_id"]
 _EVERYONE = 0
 _POSITIONS_PER_PAGE = 4096
 
 
-def track_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), count: int = 10) -> DataFrame:
-    """For every music customer, tracks they had not bought by ``cutoff``, learned from the purchases made until then."""
+def track_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), count: int = 10
+) -> DataFrame:
+    """For every music customer, tracks they had not bought by ``cutoff``, learned from the purchases until then."""
     raw = RawZone(spark, data_dir)
-    invoices = raw.table("music_invoices").where(F.col("invoice_date") < midnight(cutoff)).select("invoice_id", "customer_id")
-    return recommend(lookup_join(raw.table("music_invoice_lines"), invoices, "invoice_id", "inner"), count)
+    invoices = raw.table("music_invoices").where(F.col("invoice_date") < midnight(cutoff))
+    buyers = invoices.select("invoice_id", "customer_id")
+    return recommend(lookup_join(raw.table("music_invoice_lines"), buyers, "invoice_id", "inner"), count)
 
 
 def recommend(purchases: DataFrame, count: int = 10, groups: int = 48, passes: int = 2) -> DataFrame:
     """Each customer's ``count`` best tracks among those that others bought and they did not; fewer only if fewer exist.
 
-    A track's ``score`` is its number of buyers in the customer's group, plus a fraction that grows with its buyers overall.
+    A track's ``score`` is its number of buyers in the customer's group, plus a fraction that grows with all its buyers.
     """
-    bought = materialize(purchases.select("customer_id", "track_id").dropna().distinct())
-    overall = materialize(bought.groupBy("track_id").agg(F.count("*").alias("buyers")))
+    bought = materialize(purchases.select(*_PURCHASE).dropna().distinct())
+    overall = _count_buyers(bought, "track_id")
     tastes = first_rows(overall, [F.desc("buyers"), "track_id"], groups, "group")
     for _ in range(passes):
         members = materialize(_join_groups(bought, tastes))
-        tastes = materialize(
-            lookup_join(bought, members, "customer_id", "inner").groupBy("group", "track_id").agg(F.count("*").alias("buyers"))
-        )
-    offered = lookup_join(_positions_to_offer(bought, members, count), _charts(tastes, overall), ["group", "position"], "inner")
-    new = offered.groupBy(*bought.columns).agg(F.max("score").alias("score")).join(bought, bought.columns, "left_anti")
-    best = first_rows_per_group(new, ["customer_id"], [F.desc("score"), "track_id"], count, "rank_no")
+        tastes = _count_buyers(lookup_join(bought, members, "customer_id", "inner"), "group", "track_id")
+
+    positions = _positions_to_offer(bought, members, count)
+    new_tracks = (
+        lookup_join(positions, _charts(tastes, overall), ["group", "position"], "inner")
+        .groupBy(*_PURCHASE)
+        .agg(F.max("score").alias("score"))
+        .join(bought, _PURCHASE, "left_anti")
+    )
+    best = first_rows_per_group(new_tracks, ["customer_id"], [F.desc("score"), "track_id"], count, "rank_no")
     return best.select("customer_id", "rank_no", "track_id", "score")
 
 
+def _count_buyers(bought: DataFrame, *by: str) -> DataFrame:
+    return materialize(bought.groupBy(*by).agg(F.count("*").alias("buyers")))
+
+
 def _join_groups(bought: DataFrame, tastes: DataFrame) -> DataFrame:
     """Give each track to the group that likes it most, then each customer to the group that their tracks vote for.
 
     Votes are damped by the group's size, or the largest group would swallow the others.
     """
     damping = tastes.groupBy("group").agg(F.pow(F.sum("buyers"), -0.5).alias("vote"))
-    owner = F.max(F.struct(F.col("buyers") * F.col("vote"), "group", "vote")).alias("owner")
-    owners = tastes.join(F.broadcast(damping), "group").groupBy("track_id").agg(owner)
+    owners = materialize(
+        tastes.join(F.broadcast(damping), "group")
+        .groupBy("track_id")
+        .agg(F.max(F.struct(F.col("buyers") * F.col("vote"), "group", "vote")).alias("owner"))
+        .select("track_id", "owner.group", "owner.vote")
+    )
     return (
-        lookup_join(bought, materialize(owners.select("track_id", "owner.group", "owner.vote")), "track_id", "inner")
+        lookup_join(bought, owners, "track_id", "inner")
         .groupBy("customer_id", "group")
         .agg((F.count("*") * F.max("vote")).alias("votes"))
         .groupBy("customer_id")
@@ -68,20 +84,22 @@ def _join_groups(bought: DataFrame, tastes: DataFrame) -> DataFrame:
 
 def _charts(tastes: DataFrame, overall: DataFrame) -> DataFrame:
     """Each group's tracks by falling score, and as a further group everyone's, each with its ``position`` from 0."""
-    fraction = overall.select("track_id", (F.col("buyers") / (F.col("buyers") + 1)).alias("score"))
-    in_group = tastes.join(fraction, "track_id").select("group", "track_id", (F.col("buyers") + F.col("score")).alias("score"))
-    entries = labelled(stack([in_group, labelled(fraction, group=_EVERYONE)]), entries=1)
+    fractions = overall.selectExpr("track_id", "buyers / (buyers + 1) AS score")
+    in_groups = tastes.join(fractions, "track_id").selectExpr("group", "track_id", "buyers + score AS score")
+    entries = labelled(stack([in_groups, labelled(fractions, group=_EVERYONE)]), entries=1)
     ranked = with_running_totals(entries, [F.desc("score"), "track_id"], ["entries"], ["group"])
-    return materialize(ranked.select("group", F.col("entries_before").alias("position"), "track_id", "score"))
+    return materialize(ranked.selectExpr("group", "entries_before AS position", "track_id", "score"))
 
 
 def _positions_to_offer(bought: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """A customer who owns n tracks finds ``count`` new ones within the first n + ``count`` of a chart."""
-    depths = bought.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last")).join(members, "customer_id", "left")
     # Positions are listed a page at a time, which keeps the arrays small for a customer who owns most of the catalogue.
     page_end = F.least(F.col("page") + _POSITIONS_PER_PAGE - 1, "last")
     return (
-        depths.withColumn("group", F.explode(F.array_compact(F.array("group", F.lit(_EVERYONE)))))
+        bought.groupBy("customer_id")
+        .agg((F.count("*") + count - 1).alias("last"))
+        .join(members, "customer_id", "left")
+        .withColumn("group", F.explode(F.array_compact(F.array("group", F.lit(_EVERYONE)))))
         .withColumn("page", F.explode(F.sequence(F.lit(0), "last", F.lit(_POSITIONS_PER_PAGE))))
         .select("customer_id", "group", F.explode(F.sequence("page", page_end)).alias("position"))
     )

@@ -36,7 +36,8 @@ def predict_repeat_orders(orders: DataFrame, cutoff: date) -> DataFrame:
         labelled = rehearsals.select(*key, label, array_to_vector(F.array(*features)).alias("features"))
         with training_set(labelled, key, examples) as training:
             model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-        log_odds = model.intercept + sum(x * weight for x, weight in zip(features, model.coefficients.toArray().tolist()))
+        weights = model.coefficients.toArray().tolist()
+        log_odds = model.intercept + sum(x * weight for x, weight in zip(features, weights))
         probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((repeats + 1) / (examples + 2))
@@ -46,12 +47,12 @@ def predict_repeat_orders(orders: DataFrame, cutoff: date) -> DataFrame:
 
 def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
     """What was known of each customer at the cutoff and at whole horizons before it, and what they did next."""
-    day, as_of = F.col("day"), F.col("as_of")
+    day, as_of = day_of("order_date"), F.col("as_of")
     age = F.when(day < as_of, F.datediff(as_of, day))
     return (
         orders.where(F.isnotnull("customer_id") & (F.col("order_date") >= midnight(CALENDAR_START)))
         .withColumn("horizons_back", F.explode(F.sequence(F.lit(0), F.lit(_REHEARSALS))))
-        .withColumns({"day": day_of("order_date"), "as_of": F.add_months(F.lit(cutoff), F.col("horizons_back") * -HORIZON_MONTHS)})
+        .withColumn("as_of", F.add_months(F.lit(cutoff), F.col("horizons_back") * -HORIZON_MONTHS))
         .groupBy("customer_id", "horizons_back")
         .agg(
             F.min(age).alias("recency_days"),

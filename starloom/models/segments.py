@@ -59,5 +59,5 @@ def with_segment(df: DataFrame, key: str, measures: Sequence[str], segments: int
 
 
 def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
-    stats = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values)).first()
+    stats = rows.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in values)).first()
     return [(value - mean) / spread if varies else F.lit(0.0) for value, (mean, spread, varies) in zip(values, stats)]

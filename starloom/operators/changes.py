@@ -32,7 +32,7 @@ def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
 def diff_extracts(extracts: DataFrame, key: Sequence[str], dated_by: str) -> DataFrame:
     """The keys that each extract inserted, updated or deleted against the one before, and an update's changed columns.
 
-    One shuffle by key serves all dates: a row shows its own insert or update, and its deletion if the next extract lacks it.
+    One shuffle serves all dates: a row shows its own insert or update, and its deletion if the next extract lacks it.
     """
     compared = [name for name in extracts.columns if name not in key and name != dated_by]
     timeline = Window.partitionBy(*key).orderBy(dated_by)

@@ -58,7 +58,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only the link to its smallest neighbour, and tie its other smaller neighbours to that one."""
-    moved = F.col("low") != F.col("lowest")
-    return lookup_join(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low"), moved.alias("moved")
+    smallest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    return lookup_join(links, smallest, "high").selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved"
     )

@@ -51,7 +51,7 @@ def roll_up(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -
 
 
 def _climb(nodes: DataFrame, node: str, parent: str, measures: Sequence[str] = ()) -> DataFrame:
-    """Double until every chain that ends has ended and, if there are measures, the others have gone around their circle.
+    """Double until every finite chain has ended and, if there are measures, the others have gone around their circle.
 
     A row describes the ``length`` nodes from ``node`` up to ``top``; ``ahead`` is the next one, if there is any.
     """
@@ -75,7 +75,7 @@ def _climb(nodes: DataFrame, node: str, parent: str, measures: Sequence[str] = (
 
 def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     climbing = state.where(F.isnotnull("ahead"))
-    onward = state.select(F.col("node").alias("ahead"), F.struct("ahead", "top", "least", "length", "broken").alias("next"))
+    onward = state.selectExpr("node AS ahead", "struct(ahead, top, least, length, broken) AS next")
     climbed = lookup_join(climbing, onward, "ahead").withColumns(
         {
             "ahead": F.col("next.ahead"),
@@ -89,6 +89,7 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     if not measures:
         return doubled
     # A total covers the nodes less than one jump below. Those who jump exactly onto a node bring it the next as many.
-    inflow = climbing.groupBy(F.col("ahead").alias("node")).agg(*(F.sum(f"total_{m}").alias(f"in_{m}") for m in measures))
+    arriving = (F.sum(f"total_{m}").alias(f"in_{m}") for m in measures)
+    inflow = climbing.groupBy(F.col("ahead").alias("node")).agg(*arriving)
     totals = {f"total_{m}": F.col(f"total_{m}") + F.coalesce(f"in_{m}", F.lit(0)) for m in measures}
     return doubled.join(inflow, "node", "left").withColumns(totals).select(*state.columns)

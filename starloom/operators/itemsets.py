@@ -36,7 +36,10 @@ def frequent_itemsets(
     members = lookup_join(contents, wide, "basket").fillna({"tiles": 1, "bit": 0})
 
     counted = members.groupBy("item_1").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("bits"))
-    found = {0: widths.agg(F.count("*").alias("baskets")), 1: materialize(counted.where(F.col("baskets") >= min_baskets))}
+    found = {
+        0: widths.agg(F.count("*").alias("baskets")),
+        1: materialize(counted.where(F.col("baskets") >= min_baskets)),
+    }
     candidates = members.where("bit = 0").drop("bit")
     for size in range(2, max_size + 1):
         occurrences = lookup_join(candidates.drop("bits"), found[size - 1].drop("baskets"), _items(size - 1), "inner")
@@ -61,18 +64,22 @@ def _wide_baskets(widths: DataFrame, tile_width: int, set_aside: int) -> DataFra
 
 
 def _extend(occurrences: DataFrame, size: int) -> DataFrame:
-    """Within each basket, merge frequent sets that differ only in their last item into a candidate of ``size`` items."""
+    """In each basket, merge frequent sets that differ only in their last item into a candidate of ``size`` items."""
     *shared, last, added = _items(size)
-    own_tile, every_tile = F.pmod(F.xxhash64(last), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles").cast("bigint") - 1))
-    tile = ["basket", *shared, "row", "column"]
-    left = occurrences.select("*", own_tile.alias("row"), every_tile.alias("column"))
-    right = occurrences.select(
-        "basket", *shared, every_tile.alias("row"), own_tile.alias("column"), F.col(last).alias(added), F.col("bits").alias("added_bits")
+    own_tile = F.pmod(F.hash(last), "tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = occurrences.withColumn("row", own_tile).withColumn("column", every_tile)
+    right = (
+        occurrences.withColumn("row", every_tile)
+        .withColumn("column", own_tile)
+        .withColumnsRenamed({last: added, "bits": "added_bits"})
+        .drop("tiles")
     )
+    tile = ["basket", *shared, "row", "column"]
     # The join multiplies rows, so its tasks are not left to be merged by the size of their input.
     return (
         left.repartition(shuffle_partitions(left), *tile)
         .join(right, tile)
         .where(F.col(last) < F.col(added))
-        .select("basket", "tiles", *_items(size), F.col("bits").bitwiseAND(F.col("added_bits")).alias("bits"))
+        .selectExpr("basket", "tiles", *_items(size), "bits & added_bits AS bits")
     )

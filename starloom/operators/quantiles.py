@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import column
 from starloom.operators.joins import lookup_join
 from starloom.workspace import materialize_counting
 
@@ -25,7 +26,7 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str, quantile
 
     Quantile p interpolates linearly at position ``p * (n - 1)`` of the n sorted values that are neither null nor NaN.
     """
-    values = df.select(*group_by, F.col(value).cast("double").alias("_value")).where("NOT isnan(_value) AND _value IS NOT NULL")
+    values = df.select(*group_by, column(value).cast("double").alias("_value")).dropna(subset="_value")
     unsettled = F.col("_least") < F.col("_greatest")
     searches, open_count = materialize_counting(_first_cells(values, group_by, quantiles), unsettled)
     while open_count:
@@ -65,7 +66,7 @@ def _count_cells(values: DataFrame, scope: Sequence[str], cell: Column) -> DataF
 
 def _cell_holding_rank(cells: DataFrame, group_by: Sequence[str]) -> DataFrame:
     holding = cells.where("_before <= _rank AND _rank < _before + _count")
-    return holding.select(*group_by, "_wanted", (F.col("_rank") - F.col("_before")).alias("_rank"), "_least", "_greatest")
+    return holding.select(*group_by, "_wanted", F.expr("_rank - _before AS _rank"), "_least", "_greatest")
 
 
 def _interpolate(p: float) -> Column:

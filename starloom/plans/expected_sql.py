@@ -96,7 +96,8 @@ def _products(rows_of: Callable[[str], str] = current) -> str:
 def sold_lines(rows_of: Callable[[str], str] = current) -> str:
     """Every delivered line of both sources beside its header, under natural ids."""
     return f"""
-        SELECT *, unit_price * quantity * (1 - discount) AS sales_amount, strftime(order_date, '%Y%m%d')::INT AS date_key
+        SELECT *, unit_price * quantity * (1 - discount) AS sales_amount,
+               strftime(order_date, '%Y%m%d')::INT AS date_key
         FROM (SELECT 1 AS source_system_id, 'CH_' AS prefix, invoice_line_id AS line_id, invoice_id AS order_id,
                      track_id AS product_id, customer_id::VARCHAR AS customer_id, support_rep_id AS employee_id,
                      invoice_date AS order_date, unit_price, quantity, 0::DOUBLE AS discount
@@ -196,7 +197,8 @@ _REFRESHED_FACT = _after_both_runs(_fact, _FACT_KEY, "run DESC, line_id DESC")
 
 REFRESHED_SALES = f"""
 SELECT f.* EXCLUDE (line_id, run), company_name, title AS employee_title, product_name,
-       if(date_key BETWEEN 20000101 AND 20301231, dayname(try_strptime(date_key::VARCHAR, '%Y%m%d')), NULL) AS day_of_week
+       if(date_key BETWEEN 20000101 AND 20301231, dayname(try_strptime(date_key::VARCHAR, '%Y%m%d')), NULL)
+           AS day_of_week
 FROM ({_REFRESHED_FACT}) f
 LEFT JOIN ({_after_both_runs(_customers, "customer_id")}) USING (customer_id)
 LEFT JOIN ({EMPLOYEE_DIMENSION}) USING (employee_id)
@@ -243,7 +245,8 @@ FROM (SELECT 'dim_source_system' AS table_name, 2::BIGINT AS staged_rows, 2::BIG
 """
 
 _FOOD_FACT_BY_YEAR = f"""
-SELECT * FROM ({_fact()}) JOIN (SELECT DISTINCT line_id, year(landed_at) AS batch FROM food_order_details) USING (line_id)
+SELECT * FROM ({_fact()})
+JOIN (SELECT DISTINCT line_id, year(landed_at) AS batch FROM food_order_details) USING (line_id)
 WHERE source_system_id = 2
 """
 
@@ -295,7 +298,8 @@ UNION ALL SELECT 2, order_id, customer_id, order_date, landed_at FROM food_order
 """
 
 CUSTOMER_KEYS = f"""
-SELECT source_system, source_customer_id, if(source_system = 'Chinook', 'CH_', 'NW_') || source_customer_id AS customer_id
+SELECT source_system, source_customer_id,
+       if(source_system = 'Chinook', 'CH_', 'NW_') || source_customer_id AS customer_id
 FROM ({RAW_CUSTOMERS})
 """
 

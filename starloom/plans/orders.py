@@ -11,7 +11,7 @@ from starloom.functions.dates import date_key, on_days
 from starloom.functions.keys import hash_key, numeric_foreign_key, prefixed_key
 from starloom.functions.measures import sales_amount, total
 from starloom.functions.missing import UNKNOWN
-from starloom.operators.conform import conform, optional, stack
+from starloom.operators.conform import conform, labelled, optional, stack
 from starloom.operators.joins import lookup_join
 from starloom.plans.schema import CALENDAR_END, CALENDAR_START, FACT_ORDERS, LIVE_FACT_ORDERS
 from starloom.sources.catalog import MUSIC, SYSTEMS, SourceSystem, Tables
@@ -27,7 +27,7 @@ def headers(tables: Tables, system: SourceSystem) -> DataFrame:
         orders = tables("music_invoices").withColumnsRenamed({"invoice_id": "order_id", "invoice_date": "order_date"})
     else:
         orders = tables("food_orders")
-    return orders.withColumns({"source_system_id": F.lit(system.id), "customer_id": F.col("customer_id").cast("string")})
+    return labelled(orders, source_system_id=system.id).withColumn("customer_id", F.col("customer_id").cast("string"))
 
 
 def headers_with_seller(tables: Tables, system: SourceSystem) -> DataFrame:
@@ -35,7 +35,8 @@ def headers_with_seller(tables: Tables, system: SourceSystem) -> DataFrame:
     if system != MUSIC:
         return headers(tables, system)
     customers = tables("music_customers")
-    reps = customers.select(F.col("customer_id").cast("string"), optional(customers, "support_rep_id").alias("employee_id"))
+    rep = optional(customers, "support_rep_id").alias("employee_id")
+    reps = customers.select(F.col("customer_id").cast("string"), rep)
     return lookup_join(headers(tables, MUSIC), reps, "customer_id")
 
 
@@ -50,7 +51,7 @@ def lines(tables: Tables, system: SourceSystem) -> DataFrame:
         delivered = tables("music_invoice_lines").withColumnsRenamed(names)
     else:
         delivered = tables("food_order_details")
-    return delivered.withColumns({"source_system_id": F.lit(system.id), "discount": optional(delivered, "discount", 0.0)})
+    return labelled(delivered, source_system_id=system.id).withColumn("discount", optional(delivered, "discount", 0.0))
 
 
 def all_lines(tables: Tables, systems: Sequence[SourceSystem] = SYSTEMS) -> DataFrame:
@@ -79,8 +80,12 @@ def order_sales(orders: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Lines are summed before they meet their header, so the join is one to one however large an order is.
     """
-    totals = current_lines(delivered).groupBy(*ORDER_KEY).agg(F.count("*").alias("line_count"), total("amount").alias("net_sales"))
-    return totals.join(orders, ORDER_KEY)
+    return (
+        current_lines(delivered)
+        .groupBy(*ORDER_KEY)
+        .agg(F.count("*").alias("line_count"), total("amount").alias("net_sales"))
+        .join(orders, ORDER_KEY)
+    )
 
 
 def in_calendar() -> Column:
@@ -90,13 +95,12 @@ def in_calendar() -> Column:
 
 def warehouse_key(natural_key: str) -> Column:
     """An id behind the prefix of its row's ``source_system_id``, or ``UNKNOWN`` for a null id."""
-    return F.coalesce(
-        *(F.when(F.col("source_system_id") == s.id, prefixed_key(s.key_prefix, natural_key)) for s in SYSTEMS), F.lit(UNKNOWN)
-    )
+    prefixed = (F.when(F.col("source_system_id") == s.id, prefixed_key(s.key_prefix, natural_key)) for s in SYSTEMS)
+    return F.coalesce(*prefixed, F.lit(UNKNOWN))
 
 
 def with_header(delivered: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Each line beside its order's customer, date and seller. With ``how='left'``, ``has_header`` is null for orphans."""
+    """Each line beside its order's customer, date and seller. In a left join, orphans have a null ``has_header``."""
     seller = optional(orders, "employee_id").cast("bigint").alias("employee_id")
     wanted = orders.select("order_id", "customer_id", "order_date", seller, F.lit(True).alias("has_header"))
     return lookup_join(delivered, wanted, "order_id", how)

@@ -19,7 +19,15 @@ from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.plans import orders
 from starloom.plans.incremental import IncrementalFact, Load
-from starloom.plans.ingest import AUDIT_LOG_TABLE, LOADED, OUTCOME_LAYOUT, backfill, ingest, ingest_with_audit
+from starloom.plans.ingest import (
+    AUDIT_LOG_TABLE,
+    LOADED,
+    OUTCOME_LAYOUT,
+    TableOutcome,
+    backfill,
+    ingest,
+    ingest_with_audit,
+)
 from starloom.plans.rebuild import REBUILT_TABLES, export_warehouse, rebuild_warehouse
 from starloom.plans.refresh import refresh_warehouse, upsert_star
 from starloom.plans.schema import (
@@ -72,7 +80,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact before it is loaded: every delivered line whose order exists, with conformed keys and its amount."""
+    """The sales fact before its load: every delivered line whose order exists, with conformed keys and its amount."""
     return _current_star(spark, data_dir).build(FACT_ORDERS)
 
 
@@ -117,9 +125,11 @@ def audited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_with_audit(sources, rule_set, lake, YEAR_END)
     outcomes = ingest_with_audit(sources, rule_set, lake, YEAR_END)
 
-    loaded = [(database, table) for database, table, outcome, _ in outcomes if outcome == LOADED]
-    snapshots = run_each(spark, lambda name: lake.snapshot(*name, YEAR_END).select(F.lit(name[1]).alias("table_name")), loaded)
-    stored = stack(snapshots).groupBy("table_name").agg(F.count("*").alias("snapshot_rows"))
+    def count_stored(result: TableOutcome) -> DataFrame:
+        snapshot = lake.snapshot(result.db_name, result.table_name, YEAR_END)
+        return labelled(snapshot.agg(F.count("*").alias("snapshot_rows")), table_name=result.table_name)
+
+    stored = stack(run_each(spark, count_stored, [result for result in outcomes if result.outcome == LOADED]))
     audited = (
         lake.snapshot(*AUDIT_LOG_TABLE, YEAR_END)
         .groupBy("table_name")
@@ -158,7 +168,7 @@ def labelled_sales(mart: Mart) -> DataFrame:
 
 
 def refresh_preview(spark: SparkSession, data_dir: str, since: date = NOVEMBER_END) -> DataFrame:
-    """What a refresh would do to each table of a mart loaded at ``since``, to catch a bad extract before it is loaded."""
+    """What a refresh would do to each table of a mart loaded at ``since``, to catch a bad extract in time."""
     stars = [Star(spark, cleaned(RawZone(spark, data_dir, as_of).current)) for as_of in (since, None)]
 
     def loaded(star: Star, table: MartTable) -> DataFrame:
@@ -174,7 +184,7 @@ def refresh_preview(spark: SparkSession, data_dir: str, since: date = NOVEMBER_E
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star into an empty mart; then the rows sent to each table, those it holds, and those that shared a key."""
+    """Load the star into an empty mart; then each table's rows sent, rows held, and rows that shared a key."""
     star, mart = _current_star(spark, data_dir), Mart(spark, new_folder(spark, "mart"))
     upsert_star(star, mart)
 
@@ -196,7 +206,8 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for year in years + years[-1:]:
         batch = joined.where(on_days(LANDED_AT, date(year, 1, 1), date(year, 12, 31)))
         mart.upsert(FACT_ORDERS, orders.fact_rows(batch, FOOD), order_by=["line_id"])
-    return mart.read(FACT_ORDERS).select("source_order_id", "product_id", "date_key", *orders.LINE_MEASURES, "sales_amount")
+    fact = mart.read(FACT_ORDERS)
+    return fact.select("source_order_id", "product_id", "date_key", *orders.LINE_MEASURES, "sales_amount")
 
 
 def mart_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +231,14 @@ def mart_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monthly loads of the food fact; then each order month's lines and sales, and the last load to touch it."""
+    """Run the monthly loads of the food fact; then each order month's lines, sales and last load to touch it."""
     loader = IncrementalFact(Mart(spark, new_folder(spark, "mart")))
     loader.run(RawZone(spark, data_dir).current, MONTHLY_LOADS)
-    sales = loader.fact().groupBy(_order_month(F.col("date_key"))).agg(
+    stored, entered = loader.fact(), loader.entered_lines()
+    sales = stored.groupBy(_order_month(F.col("date_key"))).agg(
         F.count("*").alias("line_count"), total("sales_amount").alias("net_sales")
     )
-    touched = loader.entered_lines().groupBy(_order_month(date_key("order_date"))).agg(F.max("load_no").alias("load_no"))
+    touched = entered.groupBy(_order_month(date_key("order_date"))).agg(F.max("load_no").alias("load_no"))
     load_name = F.element_at(F.lit([load.name for load in MONTHLY_LOADS]), F.col("load_no"))
     return sales.join(touched.select("order_month", load_name.alias("last_load")), "order_month")
 

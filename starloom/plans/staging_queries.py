@@ -65,7 +65,9 @@ def contact_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each current music customer's two names join into one."""
     customers = RawZone(spark, data_dir).current("music_customers")
-    return customers.select("customer_id", "first_name", "last_name", full_name("first_name", "last_name").alias("full_name"))
+    return customers.select(
+        "customer_id", "first_name", "last_name", full_name("first_name", "last_name").alias("full_name")
+    )
 
 
 def parsed_employee_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,10 @@ class NumberedStar(Star):
 
     def order_lines_of(self, system: SourceSystem) -> DataFrame:
         joined = orders.with_header(orders.lines(self.tables, system), orders.headers(self.tables, system))
-        own_keys = {"source_order_id": F.col("order_id"), "employee_id": self._employee_key(system, F.col("employee_id"))}
+        own_keys = {
+            "source_order_id": F.col("order_id"),
+            "employee_id": self._employee_key(system, F.col("employee_id")),
+        }
         return conform(joined, schema.LIVE_FACT_ORDERS.columns, orders.fact_columns(system) | own_keys)
 
     def _description(self, system: SourceSystem) -> str:

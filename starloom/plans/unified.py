@@ -20,7 +20,8 @@ def raw_customers(tables: Tables) -> DataFrame:
     """The customers of both systems in one layout, with nulls and blanks kept."""
 
     def from_system(system: SourceSystem, customers: DataFrame) -> DataFrame:
-        return conform(customers, _LAYOUT, {"source_system": F.lit(system.name), "source_customer_id": F.col("customer_id")})
+        natural_key = {"source_system": F.lit(system.name), "source_customer_id": F.col("customer_id")}
+        return conform(customers, _LAYOUT, natural_key)
 
     music = tables("music_customers").withColumnsRenamed({"company": "company_name", "state": "region"})
     music = music.withColumn("contact_name", full_name(optional(music, "first_name"), optional(music, "last_name")))

@@ -55,7 +55,7 @@ class ColumnSet:
         ]
 
     def aggregate(self, statistic: Callable[[ProfiledColumn], Column]) -> DataFrame:
-        """One row per column, even of an empty table: ``column_no``, ``row_count``, ``value_count`` and the ``result``."""
+        """A row per column, even of an empty table: ``column_no``, ``row_count``, ``value_count``, ``result``."""
 
         def of_table(table: DataFrame, columns: list[ProfiledColumn]) -> DataFrame:
             figures = (F.struct(F.count(c.value).alias("value_count"), statistic(c).alias("result")) for c in columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import column
@@ -24,19 +24,21 @@ def inventory(tables: NamedTables) -> DataFrame:
 
 def duplicate_rows(tables: NamedTables) -> DataFrame:
     """For each table that has rows, how many of them repeat another in every column. Null and NaN are one value."""
-    copies = stack(
-        labelled(table.groupBy(*_without_nan(table)).agg(F.count("*").alias("_copies")).select("_copies"), table_name=name)
-        for name, table in tables.items()
-    )
+
+    def copies_per_row(table: DataFrame) -> DataFrame:
+        values = (nan_to_null(column(field.name), field.dataType) for field in table.schema)
+        return table.groupBy(*values).agg(F.count("*").alias("_copies")).select("_copies")
+
     return (
-        copies.groupBy("table_name")
+        stack(labelled(copies_per_row(table), table_name=name) for name, table in tables.items())
+        .groupBy("table_name")
         .agg(F.sum("_copies").alias("total_rows"), F.sum(F.col("_copies") - 1).alias("duplicate_rows"))
         .withColumn("duplicate_pct", F.col("duplicate_rows") / F.col("total_rows") * 100)
     )
 
 
 def value_counts(tables: NamedTables, by: Sequence[str] = ()) -> DataFrame:
-    """Per column, and per value of ``by``: ``row_count``, ``missing_count``, ``distinct_count`` and ``duplicate_count``.
+    """Per column and value of ``by``: ``row_count``, ``missing_count``, ``distinct_count`` and ``duplicate_count``.
 
     Distinct values leave out the missing ones. Duplicates are the rows that repeat a value, missing being one value.
     """
@@ -69,7 +71,3 @@ def missing_rate_drift(tables: NamedTables, over: str, tolerance: Fraction = Fra
         .withColumn("previous_missing_rate", F.lag("missing_rate").over(timeline))
         .withColumn("drifted", F.coalesce(drifted, F.lit(False)))
     )
-
-
-def _without_nan(table: DataFrame) -> list[Column]:
-    return [nan_to_null(column(field.name), field.dataType) for field in table.schema]

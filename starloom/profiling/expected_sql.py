@@ -40,10 +40,12 @@ def quantiles(values: str, keys: str, **named: float) -> str:
     for name, p in named.items():
         position = f"({p}::DOUBLE * (len(sorted) - 1))"
         low, high = at(f"floor{position}"), at(f"ceil{position}")
-        columns.append(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * ({position} - floor{position})) AS {name}")
+        between = f"{low} + ({high} - {low}) * ({position} - floor{position})"
+        columns.append(f"if({low} = {high}, {low}, {between}) AS {name}")
     return f"""
         SELECT {keys}, {", ".join(columns)}
-        FROM (SELECT {keys}, list(value ORDER BY value) AS sorted FROM ({values}) WHERE value IS NOT NULL GROUP BY ALL)"""
+        FROM (SELECT {keys}, list(value ORDER BY value) AS sorted
+              FROM ({values}) WHERE value IS NOT NULL GROUP BY ALL)"""
 
 
 def _fences(values: str, keys: str) -> str:

@@ -42,7 +42,8 @@ def column_outliers(tables: NamedTables, rank_error: float | None = None) -> Dat
     def judged(profiled: ProfiledColumn) -> Column:
         found = fences.get(profiled.number, dict.fromkeys(_FIGURES))
         outliers = F.count_if(_outside(profiled.value, found["lower_bound"], found["upper_bound"]))
-        return F.struct(*(F.lit(found[name]).cast("double").alias(name) for name in _FIGURES), outliers.alias("outlier_count"))
+        figures = (F.lit(found[name]).cast("double").alias(name) for name in _FIGURES)
+        return F.struct(*figures, outliers.alias("outlier_count"))
 
     return numeric.named(numeric.aggregate(judged)).select(*COLUMN_KEY, "row_count", "value_count", "result.*")
 
@@ -71,9 +72,8 @@ def _exact_quartiles(columns: ColumnSet) -> DataFrame:
 
 def _sketched_quartiles(tables: NamedTables, rank_error: float) -> DataFrame:
     numeric = ColumnSet({name: spread_if_small(table) for name, table in tables.items()}, NumericType)
-    sketched = numeric.aggregate(
-        lambda profiled: F.approx_percentile(profiled.value.cast("double"), list(QUARTILES.values()), int(1 / rank_error))
-    )
+    shares, accuracy = list(QUARTILES.values()), int(1 / rank_error)
+    sketched = numeric.aggregate(lambda profiled: F.approx_percentile(profiled.value.cast("double"), shares, accuracy))
     return sketched.select("column_no", *(F.col("result")[n].alias(name) for n, name in enumerate(QUARTILES)))
 
 

@@ -87,7 +87,8 @@ def filter_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food order lines whose price is out of line for their product. Fences over all products would hide them."""
     lines = RawZone(spark, data_dir).table("food_order_details").select("line_id", "product_id", "unit_price")
-    mispriced = outlier_rows_by_group(materialize(lines.dropna().distinct()), ["product_id"], "unit_price", tolerance=0.001)
+    distinct_lines = materialize(lines.dropna().distinct())
+    mispriced = outlier_rows_by_group(distinct_lines, ["product_id"], "unit_price", tolerance=0.001)
     return mispriced.select(*lines.columns, "lower_bound", "upper_bound")
 
 

@@ -74,7 +74,7 @@ def check_counts(df: DataFrame, rules: ColumnRules, by: Sequence[str] = (), resc
 def across_tables(
     spark: SparkSession, tables: Tables, rule_set: RuleSet, account: Callable[[DataFrame, ColumnRules], DataFrame]
 ) -> DataFrame:
-    """Stack ``audit_log``, ``check_counts`` or the like over a rule set's tables, under ``db_name`` and ``table_name``."""
+    """Stack ``audit_log``, ``check_counts`` or the like over a rule set, under ``db_name`` and ``table_name``."""
 
     def for_table(entry: TableRules) -> DataFrame:
         return labelled(account(tables(entry.table), entry.columns), db_name=entry.database, table_name=entry.table)
@@ -89,7 +89,8 @@ def quality_report(counts: DataFrame) -> DataFrame:
     """
     labels = ["table_name", "rule_name", "status"]
     by_status = counts.unpivot(["table_name", "rule_name"], [PASSED, FAILED, SKIPPED], "status", "checks")
-    section = F.when(F.grouping("status") == 1, "total").when(F.grouping("rule_name") == 1, "status").otherwise("failure")
+    is_total, is_per_status = F.grouping("status") == 1, F.grouping("rule_name") == 1
+    section = F.when(is_total, "total").when(is_per_status, "status").otherwise("failure")
     return (
         by_status.groupingSets([[], ["status"], labels], *labels)
         .agg(section.alias("section"), total("checks").alias("check_count"))

@@ -39,7 +39,7 @@ def _check(table: str, rows: str, name: str, step: int, letter: str) -> str:
         rule, message, status = "not_null", "Value cannot be null", f"if({empty(name)}, 'failed', 'passed')"
     elif letter == "P":
         rule, message = "is_positive", "Value must be non-negative"
-        status = f"CASE WHEN {step} > 1 AND {empty(name)} THEN 'skipped' WHEN {name} < 0 THEN 'failed' ELSE 'passed' END"
+        status = f"if({step} > 1 AND {empty(name)}, 'skipped', if({name} < 0, 'failed', 'passed'))"
     else:
         rule, message, status = "fill_unknown", "Valid value", f"if({empty(name)}, 'success', 'failed')"
         role, value = "transformer", or_unknown(name)
@@ -137,7 +137,9 @@ CHECKS_PER_STATUS = f"""
 SELECT replace(status, 'success', 'passed') AS status, count(*) AS check_count FROM ({ALL_CHECKS}) GROUP BY 1
 """
 
-FAILURES_PER_TABLE_AND_RULE = f"SELECT table_name, rule_name, count(*) AS check_count FROM ({FAILED_CHECKS}) GROUP BY ALL"
+FAILURES_PER_TABLE_AND_RULE = f"""
+SELECT table_name, rule_name, count(*) AS check_count FROM ({FAILED_CHECKS}) GROUP BY ALL
+"""
 
 QUALITY_REPORT = f"""
 SELECT 'total' AS section, 'ALL' AS table_name, 'ALL' AS rule_name, 'ALL' AS status, total_checks AS check_count

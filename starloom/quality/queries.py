@@ -85,7 +85,7 @@ def dq_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_audit_status(spark: SparkSession, data_dir: str, status: str = FAILED) -> DataFrame:
-    """The checks of both sources that ended with ``status``. A transformer's failures are cells that needed no repair."""
+    """Both sources' checks that ended with ``status``. A transformer's failures are cells that needed no repair."""
     records = across_tables(spark, RawZone(spark, data_dir).current, AUDIT_RULES, partial(audit_log, status=status))
     return records.select("table_name", "row_key", "column_name", "rule_name", "role_type")
 
@@ -125,7 +125,10 @@ def dq_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         counts.where(F.col("role_type") == VALIDATOR)
         .groupBy("table_name", EXTRACT_DATE, "column_name")
-        .agg(F.max(F.col(PASSED) + F.col(FAILED) + F.col(SKIPPED)).alias("row_count"), F.sum(FAILED).alias("failed_count"))
+        .agg(
+            F.max(F.col(PASSED) + F.col(FAILED) + F.col(SKIPPED)).alias("row_count"),
+            F.sum(FAILED).alias("failed_count"),
+        )
         .withColumn("failure_rate", F.col("failed_count") / F.col("row_count"))
         .withColumn("previous_rate", F.lag("failure_rate").over(over_time))
         .withColumn("worse", F.coalesce(F.col("failure_rate") > F.col("previous_rate"), F.lit(False)))

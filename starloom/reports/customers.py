@@ -13,7 +13,7 @@ from starloom.operators.ordering import descending, with_counts_below
 from starloom.plans import orders
 from starloom.plans.schema import CALENDAR_START
 from starloom.profiling.estimates import distinct_sketch
-from starloom.sources.catalog import YEAR_END
+from starloom.sources.catalog import YEAR_END, Tables
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import RawZone
 from starloom.workspace import new_folder
@@ -34,7 +34,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = YEAR_E
     A score is the customer's quintile within their source, and customers with equal values share it.
     """
     tables = RawZone(spark, data_dir).current
-    counted = orders.all_headers(tables).where(F.isnotnull("customer_id") & on_days("order_date", CALENDAR_START, as_of))
+    counted = _customer_orders(tables).where(on_days("order_date", CALENDAR_START, as_of))
     customers = (
         orders.order_sales(counted, orders.all_lines(tables))
         .groupBy(*_CUSTOMER_KEY)
@@ -58,12 +58,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the customers who first ordered in each month, the share that ordered in each later one."""
     cohort = ["source_system_id", "cohort_month"]
     # After the distinct, even the busiest customer has only one row per calendar month.
-    active_months = _customer_orders(spark, data_dir).select(*_CUSTOMER_KEY, month_start("order_date").alias("month")).distinct()
+    dated = _customer_orders(RawZone(spark, data_dir).current)
+    active_months = dated.select(*_CUSTOMER_KEY, month_start("order_date").alias("month")).distinct()
+    from_first_month = Window.partitionBy(*cohort).orderBy("months_since")
     return (
         active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(*_CUSTOMER_KEY)))
         .groupBy(*cohort, F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy(*cohort).orderBy("months_since")))
+        .withColumn("cohort_size", F.first("active_customers").over(from_first_month))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
 
@@ -71,7 +73,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Store a small summary of each source's month; then orders and estimated customers per month, year and in all."""
     mart = Mart(spark, mart_dir or new_folder(spark, "mart"))
-    mart.upsert(MONTHLY_ACTIVITY, summarise_months(_customer_orders(spark, data_dir)))
+    mart.upsert(MONTHLY_ACTIVITY, summarise_months(_customer_orders(RawZone(spark, data_dir).current)))
     return active_customers(mart.read(MONTHLY_ACTIVITY))
 
 
@@ -95,5 +97,5 @@ def active_customers(months: DataFrame) -> DataFrame:
     )
 
 
-def _customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.all_headers(RawZone(spark, data_dir).current).where(F.isnotnull("customer_id") & orders.in_calendar())
+def _customer_orders(tables: Tables) -> DataFrame:
+    return orders.all_headers(tables).where(F.isnotnull("customer_id") & orders.in_calendar())

@@ -19,7 +19,9 @@ def employee_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's top manager and distance from them, exposing chains that break off or run in a circle."""
     raw = RawZone(spark, data_dir)
     reporting_lines = stack(
-        raw.table(table).select(*(prefixed_key(system.key_prefix, name).alias(name) for name in ("employee_id", "reports_to")))
+        raw.table(table).select(
+            *(prefixed_key(system.key_prefix, name).alias(name) for name in ("employee_id", "reports_to"))
+        )
         for system, table in ((MUSIC, "music_employees"), (FOOD, "food_employees"))
     )
     return hierarchy.flatten(reporting_lines, "employee_id", "reports_to")
@@ -42,7 +44,7 @@ def team_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_sales_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's orders, customers and net sales per year, and their rank within their source. Ties share a rank."""
+    """Each employee's orders, customers and net sales per year, and their rank in their source. Ties share a rank."""
     tables = RawZone(spark, data_dir).current
     dated = stack(orders.headers_with_seller(tables, system) for system in SYSTEMS).where(orders.in_calendar())
     league = ["source_system_id", "year"]

@@ -21,10 +21,13 @@ _MART_LINES = f"""(
 
 _IN_CALENDAR = "year(order_date) BETWEEN 2000 AND 2030"
 
-_ALBUMS = f"(SELECT album_id, artist_name, title AS album_title FROM music_albums JOIN {lookup_list('artist')} USING (artist_id))"
+_ALBUMS = f"""(
+    SELECT album_id, artist_name, title AS album_title
+    FROM music_albums JOIN {lookup_list("artist")} USING (artist_id))"""
 
 _BASKETS = """
-SELECT DISTINCT order_id, product_id FROM food_order_details JOIN food_orders USING (order_id) WHERE product_id IS NOT NULL
+SELECT DISTINCT order_id, product_id FROM food_order_details JOIN food_orders USING (order_id)
+WHERE product_id IS NOT NULL
 """
 
 _EXTRACTS = """
@@ -75,7 +78,9 @@ SELECT (row_number() OVER (ORDER BY artist_name NULLS FIRST, album_id))::INT AS
 FROM {_ALBUMS} QUALIFY row_no <= 10
 """
 
-ALBUMS_PER_ARTIST = f"SELECT artist_name, count(*) AS album_count FROM {_ALBUMS} WHERE artist_name IS NOT NULL GROUP BY 1"
+ALBUMS_PER_ARTIST = f"""
+SELECT artist_name, count(*) AS album_count FROM {_ALBUMS} WHERE artist_name IS NOT NULL GROUP BY 1
+"""
 
 TOP_ARTISTS_BY_ALBUMS = f"""
 SELECT (row_number() OVER (ORDER BY album_count DESC, artist_name))::INT AS rank_no, *
@@ -220,7 +225,8 @@ WINDOW w AS (PARTITION BY prefix)
 
 COHORT_RETENTION = f"""
 WITH orders AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY source_system_id, customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY source_system_id, customer_id))::DATE
+                  AS cohort_month
     FROM ({ORDER_HEADERS}) WHERE customer_id IS NOT NULL AND {_IN_CALENDAR}
 )
 SELECT source_system_id, cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since,
@@ -251,7 +257,8 @@ WITH RECURSIVE records AS ({_CUSTOMERS_WITH_KEYS}), keys AS (
 ), reached AS (
     SELECT customer_id, customer_id AS other FROM records
     UNION
-    SELECT reached.customer_id, b.customer_id FROM reached JOIN keys a ON a.customer_id = other JOIN keys b USING (shared)
+    SELECT reached.customer_id, b.customer_id
+    FROM reached JOIN keys a ON a.customer_id = other JOIN keys b USING (shared)
 )
 SELECT customer_id, min(other) AS master_id, count(*) AS cluster_size FROM reached GROUP BY 1
 """
@@ -292,7 +299,8 @@ WITH rows AS (SELECT * FROM music_customers JOIN ({_EXTRACTS}) USING (extract_da
                 ELSE 'updated' END AS change_type,
            concat_ws(',', {_NAMES_IF_CHANGED}) AS changed
     FROM (FROM rows WHERE next_date IS NOT NULL) old
-    FULL JOIN (FROM rows WHERE extract_no > 1) new ON old.customer_id = new.customer_id AND old.next_date = new.extract_date
+    FULL JOIN (FROM rows WHERE extract_no > 1) new
+    ON old.customer_id = new.customer_id AND old.next_date = new.extract_date
 )
 SELECT customer_id, extract_date, change_type, if(change_type = 'updated', changed, NULL) AS changed_columns
 FROM compared WHERE change_type != 'updated' OR changed != ''
@@ -302,8 +310,8 @@ CUSTOMER_VERSIONS = f"""
 SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY min(extract_date)))::INT AS version_no,
        company, address, city, country, support_rep_id, min(extract_date) AS valid_from,
        if(count(next_date) = count(*), max(next_date), NULL) AS valid_to, valid_to IS NULL AS is_current
-FROM (SELECT *, extract_no - row_number() OVER (PARTITION BY customer_id, company, address, city, country, support_rep_id
-                                                ORDER BY extract_no) AS island
+FROM (SELECT *, extract_no - row_number() OVER (
+          PARTITION BY customer_id, company, address, city, country, support_rep_id ORDER BY extract_no) AS island
       FROM music_customers JOIN ({_EXTRACTS}) USING (extract_date))
 GROUP BY customer_id, company, address, city, country, support_rep_id, island
 """

@@ -37,7 +37,7 @@ GROUP BY 1
 
 
 def multi_source_sql(spark: SparkSession, data_dir: str, query: str = CUSTOMERS_AND_ORDERS_PER_COUNTRY) -> DataFrame:
-    """One SQL query over the customers and orders of the ``store`` and the ``distributor``; by default, both per country."""
+    """One SQL query over the customers and orders of the ``store`` and the ``distributor``."""
     raw = RawZone(spark, data_dir)
     sources = {
         "store": {"customers": raw.current("music_customers"), "invoices": raw.current("music_invoices")},
@@ -55,10 +55,8 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "food_order_d
 def gross_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price times quantity over every delivered line of each source, before discounts and without any cleaning."""
     tables = RawZone(spark, data_dir).current
-    return stack(
-        labelled(orders.lines(tables, system).agg(F.sum(gross_amount()).alias("gross_revenue")), source_system=system.name)
-        for system in SYSTEMS
-    )
+    revenue = F.sum(gross_amount()).alias("gross_revenue")
+    return stack(labelled(orders.lines(tables, system).agg(revenue), source_system=system.name) for system in SYSTEMS)
 
 
 def orders_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

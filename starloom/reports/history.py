@@ -19,7 +19,7 @@ TRACKED_COLUMNS = ("company", "address", "city", "country", "support_rep_id")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that each extract inserted, updated or deleted: a change feed for a source that only sends copies."""
+    """The customers that each extract inserted, updated or deleted: a change feed made from full copies."""
     return diff_extracts(RawZone(spark, data_dir).table("music_customers"), ["customer_id"], EXTRACT_DATE)
 
 
@@ -38,7 +38,8 @@ def point_in_time_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = raw.table("music_invoices").select("invoice_id", "customer_id", "invoice_date")
     reps = raw.table("music_customers").select("customer_id", "support_rep_id", EXTRACT_DATE)
     then = as_of_join(invoices, reps, ["customer_id"], day_of("invoice_date"), EXTRACT_DATE)
-    rep_then, rep_now = (prefixed_key(MUSIC.key_prefix, name, UNKNOWN) for name in ("support_rep_id", "support_rep_id_now"))
+    rep_then = prefixed_key(MUSIC.key_prefix, "support_rep_id", UNKNOWN)
+    rep_now = prefixed_key(MUSIC.key_prefix, "support_rep_id_now", UNKNOWN)
     return lookup_join(then, latest_extract(reps), "customer_id", suffix="_now", keys_like=invoices).select(
         "invoice_id",
         F.col(EXTRACT_DATE).alias("extract_used"),

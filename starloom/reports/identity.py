@@ -56,7 +56,8 @@ def customer_fuzzy_matches(spark: SparkSession, data_dir: str, max_edits: int =
 
     music = comparable("music_customers", "music_customer_id", F.concat("first_name", F.lit(" "), "last_name"))
     food = comparable("food_customers", "food_customer_id", F.col("contact_name"))
-    return edit_distance_join(music, food, place, "name", max_edits).select("music_customer_id", "food_customer_id", "distance")
+    matches = edit_distance_join(music, food, place, "name", max_edits)
+    return matches.select("music_customer_id", "food_customer_id", "distance")
 
 
 def _with_contact_keys(customers: DataFrame) -> DataFrame:

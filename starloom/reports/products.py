@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import gross_amount, money_total
 from starloom.functions.missing import NOT_APPLICABLE
-from starloom.operators.conform import labelled, stack
+from starloom.operators.conform import fill_missing_text, labelled, stack
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordering import first_rows_per_group, with_running_totals
 from starloom.plans import orders
-from starloom.plans.star import with_list_name
+from starloom.plans.star import TRACK_CATEGORY, with_list_name
 from starloom.sources.catalog import FOOD, MUSIC, Tables
 from starloom.sources.raw import RawZone
 
-_PRODUCT_KEY = ["source_system_id", "product_id"]
+PRODUCT_KEY = ["source_system_id", "product_id"]
 
 # A product is in class A, or else B, while those that sell better hold less than this share of all sales.
 _CLASS_A_SHARE, _CLASS_B_SHARE = 0.8, 0.95
@@ -26,10 +26,9 @@ _LOW_DISCOUNT = 0.1
 def top_products_per_group(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling products of each music genre and food category, among those still in the catalogue."""
     tables = RawZone(spark, data_dir).current
-    tracks = with_list_name(tables("music_tracks"), tables, "genre").selectExpr("track_id AS product_id", "genre_name AS group_name")
-    food = with_list_name(tables("food_products"), tables, "category").selectExpr("product_id", "category_name AS group_name")
-    groups = stack([labelled(tracks, source_system_id=MUSIC.id), labelled(food, source_system_id=FOOD.id)])
-    sales = _product_sales(orders.mart_lines(tables)).join(groups.fillna(NOT_APPLICABLE), _PRODUCT_KEY)
+    group_name = F.when(F.col("source_system_id") == MUSIC.id, F.col("genre_name")).otherwise(F.col("category_name"))
+    groups = product_groups(tables).select(*PRODUCT_KEY, group_name.alias("group_name"))
+    sales = _product_sales(orders.mart_lines(tables)).join(groups, PRODUCT_KEY)
     group = ["source_system_id", "group_name"]
     best = first_rows_per_group(sales, group, [F.desc("net_sales"), "product_id"], count, "rank_no")
     return best.select(*group, "rank_no", orders.warehouse_key("product_id").alias("product_id"), "net_sales")
@@ -43,13 +42,13 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     sellers = measured.where("product_id IS NOT NULL AND sales > 0")
     ranked = with_running_totals(sellers, [F.desc("sales"), "product_id"], ["products", "sales"], ["source_system_id"])
     before, whole = F.col("sales_before"), F.col("sales_total").cast("double")
-    share_before = before / whole
+    abc_class = F.when(before / whole < _CLASS_A_SHARE, "A").when(before / whole < _CLASS_B_SHARE, "B").otherwise("C")
     return ranked.select(
         "product_id",
         (F.col("products_before") + 1).alias("rank_no"),
         "net_sales",
         ((before + F.col("sales")) / whole).alias("cumulative_share"),
-        F.when(share_before < _CLASS_A_SHARE, "A").when(share_before < _CLASS_B_SHARE, "B").otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
     )
 
 
@@ -87,17 +86,17 @@ def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Food products that are ordered together, with their lift: how much more often than by chance."""
-    sets = frequent_itemsets(_baskets(RawZone(spark, data_dir).current), "order_id", "product_id", min_orders, max_size=2)
-    pairs = found = sets[2].toDF("product_a", "product_b", "pair_orders")
-    for side in "ab":
-        pairs = lookup_join(pairs, sets[1].toDF(f"product_{side}", f"orders_{side}"), f"product_{side}", keys_like=found)
-    lift = F.col("pair_orders").cast("double") * sets[0].scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
+    sets = _product_sets(RawZone(spark, data_dir).current, min_orders, max_size=2)
+    all_baskets, singles, pairs = sets[0], sets[1], sets[2].toDF("product_a", "product_b", "pair_orders")
+    with_a = lookup_join(pairs, singles.toDF("product_a", "orders_a"), "product_a")
+    with_both = lookup_join(with_a, singles.toDF("product_b", "orders_b"), "product_b", keys_like=pairs)
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / all_baskets.scalar()
+    return with_both.select(*pairs.columns, "orders_a", "orders_b", (F.col("pair_orders") / by_chance).alias("lift"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 20) -> DataFrame:
     """Bundles of three or four food products that are often ordered together."""
-    sets = frequent_itemsets(_baskets(RawZone(spark, data_dir).current), "order_id", "product_id", min_orders, max_size=4)
+    sets = _product_sets(RawZone(spark, data_dir).current, min_orders, max_size=4)
     return stack(
         sets[size].select(
             F.concat_ws(",", *sets[size].columns[:size]).alias("products"),
@@ -108,9 +107,18 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int =
     )
 
 
+def product_groups(tables: Tables) -> DataFrame:
+    """Both catalogues under their natural ids, with ``category_name`` and ``genre_name`` as the dimension has them."""
+    tracks = with_list_name(tables("music_tracks"), tables, "genre").selectExpr("track_id AS product_id", "genre_name")
+    food = with_list_name(tables("food_products"), tables, "category").select("product_id", "category_name")
+    music = labelled(tracks, source_system_id=MUSIC.id, category_name=TRACK_CATEGORY)
+    return fill_missing_text(stack([music, labelled(food, source_system_id=FOOD.id)]))
+
+
 def _product_sales(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_PRODUCT_KEY).agg(money_total("amount").alias("net_sales"))
+    return lines.groupBy(*PRODUCT_KEY).agg(money_total("amount").alias("net_sales"))
 
 
-def _baskets(tables: Tables) -> DataFrame:
-    return lookup_join(tables("food_order_details"), tables("food_orders").select("order_id"), "order_id", "inner")
+def _product_sets(tables: Tables, min_orders: int, max_size: int) -> dict[int, DataFrame]:
+    sold = lookup_join(tables("food_order_details"), tables("food_orders").select("order_id"), "order_id", "inner")
+    return frequent_itemsets(sold, "order_id", "product_id", min_orders, max_size)

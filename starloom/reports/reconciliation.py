@@ -43,11 +43,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     standing = delivered.groupBy(*orders.LINE_KEY).agg(F.max("line_id").alias("line_id")).select(*line)
     if_orphan = F.when(F.isnull("has_header"), "orphan")
-    first_delivery = if_orphan.when(F.isnull("stands"), "superseded").when(F.isnull("net"), "no_amount").otherwise("loaded")
-    shares = F.stack(F.lit(2), first_delivery, F.lit(1).cast("bigint"), if_orphan.otherwise("copy"), F.col("deliveries") - 1)
+    fate = if_orphan.when(F.isnull("stands"), "superseded").when(F.isnull("net"), "no_amount").otherwise("loaded")
+    first_delivery = F.struct(fate.alias("bucket"), F.lit(1).alias("rows"))
+    redeliveries = F.struct(if_orphan.otherwise("copy").alias("bucket"), (F.col("deliveries") - 1).alias("rows"))
     return (
         distinct.join(labelled(standing, stands=True), line, "left")
-        .select("source_system_id", "gross", "net", shares.alias("bucket", "rows"))
+        .select("source_system_id", "gross", "net", F.inline(F.array(first_delivery, redeliveries)))
         .where("rows > 0")
         .groupBy("source_system_id", "bucket")
         .agg(
@@ -59,7 +60,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact keys that several different lines share, with the line that a keyed load keeps and the quantity it drops."""
+    """The fact keys that different lines share, with the line that a keyed load keeps and the quantity it drops."""
     tables = RawZone(spark, data_dir).current
     delivered = orders.all_lines(tables)
     conflicts = (

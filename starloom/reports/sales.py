@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.measures import total
 from starloom.functions.missing import NOT_APPLICABLE
-from starloom.operators.conform import labelled, stack
+from starloom.operators.conform import fill_missing_text, labelled, stack
 from starloom.operators.joins import lookup_join
 from starloom.plans import orders
-from starloom.plans.star import TRACK_CATEGORY, with_list_name
+from starloom.reports.products import PRODUCT_KEY, product_groups
 from starloom.sources.catalog import FOOD, MUSIC, Tables
 from starloom.sources.raw import RawZone
 from starloom.sources.versions import VersionedFolder
@@ -24,12 +24,16 @@ def net_sales_by_source_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _calendar_order_sales(RawZone(spark, data_dir).current)
         .groupBy(source_name.alias("source_system_name"), F.year("order_date").alias("year"))
-        .agg(F.sum("line_count").alias("line_count"), F.count("*").alias("order_count"), F.sum("net_sales").alias("net_sales"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("order_count"),
+            F.sum("net_sales").alias("net_sales"),
+        )
     )
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's net sales per month, without gaps, beside the month before, the year before and the year to date."""
+    """Each source's monthly net sales, without gaps, beside the prior month, the prior year and the year to date."""
     timeline = Window.partitionBy("source_system_id").orderBy("month_start")
     same_year = Window.partitionBy("source_system_id", F.year("month_start")).orderBy("month_start")
     # Each month with sales also stands in for the empty months up to the next one.
@@ -60,21 +64,17 @@ def sales_cube(spark: SparkSession, data_dir: str, target_dir: str | None = None
     each order is first reduced to a row per category and one for all of them, and no distinct count is needed.
     """
     tables = RawZone(spark, data_dir).current
-    delivered = orders.all_lines(tables)
-    order_parts = (
-        lookup_join(orders.current_lines(delivered), _categories(tables), ["source_system_id", "product_id"], keys_like=delivered)
-        .withColumn("category_name", F.explode(F.array(F.coalesce("category_name", F.lit(NOT_APPLICABLE)), F.lit(None))))
-        .groupBy(*orders.ORDER_KEY, "category_name")
-        .agg(F.count("*").alias("line_count"), F.lit(1).alias("order_count"), total("amount").alias("net_sales"))
-    )
-    dated = orders.all_headers(tables).where(orders.in_calendar())
-    placed = lookup_join(dated, _countries(tables), ["source_system_id", "customer_id"]).select(
-        *orders.ORDER_KEY, F.year("order_date").alias("year"), F.coalesce("country", F.lit(NOT_APPLICABLE)).alias("country")
-    )
     labels = ["year", "category_name", "country"]
     sums = [F.sum(name).alias(name) for name in ("line_count", "order_count", "net_sales")]
     subsets = [labels, ["year", "category_name"], ["category_name", "country"], ["category_name"]]
-    cube = order_parts.join(placed, orders.ORDER_KEY).groupBy(*labels).agg(*sums).groupingSets(subsets, *labels).agg(*sums)
+    cube = (
+        _order_parts(tables)
+        .join(_orders_by_year_and_country(tables), orders.ORDER_KEY)
+        .groupBy(*labels)
+        .agg(*sums)
+        .groupingSets(subsets, *labels)
+        .agg(*sums)
+    )
     target = VersionedFolder(spark, target_dir or new_folder(spark, "sales_cube"))
     target.write(cube)
     return target.read(cube.schema)
@@ -84,14 +84,24 @@ def _calendar_order_sales(tables: Tables) -> DataFrame:
     return orders.order_sales(orders.all_headers(tables).where(orders.in_calendar()), orders.all_lines(tables))
 
 
-def _categories(tables: Tables) -> DataFrame:
-    tracks = tables("music_tracks").select(F.col("track_id").alias("product_id"), F.lit(TRACK_CATEGORY).alias("category_name"))
-    food = with_list_name(tables("food_products"), tables, "category").select("product_id", "category_name")
-    return materialize(stack([labelled(tracks, source_system_id=MUSIC.id), labelled(food, source_system_id=FOOD.id)]))
+def _order_parts(tables: Tables) -> DataFrame:
+    """Each order's figures per category, and under a null category for the whole order."""
+    delivered = orders.all_lines(tables)
+    categories = materialize(product_groups(tables).drop("genre_name"))
+    own_and_all = F.array(F.coalesce("category_name", F.lit(NOT_APPLICABLE)), F.lit(None))
+    return (
+        lookup_join(orders.current_lines(delivered), categories, PRODUCT_KEY, keys_like=delivered)
+        .withColumn("category_name", F.explode(own_and_all))
+        .groupBy(*orders.ORDER_KEY, "category_name")
+        .agg(F.count("*").alias("line_count"), F.lit(1).alias("order_count"), total("amount").alias("net_sales"))
+    )
 
 
-def _countries(tables: Tables) -> DataFrame:
-    return stack(
+def _orders_by_year_and_country(tables: Tables) -> DataFrame:
+    countries = stack(
         labelled(tables(name).select(F.col("customer_id").cast("string"), "country"), source_system_id=system.id)
         for system, name in ((MUSIC, "music_customers"), (FOOD, "food_customers"))
     )
+    dated = orders.all_headers(tables).where(orders.in_calendar())
+    placed = lookup_join(dated, countries, ["source_system_id", "customer_id"])
+    return fill_missing_text(placed.select(*orders.ORDER_KEY, F.year("order_date").alias("year"), "country"))

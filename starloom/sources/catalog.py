@@ -32,7 +32,14 @@ MUSIC = SourceSystem(
     database="chinook",
     key_prefix="CH_",
     padded_key_prefix="C",
-    tables=("music_customers", "music_employees", "music_invoices", "music_invoice_lines", "music_tracks", "music_albums"),
+    tables=(
+        "music_customers",
+        "music_employees",
+        "music_invoices",
+        "music_invoice_lines",
+        "music_tracks",
+        "music_albums",
+    ),
     lookup_lists=("genre", "artist"),
 )
 FOOD = SourceSystem(

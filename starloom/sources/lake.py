@@ -66,7 +66,8 @@ class Lake:
     def obsolete(self, database: str, table: str) -> list[str]:
         """Folders of replaced and abandoned writes, for a retention job to remove."""
         folder, names = self._find(database, table)
-        return [path for name in _date_names(names) for path in VersionedFolder(self.spark, f"{folder}/{name}").obsolete()]
+        dates = (VersionedFolder(self.spark, f"{folder}/{name}") for name in _date_names(names))
+        return [path for snapshot in dates for path in snapshot.obsolete()]
 
     def _write(self, df: DataFrame, database: str, table: str, run_date: date | str, kind: str) -> None:
         folder = _date_folder(self.table_folder(database, table), run_date)

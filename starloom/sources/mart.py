@@ -83,7 +83,9 @@ class Mart:
         """Put the batch, sorted by key, in place of all earlier rows and columns. Repeated keys stay."""
         self._write(table, sorted_slices(bind(table, batch), table.key), FULL)
 
-    def upsert(self, table: MartTable, batch: DataFrame, order_by: Sequence[str] = (), *, rewrite: bool = False) -> None:
+    def upsert(
+        self, table: MartTable, batch: DataFrame, order_by: Sequence[str] = (), *, rewrite: bool = False
+    ) -> None:
         """Replace the whole rows of the batch's keys and keep all others.
 
         Within the batch the last row by ``order_by`` wins; those columns need not belong to the table.
@@ -106,7 +108,7 @@ class Mart:
         return self._folder(table).current()[0].path
 
     def publish(self, database: str, tables: Iterable[MartTable]) -> None:
-        """Point external catalog tables at the current rows, for SQL clients. Creates the database and tables if absent."""
+        """Point catalog tables at the current rows, for SQL clients. Creates the database and tables if absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_sql_text(self.root)}")
         for table in tables:
             name, location = f"{quoted(database)}.{quoted(table.name)}", _sql_text(self.compact(table))

@@ -12,7 +12,9 @@ from starloom.functions.columns import quoted
 def qualified_tables(sources: Mapping[str, Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
     """The tables of all sources under the names ``<alias>_<table>``, with spaces as underscores."""
     return {
-        f"{alias}_{name}".replace(" ", "_"): table for alias, tables in sources.items() for name, table in tables.items()
+        f"{alias}_{name}".replace(" ", "_"): table
+        for alias, tables in sources.items()
+        for name, table in tables.items()
     }
 
 
@@ -24,4 +26,5 @@ def query_sources(spark: SparkSession, sources: Mapping[str, Mapping[str, DataFr
     named = qualified_tables(sources)
     definitions = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{n}}})" for n, name in enumerate(named))
     body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {definitions} (\n{body}\n)", **{f"table_{n}": table for n, table in enumerate(named.values())})
+    frames = {f"table_{n}": table for n, table in enumerate(named.values())}
+    return spark.sql(f"WITH {definitions} (\n{body}\n)", **frames)

@@ -82,7 +82,8 @@ def read_sqlite(
                     yield pa.record_batch([pa.array(cells, f.type) for cells, f in zip(zip(*rows), schema)], schema)
 
     scanned = _splits(databases, mounted, bytes_per_task).mapInArrow(scan, from_arrow_schema(schema))
-    return scanned.select(*(column(name).try_cast(reading.spark_type).alias(name) for name, reading in readings.items()))
+    typed = (column(name).try_cast(reading.spark_type).alias(name) for name, reading in readings.items())
+    return scanned.select(*typed)
 
 
 def read_sqlite_database(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, DataFrame]:
@@ -125,7 +126,8 @@ class SqliteSources:
         table = read_sqlite(self.spark, paths, self.TABLE_NAMES[name], rowid_as=rowid_as)
         table = table.toDF(*map(snake_case, table.columns))
         if name in LOOKUP_LISTS:
-            return table.withColumnsRenamed({f"{name}_id": "lookup_id", "category_name": "name", "company_name": "name"})
+            list_columns = {f"{name}_id": "lookup_id", "category_name": "name", "company_name": "name"}
+            return table.withColumnsRenamed(list_columns)
         return table
 
 
@@ -186,9 +188,8 @@ def _rowid_filter(connection: sqlite3.Connection, table: str, part: int, parts:
     if parts == 1:
         return ""
     try:
-        first, last = (
-            connection.execute(f"SELECT {end}(_rowid_) FROM {_identifier(table)}").fetchone()[0] for end in ("min", "max")
-        )
+        ends = ", ".join(f"(SELECT {end}(_rowid_) FROM {_identifier(table)})" for end in ("min", "max"))
+        first, last = connection.execute(f"SELECT {ends}").fetchone()
     except sqlite3.OperationalError:
         first = last = None
     if first is None:

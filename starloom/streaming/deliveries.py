@@ -12,12 +12,16 @@ DELIVERY_SCHEMAS = {
         "state string, country string, postal_code string, phone string, fax string, email string, "
         "support_rep_id bigint, extract_date date"
     ),
-    "music_invoices": "invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, total double, landed_at timestamp_ntz",
+    "music_invoices": (
+        "invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, total double, landed_at timestamp_ntz"
+    ),
     "music_invoice_lines": (
         "invoice_line_id bigint, invoice_id bigint, track_id bigint, unit_price double, quantity int, "
         "landed_at timestamp_ntz"
     ),
-    "food_orders": "order_id bigint, customer_id string, employee_id bigint, order_date timestamp_ntz, landed_at timestamp_ntz",
+    "food_orders": (
+        "order_id bigint, customer_id string, employee_id bigint, order_date timestamp_ntz, landed_at timestamp_ntz"
+    ),
     "food_order_details": (
         "line_id bigint, order_id bigint, product_id bigint, unit_price double, quantity int, discount double, "
         "landed_at timestamp_ntz"
@@ -42,7 +46,7 @@ def read_deliveries(spark: SparkSession, inbox: str, table: str, bytes_per_batch
 
 
 def to_parquet(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Append to a folder exactly once. Read the folder as a whole, so that its log hides the files of failed batches."""
+    """Append to a folder exactly once. Read it as a whole, so that its log hides the files of failed batches."""
     return rows.writeStream.format("parquet").option("path", folder)
 
 

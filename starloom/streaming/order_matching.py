@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,7 +18,12 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def match_lines(
-    lines: DataFrame, headers: DataFrame, target_dir: str, within_hours: int = 48, disorder: str = "1 hour", salts: int = 4
+    lines: DataFrame,
+    headers: DataFrame,
+    target_dir: str,
+    within_hours: int = 48,
+    disorder: str = "1 hour",
+    salts: int = 4,
 ) -> DataStreamWriter:
     """Store every line with whether its order landed ``within_hours`` of it, and if so the order's customer and date.
 
@@ -28,28 +33,32 @@ def match_lines(
     Spark does not rebalance a stateful join, so each order's lines are spread over ``salts`` copies of its header. The
     number is part of the state and cannot change for the life of a checkpoint.
     """
-    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), F.lit(salts))
     # Heartbeats must reach the watermarks. Filtering them out, or joining on a bare nullable id, would make Spark drop
     # them at the scan. So the key is a struct, and a header without an id gets a salt that no line has.
+    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), F.lit(salts))
     header_salts = F.when(F.isnull("order_id"), F.lit([_NO_LINES_SALT])).otherwise(F.lit(list(range(salts))))
-    waiting = lines.select(
-        "line_id", F.struct("order_id", line_salt.alias("salt")).alias("key"), as_utc_instant(LANDED_AT).alias("line_landed")
-    )
-    offered = headers.withColumn("salt", F.explode(header_salts)).select(
-        F.struct("order_id", "salt").alias("header_key"), "customer_id", "order_date", as_utc_instant(LANDED_AT).alias("header_landed")
-    )
-    # Spark expires state by the first condition, whose intervals bend with daylight saving. The second is exact.
+
+    def join_side(stream: DataFrame, side: str, salt: Column, *payload: str) -> DataFrame:
+        key, landed = F.struct("order_id", "salt"), as_utc_instant(LANDED_AT)
+        keyed = stream.withColumn("salt", salt).select(*payload, key.alias(f"{side}_key"), landed.alias(f"{side}_at"))
+        return keyed.withWatermark(f"{side}_at", disorder)
+
+    waiting = join_side(lines, "line", line_salt, "line_id")
+    offered = join_side(headers, "header", F.explode(header_salts), "customer_id", "order_date")
+
+    # Spark expires state by the first time condition, whose interval bends with daylight saving. The second is exact.
     reach = F.expr(f"INTERVAL {within_hours + 2:d} HOURS")
-    near = F.col("header_landed").between(F.col("line_landed") - reach, F.col("line_landed") + reach)
-    in_time = F.abs(F.unix_micros("header_landed") - F.unix_micros("line_landed")) <= within_hours * _MICROS_PER_HOUR
-    joined = waiting.withWatermark("line_landed", disorder).join(
-        offered.withWatermark("header_landed", disorder), (F.col("key") == F.col("header_key")) & near & in_time, "left"
+    near = F.col("header_at").between(F.col("line_at") - reach, F.col("line_at") + reach)
+    in_time = F.abs(F.unix_micros("header_at") - F.unix_micros("line_at")) <= within_hours * _MICROS_PER_HOUR
+    outcomes = (
+        waiting.join(offered, (F.col("line_key") == F.col("header_key")) & near & in_time, "left")
+        .selectExpr("line_id", "line_key.order_id", "header_key IS NOT NULL AS matched", "customer_id", "order_date")
+        .where("matched OR line_id IS NOT NULL")
     )
-    outcomes = joined.select("line_id", "key.order_id", F.isnotnull("header_key").alias("matched"), "customer_id", "order_date")
-    return to_parquet(outcomes.where("matched OR line_id IS NOT NULL"), target_dir)
+    return to_parquet(outcomes, target_dir)
 
 
 def heartbeat(spark: SparkSession, table: str, moment: datetime) -> DataFrame:
-    """A row to deliver that holds nothing but ``landed_at``, as a promise that no earlier row of the table will follow."""
+    """A row to deliver that holds only ``landed_at``, as a promise that no earlier row of the table will follow."""
     layout = literal_frame(spark, [], DELIVERY_SCHEMAS[table])
     return stack([layout, literal_frame(spark, [(moment,)], f"{LANDED_AT} timestamp_ntz")])

@@ -11,7 +11,13 @@ from starloom.sources.raw import EXTRACT_DATE
 
 PRICE_CHANGES = MartTable(
     "price_changes",
-    {"product_id": "bigint", EXTRACT_DATE: "date", "previous_date": "date", "old_price": "double", "new_price": "double"},
+    {
+        "product_id": "bigint",
+        EXTRACT_DATE: "date",
+        "previous_date": "date",
+        "old_price": "double",
+        "new_price": "double",
+    },
     key=("product_id", EXTRACT_DATE),
 )
 

@@ -22,7 +22,9 @@ TEXTS = [None, "", " ", "\t", " ", "　 ", "N/A", "UNKNOWN", "plain", "Plain",
 NAMES = [None, "", " ", "Ana", "ANA", "Anna", "Añá", "Li", " Li", "de la Cruz", "𝒜na"]
 CONTACTS = [None, " ", "Solo", "Ana ", " Ana", "Ana  Li", "ana li", "Ana de la Cruz", "Ana Li", "Añá Li", "L"]
 PHONES = [None, "N/A", "000-000-0000", "555-01", *(f"+999 555 01{n:02d}" for n in range(12)), "9995550100"]
-EMAILS = [None, " ", "@a.example", "a@", "a@b@c", "a b@c", "none", *(f"É{n}@X.example" for n in range(8)), " É1@x.example"]
+EMAILS = [
+    None, " ", "@a.example", "a@", "a@b@c", "a b@c", "none", *(f"É{n}@X.example" for n in range(8)), " É1@x.example"
+]
 DATE_TEXTS = [
     *(None, "", "not known", "2021", "2021-1-5", "2021-02-29", "2021-13-01", "2020-02-29", " 2020-02-29 "),
     *("2020-02-29T23:15:00", "2020-02-29 09:30:00.000", "2020-02-29 junk", "\t2020-02-29", "2020-02-29\n"),
@@ -81,13 +83,19 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         entered[-1]["unit_price"] = NAN
         return entered + draw.choices(entered, k=30) + [entered[0]] * 40
 
-    place = {"city": TEXTS, "country": [None, "N/A", "Avia", "Avia", " AVIA"], "postal_code": [" ", "7", "7", "7 "]}
+    place = {
+        "city": TEXTS,
+        "country": [None, "N/A", "Avia", "Avia", " AVIA"],
+        "postal_code": [" ", "7", "7", "7 "],
+        "phone": PHONES,
+    }
     person = {"first_name": NAMES, "last_name": NAMES, "address": [*TEXTS, "long road " * 4000], **place}
     codes = ["", " ", "AB", "ab", " AB", "UNKNOWN", *(f"K{n}" for n in range(20))]
     invoices = headers("invoice_id", "invoice_date", customer_id=ids(12), total=[NAN, -0.0, *PRICES])
     orders = headers("order_id", "order_date", customer_id=[None, "nobody", *codes[:12]], employee_id=ids(30))
+    staff = {"title": TEXTS, **person}
     food_employees = rows(
-        "employee_id", range(1, 61), title=TEXTS, birth_date=DATE_TEXTS, hire_date=DATE_TEXTS, extension=NUMBER_TEXTS, **person
+        "employee_id", range(1, 61), birth_date=DATE_TEXTS, hire_date=DATE_TEXTS, extension=NUMBER_TEXTS, **staff
     )
     # A root, a self-reporter, a missing manager and a circle of three, with long chains below them.
     managers = {1: None, 2: 2, 3: 999, 4: 5, 5: 6, 6: 4, 7: 1, 25: 2, 28: 3, 33: 6}
@@ -95,10 +103,10 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         employee["reports_to"] = managers.get(employee["employee_id"], employee["employee_id"] - 1)
     return {
         "music_customers": extracts(
-            "customer_id", range(1, 41), EXTRACTS, company=TEXTS, phone=PHONES, email=EMAILS, support_rep_id=ids(4), **person
+            "customer_id", range(1, 41), EXTRACTS, company=TEXTS, email=EMAILS, support_rep_id=ids(4), **person
         ),
         "music_employees": rows(
-            "employee_id", [-3, *range(1, 12)], title=TEXTS, reports_to=ids(11), birth_date=MOMENTS, hire_date=MOMENTS, **person
+            "employee_id", [-3, *range(1, 12)], reports_to=ids(11), birth_date=MOMENTS, hire_date=MOMENTS, **staff
         ),
         "music_invoices": invoices,
         "music_invoice_lines": lines(
@@ -116,7 +124,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "music_albums": rows("album_id", range(1, 41), title=TEXTS, artist_id=ids(14)),
         "food_customers": extracts(
-            "customer_id", codes, EXTRACTS, company_name=TEXTS, contact_name=CONTACTS, region=TEXTS, phone=PHONES, **place
+            "customer_id", codes, EXTRACTS, company_name=TEXTS, contact_name=CONTACTS, region=TEXTS, **place
         ),
         "food_employees": food_employees,
         "food_orders": orders,

@@ -27,7 +27,8 @@ def typed_file(tmp_path):
     return write_database(
         tmp_path / "landed #1 (50%).db",
         """
-        CREATE TABLE "Order ""Details" (id INTEGER, "unit price" NUMERIC(10, 2), at DATETIME, day DATE, photo BLOB, note);
+        CREATE TABLE "Order ""Details" (id INTEGER, "unit price" NUMERIC(10, 2), at DATETIME, day DATE,
+                                        photo BLOB, note);
         INSERT INTO "Order ""Details" VALUES (1, 14, '2024-03-10 02:30:00.5', '2024-03-10', x'00ff', 'Zoë');
         INSERT INTO "Order ""Details" VALUES (NULL, NULL, NULL, NULL, NULL, NULL);
         INSERT INTO "Order ""Details" VALUES ('junk', 'junk', 'junk', 'junk', NULL, 7);
@@ -40,7 +41,14 @@ def test_declared_types_are_kept_and_the_file_is_not_changed(spark, typed_file,
     monkeypatch.setattr(sqlite, "_is_mounted", lambda location: mounted)
     before = {path: path.read_bytes() for path in tmp_path.iterdir()}
     (table,) = read_sqlite_database(spark, typed_file).values()
-    assert [sql_type for _, sql_type in table.dtypes] == ["bigint", "double", "timestamp_ntz", "date", "binary", "string"]
+    assert [sql_type for _, sql_type in table.dtypes] == [
+        "bigint",
+        "double",
+        "timestamp_ntz",
+        "date",
+        "binary",
+        "string",
+    ]
     first = (1, 14.0, datetime(2024, 3, 10, 2, 30, 0, 500_000), date(2024, 3, 10), b"\x00\xff", "Zoë")
     assert_rows(table, [first, [None] * 6, [None] * 5 + ["7"]])
     assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
@@ -76,7 +84,10 @@ def database(spark, tmp_path):
 
 
 def table_names(database: Database) -> set[str]:
-    return {row.TABLENAME for row in database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t").collect()}
+    return {
+        row.TABLENAME
+        for row in database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t").collect()
+    }
 
 
 def test_exported_values_come_back_unchanged_and_only_once(database, frame):
@@ -110,5 +121,7 @@ def test_sql_sees_each_source_under_its_alias_and_leaves_no_views(spark, frame):
     query = """
         WITH both AS (SELECT id FROM a_order_details UNION SELECT id FROM b_orders)
         SELECT id, '{braces}' AS text FROM both ORDER BY id DESC; """
-    assert [tuple(row) for row in query_sources(spark, sources, query).collect()] == [(n, "{braces}") for n in (3, 2, 1)]
+    assert [
+        tuple(row) for row in query_sources(spark, sources, query).collect()
+    ] == [(n, "{braces}") for n in (3, 2, 1)]
     assert not [table for table in spark.catalog.listTables() if table.isTemporary]

@@ -64,7 +64,9 @@ def test_hash_keys_tell_shifted_and_null_parts_apart(frame):
 
 
 def test_only_real_iso_days_are_dates(check):
-    leap_day = dict.fromkeys(["2020-02-29", " 2020-02-29 ", "2020-02-29T23:15:00", "2020-02-29 9:30"], date(2020, 2, 29))
+    leap_day = dict.fromkeys(
+        ["2020-02-29", " 2020-02-29 ", "2020-02-29T23:15:00", "2020-02-29 9:30"], date(2020, 2, 29)
+    )
     junk = dict.fromkeys(["2021-02-29", "2020", "2020-2-9", "2020-02-29 junk", "2020-02-29\n", "0000-01-01", "", None])
     check("string", dates.parse_date("x"), leap_day | junk)
 
@@ -79,8 +81,11 @@ def test_dates_ignore_the_session_time_zone(frame, configure):
 
 def test_percentages_are_written_as_python_writes_them(frame):
     fractions = [(count, whole) for whole in (8, 800, 4000, 7919) for count in range(0, whole + 1)]
-    written = frame("count bigint, whole bigint", [*fractions, (0, 0)]).select("*", measures.percent_text("count", "whole"))
-    assert_rows(written, [*((count, whole, f"{count / whole * 100:.2f}%") for count, whole in fractions), (0, 0, "N/A")])
+    shares = frame("count bigint, whole bigint", [*fractions, (0, 0)])
+    written = shares.select("*", measures.percent_text("count", "whole"))
+    assert_rows(
+        written, [*((count, whole, f"{count / whole * 100:.2f}%") for count, whole in fractions), (0, 0, "N/A")]
+    )
 
 
 def test_discount_comes_off_the_gross_amount(frame):

@@ -74,10 +74,13 @@ def test_repeat_probability_without_history_is_even(frame):
 
 def test_forecasts_beat_last_years_mean(spark, medium_dir):
     result = daily_order_forecast(spark, medium_dir).toPandas()
-    for source, (table, column) in enumerate([("music_invoices", "invoice_date"), ("food_orders", "order_date")], start=1):
+    for source, (table, column) in enumerate(
+        [("music_invoices", "invoice_date"), ("food_orders", "order_date")], start=1
+    ):
         last_year = f"SELECT count(*) / 365 FROM {table} WHERE {column} >= '2023-10-02' AND {column} < '2024-10-01'"
         ((baseline,),), days = tuples(run_sql(last_year, medium_dir)), result[result.source_system_id == source]
-        assert (days.forecast_orders - days.actual_orders).abs().mean() <= 0.75 * (baseline - days.actual_orders).abs().mean()
+        error = (days.forecast_orders - days.actual_orders).abs().mean()
+        assert error <= 0.75 * (baseline - days.actual_orders).abs().mean()
 
 
 def test_forecasts_ignore_later_orders_and_survive_a_spike(spark, raw_zone):
@@ -92,13 +95,17 @@ def test_forecasts_ignore_later_orders_and_survive_a_spike(spark, raw_zone):
 
 
 def test_genres_are_learned_without_seeing_the_test_tracks(spark, small_dir, raw_zone):
-    tracks, lookups = (pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in ("music_tracks", "lookup_names"))
+    tracks, lookups = (
+        pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in ("music_tracks", "lookup_names")
+    )
     genres = {track["track_id"]: track["genre_id"] for track in tracks}
     result = tuples(track_genre_imputation(spark, small_dir).toArrow())
     held_out = {track: predicted for track, split, predicted in result if split == "test"}
     ((_, commonest),) = Counter(genres[track] for track in held_out).most_common(1)
     assert sum(genres[track] == predicted for track, predicted in held_out.items()) - commonest >= 0.2 * len(held_out)
-    assert {predicted for _, _, predicted in result} <= {genres[track] for track, split, _ in result if split == "train"}
+    assert {predicted for _, _, predicted in result} <= {
+        genres[track] for track, split, _ in result if split == "train"
+    }
 
     relabelled = [track | {"genre_id": 3} if track["track_id"] in held_out else track for track in tracks]
     assert_rows(track_genre_imputation(spark, raw_zone(music_tracks=relabelled, lookup_names=lookups)), result)
@@ -145,7 +152,8 @@ def test_an_order_is_judged_by_its_own_customers_habits(spark, raw_zone):
     for order in range(200):
         customer = "wholesaler" if order % 2 else "corner shop"
         # Order 0 would be ordinary for the wholesaler, and order 1 is priced a hundredfold.
-        quantity, price = draw.randint(200, 300) if order % 2 or order == 0 else draw.randint(2, 4), 500.0 if order == 1 else 5.0
+        quantity = draw.randint(200, 300) if order % 2 or order == 0 else draw.randint(2, 4)
+        price = 500.0 if order == 1 else 5.0
         placed = datetime(2024, 1, 1, 9) + timedelta(days=order, minutes=draw.randrange(300))
         orders.append({"order_id": order, "customer_id": customer, "order_date": placed})
         lines.append({"line_id": order, "order_id": order, "product_id": 1, "quantity": quantity, "unit_price": price})
@@ -157,6 +165,10 @@ def test_an_order_is_judged_by_its_own_customers_habits(spark, raw_zone):
 
 def test_a_combination_can_stand_out_although_each_trait_is_in_range(frame):
     draw = random.Random(8)
-    usual = [(n, "owner", size, size + draw.gauss(0, 0.05)) for n, size in enumerate(draw.gauss(0, 1) for _ in range(300))]
-    scored = with_anomaly_score(frame("id int, owner string, a double, b double", [*usual, (-1, "owner", 0.7, -0.7)]), "owner", "ab")
+    usual = [
+        (n, "owner", size, size + draw.gauss(0, 0.05)) for n, size in enumerate(draw.gauss(0, 1) for _ in range(300))
+    ]
+    scored = with_anomaly_score(
+        frame("id int, owner string, a double, b double", [*usual, (-1, "owner", 0.7, -0.7)]), "owner", "ab"
+    )
     assert_rows(scored.where("anomaly_score > 4").select("id"), [(-1,)])

@@ -29,7 +29,11 @@ NAN = float("nan")
 
 def test_conform_takes_mapped_then_same_named_then_null_columns(frame):
     source = frame("id int, price double, extra string", [(1, None, "x")])
-    mapping = {"key": F.col("id"), "price": optional(source, "price", 0.99), "discount": optional(source, "discount", 0.0)}
+    mapping = {
+        "key": F.col("id"),
+        "price": optional(source, "price", 0.99),
+        "discount": optional(source, "discount", 0.0),
+    }
     layout = {"key": "string", "id": "bigint", "price": "double", "discount": "double", "absent": "date"}
     conformed = conform(source, layout, mapping)
     assert conformed.dtypes == list(layout.items())
@@ -37,8 +41,8 @@ def test_conform_takes_mapped_then_same_named_then_null_columns(frame):
 
 
 def test_keep_last_takes_whole_rows_and_treats_null_as_a_key(frame):
-    rows = frame("k int, seq int, v string", [(1, 1, "old"), (1, 2, None), (None, 1, "a"), (None, 1, "b")]).repartition(3)
-    assert_rows(keep_last(rows, ["k"], ["seq"]), [(1, 2, None), (None, 1, "b")])
+    rows = frame("k int, seq int, v string", [(1, 1, "old"), (1, 2, None), (None, 1, "a"), (None, 1, "b")])
+    assert_rows(keep_last(rows.repartition(3), ["k"], ["seq"]), [(1, 2, None), (None, 1, "b")])
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -47,7 +51,9 @@ def test_lookup_join_spreads_a_hot_key_and_keeps_the_result(spark, how, hot_key)
     rows = spark.range(120_000, numPartitions=32).selectExpr(f"if(id % 2 = 0, {hot_key}, id % 1000) AS k")
     lookup = spark.range(900).selectExpr("id AS k", "-id AS v")
     joined = lookup_join(rows, lookup, "k", how)
-    assert_rows(joined.groupBy("k", "v").count(), tuples(rows.join(lookup, "k", how).groupBy("k", "v").count().toArrow()))
+    assert_rows(
+        joined.groupBy("k", "v").count(), tuples(rows.join(lookup, "k", how).groupBy("k", "v").count().toArrow())
+    )
     largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 30_000
 
@@ -61,7 +67,8 @@ def test_lookup_join_broadcasts_only_within_the_limit(spark, configure):
 
 
 def test_lookup_join_renames_clashing_columns(frame):
-    tracks, genres = frame("k int, name string", [(1, "track"), (2, "other")]), frame("k int, name string", [(1, "genre")])
+    tracks = frame("k int, name string", [(1, "track"), (2, "other")])
+    genres = frame("k int, name string", [(1, "genre")])
     joined = lookup_join(tracks, genres, "k", suffix="_genre")
     assert joined.columns == ["k", "name", "name_genre"]
     assert_rows(joined, [(1, "track", "genre"), (2, "other", None)])
@@ -84,7 +91,9 @@ def test_running_totals_equal_those_of_one_pass(frame):
     rows = [("hot" if n % 3 else f"g{n % 7}", n, n % 11 - 2) for n in range(400)]
     totals = ordering.with_running_totals(frame("g string, n int, x int", rows), [F.desc("n")], ["x"], ["g"])
     expected = [
-        (g, n, x, sum(y for h, m, y in rows if h == g and m > n), sum(y for h, _, y in rows if h == g)) for g, n, x in rows
+        (
+            g, n, x, sum(y for h, m, y in rows if h == g and m > n), sum(y for h, _, y in rows if h == g)
+        ) for g, n, x in rows
     ]
     assert_rows(totals.select("g", "n", "x", "x_before", "x_total"), expected)
 
@@ -99,7 +108,9 @@ def test_equal_scores_share_their_count_below(frame):
 
 
 def test_first_rows_per_group_are_cut_before_the_shuffle(spark):
-    best = ordering.first_rows_per_group(spark.range(100).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], 2, "n")
+    best = ordering.first_rows_per_group(
+        spark.range(100).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], 2, "n"
+    )
     assert "Partial" in next(line for line in reversed(plan_of(best).splitlines()) if "WindowGroupLimit" in line)
     assert_rows(best, [(98, 0, 1), (96, 0, 2), (99, 1, 1), (97, 1, 2)])
 
@@ -129,7 +140,9 @@ def test_clusters_follow_long_chains_and_shared_keys(frame):
     crowd = [(record, "shared", None) for record in ids[70:117]]
     # Equal text under different keys is no link.
     alone = [(ids[117], None, None), (ids[118], None, None), (ids[119], "e3", "p3")]
-    clusters = cluster_by_keys(frame("id int, phone string, email string", chain + crowd + alone), "id", ["phone", "email"])
+    clusters = cluster_by_keys(
+        frame("id int, phone string, email string", chain + crowd + alone), "id", ["phone", "email"]
+    )
     groups = [ids[:70], ids[70:117], *([record] for record in ids[117:])]
     assert_rows(clusters, [(record, min(group), len(group)) for group in groups for record in group])
 
@@ -201,9 +214,13 @@ def test_edit_distance_join_misses_no_pair(frame, max_edits, crowded_from):
 @pytest.mark.parametrize("tile_width", [3, 512])
 def test_itemset_counts_do_not_depend_on_how_wide_baskets_are_handled(frame, tile_width):
     draw = random.Random(6)
-    baskets = [sorted(draw.sample(range(24), size)) for size in [24, 20, 15, 12, 9, 7, *draw.choices(range(1, 6), k=50)]]
+    baskets = [
+        sorted(draw.sample(range(24), size)) for size in [24, 20, 15, 12, 9, 7, *draw.choices(range(1, 6), k=50)]
+    ]
     rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
-    found = frequent_itemsets(frame("b int, i int", [*rows, *rows[:30], (None, 1), (99, None)]), "b", "i", 4, 4, tile_width)
+    found = frequent_itemsets(
+        frame("b int, i int", [*rows, *rows[:30], (None, 1), (99, None)]), "b", "i", 4, 4, tile_width
+    )
     for size, sets in found.items():
         counts = Counter(items for basket in baskets for items in itertools.combinations(basket, size))
         assert_rows(sets, [(*items, count) for items, count in counts.items() if count >= 4])
@@ -216,7 +233,9 @@ DAYS = [date(2024, month, 1) for month in (1, 2, 3, 4)]
 def extracts(frame):
     """Key 1 changes and changes back, key 2 vanishes and returns unchanged, and key 3 comes late with a null."""
     values = {1: ["a", "b", "a", "a"], 2: ["x", ..., "x", ...], 3: [..., ..., None, None]}
-    rows = [(key, value, day) for key, history in values.items() for value, day in zip(history, DAYS) if value is not ...]
+    rows = [
+        (key, value, day) for key, history in values.items() for value, day in zip(history, DAYS) if value is not ...
+    ]
     return frame("k int, v string, day date", rows)
 
 

@@ -54,7 +54,9 @@ def test_an_empty_table_is_listed_but_not_profiled(frame):
 
 def test_a_move_of_exactly_the_tolerance_is_no_drift(frame):
     missing = {date(2024, 1, 1): 5, date(2024, 2, 1): 7, date(2024, 3, 1): 10}
-    table = frame("x int, day date", [(None if n < count else n, day) for day, count in missing.items() for n in range(100)])
+    table = frame(
+        "x int, day date", [(None if n < count else n, day) for day, count in missing.items() for n in range(100)]
+    )
     assert_rows(missing_rate_drift({"t": table}, "day").select("day", "drifted"), zip(missing, [False, False, True]))
 
 
@@ -65,7 +67,9 @@ def test_a_hot_key_is_found_among_many_nulls_and_rare_keys(spark):
 
 def test_distinct_estimates_are_close(spark, small_dir, awkward_dir):
     for data_dir in (small_dir, awkward_dir):
-        exact = {(r["table_name"], r["column_name"]): r for r in run_sql(expected_sql.COLUMN_COUNTS, data_dir).to_pylist()}
+        exact = {
+            (r["table_name"], r["column_name"]): r for r in run_sql(expected_sql.COLUMN_COUNTS, data_dir).to_pylist()
+        }
         estimates = queries.approx_column_distinct(spark, data_dir).collect()
         assert len(estimates) == len(exact)
         for table, name, rows, missing, estimate in estimates:
@@ -77,7 +81,9 @@ def test_distinct_estimates_are_close(spark, small_dir, awkward_dir):
 def test_sketched_quartiles_are_within_a_thousandth_of_their_rank(spark, small_dir, awkward_dir):
     for data_dir in (small_dir, awkward_dir):
         columns = defaultdict(list)
-        for table, name, value in tuples(run_sql(f"FROM ({expected_sql.NUMERIC_CELLS}) WHERE value IS NOT NULL", data_dir)):
+        for table, name, value in tuples(
+            run_sql(f"FROM ({expected_sql.NUMERIC_CELLS}) WHERE value IS NOT NULL", data_dir)
+        ):
             columns[table, name].append(value)
         for row in queries.approx_iqr_outliers(spark, data_dir).collect():
             values = sorted(columns[row.table_name, row.column_name])

@@ -44,7 +44,12 @@ def logged(df, rules, **options):
 
 def test_a_failure_keeps_the_value_and_skips_later_rules(prices):
     rules = {"x": [not_null, is_positive]}
-    assert logged(prices, rules) == {"1": "failed skipped", "2": "passed failed", "3": "passed passed", "4": "failed skipped"}
+    assert logged(prices, rules) == {
+        "1": "failed skipped",
+        "2": "passed failed",
+        "3": "passed passed",
+        "4": "failed skipped",
+    }
     assert_rows(
         clean_with_status(prices, rules),
         [
@@ -58,7 +63,12 @@ def test_a_failure_keeps_the_value_and_skips_later_rules(prices):
 
 def test_a_transformer_ends_the_chain_whether_or_not_it_applies(prices):
     rules = {"x": [fill_zero, is_positive]}
-    assert logged(prices, rules) == {"1": "success skipped", "2": "failed skipped", "3": "failed skipped", "4": "success skipped"}
+    assert logged(prices, rules) == {
+        "1": "success skipped",
+        "2": "failed skipped",
+        "3": "failed skipped",
+        "4": "success skipped",
+    }
     expected = [(1, 0.0, "success"), (2, -1.0, "error"), (3, 0.0, "error"), (4, 0.0, "success")]
     assert_rows(clean_with_status(prices, rules).select("id", "x", "x_status"), expected)
 
@@ -70,14 +80,20 @@ def test_without_rescue_a_failure_skips_the_fallback(prices):
 
 def test_with_rescue_the_fallback_applies_to_failed_cells_only(prices):
     rules = {"x": [not_null, fall_back_to(9), is_positive]}
-    assert logged(prices.where("id < 3"), rules, rescue=True) == {"1": "failed recovered skipped", "2": "passed skipped failed"}
+    assert logged(prices.where("id < 3"), rules, rescue=True) == {
+        "1": "failed recovered skipped",
+        "2": "passed skipped failed",
+    }
     assert_rows(clean(prices, rules, rescue=True), [(1, 9.0), (2, -1.0), (3, 0.0), (4, 9.0)])
 
 
 def test_a_fallback_that_raises_leaves_the_cell_to_the_next(prices):
     rules = {"x": [not_null, is_positive, fallback(abs), fall_back_to(9)]}
-    rescued = clean_with_status(prices.where("id < 4"), rules, rescue=True).select("id", "x", "x_status", "x_failed_rule")
-    assert_rows(rescued, [(1, 9.0, "recovered", "not_null"), (2, 1.0, "recovered", "is_positive"), (3, 0.0, "valid", None)])
+    shown = ["id", "x", "x_status", "x_failed_rule"]
+    rescued = clean_with_status(prices.where("id < 4"), rules, rescue=True).select(shown)
+    assert_rows(
+        rescued, [(1, 9.0, "recovered", "not_null"), (2, 1.0, "recovered", "is_positive"), (3, 0.0, "valid", None)]
+    )
 
 
 def test_cleaning_is_one_projection_and_can_be_repeated(frame):
@@ -100,9 +116,12 @@ def test_an_untagged_function_validates_and_hands_on_its_result(frame):
         return value.strip()
 
     rules = {"x": [stripped, not_null]}
-    log = audit_log(frame("id int, x string", [(1, " a "), (2, None)]), rules).where("step = 1").drop("column_name", "step")
+    table = frame("id int, x string", [(1, " a "), (2, None)])
+    log = audit_log(table, rules).where("step = 1").drop("column_name", "step")
     no_text = "'NoneType' object has no attribute 'strip'"
-    assert_rows(log, [("1", "unknown", "stripped", "passed", "a", None), ("2", "unknown", "stripped", "failed", None, no_text)])
+    assert_rows(
+        log, [("1", "unknown", "stripped", "passed", "a", None), ("2", "unknown", "stripped", "failed", None, no_text)]
+    )
 
 
 def test_python_rules_may_change_the_type_but_not_by_accident(frame):
@@ -132,7 +151,9 @@ def test_quarantine_stores_every_row_once_and_unchanged(frame, tmp_path):
     rules = {"parent": [not_null], "x": [not_null, is_positive, fill_zero]}
     split = quarantine(lines, rules, str(tmp_path), parents={"parent": frame("id int", [(1,)])})
     assert_rows(split.accepted, [(1, 2.0), (1, 2.0)])
-    assert_rows(split.quarantined, [(9, -1.0, "x:is_positive,parent:orphan"), (None, NAN, "parent:not_null,x:not_null")])
+    assert_rows(
+        split.quarantined, [(9, -1.0, "x:is_positive,parent:orphan"), (None, NAN, "parent:not_null,x:not_null")]
+    )
 
 
 def test_failure_sample_holds_twenty_real_failures_per_check(spark, small_dir):

@@ -63,7 +63,9 @@ def test_cleaned_extracts_can_be_read_from_the_lake(feed, lake):
 
 
 def test_copies_are_dropped_however_long_after_they_come(spark, feed, tmp_path):
-    first, second, much_later = ({"invoice_line_id": n, "landed_at": at(hours)} for n, hours in ((1, 0), (2, 0), (3, 900)))
+    first, second, much_later = (
+        {"invoice_line_id": n, "landed_at": at(hours)} for n, hours in ((1, 0), (2, 0), (3, 900))
+    )
     for delivery in ([first, first], [first, second, much_later], [first, much_later]):
         feed.deliver("music_invoice_lines", *delivery)
         feed.run(store_once(feed.stream("music_invoice_lines"), ["invoice_line_id"], f"{tmp_path}/out"))
@@ -131,7 +133,9 @@ def test_price_events_are_stored_once_even_if_a_batch_is_replayed(feed, mart, mo
             raise RuntimeError(FAULT)
 
     for n, day in enumerate(days):
-        rows = [{"product_id": k, "unit_price": p[n], "extract_date": day} for k, p in prices.items() if p[n] is not ...]
+        rows = [
+            {"product_id": k, "unit_price": p[n], "extract_date": day} for k, p in prices.items() if p[n] is not ...
+        ]
         feed.deliver("food_products", *rows)
         if n == 1:
             with monkeypatch.context() as patch, pytest.raises(Exception, match=FAULT):

@@ -35,7 +35,9 @@ def contents(mart: Mart) -> dict[str, list[tuple]]:
 def test_calendar_includes_both_ends(spark):
     days = calendar(spark, date(2024, 2, 28), date(2024, 3, 1))
     assert days.count() == 3 and calendar(spark).count() == 11_323
-    assert_rows(days.where("day_of_month = 29"), [(20240229, date(2024, 2, 29), 29, "Thursday", 2, "February", 1, 2024)])
+    assert_rows(
+        days.where("day_of_month = 29"), [(20240229, date(2024, 2, 29), 29, "Thursday", 2, "February", 1, 2024)]
+    )
     assert calendar(spark, date(2024, 3, 1), date(2024, 2, 1)).isEmpty()
 
 
@@ -43,7 +45,9 @@ def test_the_two_stars_describe_their_sources(spark, tiny_dir):
     tables = RawZone(spark, tiny_dir).current
     music = (1, "Chinook", "Digital Media Store")
     assert_rows(Star(spark, tables).source_systems(), [music, (2, "Northwind", "Food and Beverage")])
-    assert_rows(NumberedStar(spark, tables).source_systems(), [music, (2, "Northwind", "Food and Beverage Distributor")])
+    assert_rows(
+        NumberedStar(spark, tables).source_systems(), [music, (2, "Northwind", "Food and Beverage Distributor")]
+    )
     labels = NumberedStar(spark, tables).products().select("category_name", "genre_name").distinct()
     assert_rows(labels, [("Music", "N/A"), ("N/A", "N/A")])
 
@@ -93,7 +97,9 @@ def test_audited_ingest_skips_missing_and_unreadable_tables(lake, frame):
     outcomes = ingest_with_audit({"second": failing(rows), "third": rows}.__getitem__, THREE_TABLES, lake, DECEMBER)
     assert [result.outcome for result in outcomes] == ["skipped", "skipped", "loaded"]
     assert "KeyError" in outcomes[0].error and FAULT in outcomes[1].error
-    assert_rows(lake.latest(*AUDIT_LOG_TABLE).select("table_name", "status", "value"), [("third", "success", "UNKNOWN")])
+    assert_rows(
+        lake.latest(*AUDIT_LOG_TABLE).select("table_name", "status", "value"), [("third", "success", "UNKNOWN")]
+    )
 
 
 def test_a_restarted_refresh_reaches_the_same_mart(spark, awkward_dir, tmp_path, monkeypatch):
@@ -132,8 +138,18 @@ def test_incremental_loads_wait_for_headers_and_resume_after_a_failure(spark, ra
 
     # Order 2 lands after its line. Order 1's line 5 is followed by an older line and then by an amendment.
     data_dir = raw_zone(
-        food_orders=[{"order_id": 1, "landed_at": datetime(2024, 1, 1)}, {"order_id": 2, "landed_at": datetime(2024, 3, 1)}],
-        food_order_details=[line(5, 1, 1), line(6, 2, 1), line(4, 1, 2), line(7, 1, 3), line(8, 9, 1), line(9, None, 1)],
+        food_orders=[
+            {"order_id": 1, "landed_at": datetime(2024, 1, 1)},
+            {"order_id": 2, "landed_at": datetime(2024, 3, 1)},
+        ],
+        food_order_details=[
+            line(5, 1, 1),
+            line(6, 2, 1),
+            line(4, 1, 2),
+            line(7, 1, 3),
+            line(8, 9, 1),
+            line(9, None, 1),
+        ],
     )
     sources, loader = RawZone(spark, data_dir).current, IncrementalFact(mart)
     loads = [Load("january", date(2024, 2, 1)), Load("february", date(2024, 3, 1)), Load("rest", None)]
