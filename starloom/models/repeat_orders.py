@@ -18,6 +18,8 @@ from starloom.workspace import materialize
 HORIZON_MONTHS = 6
 
 _REHEARSALS = 2
+_RECENT_DAYS = 183
+_DAYS_PER_QUARTER = 90
 
 
 def repeat_order_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
@@ -46,28 +48,31 @@ def predict_repeat_orders(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
-    """What was known of each customer at the cutoff and at whole horizons before it, and what they did next."""
-    day, as_of = day_of("order_date"), F.col("as_of")
+    """What was known of each customer at the cutoff and at whole horizons before it, and what they did next.
+
+    Days with orders are counted rather than orders, so that one bulk import does not look like a habit.
+    """
+    day, as_of = F.col("day"), F.col("as_of")
     age = F.when(day < as_of, F.datediff(as_of, day))
     return (
         orders.where(F.isnotnull("customer_id") & (F.col("order_date") >= midnight(CALENDAR_START)))
+        .select("customer_id", day_of("order_date").alias("day"))
+        .distinct()
         .withColumn("horizons_back", F.explode(F.sequence(F.lit(0), F.lit(_REHEARSALS))))
         .withColumn("as_of", F.add_months(F.lit(cutoff), F.col("horizons_back") * -HORIZON_MONTHS))
         .groupBy("customer_id", "horizons_back")
         .agg(
             F.min(age).alias("recency_days"),
             F.max(age).alias("tenure_days"),
-            F.count(age).alias("order_count"),
-            F.count_if(age <= 183).alias("orders_in_half_year"),
-            F.count_if(age <= 365).alias("orders_in_year"),
+            F.count(age).alias("order_days"),
+            F.count_if(age <= _RECENT_DAYS).alias("recent_order_days"),
             F.bool_or((day >= as_of) & (day < F.add_months(as_of, HORIZON_MONTHS))).alias("ordered_again"),
         )
-        .where("order_count > 0")
+        .where("order_days > 0")
     )
 
 
 def _features() -> list[Column]:
-    # A silence means more for a weekly customer than for a yearly one.
-    orders_missed = F.expr("recency_days * order_count / (tenure_days - recency_days + 90)")
-    counts = ["recency_days", "tenure_days", "order_count", "orders_in_half_year", "orders_in_year"]
-    return [F.sqrt("recency_days"), F.log1p(orders_missed), *map(F.log1p, counts)]
+    # A silence means more for a weekly customer than for a yearly one. Those with one order count as quarterly.
+    usual_gap = (F.col("tenure_days") - F.col("recency_days") + _DAYS_PER_QUARTER) / F.col("order_days")
+    return [F.sqrt("recency_days"), F.log1p(F.col("recency_days") / usual_gap), F.log1p("recent_order_days")]

@@ -20,7 +20,7 @@ from starloom.sources.raw import RawZone
 from starloom.steps import run_each
 from starloom.workspace import materialize_counting
 
-_RESTARTS = 3
+_RESTARTS = 5
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = YEAR_END, seed: int = 0) -> DataFrame:

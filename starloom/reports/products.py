@@ -19,7 +19,7 @@ from starloom.sources.raw import RawZone
 PRODUCT_KEY = ["source_system_id", "product_id"]
 
 # A product is in class A, or else B, while those that sell better hold less than this share of all sales.
-_CLASS_A_SHARE, _CLASS_B_SHARE = 0.8, 0.95
+_CLASS_A_PERCENT, _CLASS_B_PERCENT = 80, 95
 _LOW_DISCOUNT = 0.1
 
 
@@ -41,13 +41,17 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = sales.withColumns({"products": F.lit(1), "sales": F.col("net_sales").try_cast("decimal(28,4)")})
     sellers = measured.where("product_id IS NOT NULL AND sales > 0")
     ranked = with_running_totals(sellers, [F.desc("sales"), "product_id"], ["products", "sales"], ["source_system_id"])
-    before, whole = F.col("sales_before"), F.col("sales_total").cast("double")
-    abc_class = F.when(before / whole < _CLASS_A_SHARE, "A").when(before / whole < _CLASS_B_SHARE, "B").otherwise("C")
+    before, whole = F.col("sales_before"), F.col("sales_total")
+    abc_class = (
+        F.when(before * 100 < whole * _CLASS_A_PERCENT, "A")
+        .when(before * 100 < whole * _CLASS_B_PERCENT, "B")
+        .otherwise("C")
+    )
     return ranked.select(
         "product_id",
         (F.col("products_before") + 1).alias("rank_no"),
         "net_sales",
-        ((before + F.col("sales")) / whole).alias("cumulative_share"),
+        ((before + F.col("sales")) / whole.cast("double")).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 
