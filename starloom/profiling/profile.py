@@ -10,6 +10,8 @@ from starloom.functions.missing import NOT_APPLICABLE
 from starloom.profiling.cells import COLUMN_KEY, NamedTables
 from starloom.profiling.counts import value_counts
 from starloom.profiling.outliers import column_outliers
+from starloom.steps import run_each
+from starloom.workspace import materialize
 
 
 def profile(tables: NamedTables) -> DataFrame:
@@ -17,17 +19,14 @@ def profile(tables: NamedTables) -> DataFrame:
 
     Outliers are ``N/A`` for columns that are not numbers. An empty table gives no rows.
     """
-    outliers = column_outliers(tables).select(*COLUMN_KEY, "outlier_count")
-    return (
-        value_counts(tables)
-        .join(F.broadcast(outliers), COLUMN_KEY, "left")
-        .select(
-            *COLUMN_KEY,
-            "data_type",
-            "missing_count",
-            percent_text("missing_count", "row_count").alias("missing_pct"),
-            percent_text("duplicate_count", "row_count").alias("duplicate_pct"),
-            F.coalesce(F.col("outlier_count").cast("string"), F.lit(NOT_APPLICABLE)).alias("outlier_count"),
-            percent_text("outlier_count", "row_count").alias("outlier_pct"),
-        )
+    spark = next(iter(tables.values())).sparkSession
+    counts, outliers = run_each(spark, lambda measure: materialize(measure(tables)), [value_counts, column_outliers])
+    return counts.join(outliers.select(*COLUMN_KEY, "outlier_count"), COLUMN_KEY, "left").select(
+        *COLUMN_KEY,
+        "data_type",
+        "missing_count",
+        percent_text("missing_count", "row_count").alias("missing_pct"),
+        percent_text("duplicate_count", "row_count").alias("duplicate_pct"),
+        F.coalesce(F.col("outlier_count").cast("string"), F.lit(NOT_APPLICABLE)).alias("outlier_count"),
+        percent_text("outlier_count", "row_count").alias("outlier_pct"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ class Lake:
             streamed = self.history(database, table)
             return streamed.where(F.col(RUN_DATE) == streamed.agg(F.max(RUN_DATE)).scalar())
         if not _date_names(names):
-            return self._read_flat(folder, names)
+            return self._read_flat(folder)
         return self._read(folder, next(self._newest_first(folder, names), []))
 
     def history(self, database: str, table: str) -> DataFrame:
@@ -60,7 +61,7 @@ class Lake:
         if _STREAM_LOG in names:
             return _with_text_date(self.spark.read.parquet(folder))
         if not _date_names(names):
-            return self._read_flat(folder, names)
+            return self._read_flat(folder)
         return self._read(folder, [path for paths in self._newest_first(folder, names) for path in paths])
 
     def obsolete(self, database: str, table: str) -> list[str]:
@@ -104,11 +105,14 @@ class Lake:
         reader = self.spark.read.options(basePath=folder, mergeSchema=len(paths) > 1 or bool(foreign))
         return _with_text_date(stack(reader.parquet(*group) for group in (own, foreign) if group).drop(WRITE_COLUMN))
 
-    def _read_flat(self, folder: str, names: list[str]) -> DataFrame:
-        if not any(map(files.is_data_file, names)):
-            raise FileNotFoundError(f"No Parquet files in {folder}")
-        flat = self.spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return _with_text_date(flat)
+    def _read_flat(self, folder: str) -> DataFrame:
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        try:
+            return _with_text_date(reader.parquet(folder))
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                raise FileNotFoundError(f"No Parquet files under {folder}") from error
+            raise
 
 
 def _date_folder(table_folder: str, run_date: date | str) -> str:

@@ -113,6 +113,8 @@ class Mart:
         for table in tables:
             name, location = f"{quoted(database)}.{quoted(table.name)}", _sql_text(self.compact(table))
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {location}")
+            if self.spark.table(name).columns != list(table.columns):
+                raise ValueError(f"The catalog has {name} with other columns; drop it there first")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
     def obsolete(self, table: MartTable) -> list[str]:

@@ -7,10 +7,12 @@ one per task into memory, and must each be below Spark's 2 GB limit for binary f
 
 from __future__ import annotations
 
+import os
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -174,13 +176,13 @@ def _splits(databases: DataFrame, mounted: bool, bytes_per_task: int) -> DataFra
 
 
 def _connect(path: str, content: bytes | None) -> sqlite3.Connection:
-    if content is None:
-        # Landed files do not change, and 'immutable' keeps SQLite from putting lock or journal files beside them.
-        connection = sqlite3.connect(f"{path}?mode=ro&immutable=1", uri=True)
-    else:
+    if content is not None:
         connection = sqlite3.connect(":memory:")
         connection.deserialize(bytes(content))
-    return connection
+        return connection
+    # 'immutable' keeps SQLite from putting lock files beside a landed file, but would hide a write-ahead log's rows.
+    has_log = os.path.exists(f"{unquote(urlparse(path).path)}-wal")
+    return sqlite3.connect(f"{path}?mode=ro&immutable={int(not has_log)}", uri=True)
 
 
 def _rowid_filter(connection: sqlite3.Connection, table: str, part: int, parts: int) -> str:

@@ -23,7 +23,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, ignoring: Sequenc
     """Equal column names, order and types, and equal rows in any order."""
     actual, expected = df.drop(*ignoring).toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(tuples(actual), tuples(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if not actual.sort_by(order).cast(expected.schema).equals(expected.sort_by(order)):
+        assert_same_rows(tuples(actual), tuples(expected))
 
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence[object]]) -> None:

@@ -71,6 +71,12 @@ def test_splitting_files_neither_loses_nor_repeats_rows(spark, tmp_path, table):
     assert_rows(rows, [(offset + i * i,) for offset in (-500, 10**12) for i in range(1000)])
 
 
+def test_rows_that_are_still_in_the_write_ahead_log_are_read(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "open.db")) as writer:
+        writer.executescript("PRAGMA journal_mode = WAL; CREATE TABLE t (id INTEGER); INSERT INTO t VALUES (1);")
+        assert_rows(read_sqlite(spark, f"{tmp_path}/open.db", "t"), [(1,)])
+
+
 def test_a_missing_file_or_table_is_an_error(spark, typed_file, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_sqlite(spark, f"{tmp_path}/absent.db", "t")

@@ -73,8 +73,9 @@ def test_tables_written_by_other_tools_can_be_read_and_continued(lake, rows, fra
     assert_rows(lake.history("db", "dated"), [(3, FIRST), (2, SECOND), (4, SECOND)])
 
     rows(5).write.parquet(lake.table_folder("db", "flat"))
-    assert_rows(lake.latest("db", "flat"), [(5, None)])
-    assert_rows(lake.history("db", "flat"), [(5, None)])
+    rows(6).write.parquet(f"{lake.table_folder('db', 'flat')}/more")
+    assert_rows(lake.latest("db", "flat"), [(5, None), (6, None)])
+    assert_rows(lake.history("db", "flat"), [(5, None), (6, None)])
 
 
 @pytest.mark.parametrize("table", ["absent", "no_files", "no_snapshot"])

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from starloom.sources.mart import BatchRejected, MartTable
+from starloom.sources.mart import BatchRejected, Mart, MartTable
 from tests.comparing import assert_rows, plan_of
 from tests.faults import FAULT, failing
 
@@ -61,6 +63,16 @@ def test_the_last_write_wins_and_repeating_it_changes_nothing(mart, items, frame
         assert_rows(mart.read(ITEMS), [(1, "a"), (2, "c"), (3, "d"), (4, None)])
 
 
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.dictionaries(st.integers(0, 5), st.none() | st.text("ab ", max_size=2)), min_size=2, max_size=4))
+def test_any_run_of_upserts_behaves_like_updating_a_dict(spark, frame, tmp_path_factory, batches):
+    mart, expected = Mart(spark, tmp_path_factory.mktemp("mart")), {}
+    for batch in batches:
+        mart.upsert(ITEMS, frame(ITEMS.ddl, [*batch.items()] * 2))
+        expected |= batch
+    assert_rows(mart.read(ITEMS), expected.items())
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
 def test_a_versioned_table_ignores_arrival_order(mart, items, configure, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
