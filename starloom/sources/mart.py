@@ -109,9 +109,9 @@ class Mart:
 
     def publish(self, database: str, tables: Iterable[MartTable]) -> None:
         """Point catalog tables at the current rows, for SQL clients. Creates the database and tables if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_sql_text(self.root)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {self._sql_location(self.root)}")
         for table in tables:
-            name, location = f"{quoted(database)}.{quoted(table.name)}", _sql_text(self.compact(table))
+            name, location = f"{quoted(database)}.{quoted(table.name)}", self._sql_location(self.compact(table))
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {location}")
             if self.spark.table(name).columns != list(table.columns):
                 raise ValueError(f"The catalog has {name} with other columns; drop it there first")
@@ -124,6 +124,10 @@ class Mart:
     def _folder(self, table: MartTable) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table.name}")
 
+    def _sql_location(self, folder: str) -> str:
+        # The catalog would take a relative path to lie under its own warehouse folder.
+        return "'" + files.qualified(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def _write(self, table: MartTable, rows: DataFrame, kind: str) -> None:
         try:
             self._folder(table).write(rows, kind)
@@ -183,7 +187,3 @@ def _winners(table: MartTable, numbered: list[DataFrame], order_by: Sequence[str
     precedence = [table.version, _WRITE_NUMBER] if table.version else [_WRITE_NUMBER]
     precedence += [name for name in order_by if name != table.version]
     return keep_last(stack(numbered), table.key, precedence).select(*map(quoted, table.columns))
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

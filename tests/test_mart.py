@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -115,7 +116,8 @@ def test_replace_changes_the_schema_and_sorts_by_key(mart, items, frame, as_if_l
     assert [n for part in stored for n in part["id"].to_pylist()] == sorted(ids)
 
 
-def test_published_tables_follow_the_loads(spark, mart, items):
+def test_published_tables_follow_the_loads_even_of_a_mart_at_a_relative_path(spark, tmp_path, items):
+    mart = Mart(spark, os.path.relpath(tmp_path / "team's mart"))
     for label in "ab":
         mart.upsert(ITEMS, items((1, label)))
         mart.publish("published_mart", [ITEMS])
