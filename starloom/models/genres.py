@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
+from starloom.operators.sizing import spread_if_small
 from starloom.sources.raw import RawZone
 from starloom.workspace import materialize
 
@@ -24,7 +25,7 @@ def track_genre_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     known = raw.table("genre").select(F.col("lookup_id").alias("genre_id"), F.lit(True).alias("known"))
     held_out = F.col("track_id") % _TEST_EVERY == 0
     split = F.when(F.isnull("known"), "unlabelled").when(held_out, "test").otherwise("train")
-    tracks = lookup_join(raw.table("music_tracks"), known, "genre_id").withColumn("split", split)
+    tracks = lookup_join(spread_if_small(raw.table("music_tracks")), known, "genre_id").withColumn("split", split)
     label = F.when(F.col("split") == "train", F.col("genre_id"))
     examples = tracks.select("track_id", label.alias("label"), _track_tokens().alias("tokens"))
     predictions = naive_bayes(examples, "track_id")

@@ -16,6 +16,7 @@ from starloom.functions.dates import midnight
 from starloom.operators.conform import labelled, stack
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordering import first_rows, first_rows_per_group, with_running_totals
+from starloom.operators.sizing import shuffle_partitions
 from starloom.sources.raw import RawZone
 from starloom.workspace import materialize
 
@@ -93,7 +94,7 @@ def _charts(tastes: DataFrame, overall: DataFrame) -> DataFrame:
 
 def _positions_to_offer(bought: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """A customer who owns n tracks finds ``count`` new ones within the first n + ``count`` of a chart."""
-    # Positions are listed a page at a time, which keeps the arrays small for a customer who owns most of the catalogue.
+    # Positions are listed a page at a time, which spreads the work for a customer who owns most of the catalogue.
     page_end = F.least(F.col("page") + _POSITIONS_PER_PAGE - 1, "last")
     return (
         bought.groupBy("customer_id")
@@ -101,5 +102,6 @@ def _positions_to_offer(bought: DataFrame, members: DataFrame, count: int) -> Da
         .join(members, "customer_id", "left")
         .withColumn("group", F.explode(F.array_compact(F.array("group", F.lit(_EVERYONE)))))
         .withColumn("page", F.explode(F.sequence(F.lit(0), "last", F.lit(_POSITIONS_PER_PAGE))))
+        .repartition(shuffle_partitions(bought), "customer_id", "page")
         .select("customer_id", "group", F.explode(F.sequence("page", page_end)).alias("position"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -46,7 +47,7 @@ def with_segment(df: DataFrame, key: str, measures: Sequence[str], segments: int
     rows, row_count = materialize_counting(df, F.lit(True))
     if not row_count:
         return rows.withColumn("segment", F.lit(0))
-    point = _standardised(rows, [F.log1p(name) for name in measures])
+    point = _standardised(rows, [F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in measures])
     with training_set(rows.select(key, array_to_vector(F.array(*point)).alias("features")), [key], row_count) as points:
 
         def fit(start: int) -> KMeansModel:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_SPREAD_FROM_BYTES, _SPREAD_UP_TO_BYTES = 1 << 20, 16 << 20
+_SPREAD_FROM_BYTES, _SPREAD_UP_TO_BYTES = 256 * 1024, 16 * 1024 * 1024
 _SPREAD_OVER_TASKS = 8
 
 

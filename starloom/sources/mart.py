@@ -79,9 +79,14 @@ class Mart:
         """Add all rows of the batch, repeated keys included."""
         self._write(table, bind(table, batch), ADD)
 
-    def replace(self, table: MartTable, batch: DataFrame) -> None:
-        """Put the batch, sorted by key, in place of all earlier rows and columns. Repeated keys stay."""
-        self._write(table, sorted_slices(bind(table, batch), table.key), FULL)
+    def replace(self, table: MartTable, batch: DataFrame, *, in_key_ranges: bool = False) -> None:
+        """Put the batch, sorted by key, in place of all earlier rows and columns. Repeated keys stay.
+
+        ``in_key_ranges`` says that the batch's partitions already hold ranges of the key, which saves shuffling it.
+        """
+        rows = bind(table, batch)
+        ordered = rows.sortWithinPartitions(*table.key) if in_key_ranges else sorted_slices(rows, table.key)
+        self._write(table, ordered, FULL)
 
     def upsert(
         self, table: MartTable, batch: DataFrame, order_by: Sequence[str] = (), *, rewrite: bool = False

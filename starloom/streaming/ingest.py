@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,7 +38,14 @@ def store_once(rows: DataFrame, key: Sequence[str], target_dir: str, disorder: s
     A key is remembered only until the stream is ``disorder`` past its landing time, which bounds the state. Anything
     older is taken for a copy, so new rows must arrive in landing order, give or take that much.
     """
-    timed = rows.withColumn("_landed", as_utc_instant(LANDED_AT)).withWatermark("_landed", disorder)
+
+    # Spark's streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task.
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(distinct_per_batch, rows.schema)
+    timed = thinned.withColumn("_landed", as_utc_instant(LANDED_AT)).withWatermark("_landed", disorder)
     return to_parquet(timed.dropDuplicates([*key, "_landed"]).drop("_landed"), target_dir)
 
 

@@ -14,6 +14,8 @@ from starloom.sources.raw import LANDED_AT
 from starloom.streaming.deliveries import DELIVERY_SCHEMAS, to_parquet
 
 _NO_LINES_SALT = -1
+# Lines without an order id need no header copies, so nothing limits how widely they are spread.
+_SALTS_WITHOUT_ORDER = 1 << 20
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -35,7 +37,8 @@ def match_lines(
     """
     # Heartbeats must reach the watermarks. Filtering them out, or joining on a bare nullable id, would make Spark drop
     # them at the scan. So the key is a struct, and a header without an id gets a salt that no line has.
-    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), F.lit(salts))
+    line_salts = F.when(F.isnull("order_id"), _SALTS_WITHOUT_ORDER).otherwise(salts)
+    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), line_salts)
     header_salts = F.when(F.isnull("order_id"), F.lit([_NO_LINES_SALT])).otherwise(F.lit(list(range(salts))))
 
     def join_side(stream: DataFrame, side: str, salt: Column, *payload: str) -> DataFrame:

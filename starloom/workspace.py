@@ -10,7 +10,6 @@ import functools
 import sys
 import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,7 +34,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @functools.cache
 def _single_machine_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="starloom-")).as_uri()
+    return "file:" + tempfile.mkdtemp(prefix="starloom-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
