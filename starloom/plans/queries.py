@@ -200,11 +200,10 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the food fact a year of landed lines at a time, repeating the last load; then the stored rows."""
     sources, mart = RawZone(spark, data_dir).current, Mart(spark, new_folder(spark, "mart"))
-    lines = orders.lines(sources, FOOD)
-    joined = orders.with_header(lines, orders.headers(sources, FOOD))
+    lines, headers = orders.lines(sources, FOOD), orders.headers(sources, FOOD)
     years = sorted(row[0] for row in lines.select(F.year(LANDED_AT)).distinct().collect())
     for year in years + years[-1:]:
-        batch = joined.where(on_days(LANDED_AT, date(year, 1, 1), date(year, 12, 31)))
+        batch = orders.with_header(lines.where(on_days(LANDED_AT, date(year, 1, 1), date(year, 12, 31))), headers)
         mart.upsert(FACT_ORDERS, orders.fact_rows(batch, FOOD), order_by=["line_id"])
     fact = mart.read(FACT_ORDERS)
     return fact.select("source_order_id", "product_id", "date_key", *orders.LINE_MEASURES, "sales_amount")

@@ -16,6 +16,7 @@ from starloom.sources.versions import ADD, FULL, WRITE_COLUMN, VersionedFolder
 RUN_DATE = "run_date"
 
 _STREAM_LOG = "_spark_metadata"
+_UNDER_WAY = (f"{WRITE_COLUMN}=", "_temporary")
 
 
 class Lake:
@@ -86,7 +87,11 @@ class Lake:
         raise FileNotFoundError(f"The lake has no table {database}.{table}: {wanted} does not exist")
 
     def _newest_first(self, folder: str, names: list[str]) -> Iterator[list[str]]:
-        return filter(None, (self._finished_paths(f"{folder}/{name}") for name in reversed(_date_names(names))))
+        """Each date's paths. A date is passed over only if it has nothing but unfinished writes."""
+        for date_folder in (f"{folder}/{name}" for name in reversed(_date_names(names))):
+            paths = self._finished_paths(date_folder)
+            if paths or not any(name.startswith(_UNDER_WAY) for name in files.list_names(self.spark, date_folder)):
+                yield paths
 
     def _finished_paths(self, date_folder: str) -> list[str]:
         writes = VersionedFolder(self.spark, date_folder).current()
@@ -98,7 +103,7 @@ class Lake:
 
     def _read(self, folder: str, paths: list[str]) -> DataFrame:
         if not paths:
-            raise FileNotFoundError(f"No finished snapshot under {folder}")
+            raise FileNotFoundError(f"The snapshot wanted from {folder} has no finished data files")
         # One scan cannot mix files at two folder depths.
         foreign = [path for path in paths if path.endswith(".parquet")]
         own = [path for path in paths if not path.endswith(".parquet")]

@@ -15,9 +15,7 @@ from starloom.operators.dedupe import keep_last
 from starloom.operators.ordering import sorted_slices
 from starloom.operators.sizing import fits_broadcast
 from starloom.sources import files
-from starloom.sources.versions import ADD, FULL, PATCH, VersionedFolder, Write
-
-MAX_PATCHES = 32
+from starloom.sources.versions import ADD, FULL, PATCH, ROLLUP, VersionedFolder, Write
 
 _WRITE_NUMBER = "_write_number"
 _REJECTION = "Batch rejected"
@@ -46,17 +44,21 @@ class MartTable:
 
 
 class Mart:
-    """Loads and reads the tables under ``root``. Every kind of load creates the mart and its table if absent."""
+    """The database of tables under ``root``. Every kind of load creates the database and its table if absent.
+
+    Readers merge at most ``max_patches`` upserts with a table; more than that are rolled up into one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, max_patches: int = 16) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.max_patches = max_patches
 
     def exists(self, table: MartTable) -> bool:
         return bool(self._folder(table).current())
 
     def create(self, table: MartTable) -> None:
-        """Store an empty table with the declared types, unless the table exists."""
+        """Create the database's folder and an empty table with the declared types, unless the table exists."""
         if not self.exists(table):
             self._write(table, self.read(table), FULL)
 
@@ -65,7 +67,7 @@ class Mart:
         writes = self._folder(table).current()
         if not writes:
             return literal_frame(self.spark, [], table.ddl)
-        if any(write.kind == PATCH for write in writes):
+        if any(write.kind in (PATCH, ROLLUP) for write in writes):
             return _patched(table, *self._numbered(table, writes))
         return self.spark.read.schema(table.ddl).parquet(*(write.path for write in writes))
 
@@ -95,16 +97,15 @@ class Mart:
 
         Within the batch the last row by ``order_by`` wins; those columns need not belong to the table.
 
-        The batch is normally stored as a patch that readers merge, so a small load costs nothing in proportion to the
-        table. Patches are folded in once they outweigh the table or become many. ``rewrite`` folds them in now, which
-        suits batches about as large as the table and leaves plain Parquet for readers.
+        The batch is normally stored as a patch that readers merge, and the table is only rewritten once its patches
+        outweigh it, so loads cost in proportion to their batches. ``rewrite`` rewrites it now, which suits batches
+        about as large as the table and leaves plain Parquet for readers.
         """
         writes = self._folder(table).current()
-        incoming = bind(table, batch, keep=order_by).withColumn(_WRITE_NUMBER, F.lit(len(writes)))
-        if rewrite or not writes or self._patches_are_due(writes):
-            self._write(table, _winners(table, [*self._numbered(table, writes), incoming], order_by), FULL)
-        else:
-            self._write(table, _winners(table, [incoming], order_by), PATCH)
+        kind = FULL if rewrite else self._next_upsert_kind(writes)
+        absorbed = {FULL: writes, ROLLUP: writes[1:], PATCH: []}[kind]
+        incoming = bind(table, batch, keep=order_by).withColumn(_WRITE_NUMBER, F.lit(len(absorbed)))
+        self._write(table, _winners(table, [*self._numbered(table, absorbed), incoming], order_by), kind)
 
     def compact(self, table: MartTable) -> str:
         """Bring the table into one folder of plain Parquet and return that folder."""
@@ -146,9 +147,13 @@ class Mart:
         reader = self.spark.read.schema(table.ddl)
         return [reader.parquet(write.path).withColumn(_WRITE_NUMBER, F.lit(n)) for n, write in enumerate(writes)]
 
-    def _patches_are_due(self, writes: list[Write]) -> bool:
+    def _next_upsert_kind(self, writes: list[Write]) -> str:
+        if not writes or any(write.kind == ADD for write in writes):
+            return FULL
         base, *patches = (files.size_in_bytes(self.spark, write.path) for write in writes)
-        return len(patches) >= MAX_PATCHES or sum(patches) > base
+        if sum(patches) > base:
+            return FULL
+        return ROLLUP if len(patches) >= self.max_patches else PATCH
 
 
 def bind(table: MartTable, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

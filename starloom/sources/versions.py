@@ -26,8 +26,10 @@ WRITE_COLUMN = "write"
 
 # What a write means for the rows before it: it replaces them, adds to them, or replaces those with its keys.
 FULL, ADD, PATCH = "full", "add", "patch"
+# A patch that includes everything written since the last full write.
+ROLLUP = "rollup"
 
-_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(\d+)-({FULL}|{ADD}|{PATCH})")
+_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(\d+)-({FULL}|{ADD}|{PATCH}|{ROLLUP})")
 
 
 @dataclass(frozen=True, order=True)
@@ -58,7 +60,8 @@ class VersionedFolder:
         """The writes that make up the dataset, oldest first: the last finished full one and those finished since."""
         current = []
         for write in reversed(self._started()):
-            if files.exists(self.spark, f"{write.path}/_SUCCESS"):
+            rolled_up = write.kind != FULL and any(later.kind == ROLLUP for later in current)
+            if not rolled_up and files.exists(self.spark, f"{write.path}/_SUCCESS"):
                 current.append(write)
                 if write.kind == FULL:
                     break

@@ -44,6 +44,14 @@ def test_an_empty_snapshot_is_still_the_latest(lake, rows):
     assert not any(FIRST in path for path in latest.inputFiles())
 
 
+def test_a_newest_date_that_lost_its_files_is_not_answered_with_older_rows(lake, rows):
+    lake.replace(rows(1), "db", "t", FIRST)
+    Path(lake.table_folder("db", "t"), f"run_date={SECOND}").mkdir()
+    with pytest.raises(FileNotFoundError):
+        lake.latest("db", "t")
+    assert_rows(lake.history("db", "t"), [(1, FIRST)])
+
+
 def test_unfinished_writes_are_never_read(lake, rows):
     lake.replace(rows(1), "db", "t", FIRST)
     for run_date in (FIRST, SECOND):

@@ -83,15 +83,20 @@ def test_a_versioned_table_ignores_arrival_order(mart, items, configure, broadca
     assert_rows(mart.read(versioned), [(1, "c"), (2, "b"), (3, "b"), (4, "a")])
 
 
-def test_a_small_upsert_does_not_rewrite_the_table(spark, mart, items):
+def test_small_upserts_never_rewrite_the_table(spark, tmp_path, items):
+    mart = Mart(spark, tmp_path, max_patches=2)
     mart.upsert(ITEMS, spark.range(20_000).selectExpr("id", "string(id) AS label"))
     files_before = set(mart.read(ITEMS).inputFiles())
-    for label in "xy":
-        mart.upsert(ITEMS, items((7, label)))
-    assert files_before < set(mart.read(ITEMS).inputFiles()) and not mart.obsolete(ITEMS)
+    for row in ((6, "w"), (7, "x"), (7, "y"), (8, "z")):
+        mart.upsert(ITEMS, items(row))
+    expected = [(6, "w"), (7, "y"), (8, "z"), (9, "9")]
+    assert_rows(mart.read(ITEMS).where("id BETWEEN 6 AND 9"), expected)
+    assert files_before < set(mart.read(ITEMS).inputFiles())
+    assert [Path(path).name for path in mart.obsolete(ITEMS)] == ["write=000002-patch", "write=000003-patch"]
+
     mart.compact(ITEMS)
-    assert "Exchange" not in plan_of(mart.read(ITEMS)) and len(mart.obsolete(ITEMS)) == 3
-    assert_rows(mart.read(ITEMS).where("id IN (7, 8)"), [(7, "y"), (8, "8")])
+    assert "Exchange" not in plan_of(mart.read(ITEMS)) and len(mart.obsolete(ITEMS)) == 5
+    assert_rows(mart.read(ITEMS).where("id BETWEEN 6 AND 9"), expected)
     assert_rows(mart.row_counts([ITEMS]), [("items", 20_000)])
 
 

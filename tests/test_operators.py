@@ -81,6 +81,14 @@ def test_sequence_has_no_gaps_across_partitions_and_copies(frame):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+def test_numbers_stay_the_same_when_every_shuffle_output_is_lost(spark):
+    numbered = ordering.with_sequence(spark.range(5000).withColumn("tie", F.col("id") % 7), "n", ["tie"])
+    first_reading = tuples(numbered.toArrow())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered.select("*"), first_reading)
+
+
 def test_sorting_spreads_a_flood_of_copies(spark):
     rows = spark.range(40_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS v")
     sizes = ordering.sorted_slices(rows, ["v"]).groupBy(F.spark_partition_id()).count()
