@@ -66,9 +66,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The input partition separates even exact copies. Unlike a random salt, a retried task draws this one again.
-    telling = [name for name in columns_of_type(rows, AtomicType) if name not in keys][:1]
-    salt = (F.spark_partition_id() + F.pmod(F.hash(*keys, *map(column, telling)), salts)) % salts
+    # The leading columns usually hold a row's id, and the input partition separates even exact copies. Unlike a random
+    # salt, this one comes out the same when a lost task is run again.
+    leading = [name for name in columns_of_type(rows, AtomicType) if name not in keys][:2]
+    salt = (F.spark_partition_id() + F.pmod(F.hash(*keys, *map(column, leading)), salts)) % salts
     spread = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -100,7 +100,7 @@ def unified_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the 13 warehouse tables and rerun the same date; then each snapshot's rows and filled cells."""
+    """The rows and filled cells of each of the 13 snapshots, after an ingest and a rerun of the same date."""
     sources, lake = RawZone(spark, data_dir).current, Lake(spark, new_folder(spark, "lake"))
     for _ in range(2):
         ingest(sources, WAREHOUSE_RULES, lake, YEAR_END)
@@ -116,7 +116,7 @@ def clean_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the appending, audited ingest twice for one date; then each table's outcome, stored rows and audit counts.
+    """Each table's outcome, stored rows and audit counts, after two appending, audited ingests of one date.
 
     The distributor's shippers are configured but are not delivered, which the ingest must survive.
     """
@@ -145,7 +145,7 @@ def audited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh an empty warehouse at the end of November and of December; then its fact with a label per dimension."""
+    """The stored fact with a label from each dimension, after refreshes at the end of November and of December."""
     lake, mart = Lake(spark, new_folder(spark, "lake")), Mart(spark, new_folder(spark, "mart"))
     refresh_warehouse(RawZone(spark, data_dir, as_of=NOVEMBER_END).current, lake, mart, NOVEMBER_END)
     refresh_warehouse(RawZone(spark, data_dir).current, lake, mart, YEAR_END)
@@ -184,7 +184,7 @@ def refresh_preview(spark: SparkSession, data_dir: str, since: date = NOVEMBER_E
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star into an empty mart; then each table's rows sent, rows held, and rows that shared a key."""
+    """The rows sent to each table of an empty mart, the rows it then holds, and those lost to a shared key."""
     star, mart = _current_star(spark, data_dir), Mart(spark, new_folder(spark, "mart"))
     upsert_star(star, mart)
 
@@ -198,7 +198,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the food fact a year of landed lines at a time, repeating the last load; then the stored rows."""
+    """The food fact after loading it a year of landed lines at a time, with the last load repeated."""
     sources, mart = RawZone(spark, data_dir).current, Mart(spark, new_folder(spark, "mart"))
     lines, headers = orders.lines(sources, FOOD), orders.headers(sources, FOOD)
     years = sorted(row[0] for row in lines.select(F.year(LANDED_AT)).distinct().collect())
@@ -210,7 +210,7 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the customer extracts oldest first; then the dimension, in which vanished customers stay as last seen."""
+    """The customer dimension after upserting every extract, oldest first. Vanished customers stay as last seen."""
     mart = Mart(spark, new_folder(spark, "mart"))
     landed = RawZone(spark, data_dir).tables(["music_customers", "food_customers"])
     for day in extract_dates(stack(table.select(EXTRACT_DATE) for table in landed.values())):
@@ -220,7 +220,7 @@ def mart_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the customer dimension by five columns of every extract; then the table, with its repeated keys."""
+    """The customer table after it is replaced by five columns of every extract, with its repeated keys kept."""
     raw, mart = RawZone(spark, data_dir), Mart(spark, new_folder(spark, "mart"))
     mart.insert(DIM_CUSTOMERS, Star(spark, cleaned(raw.current)).customers())
     columns = ["customer_id", "company_name", "city", "support_rep_id", "source_system"]
@@ -230,7 +230,7 @@ def mart_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monthly loads of the food fact; then each order month's lines, sales and last load to touch it."""
+    """Each order month's lines and sales after the monthly loads of the food fact, and the last load to touch it."""
     loader = IncrementalFact(Mart(spark, new_folder(spark, "mart")))
     loader.run(RawZone(spark, data_dir).current, MONTHLY_LOADS)
     stored, entered = loader.fact(), loader.entered_lines()
@@ -243,7 +243,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a lake and rebuild a mart from all its snapshots; then the stored, numbered fact."""
+    """The numbered fact of a mart that is rebuilt from all snapshots of a backfilled lake."""
     lake, mart = Lake(spark, new_folder(spark, "lake")), Mart(spark, new_folder(spark, "mart"))
     backfill(RawZone(spark, data_dir), _REBUILD_RULES, lake, YEAR_END)
     rebuild_warehouse(lake, mart)
@@ -251,7 +251,7 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_export_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Backfill a lake and export its star twice; then the rows, keys and sales of each table that the database holds.
+    """The rows, keys and sales of each table in a database, after a backfilled lake's star is exported to it twice.
 
     Without a JDBC ``url`` the database is an embedded one, which only a single-machine session can use.
     """

@@ -103,7 +103,8 @@ def python_rule(function: Callable[[Any], Any], role: str = UNTAGGED, returns: D
     """A rule from a Python function that returns the cell's next value or raises. It runs on Arrow batches.
 
     Whatever the function raises fails that cell with the error's message, never the job. So does a result that is not
-    of the type ``returns``, by default the column's own.
+    of the type ``returns``, by default the column's own. The function is also called on cells that an earlier rule has
+    stopped, where its answer is ignored, so it should have no side effects.
     """
 
     def judge(cell: Column, data_type: DataType) -> Verdict:

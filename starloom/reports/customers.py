@@ -71,7 +71,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Store a small summary of each source's month; then orders and estimated customers per month, year and in all."""
+    """Orders and estimated customers per month, year and in all, from a small summary stored for each month."""
     mart = Mart(spark, mart_dir or new_folder(spark, "mart"))
     mart.upsert(MONTHLY_ACTIVITY, summarise_months(_customer_orders(RawZone(spark, data_dir).current)))
     return active_customers(mart.read(MONTHLY_ACTIVITY))

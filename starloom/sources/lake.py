@@ -43,7 +43,9 @@ class Lake:
 
     def snapshot(self, database: str, table: str, run_date: date | str) -> DataFrame:
         """The rows of one date."""
-        folder, _ = self._find(database, table)
+        folder, names = self._find(database, table)
+        if _STREAM_LOG in names:
+            return self.history(database, table).where(F.col(RUN_DATE) == str(run_date))
         return self._read(folder, self._finished_paths(_date_folder(folder, run_date)))
 
     def latest(self, database: str, table: str) -> DataFrame:
@@ -72,8 +74,12 @@ class Lake:
         return [path for snapshot in dates for path in snapshot.obsolete()]
 
     def _write(self, df: DataFrame, database: str, table: str, run_date: date | str, kind: str) -> None:
-        folder = _date_folder(self.table_folder(database, table), run_date)
-        VersionedFolder(self.spark, folder).write(df.drop(RUN_DATE), kind)
+        folder = self.table_folder(database, table)
+        if WRITE_COLUMN in df.columns:
+            raise ValueError(f"The lake's folders use the column name {WRITE_COLUMN!r}; rename it in {table}")
+        if files.exists(self.spark, f"{folder}/{_STREAM_LOG}"):
+            raise ValueError(f"A stream writes {database}.{table}, and its readers would not see this snapshot")
+        VersionedFolder(self.spark, _date_folder(folder, run_date)).write(df.drop(RUN_DATE), kind)
 
     def _find(self, database: str, table: str) -> tuple[str, list[str]]:
         """The table's folder and what it holds. If the exact name is absent, the same name in another case will do."""

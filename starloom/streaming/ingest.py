@@ -24,7 +24,8 @@ from starloom.streaming.deliveries import to_parquet
 def clean_extracts(extracts: DataFrame, rules: TableRules, lake: Lake) -> DataStreamWriter:
     """Clean a dated table into the lake, each row under its extract's date and with its number of ``failed_checks``.
 
-    Only validators count as failed checks, and the rows that fail them are kept.
+    Only validators count as failed checks, and the rows that fail them are kept. Give the stream a lake table of
+    its own: readers of a streamed table see only what the stream has written.
     """
     failures = (check.failed.cast("int") for check in build_checks(extracts, rules.columns) if check.validates)
     added = {"failed_checks": sum(failures, F.lit(0)), RUN_DATE: F.col(EXTRACT_DATE).cast("string")}

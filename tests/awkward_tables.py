@@ -18,9 +18,9 @@ from starloom.sources.catalog import LANDED_TABLES
 NAN = float("nan")
 EXTRACTS = [date(2024, 9, 30), date(2024, 10, 31), date(2024, 11, 30), date(2024, 12, 31)]
 
-TEXTS = [None, "", " ", "\t", " ", "　 ", "N/A", "UNKNOWN", "plain", "Plain", " padded ", "Zoë 🎵", "a\n'b\""]
-NAMES = [None, "", " ", "Ana", "ANA", "Anna", "Añá", "Li", " Li", "de la Cruz", "𝒜na"]
-CONTACTS = [None, " ", "Solo", "Ana ", " Ana", "Ana  Li", "ana li", "Ana de la Cruz", "Ana Li", "Añá Li", "L"]
+TEXTS = [None, "", " ", "\t", "\u00a0", "\u3000 ", "N/A", "UNKNOWN", "plain", "Plain", " padded ", "Zoë 🎵", "a\n'b\""]
+NAMES = [None, "", "\u00a0", "Ana", "ANA", "Anna", "Añá", "Li", " Li", "de la Cruz", "𝒜na"]
+CONTACTS = [None, " ", "Solo", "Ana ", " Ana", "Ana  Li", "ana li", "Ana de la Cruz", "Ana\u00a0Li", "Añá Li", "L"]
 PHONES = [None, "N/A", "000-000-0000", "555-01", *(f"+999 555 01{n:02d}" for n in range(12)), "9995550100"]
 EMAILS = [
     None, " ", "@a.example", "a@", "a@b@c", "a b@c", "none", *(f"É{n}@X.example" for n in range(8)), " É1@x.example"
@@ -29,7 +29,10 @@ DATE_TEXTS = [
     *(None, "", "not known", "2021", "2021-1-5", "2021-02-29", "2021-13-01", "2020-02-29", " 2020-02-29 "),
     *("2020-02-29T23:15:00", "2020-02-29 09:30:00.000", "2020-02-29 junk", "\t2020-02-29", "2020-02-29\n"),
 ]
-NUMBER_TEXTS = [None, "", "x12", "-7", "-0", "+5", " 12 ", "1e3", ".5", "5.", "-.5", "NaN", "inf", "1d", "١٢", "1_0"]
+NUMBER_TEXTS = [
+    *(None, "", "x12", "-7", "-0", "+5", " 12\u00a0", "1e3", ".5", "5.", "-.5"),
+    *("NaN", "inf", "1d", "١٢", "1_0"),
+]
 PRICES = [None, 0.0, -1.5, 0.99, 0.99, 0.99, 1.29, 1.29, 20.0, 1990.0]
 MOMENTS = [
     *(None, datetime(1970, 1, 1), datetime(1999, 12, 31, 23, 59, 59), datetime(2000, 1, 1), datetime(2031, 1, 1)),

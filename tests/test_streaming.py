@@ -60,6 +60,9 @@ def test_cleaned_extracts_can_be_read_from_the_lake(feed, lake):
     newest = ("2024-02-01", "Ana", "UNKNOWN", 1)
     assert_rows(lake.history(rules.database, rules.table).select(shown), [newest, ("2024-01-01", " ", "UNKNOWN", 2)])
     assert_rows(lake.latest(rules.database, rules.table).select(shown), [newest])
+    assert_rows(lake.snapshot(rules.database, rules.table, date(2024, 2, 1)).select(shown), [newest])
+    with pytest.raises(ValueError, match="A stream writes"):
+        lake.replace(lake.latest(rules.database, rules.table), rules.database, rules.table, date(2024, 3, 1))
 
 
 def test_copies_are_dropped_however_long_after_they_come(spark, feed, tmp_path):
