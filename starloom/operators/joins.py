@@ -44,11 +44,11 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     keyed_rows = rows if keys_like is None else keys_like
-    if not fits_broadcast(keyed_rows):
-        hot, hot_count = materialize_counting(_hot_keys(keyed_rows, keys), F.lit(True))
-        if hot_count:
-            return _salted_join(rows, lookup, keys, how, hot)
-    return rows.join(lookup, keys, how)
+    if fits_broadcast(keyed_rows):
+        # So few rows cannot overload a task, whatever their keys.
+        return rows.join(lookup, keys, how)
+    hot, hot_count = materialize_counting(_hot_keys(keyed_rows, keys), F.lit(True))
+    return _salted_join(rows, lookup, keys, how, hot) if hot_count else rows.join(lookup, keys, how)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

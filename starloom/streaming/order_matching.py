@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,7 @@ from starloom.sources.raw import LANDED_AT
 from starloom.streaming.deliveries import DELIVERY_SCHEMAS, to_parquet
 
 _NO_LINES_SALT = -1
-# Lines without an order id need no header copies, so nothing limits how widely they are spread.
-_SALTS_WITHOUT_ORDER = 1 << 20
+_MANY_SALTS = 1000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -26,20 +26,22 @@ def match_lines(
     within_hours: int = 48,
     disorder: str = "1 hour",
     salts: int = 4,
+    busy_orders: Sequence[int] = (),
 ) -> DataStreamWriter:
     """Store every line with whether its order landed ``within_hours`` of it, and if so the order's customer and date.
 
     Both streams must arrive in landing order, give or take ``disorder``. An unmatched line is stored once both have
     moved past the end of its wait; send each a ``heartbeat`` when it is idle or has ended.
 
-    Spark does not rebalance a stateful join, so each order's lines are spread over ``salts`` copies of its header. The
-    number is part of the state and cannot change for the life of a checkpoint.
+    Spark does not rebalance a stateful join, so each order's lines are spread over ``salts`` copies of its header, and
+    those of ``busy_orders``, as ``profiling.estimates.hot_keys`` finds them, over a thousand. Both settings shape the
+    state and cannot change for the life of a checkpoint.
     """
+    salt_count = F.when(F.isnull("order_id") | F.col("order_id").isin(*busy_orders), _MANY_SALTS).otherwise(salts)
+    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), salt_count)
     # Heartbeats must reach the watermarks. Filtering them out, or joining on a bare nullable id, would make Spark drop
     # them at the scan. So the key is a struct, and a header without an id gets a salt that no line has.
-    line_salts = F.when(F.isnull("order_id"), _SALTS_WITHOUT_ORDER).otherwise(salts)
-    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), line_salts)
-    header_salts = F.when(F.isnull("order_id"), F.lit([_NO_LINES_SALT])).otherwise(F.lit(list(range(salts))))
+    header_salts = F.when(F.isnull("order_id"), F.lit([_NO_LINES_SALT])).otherwise(F.sequence(F.lit(0), salt_count - 1))
 
     def join_side(stream: DataFrame, side: str, salt: Column, *payload: str) -> DataFrame:
         key, landed = F.struct("order_id", "salt"), as_utc_instant(LANDED_AT)

@@ -107,7 +107,8 @@ def test_an_alert_is_lifted_when_good_rows_follow(feed, mart):
         assert_rows(mart.read(DAILY_QUALITY), [(START.date(), rows, 1, 1, 1, alert)])
 
 
-def test_lines_match_within_exactly_48_hours_across_a_clock_change(spark, feed, tmp_path, configure):
+@pytest.mark.parametrize("busy_orders", [[], [7]])
+def test_lines_match_within_exactly_48_hours_across_a_clock_change(spark, feed, tmp_path, configure, busy_orders):
     configure("spark.sql.session.timeZone", "America/New_York")
     tables, target = ("food_order_details", "food_orders"), f"{tmp_path}/out"
 
@@ -116,7 +117,7 @@ def test_lines_match_within_exactly_48_hours_across_a_clock_change(spark, feed,
         feed.deliver(tables[1], *({"order_id": order, "customer_id": "AB", "landed_at": at(h)} for order, h in orders))
         for table in tables:
             feed.send(table, heartbeat(spark, table, at(clock)))
-        feed.run(match_lines(*map(feed.stream, tables), target))
+        feed.run(match_lines(*map(feed.stream, tables), target, busy_orders=busy_orders))
 
     deliver_and_run([(1, 7, -0.01), (2, 7, 0), (2, 7, 0), (3, None, 0)], [], clock=1)
     deliver_and_run([(4, 7, 96), (5, 7, 96.01), (6, 404, 97)], [(7, 48)], clock=300)
