@@ -7,14 +7,14 @@ stochastic gradient descent; the model, of a fixed size, is then broadcast and s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import ROW_KEY, keyed, store, text_function
@@ -53,15 +53,10 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     range or without a document are ignored. An id with several labels has the smallest, and repeated rows count once.
     Without any example, all classes are equally likely.
     """
-    usable = labels.where(F.col("label").between(0, training.classes - 1) & F.isnotnull("doc_id"))
-    usable = usable.groupBy(F.col("doc_id").cast("long").alias("rank")).agg(F.min("label").cast("long").alias("label"))
-    sizes = keyed(docs, F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")).where(F.col("bytes") <= training.max_bytes)
     draw = [F.xxhash64("rank", F.lit(training.seed)), *ROW_KEY]
-    drawn = sizes.distinct().join(usable, "rank").orderBy(*draw).limit(training.max_rows)
-    drawn = drawn.withColumn("bytes", F.sum("bytes").over(Window.orderBy(*draw))).where(F.col("bytes") <= training.max_bytes)
-
-    sample = first_rows_per_group(keyed(docs, "text").join(F.broadcast(store(drawn)), list(ROW_KEY)), ROW_KEY, ["label"], 1, "copy")
-    in_one_task = sample.repartition(1).sortWithinPartitions(*draw).select("text", "label")
+    sample = keyed(docs, "text").join(F.broadcast(_draw_sample(docs, labels, draw, training)), list(ROW_KEY))
+    examples = first_rows_per_group(sample, ROW_KEY, ["label"], 1, "copy")
+    in_one_task = examples.repartition(1).sortWithinPartitions(*draw).select("text", "label")
     fitted = in_one_task.mapInArrow(partial(_fit, training=training), "embeddings binary, output binary").first()
     embeddings, output = (np.frombuffer(weights, np.float32) for weights in fitted)
     return SubwordClassifier(training, embeddings.reshape(-1, training.dimensions), output.reshape(-1, training.classes))
@@ -78,6 +73,19 @@ def classify(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     return docs.withColumn("probabilities", predict("text"))
 
 
+def _draw_sample(docs: DataFrame, labels: DataFrame, draw: Sequence[Column | str], training: Training) -> DataFrame:
+    """The row keys and labels of the first labelled documents in the order of ``draw``, within both bounds."""
+    usable = (
+        labels.where(F.col("label").between(0, training.classes - 1))
+        .groupBy(F.col("doc_id").cast("long").alias("rank"))
+        .agg(F.min("label").cast("long").alias("label"))
+    )
+    fits = F.col("bytes") <= training.max_bytes
+    sizes = keyed(docs, F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")).where(fits).distinct()
+    drawn = sizes.join(usable, "rank").orderBy(*draw).limit(training.max_rows)
+    return store(drawn.withColumn("bytes", F.sum("bytes").over(Window.orderBy(*draw))).where(fits))
+
+
 class _Features:
     """The hash buckets of a batch of texts. Each distinct word is taken apart only once.
 
@@ -100,15 +108,18 @@ class _Features:
             hashes.append(rolling_hashes(characters, length)[ranges(edges[:-1], counts)])
             owners.append(owners_of(counts))
 
+        # All pairs of equal words share one vector, so what is learned about stuttering holds for unseen words too.
+        pair_hashes = rolling_hashes(word_hashes[self.codes], 2)[pairs] * (self.codes[pairs] != self.codes[pairs + 1])
+
         shift = 64 - training.bucket_bits
         self.of_words, self.word_of = (scramble(np.concatenate(hashes)) >> shift).view(np.int64), np.concatenate(owners)
-        self.of_pairs = (scramble(rolling_hashes(word_hashes[self.codes], 2)[pairs]) >> shift).view(np.int64)
-        self.text_of = self.words.owners[pairs]
+        self.of_pairs, self.text_of = (scramble(pair_hashes) >> shift).view(np.int64), self.words.owners[pairs]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of ``values`` over all occurrences of its buckets."""
         per_word, texts = np.bincount(self.word_of, values[self.of_words]), len(self.words.counts)
-        return np.bincount(self.words.owners, per_word[self.codes], texts) + np.bincount(self.text_of, values[self.of_pairs], texts)
+        by_words = np.bincount(self.words.owners, per_word[self.codes], texts)
+        return by_words + np.bincount(self.text_of, values[self.of_pairs], texts)
 
     def bag(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct buckets of all the texts together, and the share of each."""
