@@ -46,9 +46,9 @@ def backoff_scores(
     """Score every row by the n-gram counts of all *other* rows, or of those among them where ``trains`` is true.
 
     A word scores count(n-gram) / count(its context) for the longest n-gram that ends in it, has at most ``order`` words
-    and was counted, times ``backoff`` for each longer one that was not. A single word scores its share of all words, and
-    an unknown word as if it had been seen once. Leaving out a row's own counts keeps it from vouching for itself. Words
-    are runs of letters and digits with A-Z lower-cased, and no n-gram reaches across documents.
+    and was counted, times ``backoff`` for each longer one that was not. A single word scores its share of all words,
+    and an unknown word as if it had been seen once. Leaving out a row's own counts keeps it from vouching for itself.
+    Words are runs of letters and digits with A-Z lower-cased, and no n-gram reaches across documents.
 
     Returns ``doc_id``, ``n_words``, ``log_score`` (the sum of base-10 logarithms), ``perplexity`` and ``matched``: how
     many words were unknown, scored alone, scored as a pair and so on. A null or wordless text has a ``log_score`` of 0
@@ -64,7 +64,8 @@ def backoff_scores(
 
     def corpus_counts(length: int) -> DataFrame:
         exploded = chunks.mapInArrow(partial(_explode, length=length, buckets=buckets), _EXPLODED)
-        return store(exploded.groupBy("bucket").applyInArrow(_count_and_join, _JOINED)).withColumn("length", F.lit(length))
+        counted = exploded.groupBy("bucket").applyInArrow(_count_and_join, _JOINED)
+        return store(counted).withColumn("length", F.lit(length))
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
         return _score(_open_chunk(chunk["rows"][0]), counts, order, backoff, corpus_words)
@@ -75,9 +76,10 @@ def backoff_scores(
 
 def _make_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Pack runs of rows into single, compressed ones. Once stored, they are the same in every later step."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], chunk_bytes)):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as writer:
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write_batch(rows)
         words = Words(rows["text"].filter(rows["trains"]), ALPHANUMERIC).counts.sum()
         yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "words": [words]})
@@ -158,5 +160,6 @@ def _counts_elsewhere(ngrams: _Ngrams, length: int, corpus_counts: pa.ChunkedArr
     owners = ngrams.words.owners[firsts]
     _, in_row, own_counts = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
     counts = np.zeros(len(ngrams.words.owners), np.int64)
-    counts[firsts + length - 1] = pc.list_flatten(corpus_counts).to_numpy()[places] - own_counts[in_row] * ngrams.trains[owners]
+    everywhere = pc.list_flatten(corpus_counts).to_numpy()[places]
+    counts[firsts + length - 1] = everywhere - own_counts[in_row] * ngrams.trains[owners]
     return counts

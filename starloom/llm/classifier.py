@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import ROW_KEY, keyed, store, text_function
-from starloom.llm.words import Words, hash_values, list_array, owners_of, ranges, rolling_hashes, scramble, slices
+from starloom.llm.words import Words, hash_values, list_array, owners_of, ranges, rolling_hashes, scramble
 from starloom.operators.ordering import first_rows_per_group
 
 
@@ -58,8 +58,11 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     examples = first_rows_per_group(sample, ROW_KEY, ["label"], 1, "copy")
     in_one_task = examples.repartition(1).sortWithinPartitions(*draw).select("text", "label")
     fitted = in_one_task.mapInArrow(partial(_fit, training=training), "embeddings binary, output binary").first()
-    embeddings, output = (np.frombuffer(weights, np.float32) for weights in fitted)
-    return SubwordClassifier(training, embeddings.reshape(-1, training.dimensions), output.reshape(-1, training.classes))
+    if fitted is None:
+        return SubwordClassifier(training, *_descend([], training))
+    embeddings = np.frombuffer(fitted.embeddings, np.float32).reshape(-1, training.dimensions)
+    output = np.frombuffer(fitted.output, np.float32).reshape(-1, training.classes)
+    return SubwordClassifier(training, embeddings, output)
 
 
 def classify(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
@@ -139,6 +142,12 @@ def _fit(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.R
         for batch in batches
         for row, label in enumerate(batch["label"].to_pylist())
     ]
+    embeddings, output = _descend(examples, training)
+    yield pa.record_batch({"embeddings": [embeddings.tobytes()], "output": [output.tobytes()]})
+
+
+def _descend(examples: Sequence[tuple], training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the cross-entropy one (buckets, shares, label) at a time, at a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions + 1, training.classes)).astype(np.float32)
@@ -154,7 +163,7 @@ def _fit(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.R
         # Scaled so that the document's mean moves by one step, however many vectors it averages.
         embeddings[buckets] = vectors - np.outer(shares / (shares @ shares or 1), output[:-1] @ error)
         output -= np.outer(hidden, error)
-    yield pa.record_batch({"embeddings": [embeddings.tobytes()], "output": [output.tobytes()]})
+    return embeddings, output
 
 
 def _predict(texts: pa.Array, weights: Broadcast, training: Training) -> pa.Array:

@@ -29,7 +29,8 @@ BLOCK_BYTES = 16 << 20
 
 _FIRST_SEARCH_LENGTH = 20
 _SIEVE_BITS = 24
-_MATCHES = "array<struct<item_id: long, coverage: double, tiles: array<struct<item_word: long, doc_word: long, length: long>>>>"
+_TILES = "array<struct<item_word: long, doc_word: long, length: long>>"
+_MATCHES = f"array<struct<item_id: long, coverage: double, tiles: {_TILES}>>"
 _TILE = pa.struct({"item_word": pa.int64(), "doc_word": pa.int64(), "length": pa.int64()})
 _MATCH = pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
 
@@ -41,12 +42,12 @@ def benchmark_matches(
     min_coverage: float = MIN_COVERAGE,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """A row (``doc_id``, ``item_id``, ``coverage``, ``tiles``) wherever tiles cover ``min_coverage`` of an item's words.
+    """A row (``doc_id``, ``item_id``, ``coverage``, ``tiles``) wherever tiles cover ``min_coverage`` of an item.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are runs of letters and digits with A-Z lower-cased,
-    so punctuation and spacing do not hide a passage. A tile is a common run of at least ``min_match`` words, and no word
-    lies in two tiles. Texts that are null or shorter than that match nothing. A repeated item counts once, a repeated
-    document as often as it occurs, and null ids are carried along.
+    so punctuation and spacing do not hide a passage. A tile is a common run of at least ``min_match`` words, and no
+    word lies in two tiles. Texts that are null or shorter than that match nothing. A repeated item counts once, a
+    repeated document as often as it occurs, and null ids are carried along.
     """
     matches = _keyed_matches(docs, benchmark, min_match, min_coverage, block_bytes)
     return matches.select(id_of("rank").alias("doc_id"), "item_id", "coverage", "tiles")
@@ -61,8 +62,8 @@ def flag_contamination(
 ) -> DataFrame:
     """Every row of ``docs`` with a summary of its ``benchmark_matches``, in place of columns of the same names.
 
-    Adds ``contaminated``, and the ``item_id``, ``coverage`` and ``tiles`` of the best covered item, the smallest id on a
-    tie. A clean document has a coverage of 0 and neither item nor tiles.
+    Adds ``contaminated``, and the ``item_id``, ``coverage`` and ``tiles`` of the best covered item, the smallest id on
+    a tie. A clean document has a coverage of 0 and neither item nor tiles.
     """
     matches = _keyed_matches(docs, benchmark, min_match, min_coverage, block_bytes)
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")).alias("best")
@@ -98,7 +99,8 @@ def _longest_matches(
 ) -> tuple[int, list[tuple[int, list[int]]]]:
     """The length of the longest unmarked common runs, if ``at_least`` that, and their places on both sides.
 
-    Bisecting the length, rather than extending each seed, keeps texts that repeat one phrase from costing their product.
+    Bisecting the length, rather than extending each seed, keeps texts that repeat one phrase from costing their
+    product.
     """
     scan = partial(_common_runs, item, doc, item_free, doc_free)
     length, groups, too_long = at_least, scan(at_least), int(item_free.sum()) + 1
@@ -119,7 +121,7 @@ def _common_runs(
     for place, digest in _free_runs(doc, doc_free, length):
         places[digest].append(place)
     hits = ((start, places[digest]) for start, digest in _free_runs(item, item_free, length) if digest in places)
-    return [(start, at) for start, at in hits if item[start : start + length].tobytes() == doc[at[0] : at[0] + length].tobytes()]
+    return [(start, at) for start, at in hits if np.array_equal(item[start:][:length], doc[at[0] :][:length])]
 
 
 def _free_runs(words: np.ndarray, is_free: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
@@ -128,7 +130,9 @@ def _free_runs(words: np.ndarray, is_free: np.ndarray, length: int) -> Iterator[
     return zip(starts.tolist(), rolling_hashes(words, length)[starts].tolist())
 
 
-def _keyed_matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, block_bytes: int) -> DataFrame:
+def _keyed_matches(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, block_bytes: int
+) -> DataFrame:
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive and min_coverage must lie in (0, 1]")
     items = store(benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct())

@@ -48,8 +48,9 @@ _CLASS_OF_BYTE = bytes(
 )
 _SHARE_STEPS = 2000
 _REPEAT_WORDS = 3
-_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
-    reference_lang string, char_distance double, word_distance double, kept boolean"""
+_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
+    base_failed boolean, reference_lang string, char_distance double, word_distance double, kept boolean"""
+_TALLIES = "lang string, word string, class long, step long, n long"
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def fit_references(
     ``min_documents``. More than ``max_languages`` raise an error, as the references are sent to every task.
     """
     texts = docs.select(F.col("lang").cast("string"), "text")
-    tallies = texts.mapInArrow(partial(_tally, limits=limits), "lang string, word string, class long, step long, n long")
+    tallies = texts.mapInArrow(partial(_tally, limits=limits), _TALLIES)
     tallies = store(tallies.groupBy("lang", "word", "class", "step").agg(F.sum("n").alias("n")))
 
     medians = tallies.where("class IS NOT NULL").groupBy("lang", "class")
@@ -95,8 +96,8 @@ def fit_references(
     languages = medians.where(F.col("documents") >= min_documents).groupBy("lang")
     languages = languages.agg(F.sort_array(F.collect_list(F.struct("class", "step")))["step"].alias("steps"))
     totals = tallies.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("total"))
-    commonest = first_rows_per_group(tallies.where("word != ''"), ["lang"], [F.desc("n"), "word"], common_words, "place")
-    commonest = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
+    ranked = first_rows_per_group(tallies.where("word != ''"), ["lang"], [F.desc("n"), "word"], common_words, "place")
+    commonest = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
 
     # A struct key makes the null language join like any other.
     languages, totals, commonest = (df.withColumn("lang", F.struct("lang")) for df in (languages, totals, commonest))
@@ -106,7 +107,8 @@ def fit_references(
     references = []
     for (lang,), steps, total, top in rows:
         words, counts = [entry.word for entry in top or []], [entry.n for entry in top or []]
-        references.append(LanguageReference(lang, _shares(steps), tuple(words), _shares([*counts, total - sum(counts)])))
+        word_shares = _shares([*counts, total - sum(counts)])
+        references.append(LanguageReference(lang, _shares(steps), tuple(words), word_shares))
     return references
 
 
@@ -158,12 +160,14 @@ class _Measured:
         self.classes = np.bincount(cells, minlength=len(texts) * (_CLASSES + 1)).reshape(-1, _CLASSES + 1)[:, :-1]
 
         self.repeat_words = self._repeated_words()
-        self.failed = (words.counts < limits.min_words) | (100 * self.repeat_words > limits.max_repeat_percent * words.counts)
+        is_repetitive = 100 * self.repeat_words > limits.max_repeat_percent * words.counts
+        self.failed = (words.counts < limits.min_words) | is_repetitive
 
     def _repeated_words(self) -> np.ndarray:
         firsts = self.words.windows(_REPEAT_WORDS)
         in_text = scramble((self.words.owners << 32 | self.codes).view(np.uint64) + 1)
-        _, runs, times = np.unique(rolling_hashes(in_text, _REPEAT_WORDS)[firsts], return_inverse=True, return_counts=True)
+        hashes = rolling_hashes(in_text, _REPEAT_WORDS)[firsts]
+        _, runs, times = np.unique(hashes, return_inverse=True, return_counts=True)
         is_repeated = np.zeros(len(self.codes), bool)
         is_repeated[firsts[times[runs] > 1][:, None] + np.arange(_REPEAT_WORDS)] = True
         return self.words.per_text(is_repeated)
@@ -213,20 +217,19 @@ def _judge(texts: pa.Array, references: Sequence[LanguageReference], limits: Qua
 def _tally(batches: Iterator[pa.RecordBatch], limits: QualityLimits) -> Iterator[pa.RecordBatch]:
     """Per language, the count of each word, and the number of documents at each step of each class's share."""
     for batch in batches:
-        parts = [batch[part] for part in slices(batch["text"])]
-        groups = [(lang, part["text"].filter(pc.is_in(part["lang"], pa.repeat(lang, 1)))) for part in parts for lang in part["lang"].unique()]
-        if groups:
-            tallies = pa.concat_tables([_tally_language(lang, texts, limits) for lang, texts in groups])
-            summed = tallies.group_by(["lang", "word", "class", "step"], use_threads=False).aggregate([("n", "sum")])
-            yield from summed.rename_columns(tallies.column_names).to_batches()
+        for lang in batch["lang"].unique():
+            texts = batch["text"].filter(pc.is_in(batch["lang"], pa.repeat(lang, 1)))
+            tallies = pa.concat_tables([_tally_texts(texts[part], limits) for part in slices(texts)])
+            summed = tallies.group_by(["word", "class", "step"], use_threads=False).aggregate([("n", "sum")])
+            labelled = summed.add_column(0, "lang", pa.repeat(lang, len(summed)))
+            yield from labelled.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _tally_language(lang: pa.Scalar, texts: pa.Array, limits: QualityLimits) -> pa.Table:
+def _tally_texts(texts: pa.Array, limits: QualityLimits) -> pa.Table:
     found = _Measured(texts, limits)
     times = np.bincount(found.codes[~found.failed[found.words.owners]], minlength=len(found.vocabulary))
     classes = found.classes[~found.failed]
     steps = classes * _SHARE_STEPS // np.maximum(classes.sum(axis=1, keepdims=True), 1)
     words = pa.table({"word": found.vocabulary.cast(pa.string()), "n": times}).filter(times > 0)
-    shares = pa.table({"class": np.indices(steps.shape)[1].ravel(), "step": steps.ravel(), "n": np.ones(steps.size, int)})
-    tally = pa.concat_tables([words, shares], promote_options="default").select(["word", "class", "step", "n"])
-    return tally.add_column(0, "lang", pa.repeat(lang, len(tally)))
+    shares = {"class": np.indices(steps.shape)[1].ravel(), "step": steps.ravel(), "n": np.ones(steps.size, np.int64)}
+    return pa.concat_tables([words, pa.table(shares)], promote_options="default")

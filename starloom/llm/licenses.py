@@ -73,9 +73,9 @@ def scan_licenses(
     Null and empty texts have no words and no findings. Each row is scanned alone, repeated or not.
     """
     rules = built_in_signatures() if signatures is None else list(signatures)
-    scanned = with_fields(docs, text_function(partial(_scan, phrases=dict(phrases or {}), signatures=rules), _FINDINGS)("text"))
+    scan = text_function(partial(_scan, phrases=dict(phrases or {}), signatures=rules), _FINDINGS)
     by_phrases = F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)
-    return scanned.withColumns(
+    return with_fields(docs, scan("text")).withColumns(
         {
             "labels": sorted_labels(F.concat("phrases.label", "detections.label")),
             "score": F.greatest(F.array_max("detections.priority") / MAX_PRIORITY, by_phrases),
@@ -121,7 +121,9 @@ def _scan(texts: pa.Array, phrases: Mapping[str, str], signatures: Sequence[Sign
     for count, (start, end) in zip(words.counts, itertools.pairwise(offsets[words.offsets])):
         text = " " + joined[start:end].decode(errors="replace")
         places = [
-            (label, first) for phrase, label in phrases.items() if f" {phrase} " in text
+            (label, first)
+            for phrase, label in phrases.items()
+            if f" {phrase} " in text
             for first, _ in _word_spans(text, re.escape(phrase))
         ]
         triggered = {number for _, numbers in keywords.iter(text) for number in numbers} if gated else ()
@@ -131,7 +133,8 @@ def _scan(texts: pa.Array, phrases: Mapping[str, str], signatures: Sequence[Sign
             for span in _word_spans(text, signatures[number].pattern)
         ]
         rows.append((sorted(places, key=lambda place: place[1]), count, resolve(detections)))
-    return pa.array(rows, pa.struct({"phrases": pa.list_(_PLACE), "n_words": pa.int64(), "detections": pa.list_(_DETECTION)}))
+    layout = {"phrases": pa.list_(_PLACE), "n_words": pa.int64(), "detections": pa.list_(_DETECTION)}
+    return pa.array(rows, pa.struct(layout))
 
 
 def _word_spans(text: str, pattern: str) -> Iterator[tuple[int, int]]:

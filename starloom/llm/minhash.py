@@ -58,10 +58,10 @@ def sliding_band_keys(shingles: np.ndarray, width: int) -> np.ndarray:
 def cluster_sets(members: DataFrame, sets: DataFrame, similarity: float, tile_side: int = TILE_SIDE) -> DataFrame:
     """Components, as links from ``high`` to ``low``, of the sets that share a bucket and reach ``similarity``.
 
-    ``members`` has each bucket's distinct (``band``, ``digest``) with the ``pivot``, one digest of that bucket. ``sets``
-    has each ``digest`` once with its distinct ``shingles``. Every member is first compared with its pivot only, which
-    settles a group of near copies at linear cost. Buckets that then still span several components are finished in
-    tiles, so the outcome is that of comparing all colliding pairs.
+    ``members`` has each bucket's distinct (``band``, ``digest``) with the ``pivot``, one digest of that bucket.
+    ``sets`` has each ``digest`` once with its distinct ``shingles``. Every member is first compared with its pivot
+    only, which settles a group of near copies at linear cost. Buckets that then still span several components are
+    finished in tiles, so the outcome is that of comparing all colliding pairs.
     """
     pairs = members.select(F.greatest("digest", "pivot").alias("high"), F.least("digest", "pivot").alias("low"))
     compared = pairs = store(pairs.where("high > low").distinct())

@@ -9,7 +9,6 @@ from __future__ import annotations
 import bisect
 import math
 from collections import Counter
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,14 @@ from starloom.llm.words import owners_of, ranges
 CAPACITY = 2048
 GROUP_SIZE = 4096
 
-_PLACEMENTS = "doc_id long, source string, cluster string, piece long, token_start long, n_tokens long, pack_id long, pack_offset long"
+_PLACEMENTS = """doc_id long, source string, cluster string, piece long, token_start long, n_tokens long,
+    pack_id long, pack_offset long"""
 
 
 def pack_texts(
     docs: DataFrame, capacity: int = CAPACITY, max_per_source: int = 1, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """``pack_best_fit`` by each text's tokens and one end token. Equal texts are one cluster, and null counts as empty."""
+    """``pack_best_fit`` by each text's tokens and one end token. Equal texts are a cluster; null counts as empty."""
     text = F.coalesce("text", F.lit(""))
     length = token_count(text, share_tokenizer(docs.sparkSession, tokenizer_path)) + 1
     return pack_best_fit(docs, length, F.hex(F.xxhash64(text)), capacity=capacity, max_per_source=max_per_source)
@@ -51,9 +51,9 @@ def pack_best_fit(
     into the fullest pack that has room, holds nothing of their duplicate ``cluster`` and fewer than ``max_per_source``
     pieces of their ``source``. Ties go to the smaller id and the older pack, so partitioning has no effect.
 
-    Returns one row per piece: ``doc_id``, ``source`` and ``cluster`` (as text), ``piece`` (from 0), ``token_start`` (in the
-    document), ``n_tokens``, ``pack_id`` and ``pack_offset``. A null source or cluster conflicts with nothing. A null,
-    zero or negative length gives one empty piece. Repeated rows and null ids are packed like any others.
+    Returns one row per piece: ``doc_id``, ``source`` and ``cluster`` (as text), ``piece`` (from 0), ``token_start`` (in
+    the document), ``n_tokens``, ``pack_id`` and ``pack_offset``. A null source or cluster conflicts with nothing. A
+    null, zero or negative length gives one empty piece. Repeated rows and null ids are packed like any others.
     """
     if min(capacity, max_per_source, group_size) < 1:
         raise ValueError("capacity, max_per_source and group_size must be positive")
@@ -74,8 +74,7 @@ def pack_best_fit(
         ((F.pmod(F.xxhash64(*items.columns), groups) + F.col("share")) % groups).alias("group"),
         F.ceil((F.col("count") - F.col("share")) / groups).alias("copies"),
     )
-    pack = partial(_pack_group, capacity=capacity, max_per_source=max_per_source)
-    return dealt.groupBy("group").applyInArrow(lambda group: pack(group), _PLACEMENTS)
+    return dealt.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacity, max_per_source), _PLACEMENTS)
 
 
 class Packs:

@@ -54,7 +54,8 @@ def near_duplicate_groups(
     labelled = _label_fingerprints(prints, max_distance, crowded_bucket)
     smallest = labelled.groupBy("root").agg(id_of(F.min("first.rank")).alias("component_id"))
     named = store(lookup_join(labelled, smallest, "root").select("fingerprint", "component_id"))
-    return lookup_join(prints, named, "fingerprint").select(id_of("rank").alias("doc_id"), "fingerprint", "component_id")
+    grouped = lookup_join(prints, named, "fingerprint")
+    return grouped.select(id_of("rank").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -27,8 +27,10 @@ from starloom.llm.minhash import TILE_SIDE, band_keys, cluster_sets, sliding_ban
 from starloom.llm.words import Words, list_array, offsets_of, ranges, rolling_hashes, scramble, struct_array
 from starloom.operators.joins import lookup_join
 
-_SKETCH = "paragraphs array<struct<first_word: long, end_word: long, digest: long, bands: array<long>>>, bands array<long>"
-_EVIDENCE = "sets array<struct<digest: long, shingles: array<long>>>, windows array<struct<digest: long, first_word: long>>"
+_SKETCH = """paragraphs array<struct<first_word: long, end_word: long, digest: long, bands: array<long>>>,
+    bands array<long>"""
+_EVIDENCE = """sets array<struct<digest: long, shingles: array<long>>>,
+    windows array<struct<digest: long, first_word: long>>"""
 _SPANS = "array<struct<first_word: long, end_word: long>>"
 
 
@@ -50,9 +52,10 @@ class Repeats:
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile_side: int = TILE_SIDE) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the passages that a document with a smaller id holds too.
 
-    Adds ``removed_spans`` (word ranges of the old text, from 0, end excluded), ``removed_words`` and ``repeats_doc_id``,
-    the smallest id that holds any of them, in place of columns of those names. Words are split at ASCII white space and
-    compared with A-Z lower-cased. A cut leaves a line break if it touched one, and otherwise a space.
+    Adds ``removed_spans`` (word ranges of the old text, from 0, end excluded), ``removed_words`` and
+    ``repeats_doc_id``, the smallest id that holds any of them, in place of columns of those names. Words are split at
+    ASCII white space and compared with A-Z lower-cased. A cut leaves a line break if it touched one, and otherwise a
+    space.
 
     A text without repeats, be it null, empty or short, comes back as it was; one that is all repeats becomes empty.
     Repeats within a text or between rows of one id stay, and null ids count as one id after all others.
@@ -187,7 +190,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _without(words: Words, text: int, firsts: np.ndarray, ends: np.ndarray) -> bytes:
-    starts, stops = [words.byte_offsets[text], *words.ends[ends - 1]], [*words.starts[firsts], words.byte_offsets[text + 1]]
+    starts = [words.byte_offsets[text], *words.ends[ends - 1]]
+    stops = [*words.starts[firsts], words.byte_offsets[text + 1]]
     rest, *pieces = (words.data[start:stop] for start, stop in zip(starts, stops))
     parts = []
     for piece in pieces:

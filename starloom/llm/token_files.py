@@ -38,9 +38,9 @@ _IDS_PER_BATCH = 1 << 20
 def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> None:
     """Encode every text, append ``end_id`` to each, and write them to a new ``folder`` in ascending ``doc_id`` order.
 
-    Each shuffle partition becomes one shard. A null text is written as an empty one. Repeated rows are all written, rows
-    of one id in the order of their texts' hashes, and null ids come last. Other columns are ignored, and an empty table
-    gives a manifest without shards.
+    Each shuffle partition becomes one shard. A null text is written as an empty one. Repeated rows are all written,
+    rows of one id in the order of their texts' hashes, and null ids come last. Other columns are ignored, and an empty
+    table gives a manifest without shards.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 1 << 31:
@@ -75,11 +75,12 @@ def _requests(shards: DataFrame, wanted: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def shards_of(ids: pa.Array) -> pa.Array:
-        spans = zip(np.searchsorted(lasts, ids.fill_null(0), "left"), np.searchsorted(firsts, ids.fill_null(0), "right"))
+        values = ids.fill_null(0).to_numpy()
+        spans = zip(np.searchsorted(lasts, values, "left"), np.searchsorted(firsts, values, "right"))
         return pa.array([numbers[first:end] for first, end in spans], pa.list_(pa.int32()))
 
-    ids = wanted.select(F.col("doc_id").cast("long")).dropna()
-    return ids.withColumn("shard", F.explode(shards_of("doc_id"))).groupBy("shard").agg(F.collect_set("doc_id").alias("wanted"))
+    ids = wanted.select(F.col("doc_id").cast("long")).dropna().withColumn("shard", F.explode(shards_of("doc_id")))
+    return ids.groupBy("shard").agg(F.collect_set("doc_id").alias("wanted"))
 
 
 def _locate(folder: str, shard: int) -> tuple[FileSystem, str, str]:
@@ -107,7 +108,8 @@ def _write_shard(
             n_docs, n_tokens = n_docs + len(part), n_tokens + len(ids) + len(part)
         writer.finish()
     file_system.move(unfinished, path)
-    summary = {"first_doc_id": first["doc_id"][0].as_py(), "last_doc_id": last_id, "n_docs": n_docs, "n_tokens": n_tokens}
+    first_id = first["doc_id"][0].as_py()
+    summary = {"first_doc_id": first_id, "last_doc_id": last_id, "n_docs": n_docs, "n_tokens": n_tokens}
     columns = {name: pa.array([value], pa.int64()) for name, value in summary.items()}
     yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **columns})
 

@@ -63,18 +63,22 @@ class UrlVocabulary:
     min_soft_weight: float = 2.0
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+) -> DataFrame:
     """Every row of ``pages``, which has a ``url``, with these columns added in place of any of the same name.
 
-    * ``host``: after the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; ``path``: on to ``?`` or ``#``;
+    * ``host``: after the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; ``path``: on to ``?`` or
+      ``#``;
     * ``strict_terms`` and ``soft_terms``: the different terms found, sorted; ``term_hits``: all their occurrences;
       ``soft_weight``: the sum over ``soft_terms``;
     * ``rule``: host and path of the longest rule that fits, the one listed first on a tie, or null;
     * ``verdict``: that rule's, and without one the vocabulary's.
 
-    Terms are sought in the whole URL, lower-cased and with percent escapes decoded. They count only between non-letters,
-    so ``essex`` does not hold ``sex``, and a space in a term stands for any non-letters. A URL that is null or lacks
-    ``://`` has an empty host and path; a null or empty one is allowed. Each row is judged alone, repeated or not.
+    Terms are sought in the whole URL, lower-cased and with percent escapes decoded. They count only between
+    non-letters, so ``essex`` does not hold ``sex``, and a space in a term stands for any non-letters. A URL that is
+    null or lacks ``://`` has an empty host and path; a null or empty one is allowed. Each row is judged alone, repeated
+    or not.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -83,10 +87,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlV
         "strict_terms array<string>, soft_terms array<string>, term_hits long, soft_weight double",
     )
     parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
-    several_soft = (F.size("soft_terms") >= vocabulary.min_soft_terms) & (F.col("soft_weight") >= vocabulary.min_soft_weight)
-    by_terms = F.when((F.size("strict_terms") > 0) | several_soft, BLOCK).otherwise(ALLOW)
+    several_soft = F.size("soft_terms") >= vocabulary.min_soft_terms
+    weighty_soft = several_soft & (F.col("soft_weight") >= vocabulary.min_soft_weight)
+    by_terms = F.when((F.size("strict_terms") > 0) | weighty_soft, BLOCK).otherwise(ALLOW)
     rule = _longest_fitting(rules)
-    return with_fields(parsed, find_terms(url)).withColumns({"rule": rule["text"], "verdict": F.coalesce(rule["verdict"], by_terms)})
+    verdict = F.coalesce(rule["verdict"], by_terms)
+    return with_fields(parsed, find_terms(url)).withColumns({"rule": rule["text"], "verdict": verdict})
 
 
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
@@ -118,4 +124,5 @@ def _find_terms(urls: pa.Array, vocabulary: UrlVocabulary) -> pa.Array:
         soft = sorted(set(hits) - strict)
         rows.append((sorted(strict.intersection(hits)), soft, len(hits), sum(vocabulary.soft[term] for term in soft)))
     terms = pa.list_(pa.string())
-    return pa.array(rows, pa.struct({"strict_terms": terms, "soft_terms": terms, "term_hits": pa.int64(), "soft_weight": pa.float64()}))
+    layout = {"strict_terms": terms, "soft_terms": terms, "term_hits": pa.int64(), "soft_weight": pa.float64()}
+    return pa.array(rows, pa.struct(layout))
