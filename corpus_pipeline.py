@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents in ``sf_dir``, writing each one's result as Parquet for the next to read."""
+    """Apply the ``STAGES`` to the documents in ``sf_dir``, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
@@ -64,6 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame, without: str | None = None) -> DataFrame:
-    """The id and text beside the whole ``document``, where no column that an operator adds can replace one of its own."""
+    """The id and text beside the whole ``document``, whose own columns no operator's column can then replace."""
     document = F.struct("*").dropFields(without) if without else F.struct("*")
     return docs.select("doc_id", "text", document.alias("document"))
