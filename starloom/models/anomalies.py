@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -15,12 +16,12 @@ from starloom.sources.catalog import Tables
 from starloom.sources.raw import RawZone
 from starloom.workspace import materialize
 
-TRAITS = ("line_count", "quantity", "price", "discount", "time_of_day", "weekend")
+TRAITS = ("line_count", "quantity", "price", "discount", "time_of_day_sin", "time_of_day_cos", "weekend")
 
 # A customer's habits start from everyone's, which count for as much as this many orders of their own.
 _PRIOR_ORDERS = 5
-# Prices count as at most this many times above or below the list, which also covers free and negative ones.
-_MAX_PRICE_RATIO = 1000.0
+# Prices are on a logarithmic scale down to about this share of the list, and run on through free to negative ones.
+_PRICE_RESOLUTION = 0.001
 _MIN_VARIANCE = 1e-9
 
 
@@ -32,14 +33,19 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     traits = order_traits(RawZone(spark, data_dir).current)
     scored = with_anomaly_score(traits, "customer_id", TRAITS)
-    return scored.select("order_id", "customer_id", "order_date", "anomaly_score", "main_trait")
+    main_trait = F.regexp_replace("main_trait", "_(sin|cos)$", "").alias("main_trait")
+    return scored.select("order_id", "customer_id", "order_date", "anomaly_score", main_trait)
 
 
 def order_traits(tables: Tables) -> DataFrame:
-    """One row per food order with lines. Sizes and prices are logarithms, so doubling and halving weigh alike."""
+    """One row per food order with lines. Sizes and prices are logarithms, so doubling and halving weigh alike.
+
+    The time of day is a point on a circle, where 23:00 is near 01:00 and 03:00 is far from 21:00.
+    """
     list_prices = tables("food_products").where("unit_price > 0").selectExpr("product_id", "unit_price AS list_price")
-    ratio = nan_to_null(F.col("unit_price") / F.col("list_price"))
-    bounded_ratio = F.least(F.greatest(ratio, F.lit(1 / _MAX_PRICE_RATIO)), F.lit(_MAX_PRICE_RATIO))
+    steps = F.col("unit_price") / F.col("list_price") / _PRICE_RESOLUTION
+    price_level = F.when(F.abs(steps) < math.inf, F.signum(steps) * F.log1p(F.abs(steps)))
+    clock = (F.hour("order_date") + F.minute("order_date") / 60) * math.tau / 24
     contents = (
         lookup_join(tables("food_order_details"), list_prices, "product_id")
         .select("line_id", "order_id", "quantity", "unit_price", "list_price", "discount")
@@ -48,7 +54,7 @@ def order_traits(tables: Tables) -> DataFrame:
         .agg(
             F.log(F.count("*")).alias("line_count"),
             F.avg(F.asinh("quantity")).alias("quantity"),
-            F.avg(F.when(ratio.isNotNull(), F.log(bounded_ratio))).alias("price"),
+            F.avg(price_level).alias("price"),
             F.avg(nan_to_null(F.tanh("discount"))).alias("discount"),
         )
     )
@@ -56,7 +62,7 @@ def order_traits(tables: Tables) -> DataFrame:
         tables("food_orders")
         .select("order_id", "customer_id", "order_date")
         .join(contents, "order_id")
-        .withColumn("time_of_day", F.abs(F.hour("order_date") + F.minute("order_date") / 60 - 12))
+        .withColumns({"time_of_day_sin": F.sin(clock), "time_of_day_cos": F.cos(clock)})
         .withColumn("weekend", (F.weekday("order_date") >= 5).cast("double"))
     )
 

@@ -21,7 +21,13 @@ ship_with_tasks(__name__)
 _DAYS_PER_YEAR = 365.25
 _SEASONAL_HARMONICS = 3
 _HALF_LIFE_YEARS = 2
-_NEWTON_STEPS = 30
+_NEWTON_STEPS = 40
+# Days further off than this many robust standard deviations pull on the fit no harder than one at that distance.
+_HUBER_DEVIATIONS = 3
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_MAD = 0.6745
+_RECENT_DAYS = 14
+_NEW_LEVEL_FACTOR = 5
 
 
 def daily_order_forecast(
@@ -58,26 +64,41 @@ def daily_order_forecast(
 
 
 def _expected_counts(past_days: np.ndarray, counts: np.ndarray, future_days: np.ndarray) -> np.ndarray:
-    """A ridge-penalised Poisson regression around the mean count, in which recent days weigh more.
+    """A ridge-penalised Poisson regression on the days since the source reached its present level, recent ones first.
 
-    Past and forecast days are both held under a ceiling, so that one bulk import is not taken for a season or a trend.
+    Its loss is Huber's, so that one bulk import is not taken for a season or a trend.
     """
+    since = _start_of_present_level(counts)
+    past_days, counts = past_days[since:], counts[since:]
     if not counts.any():
         return np.zeros(len(future_days))
-    ceiling = 2 * np.quantile(counts, 0.99) + 1
-    counts = np.minimum(counts, ceiling)
-    terms, mean = _terms(past_days), counts.mean()
-    weights = 0.5 ** (-past_days / _DAYS_PER_YEAR / _HALF_LIFE_YEARS)
+    terms, level = _terms(past_days, len(counts)), np.median(counts) or np.mean(counts > 0)
+    recency = 0.5 ** (-past_days / _DAYS_PER_YEAR / _HALF_LIFE_YEARS)
     effects = np.zeros(terms.shape[1])
     for _ in range(_NEWTON_STEPS):
-        fitted = mean * np.exp(terms @ effects)
+        fitted = level * np.exp(terms @ effects)
+        misses = np.abs(counts - fitted) / np.sqrt(fitted + 1)
+        reach = _HUBER_DEVIATIONS * max(np.median(misses) / _NORMAL_MAD, 1.0)
+        weights = recency * reach / np.maximum(misses, reach)
         curvature = (terms.T * weights * fitted) @ terms + np.eye(len(effects))
         step = np.linalg.solve(curvature, terms.T @ (weights * (counts - fitted)) - effects)
         effects += step / max(1.0, np.abs(terms @ step).max())
-    return np.minimum(mean * np.exp(_terms(future_days) @ effects), ceiling)
+    return level * np.exp(_terms(future_days, len(counts)) @ effects)
 
 
-def _terms(days: np.ndarray) -> np.ndarray:
+def _start_of_present_level(counts: np.ndarray) -> int:
+    """The first day from which a source, which may have opened late, sold at about the magnitude that it does now."""
+    if not len(counts):
+        return 0
+    present = np.median(counts[-_RECENT_DAYS:])
+    following = np.array([np.median(counts[day : day + _RECENT_DAYS]) for day in range(len(counts))])
+    is_alike = np.abs(np.log1p([counts, following]) - np.log1p(present)) < np.log(_NEW_LEVEL_FACTOR)
+    return int(is_alike.all(axis=0).argmax())
+
+
+def _terms(days: np.ndarray, history_days: int) -> np.ndarray:
+    """A level and the weekdays; and trend and season where there is a year of history to tell those two apart."""
     years = days / _DAYS_PER_YEAR
     angles = 2 * np.pi * np.outer(years, np.arange(1, _SEASONAL_HARMONICS + 1))
-    return np.column_stack([np.eye(7)[days % 7], years, np.sin(angles), np.cos(angles)])
+    slow = [years, np.sin(angles), np.cos(angles)] if history_days > _DAYS_PER_YEAR else []
+    return np.column_stack([np.ones(len(days)), np.eye(7)[days % 7], *slow])

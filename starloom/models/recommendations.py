@@ -1,8 +1,8 @@
 """Track recommendations from groups of customers with a shared taste.
 
-Groups are found by passing labels back and forth between tracks and their buyers, starting from the best sellers.
-Every step is a join and an aggregate over the purchases, so no customer's tracks are ever paired with each other and
-no customer is scored against the whole catalogue.
+Groups are found by passing labels back and forth between tracks and their buyers, starting from the best sellers
+of each corner of the catalogue, so their number grows with the data. Every step is a join and an aggregate over the
+purchases: no customer's tracks are ever paired with each other and no customer is scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import midnight
 from starloom.operators.conform import labelled, stack
 from starloom.operators.joins import lookup_join
-from starloom.operators.ordering import first_rows, first_rows_per_group, with_running_totals
+from starloom.operators.ordering import first_rows_per_group, with_running_totals
 from starloom.operators.sizing import shuffle_partitions
 from starloom.sources.raw import RawZone
 from starloom.workspace import materialize
@@ -35,14 +35,15 @@ def track_recommendations(
     return recommend(lookup_join(raw.table("music_invoice_lines"), buyers, "invoice_id", "inner"), count)
 
 
-def recommend(purchases: DataFrame, count: int = 10, groups: int = 48, passes: int = 2) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, min_followers: int = 3, passes: int = 2) -> DataFrame:
     """Each customer's ``count`` best tracks among those that others bought and they did not; fewer only if fewer exist.
 
     A track's ``score`` is its number of buyers in the customer's group, plus a fraction that grows with all its buyers.
+    A track starts a group if it is the best-selling purchase of at least ``min_followers`` customers.
     """
     bought = materialize(purchases.select(*_PURCHASE).dropna().distinct())
     overall = _count_buyers(bought, "track_id")
-    tastes = first_rows(overall, [F.desc("buyers"), "track_id"], groups, "group")
+    tastes = _founding_tracks(bought, overall, min_followers)
     for _ in range(passes):
         members = materialize(_join_groups(bought, tastes))
         tastes = _count_buyers(lookup_join(bought, members, "customer_id", "inner"), "group", "track_id")
@@ -62,6 +63,14 @@ def _count_buyers(bought: DataFrame, *by: str) -> DataFrame:
     return materialize(bought.groupBy(*by).agg(F.count("*").alias("buyers")))
 
 
+def _founding_tracks(bought: DataFrame, overall: DataFrame, min_followers: int) -> DataFrame:
+    """The tracks that start a ``group``. Groups get odd numbers, so that none is taken for everyone."""
+    best_seller = F.max_by("track_id", F.struct("buyers", "track_id")).alias("track_id")
+    followed = lookup_join(bought, overall, "track_id", "inner").groupBy("customer_id").agg(best_seller)
+    founders = _count_buyers(followed, "track_id").where(F.col("buyers") >= min_followers)
+    return overall.join(founders, "track_id", "left_semi").withColumn("group", F.xxhash64("track_id").bitwiseOR(1))
+
+
 def _join_groups(bought: DataFrame, tastes: DataFrame) -> DataFrame:
     """Give each track to the group that likes it most, then each customer to the group that their tracks vote for.
 
@@ -69,7 +78,7 @@ def _join_groups(bought: DataFrame, tastes: DataFrame) -> DataFrame:
     """
     damping = tastes.groupBy("group").agg(F.pow(F.sum("buyers"), -0.5).alias("vote"))
     owners = materialize(
-        tastes.join(F.broadcast(damping), "group")
+        lookup_join(tastes, damping, "group", "inner")
         .groupBy("track_id")
         .agg(F.max(F.struct(F.col("buyers") * F.col("vote"), "group", "vote")).alias("owner"))
         .select("track_id", "owner.group", "owner.vote")

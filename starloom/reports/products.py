@@ -38,8 +38,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food products in order of net sales, classed A, B or C by how much of all sales the better ones already hold."""
     sales = _product_sales(orders.mart_lines(RawZone(spark, data_dir).current, [FOOD]))
     # Decimal running totals are exact, so a class boundary does not depend on how the rows were partitioned.
-    measured = sales.withColumns({"products": F.lit(1), "sales": F.col("net_sales").try_cast("decimal(28,4)")})
-    sellers = measured.where("product_id IS NOT NULL AND sales > 0")
+    too_large = F.raise_error(F.concat(F.lit("Sales are too large to class for product "), "product_id"))
+    sellers = sales.where("product_id IS NOT NULL AND net_sales > 0 AND NOT isnan(net_sales)").withColumns(
+        {"products": F.lit(1), "sales": F.coalesce(F.col("net_sales").try_cast("decimal(28,4)"), too_large)}
+    )
     ranked = with_running_totals(sellers, [F.desc("sales"), "product_id"], ["products", "sales"], ["source_system_id"])
     before, whole = F.col("sales_before"), F.col("sales_total")
     abc_class = (

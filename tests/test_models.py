@@ -14,7 +14,7 @@ from starloom.models import expected_sql
 from starloom.models.anomalies import order_anomaly_scores, with_anomaly_score
 from starloom.models.forecast import daily_order_forecast
 from starloom.models.genres import track_genre_imputation
-from starloom.models.recommendations import track_recommendations
+from starloom.models.recommendations import recommend, track_recommendations
 from starloom.models.repeat_orders import predict_repeat_orders
 from starloom.models.segments import customer_segments, with_segment
 from starloom.sources.raw import RawZone
@@ -94,6 +94,14 @@ def test_forecasts_ignore_later_orders_and_survive_a_spike(spark, raw_zone):
     assert len(alone) == 184 and all(0 <= forecast <= 5000 for _, _, forecast in alone)
 
 
+def test_a_source_that_opened_late_is_forecast_at_its_new_level(spark, raw_zone):
+    days = [datetime(2024, 10, 1) + timedelta(days=n) for n in range(-13, 92)]
+    moments = [datetime(2021, 5, 1), *days * 1000]
+    data_dir = raw_zone(food_orders=[{"order_id": n, "order_date": moment} for n, moment in enumerate(moments)])
+    result, baseline = daily_order_forecast(spark, data_dir).where("source_system_id = 2").toPandas(), 13_000 / 365
+    assert (result.forecast_orders - 1000).abs().mean() <= 0.05 * (1000 - baseline)
+
+
 def test_genres_are_learned_without_seeing_the_test_tracks(spark, small_dir, raw_zone):
     tracks, lookups = (
         pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in ("music_tracks", "lookup_names")
@@ -142,6 +150,19 @@ def test_recommendations_beat_the_best_sellers(spark, small_dir):
     assert sum(not later[c].isdisjoint(offered[c]) for c in owned) >= 1.2 * baseline
 
 
+def test_the_hit_rate_holds_in_a_catalogue_thirty_times_as_large(spark, small_dir):
+    purchases = spark.createDataFrame(run_sql(expected_sql.FIRST_PURCHASES, small_dir)).toDF("buyer", "track", "early")
+
+    def hits_per_copy(copies: int) -> float:
+        shifted = purchases.selectExpr(f"explode(sequence(1, {copies})) AS n", "*").selectExpr(
+            "buyer * 100 + n AS customer_id", "track * 100 + n AS track_id", "early"
+        )
+        hits = recommend(shifted.where("early")).join(shifted.where("NOT early"), ["customer_id", "track_id"])
+        return hits.select("customer_id").distinct().count() / copies
+
+    assert hits_per_copy(30) >= 0.9 * hits_per_copy(1)
+
+
 def test_customers_who_own_nearly_everything_get_what_is_left(spark, awkward_dir):
     offered, _, _ = checked_recommendations(spark, awkward_dir)
     assert min(map(len, offered.values())) < 10
@@ -163,6 +184,19 @@ def test_an_order_is_judged_by_its_own_customers_habits(spark, raw_zone):
     assert_rows(scores.select("order_id", "main_trait"), [(0, "quantity"), (1, "price")])
 
 
+def test_an_evening_order_stands_out_for_a_customer_who_orders_at_night(spark, raw_zone):
+    draw, midnight = random.Random(9), datetime(2024, 1, 1)
+    hours = [21, 9, *(draw.uniform(2.5, 3.5) for _ in range(200))]
+    orders = [
+        {"order_id": n, "customer_id": "bakery", "order_date": midnight + timedelta(weeks=n, hours=hour)}
+        for n, hour in enumerate(hours)
+    ]
+    lines = [{"line_id": n, "order_id": n} for n in range(len(hours))]
+    scores = order_anomaly_scores(spark, raw_zone(food_orders=orders, food_order_details=lines))
+    flagged = scores.where("anomaly_score > 2").select("order_id", "main_trait")
+    assert_rows(flagged, [(0, "time_of_day"), (1, "time_of_day")])
+
+
 def test_a_combination_can_stand_out_although_each_trait_is_in_range(frame):
     draw = random.Random(8)
     usual = [
