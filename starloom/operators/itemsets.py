@@ -42,8 +42,9 @@ def frequent_itemsets(
     }
     candidates = members.where("bit = 0").drop("bit")
     for size in range(2, max_size + 1):
-        occurrences = lookup_join(candidates.drop("bits"), found[size - 1].drop("baskets"), _items(size - 1), "inner")
-        candidates = _extend(materialize(occurrences), size)
+        frequent, items = found[size - 1], _items(size - 1)
+        occurrences = lookup_join(candidates.drop("bits"), frequent, items, "inner", rows_per_key="baskets")
+        candidates = _extend(materialize(occurrences.drop("baskets")), size)
         counted = candidates.groupBy(*_items(size), "bits").agg((F.count("*") + F.bit_count("bits")).alias("baskets"))
         found[size] = materialize(counted.where(F.col("baskets") >= min_baskets))
     return {size: sets.drop("bits") for size, sets in found.items()}

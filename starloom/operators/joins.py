@@ -26,6 +26,7 @@ def lookup_join(
     *,
     suffix: str = "_lookup",
     keys_like: DataFrame | None = None,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to the one or few ``lookup`` rows of their key, with ``how`` being left or inner.
 
@@ -33,7 +34,8 @@ def lookup_join(
     rows than an even share of one task is spread over several. The result is that of a plain join either way.
 
     Lookup columns whose names are taken get ``suffix``. Finding the hot keys takes one pass over the key columns;
-    where ``rows`` is costly to compute, ``keys_like`` names a cheaper frame with about the same keys.
+    where ``rows`` is costly to compute, ``keys_like`` names a cheaper frame with about the same keys. An inner join
+    needs no such pass if ``rows_per_key`` names a column of a stored lookup that already counts each key's rows.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}")
@@ -47,14 +49,18 @@ def lookup_join(
     if fits_broadcast(keyed_rows):
         # So few rows cannot overload a task, whatever their keys.
         return rows.join(lookup, keys, how)
-    hot, hot_count = materialize_counting(_hot_keys(keyed_rows, keys), F.lit(True))
+    if rows_per_key:
+        sampled = lookup.select(*keys, (F.col(rows_per_key) * _SAMPLE_FRACTION).alias("_rows"))
+    else:
+        sample = keyed_rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        sampled = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot, hot_count = materialize_counting(_hot_keys(sampled, keys), F.lit(True))
     return _salted_join(rows, lookup, keys, how, hot) if hot_count else rows.join(lookup, keys, how)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(sampled: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that would fill over half a task, so at most twice as many as there are tasks, with their salt counts."""
-    sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    tasks_filled = F.col("_rows") * shuffle_partitions(rows) / sampled.agg(F.sum("_rows")).scalar()
+    tasks_filled = F.col("_rows") * shuffle_partitions(sampled) / sampled.agg(F.sum("_rows")).scalar()
     return sampled.where((F.col("_rows") >= _MIN_SAMPLED_ROWS) & (tasks_filled > 0.5)).select(
         F.struct(*keys).alias("_hot_key"), F.ceil(tasks_filled * _SALTS_PER_TASK).cast("int").alias("_salts")
     )

@@ -21,12 +21,16 @@ _CELLS_PER_LOG_UNIT = 1024
 _CELLS_PER_SPLIT = 8192
 
 
-def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, float], frequency: str | None = None
+) -> DataFrame:
     """One row per group that has values, with one column per named quantile. Group keys must not be null.
 
     Quantile p interpolates linearly at position ``p * (n - 1)`` of the n sorted values that are neither null nor NaN.
+    ``frequency`` names a column that says how many values a row stands for.
     """
-    values = df.select(*group_by, column(value).cast("double").alias("_value")).dropna(subset="_value")
+    times = (column(frequency) if frequency else F.lit(1)).alias("_times")
+    values = df.select(*group_by, column(value).cast("double").alias("_value"), times).dropna(subset="_value")
     unsettled = F.col("_least") < F.col("_greatest")
     searches, open_count = materialize_counting(_first_cells(values, group_by, quantiles), unsettled)
     while open_count:
@@ -58,7 +62,7 @@ def _split_cells(values: DataFrame, group_by: Sequence[str], searches: DataFrame
 
 def _count_cells(values: DataFrame, scope: Sequence[str], cell: Column) -> DataFrame:
     cells = values.groupBy(*scope, cell.alias("_cell")).agg(
-        F.count("*").alias("_count"), F.min("_value").alias("_least"), F.max("_value").alias("_greatest")
+        F.sum("_times").alias("_count"), F.min("_value").alias("_least"), F.max("_value").alias("_greatest")
     )
     running = F.sum("_count").over(Window.partitionBy(*scope).orderBy("_cell"))
     return cells.withColumn("_before", running - F.col("_count"))

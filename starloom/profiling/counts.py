@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starloom.functions.columns import column
 from starloom.functions.measures import total
@@ -42,18 +43,30 @@ def value_counts(tables: NamedTables, by: Sequence[str] = ()) -> DataFrame:
 
     Distinct values leave out the missing ones. Duplicates are the rows that repeat a value, missing being one value.
     """
-    columns, group = ColumnSet(tables, by=by), ["column_no", *by]
-    frequencies = stack(
-        cells.groupBy(*group, "value").count().select(*group, F.isnull("value").alias("is_missing"), "count")
-        for cells in columns.by_type()
-    )
-    counts = frequencies.groupBy(*group).agg(
+    columns = ColumnSet(tables, by=by)
+    return columns.named(value_frequencies(columns).groupBy("column_no", *by).agg(*frequency_totals()))
+
+
+def value_frequencies(columns: ColumnSet) -> DataFrame:
+    """One row per distinct value of a column: its ``count``, whether it ``is_missing``, and its ``number`` if any."""
+
+    def of_one_type(cells: DataFrame) -> DataFrame:
+        is_numeric = isinstance(cells.schema["value"].dataType, NumericType)
+        number = (F.col("value") if is_numeric else F.lit(None)).cast("double")
+        counted = cells.groupBy("column_no", *columns.by, "value").count()
+        return counted.withColumns({"is_missing": F.isnull("value"), "number": number}).drop("value")
+
+    return stack(map(of_one_type, columns.by_type()))
+
+
+def frequency_totals() -> list[Column]:
+    """The aggregates that turn a column's ``value_frequencies`` into its ``value_counts``."""
+    return [
         F.sum("count").alias("row_count"),
         total(F.when(F.col("is_missing"), F.col("count"))).alias("missing_count"),
         F.count_if(~F.col("is_missing")).alias("distinct_count"),
         F.sum(F.col("count") - 1).alias("duplicate_count"),
-    )
-    return columns.named(counts)
+    ]
 
 
 def missing_rate_drift(tables: NamedTables, over: str, tolerance: Fraction = Fraction(2, 100)) -> DataFrame:

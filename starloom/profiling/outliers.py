@@ -48,6 +48,13 @@ def column_outliers(tables: NamedTables, rank_error: float | None = None) -> Dat
     return numeric.named(numeric.aggregate(judged)).select(*COLUMN_KEY, "row_count", "value_count", "result.*")
 
 
+def flag_outlying_values(frequencies: DataFrame) -> DataFrame:
+    """Add ``is_outlier`` to stored ``counts.value_frequencies``, which already determine each column's quartiles."""
+    quartiles = exact_quantiles(frequencies, ["column_no"], "number", QUARTILES, frequency="count")
+    fenced = frequencies.join(F.broadcast(_with_fences(quartiles)), "column_no", "left")
+    return fenced.withColumn("is_outlier", _outside(F.col("number"), F.col("lower_bound"), F.col("upper_bound")))
+
+
 def outlier_rows(df: DataFrame, name: str) -> DataFrame:
     """The rows whose column ``name`` lies strictly outside that column's exact fences. Missing values never do."""
     quartiles = _exact_quartiles(ColumnSet({"": df.select(column(name))}))

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from starloom.functions.measures import percent_text
+from starloom.functions.measures import percent_text, total
 from starloom.functions.missing import NOT_APPLICABLE
-from starloom.profiling.cells import COLUMN_KEY, NamedTables
-from starloom.profiling.counts import value_counts
-from starloom.profiling.outliers import column_outliers
-from starloom.steps import run_each
+from starloom.profiling.cells import COLUMN_KEY, ColumnSet, NamedTables
+from starloom.profiling.counts import frequency_totals, value_frequencies
+from starloom.profiling.outliers import flag_outlying_values
 from starloom.workspace import materialize
 
 
 def profile(tables: NamedTables) -> DataFrame:
     """One row per column with its missing values, repeated values and outliers, formatted for reading.
 
-    Outliers are ``N/A`` for columns that are not numbers. An empty table gives no rows.
+    Outliers are ``N/A`` for columns that are not numbers. An empty table gives no rows. Each column is read once, to
+    count its values, and all the figures follow from those counts.
     """
-    spark = next(iter(tables.values())).sparkSession
-    counts, outliers = run_each(spark, lambda measure: materialize(measure(tables)), [value_counts, column_outliers])
-    return counts.join(outliers.select(*COLUMN_KEY, "outlier_count"), COLUMN_KEY, "left").select(
+    columns = ColumnSet(tables)
+    is_numeric = F.col("column_no").isin([c.number for c in columns.columns if isinstance(c.data_type, NumericType)])
+    outliers = F.when(is_numeric, total(F.when(F.col("is_outlier"), F.col("count")))).alias("outlier_count")
+    values = flag_outlying_values(materialize(value_frequencies(columns)))
+    return columns.named(values.groupBy("column_no").agg(*frequency_totals(), outliers)).select(
         *COLUMN_KEY,
         "data_type",
         "missing_count",
