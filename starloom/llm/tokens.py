@@ -21,6 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MEMO_PIECES, _MEMO_PIECE_BYTES = 600_000, 64
 # Bytes that begin a character which cannot be white space in Unicode.
 _SURELY_VISIBLE = byte_set(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_LETTERS, _MARKS_AND_LINE_BREAKS = byte_set(rb"[A-Za-z]"), byte_set(rb"[\n\r!-/:-@\[-`{-~]")
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -50,23 +51,28 @@ def token_count(text: Column | str, tokenizer: Broadcast) -> Column:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes each distinct word only once.
 
-    A byte-level tokenizer always splits before a space that a visible character follows, so texts are cut there and the
-    pieces are looked up in a bounded ``memo``. Other kinds of tokenizer get whole texts.
+    A byte-level tokenizer always splits before a space that a visible character follows, and between a letter and a
+    punctuation mark or line break. So texts are cut there and the pieces are looked up in a bounded ``memo``. Other
+    kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str, memo: dict[bytes, bytes]) -> None:
         self._tokenizer, self._memo = Tokenizer.from_str(definition), memo
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_piece = _piece_openers(self._tokenizer)
+        self._after_space, self._after_letter = _safe_cuts(self._tokenizer)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text in them and of their end."""
         data, text_offsets = utf8(texts)
+
+        def among(wanted: bytes) -> np.ndarray:
+            return np.frombuffer(data.translate(wanted), bool)
+
         is_cut = np.zeros(len(data) + 1, bool)
-        is_space = np.frombuffer(data, np.uint8) == ord(" ")
-        is_cut[:-2] = is_space[:-1] & np.frombuffer(data.translate(self._opens_piece), bool)[1:]
+        is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & among(self._after_space)[1:]
+        is_cut[1:-1] |= among(_LETTERS)[:-1] & among(self._after_letter)[1:]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
@@ -82,14 +88,16 @@ class Encoder:
         return ids
 
 
-def _piece_openers(tokenizer: Tokenizer) -> bytes:
-    """The bytes that, after a space, make that space a safe place to cut; none unless that is certain."""
+def _safe_cuts(tokenizer: Tokenizer) -> tuple[bytes, bytes]:
+    """The bytes that make it safe to cut before a space that they follow, and after a letter; none unless certain."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     spans_spaces = any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    if not is_byte_level or tokenizer.normalizer is not None or spans_spaces:
-        return bytes(256)
-    openers = bytearray(_SURELY_VISIBLE)
-    for token in added:
-        openers[token.content.encode()[0]] = 0
-    return bytes(openers)
+    if not is_plain or tokenizer.normalizer is not None or spans_spaces:
+        return bytes(256), bytes(256)
+    after_space, after_letter = bytearray(_SURELY_VISIBLE), bytearray(_MARKS_AND_LINE_BREAKS)
+    for content in (token.content.encode() for token in added):
+        after_space[content[0]] = 0
+        for value in content:
+            after_letter[value] = 0
+    return bytes(after_space), bytes(after_letter)

@@ -23,7 +23,7 @@ from tests.comparing import assert_rows, assert_same_rows
 from tests.llm.texts import DOCS, odd_rows, prose, sample_texts
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "The", "é", "東", "😀"]
-FRAGMENTS += ["'s", "'", "12", ".", "<", "<|endoftext|>"]
+FRAGMENTS += ["'s", "'", "12", ".", ",", "_", "\r", "<", "|", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
