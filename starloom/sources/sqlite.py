@@ -1,8 +1,9 @@
 """Reading tables out of landed SQLite database files, on the executors.
 
 Spark ships no SQLite connector. Files on a mount that all executors share are opened in place and split by rowid
-range, so one large file is read by many tasks. Files on HDFS or an object store, which SQLite cannot open, are read
-one per task into memory, and must each be below Spark's 2 GB limit for binary files.
+range, so one large file is read by many tasks. SQLite cannot open files on HDFS or an object store. A single such file
+is handed to the executors through Spark's file cache and then split likewise, whatever its size. Several are already
+split: they are read one per task into memory, and must each be below Spark's 2 GB limit for binary files.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ import os
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +67,8 @@ def read_sqlite(
 
     The files are never changed. ``rowid_as`` adds each row's rowid within its file under that name.
     """
-    databases, mounted = _open_files(spark, paths)
-    declared = _query_first_file(databases, mounted, "SELECT name, type FROM pragma_table_xinfo(?)", table)
+    databases, openable = _open_files(spark, paths)
+    declared = _query_first_file(databases, openable, "SELECT name, type FROM pragma_table_xinfo(?)", table)
     if not declared:
         raise LookupError(f"There is no table {table!r} in {paths}")
     readings = {name: _reading(declared_type) for name, declared_type in declared}
@@ -83,7 +86,7 @@ def read_sqlite(
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield pa.record_batch([pa.array(cells, f.type) for cells, f in zip(zip(*rows), schema)], schema)
 
-    scanned = _splits(databases, mounted, bytes_per_task).mapInArrow(scan, from_arrow_schema(schema))
+    scanned = _splits(databases, openable, bytes_per_task).mapInArrow(scan, from_arrow_schema(schema))
     typed = (column(name).try_cast(reading.spark_type).alias(name) for name, reading in readings.items())
     return scanned.select(*typed)
 
@@ -134,7 +137,7 @@ class SqliteSources:
 
 
 def _open_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, bool]:
-    """One row per file, and whether all of them are on a mount. A file's bytes are read only if they are selected."""
+    """One row per file, and whether tasks can open them all. A file's bytes are read only if they are selected."""
     try:
         databases = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     except AnalysisException as error:
@@ -142,14 +145,26 @@ def _open_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFr
     locations = databases.inputFiles()
     if not locations:
         raise FileNotFoundError(f"No SQLite file at {paths}")
-    return databases, all(map(_is_mounted, locations))
+    return databases, all(map(_is_mounted, locations)) or (len(locations) == 1 and _distribute(spark, *locations))
+
+
+def _distribute(spark: SparkSession, location: str) -> bool:
+    """Have every executor fetch the file, unless the cache, which goes by bare names, has another of that name."""
+    namesakes = [added for added in spark.sparkContext.listFiles if _file_name(added) == _file_name(location)]
+    if not namesakes:
+        spark.sparkContext.addFile(location)
+    return all(urlparse(added) == urlparse(location) for added in namesakes)
+
+
+def _file_name(location: str) -> str:
+    return unquote(urlparse(location).path.rpartition("/")[2])
 
 
 def _is_mounted(location: str) -> bool:
     return location.startswith("file:")
 
 
-def _query_first_file(databases: DataFrame, mounted: bool, statement: str, argument: str) -> list[tuple[str, str]]:
+def _query_first_file(databases: DataFrame, openable: bool, statement: str, argument: str) -> list[tuple[str, str]]:
     """Run a catalog query that returns names and types."""
 
     def query(path: str, content: bytes | None) -> list[tuple[str, str]]:
@@ -157,15 +172,15 @@ def _query_first_file(databases: DataFrame, mounted: bool, statement: str, argum
             return connection.execute(statement, [argument]).fetchall()
 
     first = min(databases.inputFiles())
-    if mounted:
+    if openable:
         return query(first, None)
     in_task = F.udf(query, "array<struct<name: string, type: string>>", useArrow=True)
     answer = databases.limit(1).select(in_task("path", "content")).first()[0]
     return [tuple(row) for row in answer]
 
 
-def _splits(databases: DataFrame, mounted: bool, bytes_per_task: int) -> DataFrame:
-    if not mounted:
+def _splits(databases: DataFrame, openable: bool, bytes_per_task: int) -> DataFrame:
+    if not openable:
         return databases.select("path", "content", F.lit(0).alias("part"), F.lit(1).alias("parts"))
     # Unlike the plain path column, this one is percent-encoded, as SQLite needs a URI to be.
     uri = F.col("_metadata.file_path").alias("path")
@@ -180,6 +195,8 @@ def _connect(path: str, content: bytes | None) -> sqlite3.Connection:
         connection = sqlite3.connect(":memory:")
         connection.deserialize(bytes(content))
         return connection
+    if not _is_mounted(path):
+        path = Path(SparkFiles.get(_file_name(path))).as_uri()
     # 'immutable' keeps SQLite from putting lock files beside a landed file, but would hide a write-ahead log's rows.
     has_log = os.path.exists(f"{unquote(urlparse(path).path)}-wal")
     return sqlite3.connect(f"{path}?mode=ro&immutable={int(not has_log)}", uri=True)

@@ -12,7 +12,7 @@ from starloom.sources import sqlite
 from starloom.sources.jdbc import Database, embedded_database
 from starloom.sources.sql import query_sources
 from starloom.sources.sqlite import read_sqlite, read_sqlite_database
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.faults import FAULT, failing
 
 
@@ -71,6 +71,19 @@ def test_splitting_files_neither_loses_nor_repeats_rows(spark, tmp_path, table):
     assert_rows(rows, [(offset + i * i,) for offset in (-500, 10**12) for i in range(1000)])
 
 
+def test_a_remote_file_is_read_in_ranges_and_never_mistaken_for_its_namesake(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sqlite, "_is_mounted", lambda location: False)
+    for folder, first in (("a", 0), ("b", 100)):
+        (tmp_path / folder).mkdir()
+        values = ", ".join(f"({first + n})" for n in range(100))
+        write_database(tmp_path / folder / "remote.db", f"CREATE TABLE t (id INTEGER); INSERT INTO t VALUES {values};")
+    split = read_sqlite(spark, f"{tmp_path}/a/remote.db", "t", bytes_per_task=2048)
+    assert split.rdd.getNumPartitions() == 4 and "content:binary" not in plan_of(split)
+    assert_rows(split, zip(range(100)))
+    assert_rows(read_sqlite(spark, f"{tmp_path}/b/remote.db", "t"), zip(range(100, 200)))
+    assert_rows(read_sqlite(spark, f"{tmp_path}/*/remote.db", "t"), zip(range(200)))
+
+
 def test_rows_that_are_still_in_the_write_ahead_log_are_read(spark, tmp_path):
     with closing(sqlite3.connect(tmp_path / "open.db")) as writer:
         writer.executescript("PRAGMA journal_mode = WAL; CREATE TABLE t (id INTEGER); INSERT INTO t VALUES (1);")
