@@ -69,8 +69,3 @@ def calendar_parts(day: Column | str) -> dict[str, Column]:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact wall-clock seconds as a decimal. ``timestampdiff`` would apply the session's daylight saving."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
-
-
-def as_utc_instant(moment: Column | str) -> Column:
-    """A zone-less timestamp read as UTC, for watermarks, which only accept instants."""
-    return F.timestamp_seconds(seconds_between(midnight(date(1970, 1, 1)), moment))

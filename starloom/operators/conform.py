@@ -37,9 +37,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def fill_missing_text(df: DataFrame, placeholder: str = NOT_APPLICABLE) -> DataFrame:
-    """Replace null in every text column. Blank text, dates and numbers are left alone."""
-    return df.fillna(placeholder)
+def fill_missing_text(df: DataFrame, placeholder: str = NOT_APPLICABLE, only: Iterable[str] | None = None) -> DataFrame:
+    """Replace null in every text column, or ``only`` in those named. Blank text, dates and numbers are left alone."""
+    return df.fillna(placeholder, None if only is None else list(only))
 
 
 def columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:

@@ -5,10 +5,11 @@ The hashed ``sales_key`` is left out of the facts, since DuckDB has no function
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from starloom.quality.expected_sql import ALL_CHECKS, AUDITED_TABLES
-from starloom.sources.expected_sql import TABLE_COLUMNS, current, lookup_list, or_unknown, union
+from starloom.quality.expected_sql import ALL_CHECKS, AUDITED_TABLES, DATED_CHECKS
+from starloom.sources.expected_sql import TABLE_COLUMNS, current, lookup_list, or_unknown, present, union
 
 _FACT_KEY = "source_system_id, source_order_id, product_id"
 _CALENDAR_DAYS = "(DATE '2031-01-01' - DATE '2000-01-01')"
@@ -32,12 +33,15 @@ def _day(text: str) -> str:
     return f"if(regexp_full_match(trim({text}, ' '), '{pattern}'), try_cast(trim({text}, ' ')[:10] AS DATE), NULL)"
 
 
-def _in_november(table: str) -> str:
-    """The table as the run of 2024-11-30 sees it."""
+def _as_of(day: str, table: str) -> str:
+    """The table as a run at the end of that day sees it."""
     if "extract_date" in TABLE_COLUMNS[table]:
-        newest = f"SELECT max(extract_date) FROM {table} WHERE extract_date <= '2024-11-30'"
+        newest = f"SELECT max(extract_date) FROM {table} WHERE extract_date <= '{day}'"
         return f"(SELECT * FROM {table} WHERE extract_date = ({newest}))"
-    return f"(SELECT * FROM {table} WHERE landed_at < '2024-12-01')" if "landed_at" in TABLE_COLUMNS[table] else table
+    return f"(FROM {table} WHERE landed_at::DATE <= '{day}')" if "landed_at" in TABLE_COLUMNS[table] else table
+
+
+_in_october, _in_november = partial(_as_of, "2024-10-31"), partial(_as_of, "2024-11-30")
 
 
 def _customers(rows_of: Callable[[str], str] = current, employee_key: Callable[[str, str], str] = _prefixed) -> str:
@@ -123,8 +127,10 @@ def _last(rows: str, key: str, order: str) -> str:
     return f"SELECT * FROM ({rows}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
-def _after_both_runs(build: Callable[..., str], key: str, order: str = "run DESC") -> str:
-    runs = f"SELECT *, 1 AS run FROM ({build(_in_november)}) UNION ALL SELECT *, 2 FROM ({build(current)})"
+def _after_both_runs(
+    build: Callable[..., str], key: str, order: str = "run DESC", seen: Sequence[Callable] = (_in_november, current)
+) -> str:
+    runs = f"SELECT *, 1 AS run FROM ({build(seen[0])}) UNION ALL SELECT *, 2 FROM ({build(seen[1])})"
     return _last(runs, key, order)
 
 
@@ -218,22 +224,94 @@ UNION ALL SELECT 'fact_orders', {_count(_fact(_in_november), f"DISTINCT ({_FACT_
           FROM ({_REFRESHED_FACT})
 """
 
-_NOVEMBER_CUSTOMERS = f"SELECT * EXCLUDE (extract_date) FROM ({_customers(_in_november)})"
 
-CHANGES_SINCE_NOVEMBER = union(
-    f"""WITH old AS ({old}), new AS ({new}), shared AS (SELECT {key} FROM old INTERSECT SELECT {key} FROM new),
-             same AS (FROM old INTERSECT FROM new)
+def _changes_since_november(table: str, key: str, build: Callable[..., str]) -> str:
+    stored = _after_both_runs(build, key, seen=(_in_october, _in_november))
+    return f"""
+        WITH old AS (SELECT * EXCLUDE (run) FROM ({stored})), new AS ({build(current)}),
+             shared AS (SELECT {key} FROM old INTERSECT SELECT {key} FROM new), same AS (FROM old INTERSECT FROM new)
         SELECT '{table}' AS table_name, {_count("FROM new")} - {_count("FROM shared")} AS inserted_rows,
                {_count("FROM shared")} - {_count("FROM same")} AS updated_rows, {_count("FROM same")} AS unchanged_rows,
                {_count("FROM old")} - {_count("FROM shared")} AS vanished_rows"""
-    for table, key, old, new in [
-        ("dim_customers", "customer_id", _NOVEMBER_CUSTOMERS, CUSTOMER_DIMENSION),
-        ("dim_employees", "employee_id", EMPLOYEE_DIMENSION, EMPLOYEE_DIMENSION),
-        ("dim_products", "product_id", _products(_in_november), PRODUCT_DIMENSION),
-        ("fact_orders", _FACT_KEY, _keyed_fact(_in_november), KEYED_FACT),
+
+
+def _undated_customers(rows_of: Callable[[str], str]) -> str:
+    return f"SELECT * EXCLUDE (extract_date) FROM ({_customers(rows_of)})"
+
+
+CHANGES_SINCE_NOVEMBER = union(
+    [
+        _changes_since_november("dim_customers", "customer_id", _undated_customers),
+        _changes_since_november("dim_employees", "employee_id", lambda rows_of: EMPLOYEE_DIMENSION),
+        _changes_since_november("dim_products", "product_id", _products),
+        _changes_since_november("fact_orders", _FACT_KEY, _keyed_fact),
+        "SELECT 'dim_source_system', 0, 0, 2, 0",
+        f"SELECT 'dim_date', 0, 0, {_CALENDAR_DAYS}, 0",
     ]
 )
 
+_REAL_SALES = "coalesce(sum(sales_amount) FILTER (NOT isnan(sales_amount)), 0)"
+
+SALES_PER_REFRESH = f"""
+SELECT (SELECT {_REAL_SALES} FROM ({_keyed_fact(_in_november)})) AS sales_before,
+       (SELECT {_REAL_SALES} FROM ({_REFRESHED_FACT})) AS sales_after
+"""
+
+YEARLY_CATEGORY_SALES_PER_REFRESH = union(
+    f"""SELECT '{day}' AS run_date, if(source_system_id = 1, 'Chinook', 'Northwind') AS source_system_name,
+               if(date_key BETWEEN 20000101 AND 20301231, date_key // 10000, NULL) AS year, category_name,
+               count(*) AS line_count, count(DISTINCT c.customer_id) AS customer_count,
+               count(DISTINCT e.employee_id) AS employee_count, round({_REAL_SALES}, 4) AS net_sales
+        FROM ({_after_both_runs(_keyed_fact, _FACT_KEY, seen=seen)}) f
+        LEFT JOIN ({_after_both_runs(_customers, "customer_id", seen=seen)}) c ON f.customer_id = c.customer_id
+        LEFT JOIN ({EMPLOYEE_DIMENSION}) e ON f.employee_id = e.employee_id
+        LEFT JOIN ({_after_both_runs(_products, "product_id", seen=seen)}) USING (product_id)
+        GROUP BY 1, 2, 3, 4"""
+    for day, seen in (("2024-11-30", (_in_november, _in_november)), ("2024-12-31", (_in_november, current)))
+)
+
+_WHOLESALE_LINES = f"""
+SELECT * REPLACE ({present("unit_price")} AS unit_price, {present("discount")} AS discount)
+FROM (SELECT 'WS_' || l_orderkey AS source_order_id, coalesce('WS_' || l_partkey, 'UNKNOWN') AS product_id,
+             coalesce('WS_' || o_custkey, 'UNKNOWN') AS customer_id, strftime(o_orderdate, '%Y%m%d')::INT AS date_key,
+             p_retailprice AS unit_price, try_cast(trunc(l_quantity) AS INT) AS quantity, l_discount AS discount,
+             if(c_custkey IS NULL, NULL, coalesce(c_name, 'N/A')) AS company_name,
+             if(p_partkey IS NULL, NULL, coalesce(p_name, 'N/A')) AS product_name, l_linenumber
+      FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+      LEFT JOIN part ON l_partkey = p_partkey
+      LEFT JOIN customer ON o_custkey = c_custkey)
+"""
+
+SALES_OF_THREE_SOURCES = f"""
+SELECT source_system_id, source_order_id, product_id, customer_id, employee_id, date_key, f.unit_price, quantity,
+       discount, sales_amount, company_name, product_name
+FROM ({KEYED_FACT}) f
+LEFT JOIN ({CUSTOMER_DIMENSION}) USING (customer_id)
+LEFT JOIN ({PRODUCT_DIMENSION}) USING (product_id)
+UNION ALL
+SELECT 3, source_order_id, product_id, customer_id, 'UNKNOWN', date_key, unit_price, quantity, discount,
+       unit_price * quantity * (1 - discount), company_name, product_name
+FROM ({_last(_WHOLESALE_LINES, "source_order_id, product_id", "l_linenumber DESC, quantity DESC, discount DESC")})
+"""
+
+QUALITY_GATE_DECISIONS = f"""
+WITH RECURSIVE offered AS (
+    SELECT table_name, extract_date::VARCHAR AS run_date, count(DISTINCT row_key) AS row_count,
+           count(DISTINCT row_key) FILTER (status = 'failed' AND role_type = 'validator') AS dirty_rows,
+           row_number() OVER (PARTITION BY table_name ORDER BY extract_date) AS turn
+    FROM ({DATED_CHECKS})
+    GROUP BY table_name, extract_date),
+decided AS (
+    SELECT *, offered AS visible FROM offered WHERE turn = 1
+    UNION ALL
+    SELECT o.*, if(100 * (o.dirty_rows * visible.row_count - visible.dirty_rows * o.row_count)
+                       > o.row_count * visible.row_count, visible, o)
+    FROM decided d JOIN offered o ON o.table_name = d.table_name AND o.turn = d.turn + 1)
+SELECT table_name, run_date, row_count, dirty_rows, if(visible.turn = turn, 'published', 'held') AS outcome,
+       visible.run_date AS visible_date, visible.row_count AS visible_rows
+FROM decided
+"""
+
 STAGED_AND_STORED_ROWS = f"""
 SELECT *, staged_rows - mart_rows AS collapsed_rows
 FROM (SELECT 'dim_source_system' AS table_name, 2::BIGINT AS staged_rows, 2::BIGINT AS mart_rows

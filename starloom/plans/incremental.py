@@ -10,17 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.operators.conform import labelled, literal_frame
+from starloom.operators.conform import conform, literal_frame
 from starloom.plans import orders
-from starloom.plans.schema import LIVE_FACT_ORDERS
+from starloom.plans.schema import LIVE_FACT_ORDERS, ORDER_HEADERS, ORDER_RANGE
 from starloom.sources.catalog import FOOD, Tables
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
-from starloom.sources.versions import VersionedFolder
-from starloom.steps import run_each
+from starloom.workspace import materialize
 
 LOAD_LOG = MartTable("load_log", {"load_no": "int", "load_name": "string", "landed_before": "date"}, key=("load_no",))
 
+_LINE_LAYOUT = {
+    **dict.fromkeys(["line_id", "order_id", "product_id"], "bigint"),
+    **{name: LIVE_FACT_ORDERS.columns[name] for name in orders.LINE_MEASURES},
+}
+
+# Every line that has landed, with the load in which it met its order; null while it waits.
+LANDED_LINES = MartTable(
+    "landed_lines",
+    {**_LINE_LAYOUT, "order_date": "timestamp_ntz", "load_no": "int"},
+    key=("line_id",),
+    partition=ORDER_RANGE,
+)
+
 
 class Load(NamedTuple):
     """A load takes what landed from where the one before it ended until ``landed_before``, or everything for None."""
@@ -29,12 +41,22 @@ class Load(NamedTuple):
     landed_before: date | None
 
 
+def store_headers(mart: Mart, food_orders: DataFrame) -> None:
+    """Keep orders in the mart by ranges of their id, so that later lines need only look at their own ranges."""
+    mart.upsert(ORDER_HEADERS, conform(food_orders, ORDER_HEADERS.columns).dropna(subset="order_id"))
+
+
+def with_stored_header(mart: Mart, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Each line beside its order from ``store_headers``, reading only the partitions that hold those orders."""
+    return orders.with_header(lines, mart.read(ORDER_HEADERS, near=lines), how)
+
+
 class IncrementalFact:
     """Loads each order line into the mart's live fact once both the line and its order have landed.
 
-    A load reads only its own stretch of the sources. It stores the new headers, for lines that come later, and the new
-    and still waiting lines, each beside its header or marked as waiting. It then upserts the matched lines, and last
-    adds itself to the load log. It builds only on loads in that log, so one that stopped anywhere is simply run again.
+    A load reads its own stretch of the sources, and of the stored headers, lines and facts only the ranges of order ids
+    that this stretch touches. Every step is a keyed upsert and the load log comes last, so a load that stopped anywhere
+    is simply run again.
     """
 
     def __init__(self, mart: Mart) -> None:
@@ -56,36 +78,28 @@ class IncrementalFact:
         return self.mart.read(LIVE_FACT_ORDERS)
 
     def entered_lines(self) -> DataFrame:
-        """Every line that a finished load matched with its order, winner or not, with that load's ``load_no``."""
-        return self._stored("lines", range(1, len(self.finished_loads()) + 1)).where("has_header")
+        """Every line that has met its order, winner or not, with the ``load_no`` in which it did."""
+        return self.mart.read(LANDED_LINES).where(F.isnotnull("load_no"))
 
-    def waiting_lines(self) -> DataFrame:
-        """The lines whose order had not landed by the last finished load."""
-        return self._waiting_after(len(self.finished_loads()))
+    def waiting_lines(self, near: DataFrame | None = None) -> DataFrame:
+        """The lines whose order has not landed, or with ``near`` only those in the id ranges of its orders."""
+        return self.mart.read(LANDED_LINES, near).where(F.isnull("load_no"))
 
     def _run_load(self, sources: Tables, load: Load, finished: list[Load]) -> None:
         number = len(finished) + 1
         is_new = _landed_between(finished[-1], load) if finished else _landed_by(load)
-        headers = new_headers = orders.headers(sources, FOOD).where(is_new)
+        new_headers = orders.headers(sources, FOOD).where(is_new)
+        store_headers(self.mart, new_headers)
+
         # A line without an order id can never be matched, so it does not wait either.
-        lines = orders.lines(sources, FOOD).where(is_new & F.isnotnull("order_id"))
-        if finished:
-            headers = new_headers.unionByName(self._stored("headers", range(1, number)))
-            lines = lines.unionByName(self._waiting_after(number - 1).select(*lines.columns))
-        work = {"headers": new_headers, "lines": labelled(orders.with_header(lines, headers, "left"), load_no=number)}
-        run_each(self.spark, lambda part: self._folder(part, number).write(work[part]), work)
-        self.mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(self._stored("lines", [number]).where("has_header"), FOOD))
+        new_lines = conform(orders.lines(sources, FOOD).where(is_new & F.isnotnull("order_id")), _LINE_LAYOUT)
+        candidates = new_lines.unionByName(self.waiting_lines(near=new_headers).select(*_LINE_LAYOUT))
+        lines = materialize(with_stored_header(self.mart, candidates, "left"))
+        self.mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(lines.where("has_header"), FOOD))
+        entered = {"load_no": F.when(F.col("has_header"), number)}
+        self.mart.upsert(LANDED_LINES, conform(lines, LANDED_LINES.columns, entered))
         self.mart.insert(LOAD_LOG, literal_frame(self.spark, [(number, *load)], LOAD_LOG.ddl))
 
-    def _waiting_after(self, number: int) -> DataFrame:
-        return self._stored("lines", [number]).where(F.isnull("has_header"))
-
-    def _stored(self, part: str, numbers: Iterable[int]) -> DataFrame:
-        return self.spark.read.parquet(*(write.path for n in numbers for write in self._folder(part, n).current()))
-
-    def _folder(self, part: str, number: int) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.mart.root}/loaded_{part}/{number:06d}")
-
 
 def _landed_by(load: Load) -> Column:
     return F.lit(True) if load.landed_before is None else F.col(LANDED_AT) < midnight(load.landed_before)

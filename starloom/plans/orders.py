@@ -12,6 +12,7 @@ from starloom.functions.keys import hash_key, numeric_foreign_key, prefixed_key
 from starloom.functions.measures import sales_amount, total
 from starloom.functions.missing import UNKNOWN
 from starloom.operators.conform import conform, labelled, optional, stack
+from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.plans.schema import CALENDAR_END, CALENDAR_START, FACT_ORDERS, LIVE_FACT_ORDERS
 from starloom.sources.catalog import MUSIC, SYSTEMS, SourceSystem, Tables
@@ -101,9 +102,12 @@ def warehouse_key(natural_key: str) -> Column:
 
 def with_header(delivered: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Each line beside its order's customer, date and seller. In a left join, orphans have a null ``has_header``."""
+    return lookup_join(delivered, _header_facts(orders).withColumn("has_header", F.lit(True)), "order_id", how)
+
+
+def _header_facts(orders: DataFrame) -> DataFrame:
     seller = optional(orders, "employee_id").cast("bigint").alias("employee_id")
-    wanted = orders.select("order_id", "customer_id", "order_date", seller, F.lit(True).alias("has_header"))
-    return lookup_join(delivered, wanted, "order_id", how)
+    return orders.select("order_id", "customer_id", "order_date", seller)
 
 
 def fact_columns(system: SourceSystem) -> dict[str, Column]:
@@ -126,3 +130,13 @@ def fact_columns(system: SourceSystem) -> dict[str, Column]:
 def fact_rows(lines_with_header: DataFrame, system: SourceSystem) -> DataFrame:
     """One fact row per line, with its ``line_id``, by which a keyed load picks among the rows of one key."""
     return conform(lines_with_header, LIVE_FACT_ORDERS.columns, fact_columns(system))
+
+
+def standing_fact_rows(delivered: DataFrame, orders: DataFrame, system: SourceSystem) -> DataFrame:
+    """Exactly one fact row per existing order and product, even if rows of either input are repeated.
+
+    The winning lines are picked on their numeric ids, before any text key is built.
+    """
+    single_orders = keep_last(_header_facts(orders), ["order_id"])
+    joined = lookup_join(current_lines(delivered), single_orders, "order_id", "inner", keys_like=delivered)
+    return conform(joined, FACT_ORDERS.columns, fact_columns(system))

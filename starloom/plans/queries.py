@@ -13,23 +13,14 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, on_days
 from starloom.functions.measures import total
 from starloom.functions.missing import UNKNOWN
-from starloom.operators.changes import count_changes
 from starloom.operators.conform import labelled, literal_frame, stack
-from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.plans import orders
+from starloom.plans.audited_ingest import AUDIT_LOG_TABLE, LOADED, OUTCOME_LAYOUT, TableOutcome, ingest_with_audit
 from starloom.plans.incremental import IncrementalFact, Load
-from starloom.plans.ingest import (
-    AUDIT_LOG_TABLE,
-    LOADED,
-    OUTCOME_LAYOUT,
-    TableOutcome,
-    backfill,
-    ingest,
-    ingest_with_audit,
-)
-from starloom.plans.rebuild import REBUILT_TABLES, export_warehouse, rebuild_warehouse
-from starloom.plans.refresh import refresh_warehouse, upsert_star
+from starloom.plans.ingest import backfill, ingest
+from starloom.plans.rebuild import export_warehouse, rebuild_warehouse
+from starloom.plans.refresh import preview_refresh, refresh_warehouse, upsert_star
 from starloom.plans.schema import (
     DIM_CUSTOMERS,
     DIM_DATE,
@@ -37,6 +28,7 @@ from starloom.plans.schema import (
     DIM_PRODUCTS,
     FACT_ORDERS,
     NUMBERED_FACT_ORDERS,
+    REBUILT_TABLES,
     STAR_TABLES,
 )
 from starloom.plans.star import NumberedStar, Star
@@ -44,7 +36,7 @@ from starloom.plans.unified import numbered_customers
 from starloom.quality.chain import FAILED
 from starloom.quality.rule_sets import AUDIT_RULES, WAREHOUSE_RULES, TableRules, cleaned
 from starloom.quality.rules import fill_unknown
-from starloom.sources.catalog import FOOD, LOOKUP_LISTS, YEAR_END
+from starloom.sources.catalog import FOOD, LOOKUP_LISTS, YEAR_END, Tables
 from starloom.sources.jdbc import Database, embedded_database
 from starloom.sources.lake import Lake
 from starloom.sources.mart import Mart, MartTable
@@ -52,7 +44,7 @@ from starloom.sources.raw import EXTRACT_DATE, LANDED_AT, RawZone, extract_dates
 from starloom.steps import run_each
 from starloom.workspace import new_folder
 
-NOVEMBER_END = date(2024, 11, 30)
+OCTOBER_END, NOVEMBER_END = date(2024, 10, 31), date(2024, 11, 30)
 
 MONTHLY_LOADS = (
     Load("2024-09", date(2024, 10, 1)),
@@ -147,11 +139,16 @@ def audited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact with a label from each dimension, after refreshes at the end of November and of December."""
     lake, mart = Lake(spark, new_folder(spark, "lake")), Mart(spark, new_folder(spark, "mart"))
-    refresh_warehouse(RawZone(spark, data_dir, as_of=NOVEMBER_END).current, lake, mart, NOVEMBER_END)
-    refresh_warehouse(RawZone(spark, data_dir).current, lake, mart, YEAR_END)
+    for run_date, sources in month_end_sources(spark, data_dir).items():
+        refresh_warehouse(sources, lake, mart, run_date)
     return labelled_sales(mart)
 
 
+def month_end_sources(spark: SparkSession, data_dir: str) -> dict[date, Tables]:
+    """The sources by run date: what had landed by the end of November, and then everything."""
+    return {NOVEMBER_END: RawZone(spark, data_dir, NOVEMBER_END).current, YEAR_END: RawZone(spark, data_dir).current}
+
+
 def labelled_sales(mart: Mart) -> DataFrame:
     """A mart's fact with the company, the seller's title, the product name and the weekday of each sale."""
     labels = {
@@ -167,20 +164,12 @@ def labelled_sales(mart: Mart) -> DataFrame:
     return sales.select(*FACT_ORDERS.columns, *labels)
 
 
-def refresh_preview(spark: SparkSession, data_dir: str, since: date = NOVEMBER_END) -> DataFrame:
-    """What a refresh would do to each table of a mart loaded at ``since``, to catch a bad extract in time."""
-    stars = [Star(spark, cleaned(RawZone(spark, data_dir, as_of).current)) for as_of in (since, None)]
-
-    def loaded(star: Star, table: MartTable) -> DataFrame:
-        if table is not FACT_ORDERS:
-            return star.build(table)
-        return keep_last(star.order_lines(), table.key, ["line_id"]).drop("line_id")
-
-    def preview(table: MartTable) -> DataFrame:
-        old, new = (loaded(star, table) for star in stars)
-        return labelled(count_changes(old, new, table.key), table_name=table.name)
-
-    return stack(run_each(spark, preview, [DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS, FACT_ORDERS]))
+def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next refresh would do to each table of a mart that was loaded at the end of October and of November."""
+    mart = Mart(spark, new_folder(spark, "mart"))
+    for day in (OCTOBER_END, NOVEMBER_END):
+        upsert_star(Star(spark, cleaned(RawZone(spark, data_dir, day).current)), mart)
+    return preview_refresh(RawZone(spark, data_dir).current, mart)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +192,8 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, headers = orders.lines(sources, FOOD), orders.headers(sources, FOOD)
     years = sorted(row[0] for row in lines.select(F.year(LANDED_AT)).distinct().collect())
     for year in years + years[-1:]:
-        batch = orders.with_header(lines.where(on_days(LANDED_AT, date(year, 1, 1), date(year, 12, 31))), headers)
-        mart.upsert(FACT_ORDERS, orders.fact_rows(batch, FOOD), order_by=["line_id"])
+        landed = lines.where(on_days(LANDED_AT, date(year, 1, 1), date(year, 12, 31)))
+        mart.upsert(FACT_ORDERS, orders.standing_fact_rows(landed, headers, FOOD), unique=True)
     fact = mart.read(FACT_ORDERS)
     return fact.select("source_order_id", "product_id", "date_key", *orders.LINE_MEASURES, "sales_amount")
 

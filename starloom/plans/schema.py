@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from starloom.sources.mart import MartTable
 
 CALENDAR_START, CALENDAR_END = date(2000, 1, 1), date(2030, 12, 31)
 
+# Orders are stored by ranges of their id. Ids rise with time, so a day's changes fall into few partitions.
+ORDERS_PER_PARTITION = 1_000_000
+ORDER_RANGE = f"order_id DIV {ORDERS_PER_PARTITION}"
+_ORDER_NUMBER = "try_cast(substring_index(source_order_id, '_', -1) AS bigint)"
+
 
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
@@ -83,15 +89,31 @@ FACT_ORDERS = MartTable(
         "sales_amount": "double",
     },
     key=("source_order_id", "product_id", "source_system_id"),
+    partition=f"concat_ws('_', source_system_id, {_ORDER_NUMBER} DIV {ORDERS_PER_PARTITION})",
 )
 
 DIMENSIONS = (DIM_SOURCE_SYSTEM, DIM_DATE, DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS)
 STAR_TABLES = (*DIMENSIONS, FACT_ORDERS)
 
-# The fact of a full rebuild, which keeps every delivered line under its own running number.
-NUMBERED_FACT_ORDERS = MartTable(FACT_ORDERS.name, FACT_ORDERS.columns, key=("sales_key",))
+# A full rebuild spells employee and order keys in its own way, and keeps every delivered line under a running number.
+NUMBERED_FACT_ORDERS = MartTable(FACT_ORDERS.name, FACT_ORDERS.columns, key=("sales_key",), key_scheme="rebuilt")
+REBUILT_TABLES = (*(replace(table, key_scheme="rebuilt") for table in DIMENSIONS), NUMBERED_FACT_ORDERS)
 
 # The fact of incremental and streaming loads. Lines arrive out of order there, so it remembers each row's line id.
-LIVE_FACT_ORDERS = MartTable(
-    "live_fact_orders", {**FACT_ORDERS.columns, "line_id": "bigint"}, key=FACT_ORDERS.key, version="line_id"
+LIVE_FACT_ORDERS = replace(
+    FACT_ORDERS, name="live_fact_orders", columns={**FACT_ORDERS.columns, "line_id": "bigint"}, version="line_id"
+)
+
+# The food orders that those loads have seen, for the lines that come later.
+ORDER_HEADERS = MartTable(
+    "order_headers",
+    {
+        "order_id": "bigint",
+        "customer_id": "string",
+        "employee_id": "bigint",
+        "order_date": "timestamp_ntz",
+        "landed_at": "timestamp_ntz",
+    },
+    key=("order_id",),
+    partition=ORDER_RANGE,
 )

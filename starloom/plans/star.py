@@ -39,7 +39,7 @@ def with_list_name(rows: DataFrame, tables: Tables, list_name: str) -> DataFrame
 
 
 class Star:
-    """The star as of one copy of each source table. Nothing is deduplicated here; that is the load's job.
+    """The star as of one copy of each source table. Only ``standing_lines`` deduplicates anything.
 
     Text that is null, or that a source does not have, becomes ``N/A`` in the dimensions. Dates and prices stay null.
     """
@@ -102,6 +102,15 @@ class Star:
         joined = orders.with_header(orders.lines(self.tables, system), orders.headers_with_seller(self.tables, system))
         return orders.fact_rows(joined, system)
 
+    def standing_lines(self) -> DataFrame:
+        """The fact with one row per key, from the last line entered for it."""
+
+        def of_system(system: SourceSystem) -> DataFrame:
+            delivered, headers = orders.lines(self.tables, system), orders.headers_with_seller(self.tables, system)
+            return orders.standing_fact_rows(delivered, headers, system)
+
+        return stack(run_each(self.spark, of_system, SYSTEMS))
+
     def _customers_of(self, system: SourceSystem) -> DataFrame:
         if system == MUSIC:
             customers = self.tables("music_customers")

@@ -63,6 +63,8 @@ def _checks(tables: Iterable[str], rows_of: Callable[[str], str] = current) -> s
 
 ALL_CHECKS = _checks(AUDITED_TABLES)
 
+DATED_CHECKS = _checks(["music_customers", "food_customers", "food_products"], rows_of=str)
+
 CLEAN_FOOD_CUSTOMERS = f"SELECT * REPLACE ({or_unknown('contact_name')} AS contact_name) FROM food_customers"
 
 NOT_NULL_VERDICTS = f"""
@@ -153,7 +155,7 @@ SELECT table_name, extract_date, column_name, count(*) AS row_count,
        count(*) FILTER (status = 'failed') AS failed_count, failed_count / row_count AS failure_rate,
        lag(failure_rate) OVER (PARTITION BY table_name, column_name ORDER BY extract_date) AS previous_rate,
        coalesce(failure_rate > previous_rate, false) AS worse
-FROM ({_checks(["music_customers", "food_customers", "food_products"], rows_of=str)})
+FROM ({DATED_CHECKS})
 WHERE role_type = 'validator'
 GROUP BY 1, 2, 3
 """

@@ -1,11 +1,29 @@
-"""Looking at folders through Hadoop's file system layer, which serves local, HDFS and object-store paths alike."""
+"""Folders and small files through Hadoop's file system layer, which serves local, HDFS and object-store paths alike."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class DraftFolder:
+    """A hidden folder under a name that nothing has used, to fill and then either move into place or discard.
+
+    Drafts are the only thing that the library ever removes, and only in the run that made them.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.spark = spark
+        self.path = f"{parent}/_drafts/{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        file_system, path = _resolve(self.spark, self.path)
+        file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path, so that it means the same to any other process."""
     file_system, path = _resolve(spark, location)
@@ -25,9 +43,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = _resolve(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def list_paths(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in list_names(spark, folder)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a location that must be free."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path):
+        raise FileExistsError(f"{target} already exists")
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file. It appears whole or not at all."""
+    file_system, path = _resolve(spark, f"{location}.unfinished")
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{location}.unfinished", location)
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, whose presence says that something has finished."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
 
 
 def is_data_file(name: str) -> bool:

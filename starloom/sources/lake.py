@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -11,17 +12,41 @@ from pyspark.sql import functions as F
 
 from starloom.operators.conform import optional, stack
 from starloom.sources import files
-from starloom.sources.versions import ADD, FULL, WRITE_COLUMN, VersionedFolder
+from starloom.sources.versions import ADD, FULL, MARKER_OPTION, WRITE_COLUMN, VersionedFolder
 
 RUN_DATE = "run_date"
 
 _STREAM_LOG = "_spark_metadata"
 _UNDER_WAY = (f"{WRITE_COLUMN}=", "_temporary")
+_REPLACED = "_replaced"
+
+
+@dataclass(frozen=True)
+class StagedSnapshot:
+    """Rows that are written but that no reader sees yet. Showing or discarding them takes no Spark job."""
+
+    draft: files.DraftFolder
+    target: VersionedFolder
+    replaced_folder: str
+
+    def replace(self) -> None:
+        """Make the rows their date's snapshot. Its earlier writes are kept, but outside the table's folder."""
+        self.target.adopt(self.draft.path, FULL)
+        for path in self.target.obsolete():
+            files.move(self.target.spark, path, f"{self.replaced_folder}/{path.rpartition('/')[2]}")
+
+    def append(self) -> None:
+        self.target.adopt(self.draft.path, ADD)
+
+    def discard(self) -> None:
+        self.draft.discard()
 
 
 class Lake:
     """Writes and reads snapshots. Readers only ever see finished writes, and get ``run_date`` as a text column.
 
+    A date's folder holds only its current rows, so any other Parquet reader can be pointed at the lake as well.
+
     Tables that something else wrote are read too: Parquet files straight in a date's folder, the output of a
     streaming file sink, and flat folders without dates, whose ``run_date`` is null.
     """
@@ -33,13 +58,34 @@ class Lake:
     def table_folder(self, database: str, table: str) -> str:
         return f"{self.root}/{database}/{table.replace(' ', '_')}"
 
+    def tables(self) -> list[tuple[str, str]]:
+        """The database and the name of every table."""
+        databases = (name for name in files.list_names(self.spark, self.root) if not name.startswith(("_", ".")))
+        return [(name, table) for name in databases for table in files.list_names(self.spark, f"{self.root}/{name}")]
+
     def replace(self, df: DataFrame, database: str, table: str, run_date: date | str) -> None:
         """Make ``df`` that date's snapshot, even if it is empty. Other dates are left alone, so reruns are safe."""
-        self._write(df, database, table, run_date, FULL)
+        self.stage(df, database, table, run_date).replace()
 
     def append(self, df: DataFrame, database: str, table: str, run_date: date | str) -> None:
         """Add ``df`` to whatever that date already holds."""
-        self._write(df, database, table, run_date, ADD)
+        self.stage(df, database, table, run_date).append()
+
+    def stage(self, df: DataFrame, database: str, table: str, run_date: date | str) -> StagedSnapshot:
+        """Write ``df`` where no reader looks, and leave it to the caller to show it. A failed write leaves nothing."""
+        folder = self.table_folder(database, table)
+        if WRITE_COLUMN in df.columns:
+            raise ValueError(f"The lake's folders use the column name {WRITE_COLUMN!r}; rename it in {table}")
+        if files.exists(self.spark, f"{folder}/{_STREAM_LOG}"):
+            raise ValueError(f"A stream writes {database}.{table}, and its readers would not see this snapshot")
+        target = VersionedFolder(self.spark, _date_folder(folder, run_date))
+        draft = files.DraftFolder(self.spark, self.root)
+        try:
+            df.drop(RUN_DATE).write.option(MARKER_OPTION, False).parquet(draft.path)
+        except Exception:
+            draft.discard()
+            raise
+        return StagedSnapshot(draft, target, self._replaced_folder(target.folder))
 
     def snapshot(self, database: str, table: str, run_date: date | str) -> DataFrame:
         """The rows of one date."""
@@ -67,19 +113,25 @@ class Lake:
             return self._read_flat(folder)
         return self._read(folder, [path for paths in self._newest_first(folder, names) for path in paths])
 
-    def obsolete(self, database: str, table: str) -> list[str]:
-        """Folders of replaced and abandoned writes, for a retention job to remove."""
-        folder, names = self._find(database, table)
-        dates = (VersionedFolder(self.spark, f"{folder}/{name}") for name in _date_names(names))
-        return [path for snapshot in dates for path in snapshot.obsolete()]
+    def obsolete(self, database: str, table: str, keep: int | None = None) -> list[str]:
+        """The folders of replaced and abandoned writes, and of all but the newest ``keep`` finished snapshots.
 
-    def _write(self, df: DataFrame, database: str, table: str, run_date: date | str, kind: str) -> None:
-        folder = self.table_folder(database, table)
-        if WRITE_COLUMN in df.columns:
-            raise ValueError(f"The lake's folders use the column name {WRITE_COLUMN!r}; rename it in {table}")
-        if files.exists(self.spark, f"{folder}/{_STREAM_LOG}"):
-            raise ValueError(f"A stream writes {database}.{table}, and its readers would not see this snapshot")
-        VersionedFolder(self.spark, _date_folder(folder, run_date)).write(df.drop(RUN_DATE), kind)
+        No reader of what is kept needs them. They are only listed; removing them is up to whoever owns the storage.
+        """
+        if keep is not None and keep < 1:
+            raise ValueError("A table's newest snapshot is always kept")
+        folder, names = self._find(database, table)
+        dates = [VersionedFolder(self.spark, f"{folder}/{name}") for name in _date_names(names)]
+        expired = [snapshot for snapshot in dates if snapshot.current()][:-keep] if keep else []
+        replaced_dates = files.list_paths(self.spark, self._replaced_folder(folder))
+        return [
+            *(path for day in replaced_dates for path in files.list_paths(self.spark, day)),
+            *(path for snapshot in dates if snapshot not in expired for path in snapshot.obsolete()),
+            *(snapshot.folder for snapshot in expired),
+        ]
+
+    def _replaced_folder(self, folder: str) -> str:
+        return f"{self.root}/{_REPLACED}{folder.removeprefix(self.root)}"
 
     def _find(self, database: str, table: str) -> tuple[str, list[str]]:
         """The table's folder and what it holds. If the exact name is absent, the same name in another case will do."""

@@ -1,9 +1,26 @@
-"""The mart: a folder of typed, keyed Parquet tables that are loaded whole or not at all."""
+"""The mart: a folder of typed, keyed Parquet tables that are loaded whole or not at all.
+
+A table is plain, partitioned Parquet. A load writes the partitions that it changes into a new folder, and last a small
+manifest that names the current folder of every partition::
+
+    fact_orders/load=000001/part=1_0/    current
+    fact_orders/load=000001/part=2_0/    replaced by the next load
+    fact_orders/load=000002/part=2_0/    current
+    fact_orders/load=000002/_manifest.json
+
+So readers never merge anything and never see half a load. A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import copy
+import json
+import re
+import uuid
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +30,15 @@ from starloom.functions.columns import column, quoted
 from starloom.operators.conform import labelled, literal_frame, stack
 from starloom.operators.dedupe import keep_last
 from starloom.operators.ordering import sorted_slices
-from starloom.operators.sizing import fits_broadcast
 from starloom.sources import files
-from starloom.sources.versions import ADD, FULL, PATCH, ROLLUP, VersionedFolder, Write
+from starloom.sources.sql import query_tables
+from starloom.workspace import materialize_observing
 
-_WRITE_NUMBER = "_write_number"
+_PART = "part"
+_MANIFEST = "_manifest.json"
+_LOAD_NAME = re.compile(r"load=(\d+)")
 _REJECTION = "Batch rejected"
+_FEW_PARTITIONS = 4
 
 
 class BatchRejected(ValueError):
@@ -30,46 +50,63 @@ class MartTable:
     """A table's name, its columns with their SQL types, and its key.
 
     Of two rows with one key, the one loaded later wins, unless ``version`` names a column: then its greater value
-    wins, whenever it arrives.
+    wins, whenever it arrives. ``partition`` is an SQL expression whose value is the same for all rows of a key; without
+    it the table is one partition. ``key_scheme`` names how the keys are spelt, as rows of two schemes must never mix.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     version: str | None = None
+    partition: str | None = None
+    key_scheme: str = "standard"
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.columns.items())
 
 
-class Mart:
-    """The database of tables under ``root``. Every kind of load creates the database and its table if absent.
+@dataclass(frozen=True)
+class _Manifest:
+    """A table after a load. ``awaits`` names a marker that must exist for it to count, ``databases`` its catalogs."""
+
+    table: MartTable
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    databases: Sequence[str] = ()
+    awaits: str | None = None
 
-    Readers merge at most ``max_patches`` upserts with a table; more than that are rolled up into one.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, max_patches: int = 16) -> None:
+class Mart:
+    """The database of tables under ``root``. Every kind of load creates the database and its table if absent."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.max_patches = max_patches
+        self._awaited: str | None = None
 
     def exists(self, table: MartTable) -> bool:
-        return bool(self._folder(table).current())
+        return self._manifest(table.name) is not None
 
-    def create(self, table: MartTable) -> None:
-        """Create the database's folder and an empty table with the declared types, unless the table exists."""
-        if not self.exists(table):
-            self._write(table, self.read(table), FULL)
+    def tables(self) -> list[MartTable]:
+        """The stored tables, as their last loads defined them."""
+        return [manifest.table for manifest in self._manifests()]
+
+    def read(self, table: MartTable, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the last finished load, and none before the first. Later loads do not affect the frame.
 
-    def read(self, table: MartTable) -> DataFrame:
-        """The rows of the last finished load, and none before the first. Later loads do not affect the frame."""
-        writes = self._folder(table).current()
-        if not writes:
-            return literal_frame(self.spark, [], table.ddl)
-        if any(write.kind in (PATCH, ROLLUP) for write in writes):
-            return _patched(table, *self._numbered(table, writes))
-        return self.spark.read.schema(table.ddl).parquet(*(write.path for write in writes))
+        With ``near``, which has the columns that the table is partitioned by, only its rows' partitions are read.
+        """
+        folders = (self._manifest(table.name) or _Manifest(table)).folders
+        if near is None or len(folders) < 2:
+            return self._scan(table, folders, folders)
+        return self._scan(table, folders, {row[0] for row in near.select(_partition(table)).distinct().collect()})
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a Spark SQL query over the stored tables by their names, as they are now."""
+        named = {table.name: self.read(table) for table in self.tables()}
+        if not named:
+            raise FileNotFoundError(f"There is no mart at {self.root}")
+        return query_tables(self.spark, named, query)
 
     def row_counts(self, tables: Iterable[MartTable]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table as it is stored now."""
@@ -77,83 +114,165 @@ class Mart:
             labelled(self.read(table).agg(F.count("*").alias("row_count")), table_name=table.name) for table in tables
         )
 
+    def create(self, table: MartTable) -> None:
+        """Create the database's folder and an empty table with the declared types, unless the table exists."""
+        if not self.exists(table):
+            self._load(_Manifest(table))
+
     def insert(self, table: MartTable, batch: DataFrame) -> None:
         """Add all rows of the batch, repeated keys included."""
-        self._write(table, bind(table, batch), ADD)
+        self._load(self._manifest_to_extend(table), bind(table, batch))
 
-    def replace(self, table: MartTable, batch: DataFrame, *, in_key_ranges: bool = False) -> None:
-        """Put the batch, sorted by key, in place of all earlier rows and columns. Repeated keys stay.
+    def overwrite(self, table: MartTable, batch: DataFrame) -> None:
+        """Put the batch, as it lies, in place of all earlier rows and columns. Repeated keys stay."""
+        earlier = self._manifest(table.name) or _Manifest(table)
+        self._load(_Manifest(table, databases=earlier.databases), bind(table, batch))
 
-        ``in_key_ranges`` says that the batch's partitions already hold ranges of the key, which saves shuffling it.
-        """
-        rows = bind(table, batch)
-        ordered = rows.sortWithinPartitions(*table.key) if in_key_ranges else sorted_slices(rows, table.key)
-        self._write(table, ordered, FULL)
+    def replace(self, table: MartTable, batch: DataFrame) -> None:
+        """``overwrite`` the table with the batch sorted by key, across its files and within them."""
+        self.overwrite(table, sorted_slices(bind(table, batch), table.key))
 
     def upsert(
-        self, table: MartTable, batch: DataFrame, order_by: Sequence[str] = (), *, rewrite: bool = False
+        self,
+        table: MartTable,
+        batch: DataFrame,
+        order_by: Sequence[str] = (),
+        *,
+        unique: bool = False,
+        everywhere: bool = False,
     ) -> None:
         """Replace the whole rows of the batch's keys and keep all others.
 
-        Within the batch the last row by ``order_by`` wins; those columns need not belong to the table.
+        Within the batch the last row by ``order_by`` wins; those columns need not belong to the table. Only the batch's
+        partitions are read, and only those in which a row really changes are written again.
 
-        The batch is normally stored as a patch that readers merge, and the table is only rewritten once its patches
-        outweigh it, so loads cost in proportion to their batches. ``rewrite`` rewrites it now, which suits batches
-        about as large as the table and leaves plain Parquet for readers.
+        ``unique`` promises that no key repeats in the batch, and ``everywhere`` says that it reaches nearly all
+        partitions. Each saves a pass over it.
         """
-        writes = self._folder(table).current()
-        kind = FULL if rewrite else self._next_upsert_kind(writes)
-        absorbed = {FULL: writes, ROLLUP: writes[1:], PATCH: []}[kind]
-        incoming = bind(table, batch, keep=order_by).withColumn(_WRITE_NUMBER, F.lit(len(absorbed)))
-        self._write(table, _winners(table, [*self._numbered(table, absorbed), incoming], order_by), kind)
-
-    def compact(self, table: MartTable) -> str:
-        """Bring the table into one folder of plain Parquet and return that folder."""
-        if len(self._folder(table).current()) != 1:
-            self._write(table, self.read(table), FULL)
-        return self._folder(table).current()[0].path
+        manifest, incoming = self._manifest_to_extend(table), bind(table, batch, keep=order_by)
+        with _rejections():
+            stored = self.read(table, near=None if everywhere else incoming)
+            if not unique:
+                precedence = dict.fromkeys(filter(None, [table.version, *order_by]))
+                incoming = keep_last(incoming, table.key, list(precedence))
+            incoming = incoming.select(*map(quoted, table.columns))
+            if not manifest.folders:
+                self._load(manifest, incoming, gather=True)
+                return
+            changes, touched = materialize_observing(_news(table, incoming, stored), F.collect_set(_partition(table)))
+        if touched:
+            unchanged = self._scan(table, manifest.folders, touched).join(changes, list(table.key), "left_anti")
+            others = {part: manifest.folders[part] for part in manifest.folders.keys() - touched}
+            gather = len(touched) > _FEW_PARTITIONS
+            self._load(replace(manifest, folders=others), changes.unionByName(unchanged), gather)
+
+    @contextmanager
+    def together(self) -> Iterator[Mart]:
+        """Give a mart whose loads, one per table, all become visible when the block ends, or never if it fails."""
+        pending = copy.copy(self)
+        pending._awaited = f"_finished/{uuid.uuid4().hex}"
+        yield pending
+        files.create_marker(self.spark, f"{self.root}/{pending._awaited}")
+        for manifest in self._manifests():
+            self._update_views(manifest)
 
     def publish(self, database: str, tables: Iterable[MartTable]) -> None:
-        """Point catalog tables at the current rows, for SQL clients. Creates the database and tables if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {self._sql_location(self.root)}")
+        """Offer the tables to SQL clients as views in a catalog database. From then on, every load updates them."""
         for table in tables:
-            name, location = f"{quoted(database)}.{quoted(table.name)}", self._sql_location(self.compact(table))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {location}")
-            if self.spark.table(name).columns != list(table.columns):
-                raise ValueError(f"The catalog has {name} with other columns; drop it there first")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            manifest = self._manifest(table.name) or _Manifest(table)
+            self._load(replace(manifest, databases=sorted({*manifest.databases, database})))
 
     def obsolete(self, table: MartTable) -> list[str]:
-        """Folders of replaced and abandoned loads, for a retention job to remove."""
-        return self._folder(table).obsolete()
-
-    def _folder(self, table: MartTable) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/{table.name}")
-
-    def _sql_location(self, folder: str) -> str:
-        # The catalog would take a relative path to lie under its own warehouse folder.
-        return "'" + files.qualified(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    def _write(self, table: MartTable, rows: DataFrame, kind: str) -> None:
-        try:
-            self._folder(table).write(rows, kind)
-        except SparkRuntimeException as error:
-            message = (error.getMessageParameters() or {}).get("errorMessage", "")
-            if message.startswith(_REJECTION):
-                raise BatchRejected(message) from error
-            raise
-
-    def _numbered(self, table: MartTable, writes: list[Write]) -> list[DataFrame]:
-        reader = self.spark.read.schema(table.ddl)
-        return [reader.parquet(write.path).withColumn(_WRITE_NUMBER, F.lit(n)) for n, write in enumerate(writes)]
-
-    def _next_upsert_kind(self, writes: list[Write]) -> str:
-        if not writes or any(write.kind == ADD for write in writes):
-            return FULL
-        base, *patches = (files.size_in_bytes(self.spark, write.path) for write in writes)
-        if sum(patches) > base:
-            return FULL
-        return ROLLUP if len(patches) >= self.max_patches else PATCH
+        """The folders of replaced partitions and abandoned loads. A load that may still be running is not among them.
+
+        They are only listed; removing them is up to whoever owns the storage.
+        """
+        finished = ((number, self._read_manifest(table.name, number)) for number in self._load_numbers(table.name))
+        last, manifest = next(((number, found) for number, found in finished if found), (0, _Manifest(table)))
+        in_use = {name for names in manifest.folders.values() for name in names}
+        loads_in_use, unused = {name.partition("/")[0] for name in in_use}, []
+        for load in (_load_name(number) for number in self._load_numbers(table.name) if number < last):
+            if load in loads_in_use:
+                unused += [name for name in self._written(manifest.table, load).values() if name not in in_use]
+            else:
+                unused.append(load)
+        return [f"{self.root}/{table.name}/{name}" for name in sorted(unused)]
+
+    def _load(self, base: _Manifest, rows: DataFrame | None = None, gather: bool = False) -> None:
+        """Commit the folders of ``base`` together with ``rows``.
+
+        ``gather`` first brings each partition's rows together, so that not every task writes a small file to each.
+        """
+        table, folders = base.table, dict(base.folders)
+        load = _load_name(max(self._load_numbers(table.name), default=0) + 1)
+        if rows is not None:
+            if table.partition:
+                rows = rows.withColumn(_PART, _partition(table))
+                rows = rows.hint("rebalance", _PART) if gather else rows
+            with _rejections():
+                rows.write.parquet(f"{self.root}/{table.name}/{load}", partitionBy=table.partition and _PART)
+            for part, name in self._written(table, load).items():
+                folders[part] = [*folders.get(part, ()), name]
+        manifest = replace(base, folders=folders, awaits=self._awaited)
+        files.write_text(self.spark, f"{self.root}/{table.name}/{load}/{_MANIFEST}", json.dumps(asdict(manifest)))
+        if not manifest.awaits:
+            self._update_views(manifest)
+
+    def _written(self, table: MartTable, load: str) -> dict[str, str]:
+        """The folder of each partition that a load wrote."""
+        if not table.partition:
+            return {"all": load}
+        names = files.list_names(self.spark, f"{self.root}/{table.name}/{load}")
+        return {unquote(name.partition("=")[2]): f"{load}/{name}" for name in names if name.startswith(f"{_PART}=")}
+
+    def _scan(self, table: MartTable, folders: Mapping[str, Sequence[str]], parts: Collection[str]) -> DataFrame:
+        paths = [f"{self.root}/{table.name}/{name}" for part in parts for name in folders.get(part, ())]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else literal_frame(self.spark, [], table.ddl)
+
+    def _load_numbers(self, name: str) -> list[int]:
+        """The loads of a table that were ever started, newest first."""
+        matches = map(_LOAD_NAME.fullmatch, files.list_names(self.spark, f"{self.root}/{name}"))
+        return sorted((int(match[1]) for match in matches if match), reverse=True)
+
+    def _manifests(self) -> Iterator[_Manifest]:
+        names = (name for name in files.list_names(self.spark, self.root) if not name.startswith("_"))
+        return filter(None, map(self._manifest, names))
+
+    def _manifest(self, name: str) -> _Manifest | None:
+        return next(filter(None, (self._read_manifest(name, number) for number in self._load_numbers(name))), None)
+
+    def _read_manifest(self, name: str, number: int) -> _Manifest | None:
+        """The manifest of a load, if that load has finished."""
+        path = f"{self.root}/{name}/{_load_name(number)}/{_MANIFEST}"
+        if not files.exists(self.spark, path):
+            return None
+        stored = json.loads(files.read_text(self.spark, path))
+        if stored["awaits"] and not files.exists(self.spark, f"{self.root}/{stored['awaits']}"):
+            return None
+        table = MartTable(**stored.pop("table"))
+        return _Manifest(replace(table, key=tuple(table.key)), **stored)
+
+    def _manifest_to_extend(self, table: MartTable) -> _Manifest:
+        manifest = self._manifest(table.name) or _Manifest(table)
+        differences = {name: value for name, value in asdict(manifest.table).items() if value != getattr(table, name)}
+        if differences:
+            advice = "replace the table, or load another mart"
+            raise BatchRejected(f"{_REJECTION} by {table.name}, which is stored with {differences}; {advice}")
+        return manifest
+
+    def _update_views(self, manifest: _Manifest) -> None:
+        table, names = manifest.table, [name for names in manifest.folders.values() for name in names]
+        for database in map(quoted, manifest.databases):
+            # The catalog would take a relative path to lie under its own warehouse folder.
+            root = files.qualified(self.spark, self.root)
+            if names:
+                location = quoted(f"{root}/{table.name}/{{{','.join(names)}}}")
+                rows = f"SELECT {', '.join(map(quoted, table.columns))} FROM parquet.{location}"
+            else:
+                nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in table.columns.items())
+                rows = f"SELECT {', '.join(nulls)} WHERE false"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(root)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(table.name)} AS {rows}")
 
 
 def bind(table: MartTable, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -183,17 +302,35 @@ def bind(table: MartTable, batch: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return batch.select(*(bound(name, sql_type) for name, sql_type in table.columns.items()), *extras)
 
 
-def _patched(table: MartTable, base: DataFrame, *patches: DataFrame) -> DataFrame:
-    """While the patches' keys fit a broadcast, only the rows that they touch are shuffled."""
-    keys = stack(patches).select(*map(quoted, table.key))
-    if not fits_broadcast(keys):
-        return _winners(table, [base, *patches])
-    untouched, touched = (base.join(F.broadcast(keys), list(table.key), how) for how in ("left_anti", "left_semi"))
-    contenders = [touched, *patches] if table.version else list(patches)
-    return _winners(table, contenders).unionByName(untouched.drop(_WRITE_NUMBER))
+@contextmanager
+def _rejections() -> Iterator[None]:
+    """Turn the failure of a job on a row that ``bind`` refuses into ``BatchRejected``."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        message = (error.getMessageParameters() or {}).get("errorMessage", "")
+        if message.startswith(_REJECTION):
+            raise BatchRejected(message) from error
+        raise
+
+
+def _news(table: MartTable, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that are neither stored already nor older than the stored row of their key."""
+    same_key = " AND ".join(f"new.{name} = old.{name}" for name in map(quoted, table.key))
+    # Stated as a difference, so that Spark joins on the key alone and does not sort by every column.
+    differences = ", ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in map(quoted, table.columns))
+    outdated = f"new.{quoted(table.version)} < old.{quoted(table.version)}" if table.version else "false"
+    needless = F.expr(f"{same_key} AND (NOT greatest(false, {differences}) OR {outdated})")
+    return incoming.alias("new").join(stored.alias("old"), needless, "left_anti")
+
+
+def _partition(table: MartTable) -> Column:
+    return F.expr(f"coalesce(nullif(string({table.partition}), ''), 'none')" if table.partition else "'all'")
+
+
+def _load_name(number: int) -> str:
+    return f"load={number:06d}"
 
 
-def _winners(table: MartTable, numbered: list[DataFrame], order_by: Sequence[str] = ()) -> DataFrame:
-    precedence = [table.version, _WRITE_NUMBER] if table.version else [_WRITE_NUMBER]
-    precedence += [name for name in order_by if name != table.version]
-    return keep_last(stack(numbered), table.key, precedence).select(*map(quoted, table.columns))
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

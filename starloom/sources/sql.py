@@ -19,11 +19,15 @@ def qualified_tables(sources: Mapping[str, Mapping[str, DataFrame]]) -> dict[str
 
 
 def query_sources(spark: SparkSession, sources: Mapping[str, Mapping[str, DataFrame]], query: str) -> DataFrame:
-    """Run a Spark SQL query over the sources' tables under their qualified names.
+    """Run a Spark SQL query over the sources' tables under their qualified names."""
+    return query_tables(spark, qualified_tables(sources), query)
+
+
+def query_tables(spark: SparkSession, named: Mapping[str, DataFrame], query: str) -> DataFrame:
+    """Run a Spark SQL query over named frames.
 
     The names are common table expressions around the query, so they do not touch the session's views.
     """
-    named = qualified_tables(sources)
     definitions = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{n}}})" for n, name in enumerate(named))
     body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     frames = {f"table_{n}": table for n, table in enumerate(named.values())}

@@ -24,12 +24,13 @@ from starloom.sources import files
 
 WRITE_COLUMN = "write"
 
-# What a write means for the rows before it: it replaces them, adds to them, or replaces those with its keys.
-FULL, ADD, PATCH = "full", "add", "patch"
-# A patch that includes everything written since the last full write.
-ROLLUP = "rollup"
+# What a write means for the rows before it: it replaces them or adds to them.
+FULL, ADD = "full", "add"
 
-_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(\d+)-({FULL}|{ADD}|{PATCH}|{ROLLUP})")
+MARKER = "_SUCCESS"
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(\d+)-({FULL}|{ADD})")
 
 
 @dataclass(frozen=True, order=True)
@@ -45,9 +46,13 @@ class VersionedFolder:
     folder: str
 
     def write(self, df: DataFrame, kind: str = FULL, partition_by: Sequence[str] = ()) -> None:
-        number = max((write.number for write in self._started()), default=0) + 1
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).partitionBy(*partition_by)
-        writer.parquet(f"{self.folder}/{WRITE_COLUMN}={number:06d}-{kind}")
+        df.write.option(MARKER_OPTION, True).partitionBy(*partition_by).parquet(self._next_path(kind))
+
+    def adopt(self, unmarked_folder: str, kind: str) -> None:
+        """Make a folder of Parquet files the next write. It is marked last, since not every store moves it at once."""
+        path = self._next_path(kind)
+        files.move(self.spark, unmarked_folder, path)
+        files.create_marker(self.spark, f"{path}/{MARKER}")
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows of the current writes. Giving the schema saves the job that would find it."""
@@ -60,8 +65,7 @@ class VersionedFolder:
         """The writes that make up the dataset, oldest first: the last finished full one and those finished since."""
         current = []
         for write in reversed(self._started()):
-            rolled_up = write.kind != FULL and any(later.kind == ROLLUP for later in current)
-            if not rolled_up and files.exists(self.spark, f"{write.path}/_SUCCESS"):
+            if files.exists(self.spark, f"{write.path}/{MARKER}"):
                 current.append(write)
                 if write.kind == FULL:
                     break
@@ -72,6 +76,10 @@ class VersionedFolder:
         current = self.current()
         return [write.path for write in self._started() if current and write < current[-1] and write not in current]
 
+    def _next_path(self, kind: str) -> str:
+        number = max((write.number for write in self._started()), default=0) + 1
+        return f"{self.folder}/{WRITE_COLUMN}={number:06d}-{kind}"
+
     def _started(self) -> list[Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.folder)))
         return sorted(Write(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches)

@@ -36,8 +36,7 @@ DELIVERY_SCHEMAS = {
 def read_deliveries(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in ``<inbox>/<table>``, oldest first, as a stream.
 
-    ``bytes_per_batch`` bounds a micro-batch while working off a backlog. Jobs that rely on arrival order then need
-    the files themselves, not just the deliveries, to be in that order.
+    ``bytes_per_batch`` bounds a micro-batch while working off a backlog.
     """
     reader = spark.readStream.schema(DELIVERY_SCHEMAS[table])
     if bytes_per_batch:

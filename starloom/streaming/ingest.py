@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.dates import as_utc_instant
 from starloom.plans import orders
+from starloom.plans.incremental import with_stored_header
 from starloom.plans.schema import LIVE_FACT_ORDERS
 from starloom.quality.chain import build_checks, clean
 from starloom.quality.rule_sets import TableRules
 from starloom.sources.catalog import FOOD
 from starloom.sources.lake import RUN_DATE, Lake
-from starloom.sources.mart import Mart
+from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import EXTRACT_DATE, LANDED_AT
 from starloom.streaming.deliveries import to_parquet
 
+INVOICE_LINES = MartTable(
+    "invoice_lines",
+    {
+        **dict.fromkeys(["invoice_line_id", "invoice_id", "track_id"], "bigint"),
+        "unit_price": "double",
+        "quantity": "int",
+        LANDED_AT: "timestamp_ntz",
+    },
+    key=("invoice_line_id",),
+    partition="invoice_line_id DIV 4000000",
+)
+
 
 def clean_extracts(extracts: DataFrame, rules: TableRules, lake: Lake) -> DataStreamWriter:
     """Clean a dated table into the lake, each row under its extract's date and with its number of ``failed_checks``.
@@ -33,30 +42,23 @@ def clean_extracts(extracts: DataFrame, rules: TableRules, lake: Lake) -> DataSt
     return to_parquet(rows, lake.table_folder(rules.database, rules.table)).partitionBy(RUN_DATE)
 
 
-def store_once(rows: DataFrame, key: Sequence[str], target_dir: str, disorder: str = "1 day") -> DataStreamWriter:
-    """Store each key once, from a stream whose redeliveries are exact copies, ``landed_at`` included.
+def store_once(rows: DataFrame, mart: Mart, table: MartTable = INVOICE_LINES) -> DataStreamWriter:
+    """Store each key of ``table`` once, however late its copies come and however the stream is cut into batches.
 
-    A key is remembered only until the stream is ``disorder`` past its landing time, which bounds the state. Anything
-    older is taken for a copy, so new rows must arrive in landing order, give or take that much.
+    Each batch is checked against the stored rows of its own partitions. There is no watermark that could take a late
+    new row for a copy, and no state that grows in memory. A replayed batch finds its rows stored and changes nothing.
     """
-
-    # Spark's streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task.
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    thinned = rows.mapInArrow(distinct_per_batch, rows.schema)
-    timed = thinned.withColumn("_landed", as_utc_instant(LANDED_AT)).withWatermark("_landed", disorder)
-    return to_parquet(timed.dropDuplicates([*key, "_landed"]).drop("_landed"), target_dir)
+    return rows.writeStream.foreachBatch(lambda batch, batch_id: mart.upsert(table, batch))
 
 
-def upsert_food_fact(lines: DataFrame, food_orders: DataFrame, mart: Mart) -> DataStreamWriter:
-    """Upsert arriving food order lines into the mart's live fact. Lines without an order in ``food_orders`` drop out.
+def upsert_food_fact(lines: DataFrame, mart: Mart) -> DataStreamWriter:
+    """Upsert arriving food order lines into the mart's live fact.
 
-    The greatest line id wins a key whenever it arrives, so late, repeated and replayed deliveries all do no harm.
+    Their orders must have been given to ``plans.incremental.store_headers``; lines without one drop out. The greatest
+    line id wins a key whenever it arrives, so late, repeated and replayed deliveries all do no harm.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(orders.with_header(batch, food_orders), FOOD))
+        mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(with_stored_header(mart, batch), FOOD))
 
     return lines.writeStream.foreachBatch(upsert)

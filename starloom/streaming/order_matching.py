@@ -1,69 +1,90 @@
-"""Matching a stream of food order lines with the stream of their headers."""
+"""Matching a stream of food order lines with the stream of their headers.
 
-from __future__ import annotations
+Headers and lines wait for each other in mart tables, by ranges of the order id, and not in stream state behind a
+watermark. So the outcome depends only on the rows: not on the order of the files, nor on how they are cut into batches.
+"""
 
-from collections.abc import Sequence
-from datetime import datetime
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.dates import as_utc_instant
-from starloom.operators.conform import literal_frame, stack
+from starloom.functions.dates import seconds_between
+from starloom.operators.conform import conform, labelled, stack
+from starloom.operators.joins import lookup_join
+from starloom.plans.incremental import store_headers
+from starloom.plans.schema import ORDER_HEADERS, ORDER_RANGE, ORDERS_PER_PARTITION
+from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
-from starloom.streaming.deliveries import DELIVERY_SCHEMAS, to_parquet
-
-_NO_LINES_SALT = -1
-_MANY_SALTS = 1000
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def match_lines(
-    lines: DataFrame,
-    headers: DataFrame,
-    target_dir: str,
-    within_hours: int = 48,
-    disorder: str = "1 hour",
-    salts: int = 4,
-    busy_orders: Sequence[int] = (),
-) -> DataStreamWriter:
-    """Store every line with whether its order landed ``within_hours`` of it, and if so the order's customer and date.
+from starloom.workspace import materialize
+
+_DELIVERED = {
+    "line_id": "bigint",
+    "batch": "string",
+    "order_id": "bigint",
+    LANDED_AT: "timestamp_ntz",
+    "copies": "bigint",
+}
 
-    Both streams must arrive in landing order, give or take ``disorder``. An unmatched line is stored once both have
-    moved past the end of its wait; send each a ``heartbeat`` when it is idle or has ended.
+# One row for the copies of a line in one batch. Lines without an order id are spread by their own id.
+LINE_MATCHES = MartTable(
+    "line_matches",
+    {
+        **_DELIVERED,
+        "has_header": "boolean",
+        "matched": "boolean",
+        "customer_id": "string",
+        "order_date": "timestamp_ntz",
+    },
+    key=("line_id", "batch"),
+    partition=f"coalesce(string({ORDER_RANGE}), 'line_' || (line_id DIV {ORDERS_PER_PARTITION}))",
+)
 
-    Spark does not rebalance a stateful join, so each order's lines are spread over ``salts`` copies of its header, and
-    those of ``busy_orders``, as ``profiling.estimates.hot_keys`` finds them, over a thousand. Both settings shape the
-    state and cannot change for the life of a checkpoint.
+_COPIES_PER_PAGE = 4096
+
+
+def match_lines(lines: DataFrame, headers: DataFrame, mart: Mart, within_hours: int = 48) -> DataStreamWriter:
+    """Store every line with whether its order landed ``within_hours`` of it, and if so the order's customer and date.
+
+    A line is stored at once, as unmatched while its header is missing, and is judged again when that header comes.
+    Hot orders are found and spread afresh in every batch. Read the outcome with ``matched_lines``.
     """
-    salt_count = F.when(F.isnull("order_id") | F.col("order_id").isin(*busy_orders), _MANY_SALTS).otherwise(salts)
-    line_salt = F.pmod(F.hash("line_id", F.spark_partition_id()), salt_count)
-    # Heartbeats must reach the watermarks. Filtering them out, or joining on a bare nullable id, would make Spark drop
-    # them at the scan. So the key is a struct, and a header without an id gets a salt that no line has.
-    header_salts = F.when(F.isnull("order_id"), F.lit([_NO_LINES_SALT])).otherwise(F.sequence(F.lit(0), salt_count - 1))
-
-    def join_side(stream: DataFrame, side: str, salt: Column, *payload: str) -> DataFrame:
-        key, landed = F.struct("order_id", "salt"), as_utc_instant(LANDED_AT)
-        keyed = stream.withColumn("salt", salt).select(*payload, key.alias(f"{side}_key"), landed.alias(f"{side}_at"))
-        return keyed.withWatermark(f"{side}_at", disorder)
-
-    waiting = join_side(lines, "line", line_salt, "line_id")
-    offered = join_side(headers, "header", F.explode(header_salts), "customer_id", "order_date")
-
-    # Spark expires state by the first time condition, whose interval bends with daylight saving. The second is exact.
-    reach = F.expr(f"INTERVAL {within_hours + 2:d} HOURS")
-    near = F.col("header_at").between(F.col("line_at") - reach, F.col("line_at") + reach)
-    in_time = F.abs(F.unix_micros("header_at") - F.unix_micros("line_at")) <= within_hours * _MICROS_PER_HOUR
-    outcomes = (
-        waiting.join(offered, (F.col("line_key") == F.col("header_key")) & near & in_time, "left")
-        .selectExpr("line_id", "line_key.order_id", "header_key IS NOT NULL AS matched", "customer_id", "order_date")
-        .where("matched OR line_id IS NOT NULL")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        new_headers = batch.where("is_header")
+        store_headers(mart, new_headers)
+
+        # The checkpoint keeps the stream's id, so a replayed batch has the same name and overwrites its own rows.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        copies = batch.where("NOT is_header").groupBy("line_id", "order_id", LANDED_AT).count()
+        new_lines = conform(copies, _DELIVERED, {"batch": F.lit(f"{stream_id}/{batch_id}"), "copies": F.col("count")})
+        waiting = mart.read(LINE_MATCHES, near=new_headers).where("NOT has_header").select(*_DELIVERED)
+        candidates = materialize(new_lines.union(waiting))
+        mart.upsert(LINE_MATCHES, _judge(candidates, mart.read(ORDER_HEADERS, near=candidates), within_hours))
+
+    return stack([labelled(lines, is_header=False), labelled(headers, is_header=True)]).writeStream.foreachBatch(match)
+
+
+def matched_lines(mart: Mart) -> DataFrame:
+    """One row per delivered line, repeats included, with ``matched`` and the matched order's customer and date."""
+    # Copies are listed a page at a time, so that a flood of them never becomes one huge array.
+    page_end = F.least(F.col("page") + _COPIES_PER_PAGE - 1, "copies")
+    return (
+        mart.read(LINE_MATCHES)
+        .withColumn("page", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_PAGE))))
+        .withColumn("copy", F.explode(F.sequence("page", page_end)))
+        .select("line_id", "order_id", "matched", "customer_id", "order_date")
     )
-    return to_parquet(outcomes, target_dir)
 
 
-def heartbeat(spark: SparkSession, table: str, moment: datetime) -> DataFrame:
-    """A row to deliver that holds only ``landed_at``, as a promise that no earlier row of the table will follow."""
-    layout = literal_frame(spark, [], DELIVERY_SCHEMAS[table])
-    return stack([layout, literal_frame(spark, [(moment,)], f"{LANDED_AT} timestamp_ntz")])
+def _judge(lines: DataFrame, headers: DataFrame, within_hours: int) -> DataFrame:
+    joined = lookup_join(lines, headers.withColumnRenamed(LANDED_AT, "header_at"), "order_id")
+    matched = F.coalesce(F.abs(seconds_between(LANDED_AT, "header_at")) <= within_hours * 3600, F.lit(False))
+    verdict = {
+        "has_header": F.isnotnull("header_at"),
+        "matched": matched,
+        "customer_id": F.when(matched, F.col("customer_id")),
+        "order_date": F.when(matched, F.col("order_date")),
+    }
+    return conform(joined, LINE_MATCHES.columns, verdict)

@@ -10,6 +10,7 @@ import functools
 import sys
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,9 +57,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Materialize ``df`` and, in the same job, count its rows that meet ``condition``. Loops stop on that count."""
+    return materialize_observing(df, F.count_if(condition))
+
+
+def materialize_observing(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``df`` and, in the same job, compute a small ``aggregate`` over its rows."""
     observation = Observation()
-    stored = materialize(df.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(df.observe(observation, aggregate.alias("result")))
+    return stored, observation.get["result"]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -45,7 +45,7 @@ DELAYS = [timedelta(hours=hours) for hours in (0, 0, 1, 24, 25, 48, 49, 168, 169
 
 def write_tables(folder: Path, like: str, rows: Mapping[str, Sequence[Mapping[str, object]]]) -> str:
     """Write a raw zone with the schemas of the one at ``like``. Tables and columns not given are empty and null."""
-    for table in LANDED_TABLES:
+    for table in (*LANDED_TABLES, "customer", "part", "orders", "lineitem"):
         schema = pq.read_schema(f"{like}/{table}.parquet")
         pq.write_table(pa.Table.from_pylist(list(rows.get(table, [])), schema), folder / f"{table}.parquet")
     return str(folder)
@@ -154,4 +154,15 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
             for list_name in ("genre", "artist", "category", "supplier", "Genre")
             for row in rows("lookup_id", range(1, 15), list_name=[list_name], name=TEXTS)
         ],
+        "customer": rows("c_custkey", range(1, 8), c_name=TEXTS),
+        "part": rows("p_partkey", range(1, 8), p_name=TEXTS, p_retailprice=[NAN, NAN, *PRICES]),
+        "orders": rows("o_orderkey", range(1, 12), o_custkey=ids(8), o_orderdate=MOMENTS),
+        "lineitem": rows(
+            "l_orderkey",
+            [*range(1, 14)] * 20,
+            l_partkey=ids(8),
+            l_linenumber=[None, 1, 2],
+            l_quantity=[None, NAN, 1e12, -2.9, 2.1, 2.9],
+            l_discount=[None, NAN, 0.0, 0.1],
+        ),
     }

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.sources.catalog import LANDED_TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in LANDED_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
@@ -44,6 +44,11 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(cells.to_pylist() for cells in table.columns)))
 
 
+def local_files(df: DataFrame) -> list[Path]:
+    """The files that a frame reads, in the order of their names."""
+    return sorted(Path(unquote(urlparse(location).path)) for location in df.inputFiles())
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

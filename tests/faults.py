@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from starloom.operators.conform import stack
+from pyspark.sql import functions as F
 
 FAULT = "Made-up fault"
 
 
 def failing(df: DataFrame) -> DataFrame:
     """``df`` with one more partition, which raises."""
-    return stack([df, df.sparkSession.range(1, numPartitions=1).where(f"boolean(raise_error('{FAULT}'))").drop("id")])
+    fuse = df.sparkSession.range(1, numPartitions=1).where(F.raise_error(FAULT).cast("boolean"))
+    return df.union(fuse.select(*(F.raise_error(FAULT).cast(field.dataType) for field in df.schema)))

@@ -75,8 +75,8 @@ def test_dates_ignore_the_session_time_zone(frame, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     skipped_hour = frame("x timestamp_ntz", [(datetime(2024, 3, 10, 2, 30),)])
     since_midnight = dates.seconds_between(dates.midnight(date(2024, 3, 10)), "x").cast("int")
-    result = skipped_hour.select(dates.date_key("x"), since_midnight, F.unix_seconds(dates.as_utc_instant("x")))
-    assert_rows(result, [(20240310, 9000, 1710037800)])
+    result = skipped_hour.select(dates.date_key("x"), since_midnight)
+    assert_rows(result, [(20240310, 9000)])
 
 
 def test_percentages_are_written_as_python_writes_them(frame):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows
@@ -26,6 +27,22 @@ def test_a_rerun_replaces_only_its_own_date(lake, rows):
     assert_rows(lake.history("db", "order details"), [(1, FIRST), (2, FIRST), (3, FIRST), (5, SECOND), (6, SECOND)])
 
 
+def test_any_parquet_reader_finds_only_the_last_run(lake, rows):
+    for ids in ([1, 2], [2, 3], []):
+        lake.replace(rows(*ids), "db", "t", FIRST)
+        stored = Path(lake.table_folder("db", "t")).rglob("*.parquet")
+        assert sorted(n for path in stored for n in pq.ParquetFile(path).read()["id"].to_pylist()) == ids
+
+
+def test_expired_snapshots_are_listed_but_never_the_newest_finished_one(lake, rows):
+    for run_date in (FIRST, SECOND):
+        lake.replace(rows(1), "db", "t", run_date)
+    Path(lake.table_folder("db", "t"), "run_date=2024-01-03", "write=000001-full").mkdir(parents=True)
+    assert lake.tables() == [("db", "t")] and lake.obsolete("db", "t") == []
+    assert [Path(path).name for path in lake.obsolete("db", "t", keep=1)] == [f"run_date={FIRST}"]
+    assert lake.history("db", "t").count() == 2
+
+
 def test_appends_add_up_until_the_date_is_replaced(lake, rows):
     lake.append(rows(1), "db", "t", FIRST)
     lake.append(rows(1), "db", "t", FIRST)

@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.sources.mart import BatchRejected, Mart, MartTable
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, local_files, plan_of
 from tests.faults import FAULT, failing
 
 ITEMS = MartTable("items", {"id": "bigint", "label": "string"}, key=("id",))
+ITEMS_IN_PAIRS = replace(ITEMS, partition="id DIV 2")
 
 
 @pytest.fixture
@@ -55,13 +56,13 @@ def test_a_batch_that_does_not_fit_is_refused_whole(mart, items, frame, layout,
     assert_rows(mart.read(ITEMS), [(1, "a")])
 
 
-@pytest.mark.parametrize("rewrite", [False, True])
-def test_the_last_write_wins_and_repeating_it_changes_nothing(mart, items, frame, rewrite):
-    mart.upsert(ITEMS, items((1, "a"), (2, "z"), (4, "z")))
+@pytest.mark.parametrize("table", [ITEMS, ITEMS_IN_PAIRS], ids=["whole", "partitioned"])
+def test_the_last_write_wins_and_repeating_it_changes_nothing(mart, items, frame, table):
+    mart.upsert(table, items((1, "a"), (2, "z"), (4, "z")))
     batch = frame("id bigint, label string, seq int", [(2, "c", 1), (3, "e", 2), (3, "d", 3), (4, None, 4)])
     for _ in range(2):
-        mart.upsert(ITEMS, batch, order_by=["seq"], rewrite=rewrite)
-        assert_rows(mart.read(ITEMS), [(1, "a"), (2, "c"), (3, "d"), (4, None)])
+        mart.upsert(table, batch, order_by=["seq"])
+        assert_rows(mart.read(table), [(1, "a"), (2, "c"), (3, "d"), (4, None)])
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -69,7 +70,7 @@ def test_the_last_write_wins_and_repeating_it_changes_nothing(mart, items, frame
 def test_any_run_of_upserts_behaves_like_updating_a_dict(spark, frame, tmp_path_factory, batches):
     mart, expected = Mart(spark, tmp_path_factory.mktemp("mart")), {}
     for batch in batches:
-        mart.upsert(ITEMS, frame(ITEMS.ddl, [*batch.items()] * 2))
+        mart.upsert(ITEMS_IN_PAIRS, frame(ITEMS.ddl, [*batch.items()] * 2))
         expected |= batch
     assert_rows(mart.read(ITEMS), expected.items())
 
@@ -83,21 +84,41 @@ def test_a_versioned_table_ignores_arrival_order(mart, items, configure, broadca
     assert_rows(mart.read(versioned), [(1, "c"), (2, "b"), (3, "b"), (4, "a")])
 
 
-def test_small_upserts_never_rewrite_the_table(spark, tmp_path, items):
-    mart = Mart(spark, tmp_path, max_patches=2)
-    mart.upsert(ITEMS, spark.range(20_000).selectExpr("id", "string(id) AS label"))
-    files_before = set(mart.read(ITEMS).inputFiles())
-    for row in ((6, "w"), (7, "x"), (7, "y"), (8, "z")):
-        mart.upsert(ITEMS, items(row))
-    expected = [(6, "w"), (7, "y"), (8, "z"), (9, "9")]
-    assert_rows(mart.read(ITEMS).where("id BETWEEN 6 AND 9"), expected)
-    assert files_before < set(mart.read(ITEMS).inputFiles())
-    assert [Path(path).name for path in mart.obsolete(ITEMS)] == ["write=000002-patch", "write=000003-patch"]
-
-    mart.compact(ITEMS)
-    assert "Exchange" not in plan_of(mart.read(ITEMS)) and len(mart.obsolete(ITEMS)) == 5
-    assert_rows(mart.read(ITEMS).where("id BETWEEN 6 AND 9"), expected)
-    assert_rows(mart.row_counts([ITEMS]), [("items", 20_000)])
+def test_an_upsert_rewrites_only_the_partitions_that_change(mart, items, as_if_large):
+    rows = {n: str(n) for n in range(10)}
+    mart.upsert(ITEMS_IN_PAIRS, items(*rows.items()))
+    for batch in ({7: "changed"}, rows | {7: "changed"}):
+        mart.upsert(ITEMS_IN_PAIRS, items(*batch.items()))
+    stored = mart.read(ITEMS_IN_PAIRS)
+    assert_rows(stored, (rows | {7: "changed"}).items())
+    assert "Exchange" not in plan_of(stored)
+    folders = {path.parts[-3:-1] for path in local_files(stored)}
+    assert folders == {("load=000002" if n == 3 else "load=000001", f"part={n}") for n in range(5)}
+    assert [Path(path).parts[-2:] for path in mart.obsolete(ITEMS_IN_PAIRS)] == [("load=000001", "part=3")]
+    assert_rows(mart.read(ITEMS_IN_PAIRS, near=items((6, None), (99, None))), [(6, "6"), (7, "changed")])
+    assert_rows(mart.row_counts([ITEMS]), [("items", 10)])
+
+
+def test_rows_of_another_key_scheme_are_refused(mart, items):
+    mart.replace(replace(ITEMS, key_scheme="other"), items((1, "a")))
+    for load in (mart.insert, mart.upsert):
+        with pytest.raises(BatchRejected, match="other"):
+            load(ITEMS, items((2, "b")))
+
+
+def test_tables_loaded_together_change_all_or_none(spark, mart, items):
+    tables = [ITEMS, replace(ITEMS, name="others")]
+    both = "SELECT label FROM items UNION ALL SELECT label FROM others"
+    with mart.together() as pending:
+        for table in tables:
+            pending.upsert(table, items((1, "a")))
+        assert mart.tables() == []
+    with pytest.raises(Exception, match=FAULT), mart.together() as pending:
+        pending.upsert(tables[0], items((1, "b")))
+        pending.upsert(tables[1], failing(items((1, "b"))))
+    reopened = Mart(spark.newSession(), mart.root)
+    assert reopened.tables() == tables
+    assert_rows(reopened.sql(both), [("a",), ("a",)])
 
 
 def test_neither_failed_nor_later_loads_disturb_a_reader(mart, items):
@@ -116,14 +137,15 @@ def test_replace_changes_the_schema_and_sorts_by_key(mart, items, frame, as_if_l
     narrow = MartTable(ITEMS.name, {"id": "bigint"}, ITEMS.key)
     ids = [n * 37 % 50 for n in range(200)]
     mart.replace(narrow, frame("id bigint", [(n,) for n in ids]))
-    stored = [pq.ParquetFile(path).read() for path in sorted(Path(mart.compact(narrow)).glob("*.parquet"))]
+    stored = [pq.ParquetFile(path).read() for path in local_files(mart.read(narrow))]
     assert len(stored) > 1 and all(part.column_names == ["id"] for part in stored)
     assert [n for part in stored for n in part["id"].to_pylist()] == sorted(ids)
 
 
 def test_published_tables_follow_the_loads_even_of_a_mart_at_a_relative_path(spark, tmp_path, items):
     mart = Mart(spark, os.path.relpath(tmp_path / "team's mart"))
+    mart.publish("published_mart", [ITEMS_IN_PAIRS])
+    assert spark.table("published_mart.items").dtypes == list(ITEMS.columns.items())
     for label in "ab":
-        mart.upsert(ITEMS, items((1, label)))
-        mart.publish("published_mart", [ITEMS])
-        assert_rows(spark.sql("SELECT * FROM published_mart.items"), [(1, label)])
+        Mart(spark, mart.root).upsert(ITEMS_IN_PAIRS, items((1, label), (2, "same")))
+        assert_rows(spark.sql("SELECT * FROM published_mart.items"), [(1, label), (2, "same")])

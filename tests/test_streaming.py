@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from starloom.plans.incremental import store_headers
 from starloom.plans.schema import LIVE_FACT_ORDERS
 from starloom.quality.rule_sets import COLUMN_RULES, rules_for
+from starloom.sources.raw import RawZone
 from starloom.streaming.daily_totals import DAILY_QUALITY, DAILY_SALES, monitor_quality, track_daily_sales
 from starloom.streaming.deliveries import DELIVERY_SCHEMAS, catch_up, read_deliveries
-from starloom.streaming.ingest import clean_extracts, store_once, upsert_food_fact
-from starloom.streaming.order_matching import heartbeat, match_lines
+from starloom.streaming.ingest import INVOICE_LINES, clean_extracts, store_once, upsert_food_fact
+from starloom.streaming.order_matching import LINE_MATCHES, match_lines, matched_lines
 from starloom.streaming.prices import LAST_PRICES, PRICE_CHANGES, track_price_changes
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import FAULT
 
 NAN = float("nan")
@@ -38,8 +41,8 @@ class Feed:
     def send(self, table, df):
         df.coalesce(1).write.mode("append").parquet(f"{self.folder}/inbox/{table}")
 
-    def stream(self, table):
-        return read_deliveries(self.spark, f"{self.folder}/inbox", table)
+    def stream(self, table, bytes_per_batch=None):
+        return read_deliveries(self.spark, f"{self.folder}/inbox", table, bytes_per_batch)
 
     def run(self, job):
         catch_up(job, f"{self.folder}/checkpoint")
@@ -65,22 +68,47 @@ def test_cleaned_extracts_can_be_read_from_the_lake(feed, lake):
         lake.replace(lake.latest(rules.database, rules.table), rules.database, rules.table, date(2024, 3, 1))
 
 
-def test_copies_are_dropped_however_long_after_they_come(spark, feed, tmp_path):
+def test_copies_are_dropped_however_long_after_they_come(feed, mart):
     first, second, much_later = (
         {"invoice_line_id": n, "landed_at": at(hours)} for n, hours in ((1, 0), (2, 0), (3, 900))
     )
     for delivery in ([first, first], [first, second, much_later], [first, much_later]):
         feed.deliver("music_invoice_lines", *delivery)
-        feed.run(store_once(feed.stream("music_invoice_lines"), ["invoice_line_id"], f"{tmp_path}/out"))
-    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("invoice_line_id"), [(1,), (2,), (3,)])
+        feed.run(store_once(feed.stream("music_invoice_lines"), mart))
+    assert_rows(mart.read(INVOICE_LINES).select("invoice_line_id"), [(1,), (2,), (3,)])
+
+
+def run_on_unordered_files(feed, data_dir, tables, job):
+    """Cut each table into four files that all span its whole time, and read one per batch with a restart halfway."""
+    for numbers in ((0, 1), (2, 3)):
+        for name, rows in RawZone(feed.spark, data_dir).tables(tables).items():
+            for number in numbers:
+                feed.send(name, rows.where(f"pmod(hash(landed_at), 4) = {number}"))
+        feed.run(job(*(feed.stream(name, bytes_per_batch=1) for name in tables)))
+
+
+def test_no_line_id_is_lost_when_files_come_out_of_order(feed, mart, small_dir):
+    run_on_unordered_files(feed, small_dir, ["music_invoice_lines"], lambda lines: store_once(lines, mart))
+    assert_matches_sql(mart.read(INVOICE_LINES), "SELECT DISTINCT * FROM music_invoice_lines", small_dir)
+
+
+def test_matches_do_not_depend_on_the_order_of_the_files(feed, mart, small_dir):
+    tables = ["food_order_details", "food_orders"]
+    run_on_unordered_files(feed, small_dir, tables, lambda lines, headers: match_lines(lines, headers, mart))
+    expected = """
+        SELECT line_id, d.order_id, o.order_id IS NOT NULL AS matched, customer_id, order_date
+        FROM food_order_details d
+        LEFT JOIN food_orders o ON d.order_id = o.order_id AND abs(epoch(d.landed_at - o.landed_at)) <= 48 * 3600
+    """
+    assert_matches_sql(matched_lines(mart), expected, small_dir)
 
 
 def test_the_greatest_line_id_wins_whenever_it_arrives(feed, frame, mart):
-    orders = frame("order_id bigint, customer_id string, order_date timestamp_ntz", [(1, None, START)])
+    store_headers(mart, frame("order_id bigint, customer_id string, order_date timestamp_ntz", [(1, None, START)]))
     for line_ids in ([2], [3, 3], [1]):
         lines = [{"line_id": n, "order_id": 1, "quantity": n} for n in line_ids]
         feed.deliver("food_order_details", *lines, {"line_id": 9, "order_id": 404})
-        feed.run(upsert_food_fact(feed.stream("food_order_details"), orders, mart))
+        feed.run(upsert_food_fact(feed.stream("food_order_details"), mart))
     stored = mart.read(LIVE_FACT_ORDERS).select("source_order_id", "product_id", "customer_id", "date_key", "quantity")
     assert_rows(stored, [("NW_1", "UNKNOWN", "UNKNOWN", 20240309, 3)])
 
@@ -107,43 +135,52 @@ def test_an_alert_is_lifted_when_good_rows_follow(feed, mart):
         assert_rows(mart.read(DAILY_QUALITY), [(START.date(), rows, 1, 1, 1, alert)])
 
 
-@pytest.mark.parametrize("busy_orders", [[], [7]])
-def test_lines_match_within_exactly_48_hours_across_a_clock_change(spark, feed, tmp_path, configure, busy_orders):
+@pytest.fixture
+def crash_after(mart, monkeypatch):
+    """A block in which a job dies just after it has upserted the given table, so that its batch must be replayed."""
+    upsert = mart.upsert
+
+    @contextmanager
+    def crashing(last_table):
+        def upsert_and_then_crash(table, batch):
+            upsert(table, batch)
+            if table is last_table:
+                raise RuntimeError(FAULT)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match=FAULT):
+            patch.setattr(mart, "upsert", upsert_and_then_crash)
+            yield
+
+    return crashing
+
+
+def test_lines_match_within_exactly_48_hours_across_a_clock_change_and_a_replay(feed, mart, configure, crash_after):
     configure("spark.sql.session.timeZone", "America/New_York")
-    tables, target = ("food_order_details", "food_orders"), f"{tmp_path}/out"
+    tables = ("food_order_details", "food_orders")
 
-    def deliver_and_run(lines, orders, clock):
+    def deliver_and_run(lines, orders):
         feed.deliver(tables[0], *({"line_id": n, "order_id": order, "landed_at": at(h)} for n, order, h in lines))
         feed.deliver(tables[1], *({"order_id": order, "customer_id": "AB", "landed_at": at(h)} for order, h in orders))
-        for table in tables:
-            feed.send(table, heartbeat(spark, table, at(clock)))
-        feed.run(match_lines(*map(feed.stream, tables), target, busy_orders=busy_orders))
+        feed.run(match_lines(*map(feed.stream, tables), mart))
 
-    deliver_and_run([(1, 7, -0.01), (2, 7, 0), (2, 7, 0), (3, None, 0)], [], clock=1)
-    deliver_and_run([(4, 7, 96), (5, 7, 96.01), (6, 404, 97)], [(7, 48)], clock=300)
-    matched = [(n, 7, True, "AB", None) for n in (2, 2, 4)]
+    with crash_after(LINE_MATCHES):
+        deliver_and_run([(1, 7, -0.01), *[(2, 7, 0)] * 5000, (3, None, 0)], [])
+    deliver_and_run([(2, 7, 0), (4, 7, 96), (5, 7, 96.01), (6, 404, 97)], [(7, 48)])
+    matched = [(n, 7, True, "AB", None) for n in [2] * 5001 + [4]]
     unmatched = [(n, order, False, None, None) for n, order in ((1, 7), (3, None), (5, 7), (6, 404))]
-    assert_rows(spark.read.parquet(target), matched + unmatched)
+    assert_rows(matched_lines(mart), matched + unmatched)
 
 
-def test_price_events_are_stored_once_even_if_a_batch_is_replayed(feed, mart, monkeypatch):
+def test_price_events_are_stored_once_even_if_a_batch_is_replayed(feed, mart, crash_after):
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     prices = {1: [1.0, ..., 2.0], 2: [None, NAN, NAN], 3: [..., 5.0, 5.0]}
-    upsert = mart.upsert
-
-    def upsert_and_then_crash(table, batch):
-        upsert(table, batch)
-        if table is LAST_PRICES:
-            raise RuntimeError(FAULT)
-
     for n, day in enumerate(days):
         rows = [
             {"product_id": k, "unit_price": p[n], "extract_date": day} for k, p in prices.items() if p[n] is not ...
         ]
         feed.deliver("food_products", *rows)
         if n == 1:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match=FAULT):
-                patch.setattr(mart, "upsert", upsert_and_then_crash)
+            with crash_after(LAST_PRICES):
                 feed.run(track_price_changes(feed.stream("food_products"), mart))
         feed.run(track_price_changes(feed.stream("food_products"), mart))
     assert_rows(mart.read(PRICE_CHANGES), [(1, days[2], days[0], 1.0, 2.0), (2, days[1], days[0], None, NAN)])

@@ -5,23 +5,27 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.plans.incremental import LOAD_LOG, IncrementalFact, Load
-from starloom.plans.ingest import AUDIT_LOG_TABLE, ingest, ingest_with_audit
+from starloom.plans.audited_ingest import AUDIT_LOG_TABLE, ingest_with_audit, recover_ingest, run_log
+from starloom.plans.incremental import LOAD_LOG, IncrementalFact, Load, with_stored_header
+from starloom.plans.ingest import ingest
 from starloom.plans.queries import fact_orders
-from starloom.plans.rebuild import rebuild_warehouse
-from starloom.plans.refresh import LOAD_RETRY, refresh_warehouse
-from starloom.plans.schema import DIM_CUSTOMERS, FACT_ORDERS, STAR_TABLES
+from starloom.plans.rebuild import RepeatedOrders, rebuild_warehouse
+from starloom.plans.refresh import LOAD_RETRY, preview_refresh, refresh_warehouse, upsert_star
+from starloom.plans.schema import DIM_CUSTOMERS, FACT_ORDERS, ORDER_HEADERS, ORDERS_PER_PARTITION, STAR_TABLES
 from starloom.plans.star import NumberedStar, Star, calendar
-from starloom.quality.rule_sets import TableRules
-from starloom.quality.rules import fill_unknown
+from starloom.quality.rule_sets import WAREHOUSE_RULES, TableRules, cleaned
+from starloom.quality.rules import expression_rule, fill_unknown
 from starloom.sources.lake import Lake
-from starloom.sources.mart import Mart
+from starloom.sources.mart import BatchRejected, Mart
 from starloom.sources.raw import RawZone
 from starloom.steps import run_each
-from tests.comparing import assert_rows, assert_same_rows, plan_of, tuples
+from tests.comparing import assert_rows, assert_same_rows, local_files, plan_of, tuples
 from tests.faults import FAULT, failing
 
 NOVEMBER, DECEMBER = date(2024, 11, 30), date(2024, 12, 31)
@@ -87,11 +91,19 @@ def test_ingest_retries_twice_and_then_stops(lake, frame):
         return failing(rows) if name == "second" or reads[name] == 1 else rows
 
     with pytest.raises(Exception, match=FAULT):
-        ingest(sources, THREE_TABLES, lake, DECEMBER, concurrency=1)
-    assert reads == {"first": 2, "second": 3}
+        ingest(sources, THREE_TABLES, lake, DECEMBER)
+    assert (reads["first"], reads["second"]) == (2, 3) and lake.tables() == [("db", "first")]
     assert_rows(lake.latest("db", "first"), [("UNKNOWN", "2024-12-31")])
 
 
+def test_a_refresh_stores_no_table_after_the_one_that_fails(spark, tiny_dir, lake, mart):
+    raw, (stored, failed, *_) = RawZone(spark, tiny_dir).current, WAREHOUSE_RULES
+    with pytest.raises(Exception, match=FAULT):
+        refresh_warehouse(lambda name: failing(raw(name)) if name == failed.table else raw(name), lake, mart, DECEMBER)
+    assert lake.tables() == [stored[:2]] and mart.tables() == []
+    assert all(stored.table in path.parts for path in Path(lake.root).rglob("*.parquet"))
+
+
 def test_audited_ingest_skips_missing_and_unreadable_tables(lake, frame):
     rows = frame("x string", [(None,)])
     outcomes = ingest_with_audit({"second": failing(rows), "third": rows}.__getitem__, THREE_TABLES, lake, DECEMBER)
@@ -102,6 +114,80 @@ def test_audited_ingest_skips_missing_and_unreadable_tables(lake, frame):
     )
 
 
+def test_a_table_whose_audit_fails_leaves_nothing_and_is_recovered_once(lake, frame):
+    rows, reads = frame("x string", [(None,)]), Counter()
+
+    def sources(name):
+        reads[name] += 1
+        return failing(rows) if name == "first" and reads[name] < 3 else rows
+
+    broken = {"x": [expression_rule("broken", lambda cell: F.raise_error(FAULT).cast("boolean"), "")]}
+    ingest_with_audit(sources, [THREE_TABLES[0], TableRules("db", "second", broken)], lake, DECEMBER)
+    assert ("db", "second") not in lake.tables() and not any(Path(lake.root, "_drafts").iterdir())
+    assert [len(recover_ingest(sources, THREE_TABLES, lake, DECEMBER)) for _ in range(2)] == [1, 0]
+    log = [(row.run_no, row.table_name, row.extract_attempts, row.outcome) for row in run_log(lake, DECEMBER)]
+    assert log == [(1, "first", 3, "loaded"), (1, "second", 1, "skipped"), (2, "second", 1, "loaded")]
+    assert_rows(lake.latest(*AUDIT_LOG_TABLE).select("table_name"), [("first",), ("second",)])
+    assert lake.latest("db", "first").count() == lake.latest("db", "second").count() == 1
+
+
+def test_a_preview_foretells_a_refresh_that_rewrites_one_partition(spark, raw_zone, mart):
+    order_ids = [n * ORDERS_PER_PARTITION for n in range(3)]
+
+    def sources(customers: str, last_quantity: int):
+        lines = [{"line_id": n, "order_id": n, "quantity": size} for n, size in zip(order_ids, [1, 1, last_quantity])]
+        extract = [{"customer_id": code, "extract_date": DECEMBER} for code in customers]
+        orders = [{"order_id": n} for n in order_ids] * 2
+        return RawZone(spark, raw_zone(food_customers=extract, food_orders=orders, food_order_details=lines)).current
+
+    # Customer B vanishes and then returns, so the mart has held them all along.
+    for customers in ("AB", "A"):
+        upsert_star(Star(spark, cleaned(sources(customers, 1))), mart)
+    before, changed = contents(mart), sources("BC", 2)
+    preview = {name: counts for name, *counts in preview_refresh(changed, mart).collect()}
+    upsert_star(Star(spark, cleaned(changed)), mart)
+
+    assert preview[DIM_CUSTOMERS.name] == [1, 0, 1, 1] and preview[FACT_ORDERS.name] == [0, 1, 2, 0]
+    for name, rows in contents(mart).items():
+        inserted, updated, unchanged, vanished = preview[name]
+        assert len(set(rows) - set(before[name])) == inserted + updated == len(rows) - unchanged - vanished
+    assert [Path(path).name for path in mart.obsolete(FACT_ORDERS)] == ["part=2_2"]
+
+
+def test_daily_ingests_rebuilds_and_refreshes_never_multiply_sales(spark, tiny_dir, lake, mart, configure):
+    sources = RawZone(spark, tiny_dir).current
+    for run_date in (NOVEMBER, DECEMBER):
+        ingest(sources, WAREHOUSE_RULES, lake, run_date)
+    with pytest.raises(RepeatedOrders):
+        rebuild_warehouse(lake, mart)
+
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rebuild_warehouse(lake, mart, latest_orders=True)
+    with pytest.raises(BatchRejected, match="rebuilt"):
+        refresh_warehouse(sources, lake, mart, DECEMBER)
+    files = local_files(mart.read(FACT_ORDERS))
+    keys = [key for path in files for key in pq.ParquetFile(path).read()["sales_key"].to_pylist()]
+    assert len(files) == 16 and keys == list(range(10_001, 10_001 + fact_orders(spark, tiny_dir).count()))
+
+
+def test_a_small_load_touches_only_the_partitions_of_its_own_orders(spark, raw_zone, frame, mart):
+    january, february, late_order = datetime(2024, 1, 1), datetime(2024, 2, 1), 2 * ORDERS_PER_PARTITION
+    orders = [{"order_id": n * ORDERS_PER_PARTITION, "landed_at": january} for n in range(3)]
+    lines = [order | {"line_id": n} for n, order in enumerate([*orders, {"order_id": 5, "landed_at": january}])]
+    lines.append({"line_id": 9, "order_id": late_order, "landed_at": february})
+    sources = RawZone(spark, raw_zone(food_orders=orders, food_order_details=lines)).current
+    IncrementalFact(mart).run(sources, [Load("january", february.date())])
+
+    # Made-up damage to all other partitions, which the next load would trip over if it opened one.
+    for path in Path(mart.root).glob("*/*/part=*[01]/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    IncrementalFact(mart).run(sources, [Load("february", None)])
+    read = local_files(with_stored_header(mart, frame("order_id bigint", [(late_order,)])))
+    assert [path.parts[-4::2] for path in read] == [(ORDER_HEADERS.name, "part=2")]
+    assert [Path(path).name for table in mart.tables() for path in mart.obsolete(table)] == ["part=2", "part=2_2"]
+
+
 def test_a_restarted_refresh_reaches_the_same_mart(spark, awkward_dir, tmp_path, monkeypatch):
     steady, stopped = ((Lake(spark, tmp_path / name / "lake"), Mart(spark, tmp_path / name / "mart")) for name in "ab")
     november, december = RawZone(spark, awkward_dir, as_of=NOVEMBER).current, RawZone(spark, awkward_dir).current
