@@ -8,18 +8,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import LINKS, components, contract
 from starloom.llm.frames import store
 from starloom.llm.words import offsets_of, owners_of, scramble
+from starloom.operators.conform import stack
 from starloom.operators.joins import lookup_join
 
 TILE_SIDE = 1024
 
 _SLIDING_ROWS = 2
 _SHINGLES_AT_ONCE = 2048
+_ROUNDING_SLACK = 1e-6
 
 
 def tune_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -56,32 +58,70 @@ def sliding_band_keys(shingles: np.ndarray, width: int) -> np.ndarray:
 
 
 def cluster_sets(members: DataFrame, sets: DataFrame, similarity: float, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Components, as links from ``high`` to ``low``, of the sets that share a bucket and reach ``similarity``.
+    """Components, as links from ``high`` to ``low``, that join all sets that share a bucket and reach ``similarity``.
 
     ``members`` has each bucket's distinct (``band``, ``digest``) with the ``pivot``, one digest of that bucket.
-    ``sets`` has each ``digest`` once with its distinct ``shingles``. Every member is first compared with its pivot
-    only, which settles a group of near copies at linear cost. Buckets that then still span several components are
-    finished in tiles, so the outcome is that of comparing all colliding pairs.
+    ``sets`` has each ``digest`` once with its distinct ``shingles``. No link is lost, yet no large bucket is paired up:
+
+    1. Every member is compared with its pivot only, which settles a group of near copies at linear cost.
+    2. Buckets of over ``tile_side`` members that still span several components, such as the variants of a template, are
+       broken up by ``rare_shingle_buckets``, whose members again meet only a pivot.
+    3. What remains unsettled is compared in tiles of bounded size.
+    """
+    stars = components(_pivot_links(members, sets, similarity))
+    unsettled, is_crowded = _unsettled_members(members, stars), F.col("size") > tile_side
+    if not unsettled.where(is_crowded).isEmpty():
+        crowded = store(sets.join(unsettled.where(is_crowded), "digest", "left_semi"))
+        regrouped = rare_shingle_buckets(crowded, similarity)
+        stars = components(stars.union(_pivot_links(regrouped, crowded, similarity)))
+        unsettled = _unsettled_members(stack([unsettled.where(~is_crowded), regrouped]), stars)
+
+    seats = store(_tile_seats(unsettled, tile_side))
+    seated = F.collect_list(F.struct("component", "is_probe", "is_target", "shingles")).alias("seats")
+    tiles = lookup_join(seats, sets, "digest", "inner").groupBy("band", "tile").agg(seated).select("seats")
+    return components(stars.union(tiles.mapInArrow(partial(_link_tiles, similarity=similarity), LINKS)))
+
+
+def rare_shingle_buckets(sets: DataFrame, similarity: float) -> DataFrame:
+    """Buckets (``band``, ``digest``, ``pivot``) of which any two ``sets`` that reach ``similarity`` share one.
+
+    With each set ordered from its rarest shingle, two sets meet under the first that they have in common. They can
+    share only the shingles from there on, which limits the size of the partner. A set therefore stays out of the
+    buckets of its common shingles, where all are too large (Xiao et al., "Efficient Similarity Joins", 2008).
     """
+    entries = sets.select("digest", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle"))
+    frequencies = store(entries.groupBy("shingle").count())
+    remaining = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("count"), "shingle"))
+    offers = store(
+        lookup_join(entries, frequencies, "shingle", "inner")
+        .withColumn("largest_partner", remaining * (1 + 1 / similarity) - F.col("length") + _ROUNDING_SLACK)
+        .where((F.col("count") > 1) & (F.col("largest_partner") >= F.col("length") * similarity))
+    )
+    buckets = offers.groupBy("shingle").agg(
+        F.min("length").alias("shortest"),
+        F.max("largest_partner").alias("longest_wanted"),
+        F.max_by("digest", F.struct(F.col("largest_partner") - F.col("length"), "digest")).alias("pivot"),
+    )
+    viable = lookup_join(offers, store(buckets), "shingle", "inner").where(
+        "largest_partner >= shortest AND length <= longest_wanted"
+    )
+    return store(viable.select(F.col("shingle").alias("band"), "digest", "pivot"))
+
+
+def _pivot_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     pairs = members.select(F.greatest("digest", "pivot").alias("high"), F.least("digest", "pivot").alias("low"))
     compared = pairs = store(pairs.where("high > low").distinct())
     for end in ("high", "low"):
         side = sets.select(F.col("digest").alias(end), F.col("shingles").alias(f"{end}_set"))
         compared = lookup_join(compared, side, end, "inner", keys_like=pairs)
     jaccard = F.size(F.array_intersect("high_set", "low_set")) / F.size(F.array_union("high_set", "low_set"))
-    stars = components(compared.where(jaccard >= similarity))
+    return compared.where(jaccard >= similarity).select("high", "low")
 
-    seats = store(_tile_seats(members, stars, tile_side))
-    seated = F.collect_list(F.struct("component", "is_probe", "is_target", "shingles")).alias("seats")
-    tiles = lookup_join(seats, sets, "digest", "inner").groupBy("band", "tile").agg(seated).select("seats")
-    return components(stars.union(tiles.mapInArrow(partial(_link_tiles, similarity=similarity), LINKS)))
 
+def _unsettled_members(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of the buckets that may hold further links. In a bucket of two, the pivot has met the other.
 
-def _tile_seats(members: DataFrame, stars: DataFrame, tile_side: int) -> DataFrame:
-    """Deal the members of unsettled buckets to tiles of about ``tile_side`` probes and as many targets.
-
-    All members are targets, but only those outside the bucket's largest component probe. So the work stays linear in
-    the size of that component, and no task holds more than a tile.
+    Each comes with its ``component``, and with its bucket's ``size`` and ``largest`` component.
     """
     labelled = lookup_join(members, stars.withColumnRenamed("high", "digest"), "digest")
     labelled = store(labelled.select("band", "digest", F.coalesce("low", "digest").alias("component")))
@@ -92,7 +132,16 @@ def _tile_seats(members: DataFrame, stars: DataFrame, tile_side: int) -> DataFra
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
         .where("size > 2 AND size > largest.count")
     )
-    placed = lookup_join(labelled, store(buckets), "band", "inner").selectExpr(
+    return store(lookup_join(labelled, store(buckets), "band", "inner"))
+
+
+def _tile_seats(unsettled: DataFrame, tile_side: int) -> DataFrame:
+    """Deal the members of unsettled buckets to tiles of about ``tile_side`` probes and as many targets.
+
+    All members are targets, but only those outside the bucket's largest component probe. So the work stays linear in
+    the size of that component, and no task holds more than a tile.
+    """
+    placed = unsettled.selectExpr(
         "band",
         "digest",
         "component",

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from starloom.llm.minhash import cluster_sets, tune_bands
+from starloom.llm.minhash import cluster_sets, rare_shingle_buckets, tune_bands
 from starloom.llm.queries import texts_without_repeats
 from starloom.llm.substrings import remove_repeated_passages
 from tests.comparing import assert_rows
@@ -80,7 +80,7 @@ def test_passages_go_wherever_they_stand_and_all_else_stays(frame, as_if_large):
 def test_a_crowded_bucket_gives_the_components_of_all_its_pairs(frame, tile_side):
     draw = random.Random(3)
     starts = {draw.getrandbits(63) - 2**62: draw.randrange(400) for _ in range(120)}
-    sets = {digest: set(range(start, start + 45)) for digest, start in starts.items()}
+    sets = {digest: set(range(start, start + draw.randint(36, 50))) for digest, start in starts.items()}
     members = frame("band long, digest long, pivot long", [(0, digest, max(sets)) for digest in sets])
     shingles = frame("digest long, shingles array<long>", [(digest, list(own)) for digest, own in sets.items()])
     groups = groups_of(sets, similar_pairs(sets))
@@ -88,5 +88,13 @@ def test_a_crowded_bucket_gives_the_components_of_all_its_pairs(frame, tile_side
     assert_rows(cluster_sets(members, shingles, 0.8, tile_side), expected)
 
 
+def test_variants_of_a_template_meet_only_where_they_can_be_similar(frame):
+    template = list(range(-40, 0))
+    variants = [(n, [*template, *range(100 * n, 100 * n + 8)]) for n in range(300)]
+    near_copy = (1000, [*variants[7][1][:-1], 99_999])
+    buckets = rare_shingle_buckets(frame("digest long, shingles array<long>", [*variants, near_copy]), 0.8)
+    assert_rows(buckets.select("digest").distinct(), [(7,), (1000,)])
+
+
 def test_an_empty_table_stays_empty(frame):
     assert remove_repeated_passages(frame(DOCS, [])).isEmpty()
