@@ -7,8 +7,9 @@ The model is never gathered in one place. For each n-gram length, the job is a p
 3. return the corpus counts to their chunks, back off where they are zero, and sum the log scores per document.
 
 The n-grams that go from one chunk to one bucket travel as arrays in a single row, which costs a fraction of a row per
-n-gram. However frequent an n-gram is, a chunk sends it once. There are as many buckets as chunks, so both hold a few
-megabytes at any corpus size. N-grams are identified by 64-bit hashes.
+n-gram. There are as many buckets as chunks, so a bucket holds about a chunk's worth of n-grams. However frequent one
+is, a chunk sends it once, so it adds to its bucket some forty bytes per chunk; beyond tens of terabytes, raise
+``chunk_bytes`` to keep that small. N-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations

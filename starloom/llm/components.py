@@ -20,7 +20,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     """Turn links from a ``high`` to a ``low`` node into one link from each node to the smallest of its component.
 
     Each task first contracts its own ``links_per_task`` links to stars, which settles most groups of duplicates at
-    once. Distributed star rounds then merge what spans several tasks.
+    once. Distributed star passes then merge what spans several tasks.
     """
     links, count = store_counting(links.select("high", "low"))
     tasks = math.ceil(count / links_per_task)

@@ -49,7 +49,7 @@ _CLASS_OF_BYTE = bytes(
 _SHARE_STEPS = 2000
 _REPEAT_WORDS = 3
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    base_failed boolean, reference_lang string, char_distance double, word_distance double, kept boolean"""
+    base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double"""
 _TALLIES = "lang string, word string, class long, step long, n long"
 
 
@@ -122,9 +122,9 @@ def judge_quality(
     * ``n_dup_lines``, the lines with a word that equal an earlier line;
     * ``n_repeat_words``, the words within a run of three that occurs more than once;
     * ``base_failed``, if the text has too few words or too many repeated ones;
+    * ``kept``, unless a base rule failed or a distance is beyond its limit;
     * ``reference_lang``, ``char_distance`` and ``word_distance``: the nearest reference, the first on a tie, and the
-      distances from it. A row's own ``lang`` plays no part, so it may be wrong or null;
-    * ``kept``, unless a base rule failed or a distance is beyond its limit.
+      distances from it. A row's own ``lang`` plays no part, so it may be wrong or null.
 
     Null and blank texts have no words or distances and fail. Without references, the base rules alone decide.
     """
@@ -207,10 +207,10 @@ def _judge(texts: pa.Array, references: Sequence[LanguageReference], limits: Qua
         n_dup_lines=_duplicate_lines(texts, found.words),
         n_repeat_words=found.repeat_words,
         base_failed=found.failed,
+        kept=~found.failed & ~diverges,
         reference_lang=pa.array(langs, pa.string()),
         char_distance=pa.array(nearest[0], mask=unmeasured),
         word_distance=pa.array(nearest[1], mask=unmeasured),
-        kept=~found.failed & ~diverges,
     )
 
 

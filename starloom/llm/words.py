@@ -87,7 +87,7 @@ def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes each, which keeps a task's working arrays small."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    lengths = pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).to_numpy()
     firsts = np.unique(offsets_of(lengths)[:-1] // size, return_index=True)[1].tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
