@@ -17,7 +17,7 @@ from starloom.quality.rule_sets import RuleSet, TableRules
 from starloom.sources.catalog import Tables
 from starloom.sources.lake import Lake, StagedSnapshot
 from starloom.steps import Retry, run_each, summary
-from starloom.workspace import materialize
+from starloom.workspace import discarding_steps, materialize
 
 AUDIT_LOG_TABLE = ("quality", "audit_log")
 RUN_LOG_TABLE = ("quality", "run_log")
@@ -93,6 +93,7 @@ def _run(
     return outcomes
 
 
+@discarding_steps()
 def _prepare(sources: Tables, entry: TableRules, lake: Lake, run_date: date, retry: Retry) -> _Prepared:
     """Read the source once, and stage both its clean rows and their audit records from that one copy."""
     attempts = 0

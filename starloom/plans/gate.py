@@ -16,7 +16,7 @@ from starloom.quality.rule_sets import RuleSet, TableRules
 from starloom.sources.catalog import Tables
 from starloom.sources.lake import RUN_DATE, Lake
 from starloom.steps import run_each
-from starloom.workspace import materialize
+from starloom.workspace import discarding_steps, materialize
 
 DECISION_LOG_TABLE = ("quality", "gate_log")
 DEFAULT_LIMIT = Fraction(1, 100)
@@ -46,6 +46,7 @@ def ingest_through_gate(
     """
     accepted = _last_published_shares(lake, run_date)
 
+    @discarding_steps()
     def decide(entry: TableRules) -> Decision:
         name = entry.database, entry.table
         extract = EXTRACT_RETRY.run(f"Extract of {entry.table}", lambda: materialize(sources(entry.table)))

@@ -16,7 +16,7 @@ from starloom.plans.schema import LIVE_FACT_ORDERS, ORDER_HEADERS, ORDER_RANGE
 from starloom.sources.catalog import FOOD, Tables
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
-from starloom.workspace import materialize
+from starloom.workspace import discarding_steps, materialize
 
 LOAD_LOG = MartTable("load_log", {"load_no": "int", "load_name": "string", "landed_before": "date"}, key=("load_no",))
 
@@ -85,6 +85,7 @@ class IncrementalFact:
         """The lines whose order has not landed, or with ``near`` only those in the id ranges of its orders."""
         return self.mart.read(LANDED_LINES, near).where(F.isnull("load_no"))
 
+    @discarding_steps()
     def _run_load(self, sources: Tables, load: Load, finished: list[Load]) -> None:
         number = len(finished) + 1
         is_new = _landed_between(finished[-1], load) if finished else _landed_by(load)

@@ -32,7 +32,7 @@ from starloom.operators.dedupe import keep_last
 from starloom.operators.ordering import sorted_slices
 from starloom.sources import files
 from starloom.sources.sql import query_tables
-from starloom.workspace import materialize_observing
+from starloom.workspace import discarding_steps, materialize_observing
 
 _PART = "part"
 _MANIFEST = "_manifest.json"
@@ -132,6 +132,7 @@ class Mart:
         """``overwrite`` the table with the batch sorted by key, across its files and within them."""
         self.overwrite(table, sorted_slices(bind(table, batch), table.key))
 
+    @discarding_steps()
     def upsert(
         self,
         table: MartTable,

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -34,7 +35,7 @@ def run_each(
             finished, under_way = wait(under_way, timeout=0 if has_room else None, return_when=FIRST_COMPLETED)
             if any(future.exception() for future in finished):
                 break
-            futures.append(pool.submit(inheritable_thread_target(spark)(step), item))
+            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item))
             under_way.add(futures[-1])
     return [future.result() for future in futures]
 

@@ -16,6 +16,7 @@ from starloom.sources.lake import RUN_DATE, Lake
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import EXTRACT_DATE, LANDED_AT
 from starloom.streaming.deliveries import to_parquet
+from starloom.workspace import discarding_steps
 
 INVOICE_LINES = MartTable(
     "invoice_lines",
@@ -58,6 +59,7 @@ def upsert_food_fact(lines: DataFrame, mart: Mart) -> DataStreamWriter:
     line id wins a key whenever it arrives, so late, repeated and replayed deliveries all do no harm.
     """
 
+    @discarding_steps()
     def upsert(batch: DataFrame, batch_id: int) -> None:
         mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(with_stored_header(mart, batch), FOOD))
 

@@ -17,7 +17,7 @@ from starloom.plans.incremental import store_headers
 from starloom.plans.schema import ORDER_HEADERS, ORDER_RANGE, ORDERS_PER_PARTITION
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
-from starloom.workspace import materialize
+from starloom.workspace import discarding_steps, materialize
 
 _DELIVERED = {
     "line_id": "bigint",
@@ -51,6 +51,7 @@ def match_lines(lines: DataFrame, headers: DataFrame, mart: Mart, within_hours:
     Hot orders are found and spread afresh in every batch. Read the outcome with ``matched_lines``.
     """
 
+    @discarding_steps()
     def match(batch: DataFrame, batch_id: int) -> None:
         new_headers = batch.where("is_header")
         store_headers(mart, new_headers)

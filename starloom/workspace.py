@@ -1,7 +1,8 @@
 """Scratch space on the storage that all executors share.
 
-Intermediate results are written tables under ``spark.checkpoint.dir``, so they outlive any executor. Nothing
-here is ever deleted; give that folder an expiry policy.
+Intermediate results are written tables under ``spark.checkpoint.dir``, so they outlive any executor. Jobs
+that store their result remove their own steps when they end. Those behind a returned frame must stay, so give that
+folder an expiry policy.
 """
 
 from __future__ import annotations
@@ -10,14 +11,21 @@ import functools
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.files import DraftFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared scratch folder. Only a single-machine session may fall back to a temporary one."""
@@ -50,9 +58,19 @@ def materialize(df: DataFrame) -> DataFrame:
     join may broadcast it, and lets later steps read only the columns they need.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "step")
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = DraftFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    df.write.parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Remove the steps that a block or decorated function materializes when it ends. No frame of it may be kept."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:

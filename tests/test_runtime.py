@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.steps import Retry, run_each
-from starloom.workspace import materialize_counting, shared_folder
+from starloom.workspace import discarding_steps, materialize, materialize_counting, shared_folder
+from tests.comparing import local_files
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -18,6 +19,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_job_removes_its_own_steps_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_steps():
+        own = [path for step in run_each(spark, materialize, [earlier, earlier]) for path in local_files(step)]
+        assert own and all(path.exists() for path in own)
+    assert not any(path.exists() for path in own)
+    assert materialize(earlier).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
