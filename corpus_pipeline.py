@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import flag_contamination
 from starloom.llm.divergence import fit_references, judge_quality
-from starloom.llm.frames import store
 from starloom.llm.packing import pack_texts
 from starloom.llm.queries import read_table
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substrings import remove_repeated_passages
+from starloom.workspace import discarding_steps, new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the documents in ``sf_dir``, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with discarding_steps():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
