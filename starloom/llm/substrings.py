@@ -5,11 +5,12 @@ Two kinds of paragraph are banded:
 * Each written paragraph, that is each long enough line, gets as many bands as the wanted recall takes. Colliding ones
   are verified by exact Jaccard similarity and clustered into components.
 * A passage pasted into the middle of a line is no written paragraph, so every window of ``min_words`` words counts as a
-  sliding one. It must repeat word for word, for which a single band has full recall, and as neighbouring windows share
-  their minima there is only one key for about a dozen. Colliding ones are verified by a hash of all their words.
+  sliding one. It must repeat word for word, for which a single band has full recall. Neighbouring windows share their
+  minima, so one key stands for a run of about a dozen. Colliding runs are verified as wholes, and only different runs
+  under one key window by window.
 
-The first read of the corpus leaves only band keys. The second fetches shingles and window hashes where keys collide,
-and the third cuts. Words and their runs are compared by 64-bit hashes.
+The first read of the corpus leaves only keys. The second fetches shingles and windows where different content collides,
+from the first document that holds it, and the third cuts. Words and passages are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 from starloom.llm.frames import ROW_KEY, keyed, store, text_function, with_facts, with_fields
 from starloom.llm.minhash import TILE_SIDE, band_keys, cluster_sets, sliding_band_keys, tune_bands
 from starloom.llm.words import Words, list_array, offsets_of, ranges, rolling_hashes, scramble, struct_array
+from starloom.operators.conform import stack
 from starloom.operators.joins import lookup_join
 
 _SKETCH = """paragraphs array<struct<first_word: long, end_word: long, digest: long, bands: array<long>>>,
-    bands array<long>"""
+    runs array<struct<first_word: long, end_word: long, digest: long, band: long>>"""
 _EVIDENCE = """sets array<struct<digest: long, shingles: array<long>>>,
     windows array<struct<digest: long, first_word: long>>"""
 _SPANS = "array<struct<first_word: long, end_word: long>>"
@@ -53,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile
     """Every row of ``docs``, its ``text`` without the passages that a document with a smaller id holds too.
 
     Adds ``removed_spans`` (word ranges of the old text, from 0, end excluded), ``removed_words`` and
-    ``repeats_doc_id``, the smallest id that holds any of them, in place of columns of those names. Words are split at
+    ``repeats_doc_id``, an earlier holder of one of them, in place of columns of those names. Words are split at
     ASCII white space and compared with A-Z lower-cased. A cut leaves a line break if it touched one, and otherwise a
     space.
 
@@ -65,8 +67,9 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile
     sketches = store(with_fields(texts, text_function(sketch, _SKETCH)("text")).drop("text"))
     paragraphs = sketches.select(*ROW_KEY, F.inline("paragraphs"))
     members = _colliding_paragraphs(paragraphs)
+    runs = store(_in_several_documents(sketches.select(*ROW_KEY, F.inline("runs")), "band").drop("first_rank"))
 
-    suspects = lookup_join(texts, _wanted_keys(sketches, paragraphs, members), ROW_KEY, "inner")
+    suspects = lookup_join(texts, _wanted_keys(runs, paragraphs, members), ROW_KEY, "inner")
     fetch = text_function(partial(_evidence, repeats), _EVIDENCE)
     evidence = store(with_fields(suspects, fetch("text", "wanted")).select(*ROW_KEY, "sets", "windows"))
 
@@ -75,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile
     written = lookup_join(paragraphs.drop("bands"), stars, "digest").withColumn("digest", F.coalesce("low", "digest"))
     sliding = evidence.select(*ROW_KEY, F.inline("windows"))
     sliding = sliding.withColumn("end_word", F.col("first_word") + repeats.min_words)
-    return _cut_spans(docs, _later_occurrences(store(written.drop("low")).unionByName(sliding)))
+    return _cut_spans(docs, _later_occurrences(stack([store(written.drop("low")), runs.drop("band"), sliding])))
 
 
 def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
@@ -87,13 +90,14 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
     return store(lookup_join(entries, pivots, "band", "inner").distinct())
 
 
-def _wanted_keys(sketches: DataFrame, paragraphs: DataFrame, members: DataFrame) -> DataFrame:
-    """Per document, its colliding window bands and the digests of the colliding paragraphs it is the first to hold."""
-    bands = _in_several_documents(sketches.select(*ROW_KEY, F.explode("bands").alias("key")), "key")
+def _wanted_keys(runs: DataFrame, paragraphs: DataFrame, members: DataFrame) -> DataFrame:
+    """Per document, the run bands and paragraph digests that it is the first to hold and that meet other content."""
+    originals = store(runs.groupBy("band", "digest").agg(F.min("rank").alias("rank")))
+    contested = store(_in_several_documents(originals, "band").select("digest", "rank"))
+    bands = lookup_join(runs, contested, ["digest", "rank"], "inner").select(*ROW_KEY, F.col("band").alias("key"))
     holders = paragraphs.groupBy("digest").agg(F.min(F.struct(*ROW_KEY)).alias("holder"))
     digests = holders.join(members, "digest", "left_semi").select("holder.*", F.col("digest").alias("key"))
-    keys = bands.drop("first_rank").unionByName(digests)
-    return store(keys.groupBy(*ROW_KEY).agg(F.collect_set("key").alias("wanted")))
+    return store(bands.unionByName(digests).groupBy(*ROW_KEY).agg(F.collect_set("key").alias("wanted")))
 
 
 def _later_occurrences(passages: DataFrame) -> DataFrame:
@@ -126,8 +130,8 @@ class _Paragraphs:
 
     def __init__(self, texts: pa.Array, repeats: Repeats) -> None:
         self.words = words = Words(texts, lower=True)
-        self.word_hashes = words.hashes()
-        shingles = scramble(rolling_hashes(self.word_hashes, repeats.shingle_words))
+        word_hashes = words.hashes()
+        shingles = scramble(rolling_hashes(word_hashes, repeats.shingle_words))
 
         line_breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
         edges = np.union1d(words.offsets, np.searchsorted(words.starts, line_breaks))
@@ -138,6 +142,7 @@ class _Paragraphs:
         self.digests = np.add.reduceat(self.shingles, offsets_of(self.sizes)[:-1]).view(np.int64)
 
         self.windows = words.windows(repeats.min_words)
+        self.window_digests = scramble(rolling_hashes(word_hashes, repeats.min_words)[self.windows]).view(np.int64)
         self.window_bands = sliding_band_keys(shingles, repeats.min_words - repeats.shingle_words + 1)[self.windows]
 
     def within_text(self, positions: np.ndarray) -> np.ndarray:
@@ -154,9 +159,17 @@ def _sketch(repeats: Repeats, banding: tuple[int, int], texts: pa.Array) -> pa.A
         bands=list_array(keys.ravel(), np.full(len(keys), keys.shape[1])),
     )
     is_new = (found.within_text(found.windows) == 0) | (found.window_bands != np.roll(found.window_bands, 1))
+    openers = np.flatnonzero(is_new)
+    run_starts = found.within_text(found.windows[openers])
+    runs = struct_array(
+        first_word=run_starts,
+        end_word=run_starts + np.diff(openers, append=len(is_new)) + repeats.min_words - 1,
+        digest=np.add.reduceat(found.window_digests, openers),
+        band=found.window_bands[openers],
+    )
     return struct_array(
         paragraphs=list_array(paragraphs, found.words.per_text(found.firsts)),
-        bands=list_array(found.window_bands[is_new], found.words.per_text(found.windows[is_new])),
+        runs=list_array(runs, found.words.per_text(found.windows[openers])),
     )
 
 
@@ -166,9 +179,9 @@ def _evidence(repeats: Repeats, texts: pa.Array, wanted: pa.Array) -> pa.Array:
     shingles = [np.unique(found.shingles[offsets[number] : offsets[number + 1]]).view(np.int64) for number in chosen]
     sets = struct_array(digest=found.digests[chosen], shingles=pa.array(shingles, pa.list_(pa.int64())))
 
-    colliding = found.windows[np.isin(found.window_bands, keys)]
-    digests = rolling_hashes(found.word_hashes, repeats.min_words)[colliding].view(np.int64)
-    windows = struct_array(digest=digests, first_word=found.within_text(colliding))
+    is_wanted = np.isin(found.window_bands, keys)
+    colliding = found.windows[is_wanted]
+    windows = struct_array(digest=found.window_digests[is_wanted], first_word=found.within_text(colliding))
     return struct_array(
         sets=list_array(sets, found.words.per_text(found.firsts[chosen])),
         windows=list_array(windows, found.words.per_text(colliding)),
