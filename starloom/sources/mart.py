@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import column, quoted
+from starloom.functions.keys import hash_key
 from starloom.operators.conform import labelled, literal_frame, stack
 from starloom.operators.dedupe import keep_last
 from starloom.operators.ordering import sorted_slices
+from starloom.operators.sizing import shuffle_partitions
 from starloom.sources import files
 from starloom.sources.sql import query_tables
 from starloom.workspace import discarding_steps, materialize_observing
@@ -38,7 +40,7 @@ _PART = "part"
 _MANIFEST = "_manifest.json"
 _LOAD_NAME = re.compile(r"load=(\d+)")
 _REJECTION = "Batch rejected"
-_FEW_PARTITIONS = 4
+_FILES_PER_PARTITION = 16
 
 
 class BatchRejected(ValueError):
@@ -49,9 +51,10 @@ class BatchRejected(ValueError):
 class MartTable:
     """A table's name, its columns with their SQL types, and its key.
 
-    Of two rows with one key, the one loaded later wins, unless ``version`` names a column: then its greater value
-    wins, whenever it arrives. ``partition`` is an SQL expression whose value is the same for all rows of a key; without
-    it the table is one partition. ``key_scheme`` names how the keys are spelt, as rows of two schemes must never mix.
+    Of two rows with one key, the one loaded later wins, unless ``version`` names a column: then its greater value wins,
+    whenever it arrives. ``partition`` is an SQL expression, never empty text, that is the same for all rows of a key;
+    without it the table is one partition. ``key_scheme`` names how the keys are spelt, as rows of two schemes must
+    never mix.
     """
 
     name: str
@@ -164,8 +167,7 @@ class Mart:
         if touched:
             unchanged = self._scan(table, manifest.folders, touched).join(changes, list(table.key), "left_anti")
             others = {part: manifest.folders[part] for part in manifest.folders.keys() - touched}
-            gather = len(touched) > _FEW_PARTITIONS
-            self._load(replace(manifest, folders=others), changes.unionByName(unchanged), gather)
+            self._load(replace(manifest, folders=others), changes.unionByName(unchanged), gather=True)
 
     @contextmanager
     def together(self) -> Iterator[Mart]:
@@ -202,14 +204,15 @@ class Mart:
     def _load(self, base: _Manifest, rows: DataFrame | None = None, gather: bool = False) -> None:
         """Commit the folders of ``base`` together with ``rows``.
 
-        ``gather`` first brings each partition's rows together, so that not every task writes a small file to each.
+        ``gather`` first brings each partition's rows together if many tasks would each write a small file to it.
         """
         table, folders = base.table, dict(base.folders)
         load = _load_name(max(self._load_numbers(table.name), default=0) + 1)
         if rows is not None:
             if table.partition:
                 rows = rows.withColumn(_PART, _partition(table))
-                rows = rows.hint("rebalance", _PART) if gather else rows
+                if gather and shuffle_partitions(rows) > _FILES_PER_PARTITION:
+                    rows = rows.hint("rebalance", _PART)
             with _rejections():
                 rows.write.parquet(f"{self.root}/{table.name}/{load}", partitionBy=table.partition and _PART)
             for part, name in self._written(table, load).items():
@@ -316,17 +319,24 @@ def _rejections() -> Iterator[None]:
 
 
 def _news(table: MartTable, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that are neither stored already nor older than the stored row of their key."""
-    same_key = " AND ".join(f"new.{name} = old.{name}" for name in map(quoted, table.key))
-    # Stated as a difference, so that Spark joins on the key alone and does not sort by every column.
-    differences = ", ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in map(quoted, table.columns))
-    outdated = f"new.{quoted(table.version)} < old.{quoted(table.version)}" if table.version else "false"
-    needless = F.expr(f"{same_key} AND (NOT greatest(false, {differences}) OR {outdated})")
-    return incoming.alias("new").join(stored.alias("old"), needless, "left_anti")
+    """The incoming rows that are neither stored already nor older than the stored row of their key.
+
+    Of the stored rows, only a 128-bit hash of the key and a hash of the row are moved.
+    """
+    key = [column(name) for name in table.key]
+    marks = {
+        "_key_high": F.xxhash64(*key),
+        "_key_low": F.xxhash64(F.lit(1), *key),
+        "_content": hash_key(*map(column, table.columns)),
+        "_version": column(table.version) if table.version else F.lit(0),
+    }
+    same_high, same_low, same_content, _ = (mark == F.col(name) for name, mark in marks.items())
+    needless = same_high & same_low & (same_content | (marks["_version"] < F.col("_version")))
+    return incoming.join(stored.select(*(mark.alias(name) for name, mark in marks.items())), needless, "left_anti")
 
 
 def _partition(table: MartTable) -> Column:
-    return F.expr(f"coalesce(nullif(string({table.partition}), ''), 'none')" if table.partition else "'all'")
+    return F.expr(f"coalesce(string({table.partition}), 'none')" if table.partition else "'all'")
 
 
 def _load_name(number: int) -> str:
