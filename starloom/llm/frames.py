@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,29 +17,37 @@ from starloom.workspace import materialize, materialize_counting
 ROW_KEY = ("rank", "text_hash")
 NULL_RANK = (1 << 63) - 1
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SWITCHES = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+)
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, where it outlives any executor, and let Spark free the shuffles behind it."""
-    with _freeing_shuffles(df.sparkSession):
+    """Write a step to the shared folder, where it outlives any executor, and let Spark free the shuffles behind it.
+
+    Whatever the session's settings, Spark splits the hot keys of the step's joins over several tasks. It can do so only
+    where both sides are shuffled for that join, so an aggregate is stored before rows are joined to it.
+    """
+    with _step_settings(df.sparkSession):
         return materialize(df)
 
 
 def store_counting(df: DataFrame) -> tuple[DataFrame, int]:
     """``store``, and the number of rows stored."""
-    with _freeing_shuffles(df.sparkSession):
+    with _step_settings(df.sparkSession):
         return materialize_counting(df, F.lit(True))
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name in _STEP_SWITCHES:
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, True)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

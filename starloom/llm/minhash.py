@@ -15,7 +15,6 @@ from starloom.llm.components import LINKS, components, contract
 from starloom.llm.frames import store
 from starloom.llm.words import offsets_of, owners_of, scramble
 from starloom.operators.conform import stack
-from starloom.operators.joins import lookup_join
 
 TILE_SIDE = 1024
 
@@ -78,7 +77,7 @@ def cluster_sets(members: DataFrame, sets: DataFrame, similarity: float, tile_si
 
     seats = store(_tile_seats(unsettled, tile_side))
     seated = F.collect_list(F.struct("component", "is_probe", "is_target", "shingles")).alias("seats")
-    tiles = lookup_join(seats, sets, "digest", "inner").groupBy("band", "tile").agg(seated).select("seats")
+    tiles = seats.join(sets, "digest").groupBy("band", "tile").agg(seated).select("seats")
     return components(stars.union(tiles.mapInArrow(partial(_link_tiles, similarity=similarity), LINKS)))
 
 
@@ -93,7 +92,7 @@ def rare_shingle_buckets(sets: DataFrame, similarity: float) -> DataFrame:
     frequencies = store(entries.groupBy("shingle").count())
     remaining = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("count"), "shingle"))
     offers = store(
-        lookup_join(entries, frequencies, "shingle", "inner")
+        entries.join(frequencies, "shingle")
         .withColumn("largest_partner", remaining * (1 + 1 / similarity) - F.col("length") + _ROUNDING_SLACK)
         .where((F.col("count") > 1) & (F.col("largest_partner") >= F.col("length") * similarity))
     )
@@ -102,18 +101,15 @@ def rare_shingle_buckets(sets: DataFrame, similarity: float) -> DataFrame:
         F.max("largest_partner").alias("longest_wanted"),
         F.max_by("digest", F.struct(F.col("largest_partner") - F.col("length"), "digest")).alias("pivot"),
     )
-    viable = lookup_join(offers, store(buckets), "shingle", "inner").where(
-        "largest_partner >= shortest AND length <= longest_wanted"
-    )
+    viable = offers.join(store(buckets), "shingle").where("largest_partner >= shortest AND length <= longest_wanted")
     return store(viable.select(F.col("shingle").alias("band"), "digest", "pivot"))
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     pairs = members.select(F.greatest("digest", "pivot").alias("high"), F.least("digest", "pivot").alias("low"))
-    compared = pairs = store(pairs.where("high > low").distinct())
+    compared = pairs.where("high > low").distinct()
     for end in ("high", "low"):
-        side = sets.select(F.col("digest").alias(end), F.col("shingles").alias(f"{end}_set"))
-        compared = lookup_join(compared, side, end, "inner", keys_like=pairs)
+        compared = compared.join(sets.select(F.col("digest").alias(end), F.col("shingles").alias(f"{end}_set")), end)
     jaccard = F.size(F.array_intersect("high_set", "low_set")) / F.size(F.array_union("high_set", "low_set"))
     return compared.where(jaccard >= similarity).select("high", "low")
 
@@ -123,7 +119,7 @@ def _unsettled_members(members: DataFrame, stars: DataFrame) -> DataFrame:
 
     Each comes with its ``component``, and with its bucket's ``size`` and ``largest`` component.
     """
-    labelled = lookup_join(members, stars.withColumnRenamed("high", "digest"), "digest")
+    labelled = members.join(stars.withColumnRenamed("high", "digest"), "digest", "left")
     labelled = store(labelled.select("band", "digest", F.coalesce("low", "digest").alias("component")))
     buckets = (
         labelled.groupBy("band", "component")
@@ -132,7 +128,7 @@ def _unsettled_members(members: DataFrame, stars: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
         .where("size > 2 AND size > largest.count")
     )
-    return store(lookup_join(labelled, store(buckets), "band", "inner"))
+    return store(labelled.join(store(buckets), "band"))
 
 
 def _tile_seats(unsettled: DataFrame, tile_side: int) -> DataFrame:

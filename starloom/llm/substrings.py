@@ -10,7 +10,8 @@ Two kinds of paragraph are banded:
   under one key window by window.
 
 The first read of the corpus leaves only keys. The second fetches shingles and windows where different content collides,
-from the first document that holds it, and the third cuts. Words and passages are compared by 64-bit hashes.
+from the first document that holds it, and the third cuts. Words and passages are compared by 64-bit hashes. A passage
+that much of the corpus holds is reduced within each task before it is counted, and split where it is joined.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from starloom.llm.frames import ROW_KEY, keyed, store, text_function, with_facts
 from starloom.llm.minhash import TILE_SIDE, band_keys, cluster_sets, sliding_band_keys, tune_bands
 from starloom.llm.words import Words, list_array, offsets_of, ranges, rolling_hashes, scramble, struct_array
 from starloom.operators.conform import stack
-from starloom.operators.joins import lookup_join
 
 _SKETCH = """paragraphs array<struct<first_word: long, end_word: long, digest: long, bands: array<long>>>,
     runs array<struct<first_word: long, end_word: long, digest: long, band: long>>"""
@@ -69,13 +69,13 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile
     members = _colliding_paragraphs(paragraphs)
     runs = store(_in_several_documents(sketches.select(*ROW_KEY, F.inline("runs")), "band").drop("first_rank"))
 
-    suspects = lookup_join(texts, _wanted_keys(runs, paragraphs, members), ROW_KEY, "inner")
+    suspects = texts.join(_wanted_keys(runs, paragraphs, members), list(ROW_KEY))
     fetch = text_function(partial(_evidence, repeats), _EVIDENCE)
     evidence = store(with_fields(suspects, fetch("text", "wanted")).select(*ROW_KEY, "sets", "windows"))
 
     sets = store(evidence.select(F.inline("sets")).dropDuplicates(["digest"]))
     stars = cluster_sets(members, sets, repeats.similarity, tile_side).withColumnRenamed("high", "digest")
-    written = lookup_join(paragraphs.drop("bands"), stars, "digest").withColumn("digest", F.coalesce("low", "digest"))
+    written = paragraphs.drop("bands").join(stars, "digest", "left").withColumn("digest", F.coalesce("low", "digest"))
     sliding = evidence.select(*ROW_KEY, F.inline("windows"))
     sliding = sliding.withColumn("end_word", F.col("first_word") + repeats.min_words)
     return _cut_spans(docs, _later_occurrences(stack([store(written.drop("low")), runs.drop("band"), sliding])))
@@ -87,14 +87,14 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
     draw = F.expr("digest ^ band")
     buckets = entries.groupBy("band").agg(F.min(draw).alias("least"), F.max(draw).alias("most"))
     pivots = store(buckets.where("least < most").selectExpr("band", "least ^ band AS pivot"))
-    return store(lookup_join(entries, pivots, "band", "inner").distinct())
+    return store(entries.join(pivots, "band").distinct())
 
 
 def _wanted_keys(runs: DataFrame, paragraphs: DataFrame, members: DataFrame) -> DataFrame:
     """Per document, the run bands and paragraph digests that it is the first to hold and that meet other content."""
     originals = store(runs.groupBy("band", "digest").agg(F.min("rank").alias("rank")))
     contested = store(_in_several_documents(originals, "band").select("digest", "rank"))
-    bands = lookup_join(runs, contested, ["digest", "rank"], "inner").select(*ROW_KEY, F.col("band").alias("key"))
+    bands = runs.join(contested, ["digest", "rank"]).select(*ROW_KEY, F.col("band").alias("key"))
     holders = paragraphs.groupBy("digest").agg(F.min(F.struct(*ROW_KEY)).alias("holder"))
     digests = holders.join(members, "digest", "left_semi").select("holder.*", F.col("digest").alias("key"))
     return store(bands.unionByName(digests).groupBy(*ROW_KEY).agg(F.collect_set("key").alias("wanted")))
@@ -110,7 +110,7 @@ def _later_occurrences(passages: DataFrame) -> DataFrame:
 def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs under more than one id, with the ``first_rank`` that has it."""
     extents = rows.groupBy(key).agg(F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"))
-    return lookup_join(rows, store(extents.where("first_rank < last_rank").drop("last_rank")), key, "inner")
+    return rows.join(store(extents.where("first_rank < last_rank").drop("last_rank")), key)
 
 
 def _cut_spans(docs: DataFrame, removals: DataFrame) -> DataFrame:
