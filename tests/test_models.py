@@ -142,8 +142,9 @@ def checked_recommendations(spark, data_dir):
     return {customer: {track for _, track, _ in offers[customer]} for customer in owned}, owned, later
 
 
-def test_recommendations_beat_the_best_sellers(spark, small_dir):
-    offered, owned, later = checked_recommendations(spark, small_dir)
+@pytest.mark.parametrize("sample", ["small_dir", "medium_dir"])
+def test_recommendations_beat_the_best_sellers(spark, request, sample):
+    offered, owned, later = checked_recommendations(spark, request.getfixturevalue(sample))
     buyers = Counter(track for tracks in owned.values() for track in tracks)
     chart = sorted(buyers, key=lambda track: (-buyers[track], track))
     baseline = sum(not later[c].isdisjoint([track for track in chart if track not in owned[c]][:10]) for c in owned)
