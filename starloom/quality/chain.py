@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from starloom.functions.columns import column
-from starloom.quality.rules import FALLBACK, TRANSFORMER, ColumnRules, Rule, as_rule
+from starloom.quality.rules import FALLBACK, TRANSFORMER, ColumnRules, Rule, as_rule, offer
 
 # What the audit log says of one check.
 PASSED, FAILED, SKIPPED, SUCCESS, RECOVERED = "passed", "failed", "skipped", "success", "recovered"
@@ -111,25 +111,30 @@ def clean_with_status(df: DataFrame, rules: ColumnRules, rescue: bool = False) -
 def _build_chain(name: str, data_type: DataType, rules: Sequence[Rule], rescue: bool) -> Chain:
     # Cells that are still going have passed every earlier rule, so their value needs no CASE. Feeding that, and not
     # the value of all cells, to the next rule keeps the expressions from growing exponentially with the chain.
+    # For the same reason a selective rule takes the offer that the one before it hands onward, not a new one.
     value = going_value = column(name)
-    going, stranded = F.lit(True), F.lit(False)
+    going, stranded, onward = F.lit(True), F.lit(False), None
     checks = []
     for step, rule in enumerate(rules, start=1):
         rescuing = rescue and rule.role == FALLBACK
         reached = stranded if rescuing else going
-        verdict = rule.judge(value if rescuing else going_value, data_type)
+        cell = value if rescuing else going_value
+        if rule.selective:
+            cell = offer(cell, reached) if rescuing or onward is None else onward
+        verdict = rule.judge(cell, data_type)
         held, failed = reached & ~verdict.failed, reached & verdict.failed
         if verdict.value_type not in (None, data_type):
             data_type = verdict.value_type
-            value, going_value = value.try_cast(data_type), going_value.try_cast(data_type)
+            value, going_value, onward = value.try_cast(data_type), going_value.try_cast(data_type), None
         if verdict.value is not None:
             value = F.when(held, verdict.value).otherwise(value)
         if rescuing:
             stranded = failed
         else:
             stranded = stranded | failed
-            going = F.lit(False) if rule.role in _ENDS_THE_CHAIN_AS else held
-            going_value = going_value if verdict.value is None else verdict.value
+            if verdict.value is not None:
+                going_value, onward = verdict.value, verdict.onward
+            going, onward = (F.lit(False), None) if rule.role in _ENDS_THE_CHAIN_AS else (held, onward)
         checks.append(Check(name, step, rule, held, failed, verdict.message, value))
     return Chain(tuple(checks), value)
 

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
 from starloom.functions.missing import UNKNOWN, is_missing, is_missing_or_blank
 from starloom.functions.text import parse_number
@@ -32,26 +33,38 @@ NOTHING_TO_FILL_MESSAGE = "Valid value"
 
 
 class Verdict(NamedTuple):
-    """What a rule makes of a column: where it fails (never null), why, and the new value where it holds."""
+    """What a rule makes of a column: where it fails (never null), why, and the new value where it holds.
+
+    A selective rule also gives the ``offer`` that it hands ``onward``.
+    """
 
     failed: Column
     message: Column | str
     value: Column | None = None
     value_type: DataType | None = None
+    onward: Column | None = None
 
 
 @dataclass(frozen=True)
 class Rule:
+    """A named check. The ``judge`` of a ``selective`` rule gets an ``offer`` in place of the cell."""
+
     name: str
     role: str
     judge: Callable[[Column, DataType], Verdict]
     changes_values: bool = True
+    selective: bool = False
 
 
 # Column name to its rules, in order. A plain function of one value counts as an untagged rule.
 ColumnRules = Mapping[str, Sequence[Rule | Callable[[Any], Any]]]
 
 
+def offer(cell: Column, due: Column) -> Column:
+    """A cell's ``value`` together with whether it is ``due`` to be judged."""
+    return F.struct(cell.alias("value"), due.alias("due"))
+
+
 def _not_null(cell: Column, data_type: DataType) -> Verdict:
     return Verdict(is_missing_or_blank(cell, data_type), NULL_MESSAGE)
 
@@ -103,11 +116,11 @@ def python_rule(function: Callable[[Any], Any], role: str = UNTAGGED, returns: D
     """A rule from a Python function that returns the cell's next value or raises. It runs on Arrow batches.
 
     Whatever the function raises fails that cell with the error's message, never the job. So does a result that is not
-    of the type ``returns``, by default the column's own. The function is also called on cells that an earlier rule has
-    stopped, where its answer is ignored, so it should have no side effects.
+    of the type ``returns``, by default the column's own. The function is not called on cells that an earlier rule
+    has stopped, unless that is an expression rule between two Python rules; its answer is then ignored.
     """
 
-    def judge(cell: Column, data_type: DataType) -> Verdict:
+    def judge(offered: Column, data_type: DataType) -> Verdict:
         value_type = returns or data_type
         arrow_type = to_arrow_type(value_type)
 
@@ -117,16 +130,19 @@ def python_rule(function: Callable[[Any], Any], role: str = UNTAGGED, returns: D
             except Exception as error:
                 return None, str(error)
 
-        def run(cells: pa.Array) -> pa.Array:
-            attempts = [attempt(value) for value in cells.to_pylist()]
+        def run(offers: pa.Array) -> pa.Array:
+            cells = zip(offers.field("value").to_pylist(), offers.field("due").to_pylist())
+            attempts = [attempt(value) if due else (None, None) for value, due in cells]
             values = pa.array([value for value, _ in attempts], arrow_type)
             errors = pa.array([error for _, error in attempts], pa.string())
-            return pa.StructArray.from_arrays([values, errors], ["value", "error"])
+            held = pc.and_(offers.field("due"), errors.is_null())
+            return pa.StructArray.from_arrays([values, held, errors], ["value", "due", "error"])
 
-        result = F.arrow_udf(run, StructType().add("value", value_type).add("error", StringType()))(cell)
-        return Verdict(result["error"].isNotNull(), result["error"], result["value"], value_type)
+        layout = StructType().add("value", value_type).add("due", BooleanType()).add("error", StringType())
+        result = F.arrow_udf(run, layout)(offered)
+        return Verdict(result["error"].isNotNull(), result["error"], result["value"], value_type, result)
 
-    return Rule(getattr(function, "__name__", UNTAGGED), role, judge)
+    return Rule(getattr(function, "__name__", UNTAGGED), role, judge, selective=True)
 
 
 def validator(function: Callable[[Any], Any]) -> Rule:

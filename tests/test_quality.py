@@ -132,6 +132,22 @@ def test_python_rules_may_change_the_type_but_not_by_accident(frame):
     assert_rows(mistyped.select("x", "x_status"), [("12", "dirty"), ("junk", "dirty")])
 
 
+def test_python_rules_are_not_called_on_stopped_cells(frame, tmp_path):
+    def noting(step: str):
+        def short(value):
+            (tmp_path / f"{step} saw {value}").touch()
+            if len(value) > 2:
+                raise ValueError("Too long")
+            return value
+
+        return short
+
+    rules = {"x": [not_null, noting("first"), noting("second"), fill_unknown, noting("third")]}
+    result = clean_with_status(frame("x string", [(None,), ("long",), ("ok",)]), rules).select("x", "x_failed_rule")
+    assert_rows(result, [(None, "not_null"), ("long", "short"), ("ok", "fill_unknown")])
+    assert {path.name for path in tmp_path.iterdir()} == {"first saw long", "first saw ok", "second saw ok"}
+
+
 def test_long_chains_of_expression_rules_stay_small(spark):
     rules = [expression_rule(f"not_{n}", lambda x, n=n: x != n, f"Is {n}") for n in range(30)]
     rules.append(expression_rule("negate", lambda x: x.isNotNull(), "Missing", becomes=lambda x: -x))
