@@ -1,9 +1,10 @@
 """Reading tables out of landed SQLite database files, on the executors.
 
-Spark ships no SQLite connector. Files on a mount that all executors share are opened in place and split by rowid
-range, so one large file is read by many tasks. SQLite cannot open files on HDFS or an object store. A single such file
-is handed to the executors through Spark's file cache and then split likewise, whatever its size. Several are already
-split: they are read one per task into memory, and must each be below Spark's 2 GB limit for binary files.
+Spark ships no SQLite connector. Files on a mount that all executors share are opened in place and split by ranges of
+the rowid or else the primary key, so one large file is read by many tasks. SQLite cannot open files on HDFS or an
+object store. A single such file is handed to the executors through Spark's file cache and then split likewise, whatever
+its size. Several are already split, and are read one per task into memory; only those beyond
+``spark.sql.sources.binaryFile.maxLength`` go through the cache, since every executor fetches all that it holds.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +33,16 @@ ship_with_tasks(__name__)
 BYTES_PER_TASK = 64 * 1024 * 1024
 
 _ROWS_PER_BATCH = 20_000
+_MAX_KEY_SHARES = 16
+_WHOLE_FILE_LIMIT = "spark.sql.sources.binaryFile.maxLength"
+
+
+class _Files(NamedTuple):
+    """One row per file, whose bytes are read only if they are selected, and the files that tasks can open instead."""
+
+    rows: DataFrame
+    openable: list[str]
+    is_openable: Column
 
 
 class _Reading(NamedTuple):
@@ -67,8 +78,8 @@ def read_sqlite(
 
     The files are never changed. ``rowid_as`` adds each row's rowid within its file under that name.
     """
-    databases, openable = _open_files(spark, paths)
-    declared = _query_first_file(databases, openable, "SELECT name, type FROM pragma_table_xinfo(?)", table)
+    databases = _open_files(spark, paths)
+    declared = _query_first_file(databases, "SELECT name, type FROM pragma_table_xinfo(?)", table)
     if not declared:
         raise LookupError(f"There is no table {table!r} in {paths}")
     readings = {name: _reading(declared_type) for name, declared_type in declared}
@@ -82,11 +93,11 @@ def read_sqlite(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             with closing(_connect(split["path"], split["content"])) as connection:
-                cursor = connection.execute(statement + _rowid_filter(connection, table, split["part"], split["parts"]))
+                cursor = connection.execute(statement + _part_clause(connection, table, split["part"], split["parts"]))
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield pa.record_batch([pa.array(cells, f.type) for cells, f in zip(zip(*rows), schema)], schema)
 
-    scanned = _splits(databases, openable, bytes_per_task).mapInArrow(scan, from_arrow_schema(schema))
+    scanned = _splits(databases, bytes_per_task).mapInArrow(scan, from_arrow_schema(schema))
     typed = (column(name).try_cast(reading.spark_type).alias(name) for name, reading in readings.items())
     return scanned.select(*typed)
 
@@ -94,7 +105,7 @@ def read_sqlite(
 def read_sqlite_database(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, DataFrame]:
     """Every table of a database by name, leaving out SQLite's own."""
     listing = "SELECT name, type FROM sqlite_master WHERE type = ? AND substr(name, 1, 7) != 'sqlite_' ORDER BY name"
-    tables = _query_first_file(*_open_files(spark, paths), listing, "table")
+    tables = _query_first_file(_open_files(spark, paths), listing, "table")
     return {name: read_sqlite(spark, paths, name) for name, _ in tables}
 
 
@@ -136,16 +147,24 @@ class SqliteSources:
         return table
 
 
-def _open_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, bool]:
-    """One row per file, and whether tasks can open them all. A file's bytes are read only if they are selected."""
+def _open_files(spark: SparkSession, paths: str | Sequence[str]) -> _Files:
     try:
-        databases = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+        found = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     except AnalysisException as error:
         raise FileNotFoundError(f"No SQLite file at {paths}") from error
-    locations = databases.inputFiles()
+    locations = found.inputFiles()
     if not locations:
         raise FileNotFoundError(f"No SQLite file at {paths}")
-    return databases, all(map(_is_mounted, locations)) or (len(locations) == 1 and _distribute(spark, *locations))
+    # Unlike the plain path column, this one is percent-encoded, as SQLite needs a URI to be.
+    rows = found.select(F.col("_metadata.file_path").alias("path"), "length", "content")
+    if all(map(_is_mounted, locations)) or (len(locations) == 1 and _distribute(spark, *locations)):
+        return _Files(rows, locations, F.lit(True))
+    is_large = F.col("length") > int(spark.conf.get(_WHOLE_FILE_LIMIT))
+    large = [row.path for row in rows.where(is_large).select("path").collect()]
+    for location in large:
+        if not _distribute(spark, location):
+            raise ValueError(f"{location} is beyond {_WHOLE_FILE_LIMIT}, so it needs a file name of its own")
+    return _Files(rows, large, is_large)
 
 
 def _distribute(spark: SparkSession, location: str) -> bool:
@@ -164,30 +183,29 @@ def _is_mounted(location: str) -> bool:
     return location.startswith("file:")
 
 
-def _query_first_file(databases: DataFrame, openable: bool, statement: str, argument: str) -> list[tuple[str, str]]:
+def _query_first_file(databases: _Files, statement: str, argument: str) -> list[tuple[str, str]]:
     """Run a catalog query that returns names and types."""
 
     def query(path: str, content: bytes | None) -> list[tuple[str, str]]:
         with closing(_connect(path, content)) as connection:
             return connection.execute(statement, [argument]).fetchall()
 
-    first = min(databases.inputFiles())
-    if openable:
-        return query(first, None)
+    if databases.openable:
+        return query(min(databases.openable), None)
     in_task = F.udf(query, "array<struct<name: string, type: string>>", useArrow=True)
-    answer = databases.limit(1).select(in_task("path", "content")).first()[0]
+    answer = databases.rows.limit(1).select(in_task("path", "content")).first()[0]
     return [tuple(row) for row in answer]
 
 
-def _splits(databases: DataFrame, openable: bool, bytes_per_task: int) -> DataFrame:
-    if not openable:
-        return databases.select("path", "content", F.lit(0).alias("part"), F.lit(1).alias("parts"))
-    # Unlike the plain path column, this one is percent-encoded, as SQLite needs a URI to be.
-    uri = F.col("_metadata.file_path").alias("path")
-    sized = databases.select(uri, F.ceil(F.col("length") / bytes_per_task).alias("parts"))
+def _splits(databases: _Files, bytes_per_task: int) -> DataFrame:
+    whole = databases.rows.where(~databases.is_openable).selectExpr("path", "content", "0 AS part", "1 AS parts")
+    if not databases.openable:
+        return whole
+    parts = F.ceil(F.col("length") / bytes_per_task).alias("parts")
+    sized = databases.rows.where(databases.is_openable).select("path", parts)
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     splits = sized.select("*", part.alias("part"), F.lit(None).cast("binary").alias("content"))
-    return splits.repartition(splits.count())
+    return splits.repartition(splits.count()).unionByName(whole)
 
 
 def _connect(path: str, content: bytes | None) -> sqlite3.Connection:
@@ -202,8 +220,8 @@ def _connect(path: str, content: bytes | None) -> sqlite3.Connection:
     return sqlite3.connect(f"{path}?mode=ro&immutable={int(not has_log)}", uri=True)
 
 
-def _rowid_filter(connection: sqlite3.Connection, table: str, part: int, parts: int) -> str:
-    """The WHERE clause for one of ``parts`` equal rowid ranges. Without rowids, the first part reads everything."""
+def _part_clause(connection: sqlite3.Connection, table: str, part: int, parts: int) -> str:
+    """The clause that selects one of ``parts`` equal rowid ranges, or without rowids a share of the keys."""
     if parts == 1:
         return ""
     try:
@@ -212,11 +230,29 @@ def _rowid_filter(connection: sqlite3.Connection, table: str, part: int, parts:
     except sqlite3.OperationalError:
         first = last = None
     if first is None:
-        return " WHERE 0" if part else ""
+        return _key_share(connection, table, part, parts)
     start, stop = (first + (last - first + 1) * n // parts for n in (part, part + 1))
     return f" WHERE t._rowid_ BETWEEN {start} AND {stop - 1}"
 
 
+def _key_share(connection: sqlite3.Connection, table: str, part: int, parts: int) -> str:
+    """One of several equal runs of rows in the order of the primary key. A view is all in the first part.
+
+    Each run has SQLite step over the rows before it, so there are at most ``_MAX_KEY_SHARES``; later parts are empty.
+    """
+    keys = """SELECT k.name, k.coll, k.desc FROM pragma_index_list(?) AS i, pragma_index_xinfo(i.name) AS k
+        WHERE i.origin = 'pk' AND k.key ORDER BY k.seqno"""
+    order = [
+        f"t.{_identifier(name)} COLLATE {_identifier(collation)} {'DESC' if descends else 'ASC'}"
+        for name, collation, descends in connection.execute(keys, [table])
+    ]
+    if not order or part >= _MAX_KEY_SHARES:
+        return " WHERE 0" if part else ""
+    (count,) = connection.execute(f"SELECT count(*) FROM {_identifier(table)}").fetchone()
+    start, stop = (count * n // min(parts, _MAX_KEY_SHARES) for n in (part, part + 1))
+    return f" ORDER BY {', '.join(order)} LIMIT {stop - start} OFFSET {start}"
+
+
 def _reading(declared_type: str) -> _Reading:
     name = declared_type.upper()
     return next((reading for fragments, reading in _READINGS.items() if any(f in name for f in fragments)), _TEXT)

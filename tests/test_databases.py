@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sqlite3
+from collections import Counter
 from contextlib import closing
 from datetime import date, datetime
 
@@ -84,6 +85,27 @@ def test_a_remote_file_is_read_in_ranges_and_never_mistaken_for_its_namesake(spa
     assert_rows(read_sqlite(spark, f"{tmp_path}/*/remote.db", "t"), zip(range(200)))
 
 
+def test_a_table_without_rowids_is_shared_evenly_among_tasks(spark, tmp_path):
+    script = """
+        CREATE TABLE t (id INTEGER, kind TEXT, PRIMARY KEY (kind COLLATE NOCASE DESC, id)) WITHOUT ROWID;
+        WITH RECURSIVE n(i) AS (SELECT 0 UNION ALL SELECT i + 1 FROM n WHERE i < 159)
+        INSERT INTO t SELECT i, substr('aAb', i % 3 + 1, 1) FROM n;
+    """
+    rows = read_sqlite(spark, write_database(tmp_path / "keyed.db", script), "t", bytes_per_task=450)
+    read = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.id, row.kind) for row in read) == [(n, "aAb"[n % 3]) for n in range(160)]
+    assert max(Counter(row.task for row in read).values()) == 10
+
+
+def test_of_several_remote_files_those_too_large_to_hold_are_read_in_ranges(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(sqlite, "_is_mounted", lambda location: False)
+    configure("spark.sql.sources.binaryFile.maxLength", 10_000)
+    for name, ids in (("slim.db", range(10)), ("bulky one.db", range(10, 3000))):
+        values = ", ".join(f"({n})" for n in ids)
+        write_database(tmp_path / name, f"CREATE TABLE t (id INTEGER); INSERT INTO t VALUES {values};")
+    assert_rows(read_sqlite(spark, str(tmp_path), "t", bytes_per_task=12_000), zip(range(3000)))
+
+
 def test_rows_that_are_still_in_the_write_ahead_log_are_read(spark, tmp_path):
     with closing(sqlite3.connect(tmp_path / "open.db")) as writer:
         writer.executescript("PRAGMA journal_mode = WAL; CREATE TABLE t (id INTEGER); INSERT INTO t VALUES (1);")
