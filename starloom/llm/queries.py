@@ -6,9 +6,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,16 +95,10 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, then read each one's place, length and checksum back from those."""
-
-    @F.arrow_udf("long")
-    def crc32_of_ids(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
-
     folder = new_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, END_OF_DOCUMENT_ID)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32_of_ids("ids").alias("ids_crc32")
-    )
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.seekable import ShardReader, ShardWriter
 from starloom.llm.tokens import Encoder, share_tokenizer
-from starloom.llm.words import list_array, slices
+from starloom.llm.words import binary_array, list_array, offsets_of, slices
 from starloom.operators.ordering import sorted_slices
 from starloom.operators.sizing import shuffle_partitions
 from starloom.sources.files import list_names, qualified
@@ -31,7 +31,6 @@ from starloom.sources.files import list_names, qualified
 MANIFEST = "manifest"
 
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -53,11 +52,16 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
     ordered.mapInArrow(write, _SHARDS).write.parquet(f"{folder}/{MANIFEST}")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, as_bytes: bool = False
+) -> DataFrame:
     """Each stored document's ``doc_id``, ``ids``, and ``start``: the number of ids of all documents before it.
 
     With ``wanted``, a frame with a ``doc_id``, only the frames of those documents are read and decompressed. Ids that
     are null or not stored find nothing, and repeated ones count once. Every frame read is checked against its checksum.
+
+    ``ids`` is an array, or with ``as_bytes`` the bytes of little-endian unsigned 32-bit integers, which Spark moves in
+    one piece instead of id by id.
     """
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/{MANIFEST}")
@@ -65,7 +69,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     if wanted is not None:
         shards = shards.join(_requests(shards, wanted), "shard")
     spread = shards.repartition(shuffle_partitions(shards))
-    return spread.mapInArrow(partial(_read_shards, qualified(spark, folder)), _DOCUMENTS)
+    layout = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
+    return spread.mapInArrow(partial(_read_shards, qualified(spark, folder), as_bytes), layout)
 
 
 def _requests(shards: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def _write_shard(
     yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **columns})
 
 
-def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in (row for batch in batches for row in batch.to_pylist()):
         file_system, _, path = _locate(folder, shard["shard"])
         with file_system.open_input_file(path) as source:
@@ -124,7 +129,13 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 numbers = np.flatnonzero(pc.is_in(reader.doc_ids, pa.array(shard["wanted"], pa.int64())))
             firsts = np.unique(reader.starts[numbers] // _IDS_PER_BATCH, return_index=True)[1]
             for part in np.split(numbers, firsts)[1:]:
-                frames = [reader.read(number) for number in part]
-                ids = list_array(np.concatenate(frames).astype(np.int32), np.array([len(frame) for frame in frames]))
+                ids = _id_column([reader.read(number) for number in part], as_bytes)
                 starts = shard["start"] + reader.starts[part]
                 yield pa.record_batch({"doc_id": reader.doc_ids.take(part), "start": starts, "ids": ids})
+
+
+def _id_column(frames: list[np.ndarray], as_bytes: bool) -> pa.Array:
+    ids, lengths = np.concatenate(frames).astype("<i4"), np.array([len(frame) for frame in frames])
+    if as_bytes:
+        return binary_array(ids, offsets_of(lengths * ids.itemsize)).cast(pa.binary())
+    return list_array(ids, lengths)

@@ -95,6 +95,8 @@ def test_odd_rows_round_trip_and_single_documents_can_be_fetched(spark, frame, t
 
     wanted = frame("doc_id long", [(-7,), (-7,), (908,), (500,), (None,)])
     assert_rows(read_token_files(spark, folder, wanted), [row for row in stored if row.doc_id in (-7, 908)])
+    as_bytes = [(row.doc_id, row.start, np.array(row.ids, "<u4").tobytes()) for row in stored]
+    assert_rows(read_token_files(spark, folder, as_bytes=True), as_bytes)
     with pytest.raises(FileExistsError):
         write_token_files(frame(DOCS, []), folder, end_id=0)
 
