@@ -8,6 +8,7 @@ same bytes, and readers go by the manifest, which Spark commits last.
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -89,7 +90,8 @@ def _requests(shards: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _locate(folder: str, shard: int) -> tuple[FileSystem, str, str]:
-    file_system, path = FileSystem.from_uri(quote(folder, safe=":/@"))
+    # Hadoop has several schemes for S3, and PyArrow knows only the plain one.
+    file_system, path = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
     return file_system, path, f"{path}/tokens-{shard:07d}.zst"
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,10 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
+from starloom.llm import token_files
 from starloom.llm.queries import stored_token_digests
 from starloom.llm.seekable import ShardReader, ShardWriter
 from starloom.llm.token_files import read_token_files, write_token_files
@@ -101,6 +105,28 @@ def test_odd_rows_round_trip_and_single_documents_can_be_fetched(spark, frame, t
         write_token_files(frame(DOCS, []), folder, end_id=0)
 
 
+def test_a_task_that_dies_halfway_leaves_no_shard_and_can_run_again(tmp_path, monkeypatch, plain_ids):
+    # Made up for the test: a local folder stands in for a bucket, and plain objects for the task and its broadcast.
+    stores = {"s3://bucket/tokens": (LocalFileSystem(), str(tmp_path))}
+    monkeypatch.setattr(token_files, "FileSystem", SimpleNamespace(from_uri=stores.__getitem__))
+    monkeypatch.setattr(token_files.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    tokenizer = SimpleNamespace(value=(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text("utf-8"), {}))
+    write = partial(token_files._write_shard, "s3a://bucket/tokens", tokenizer, 0)
+    batches = [pa.record_batch({"doc_id": [n], "text": [prose(n, 9)]}) for n in range(2)]
+
+    def interrupted():
+        yield batches[0]
+        raise ConnectionResetError
+
+    with pytest.raises(ConnectionResetError):
+        list(write(interrupted()))
+    assert not list(tmp_path.glob("*.zst"))
+    assert list(write(iter(batches))) == list(write(iter(batches)))
+    (shard,) = tmp_path.glob("*.zst")
+    reader = ShardReader(pa.BufferReader(shard.read_bytes()))
+    assert [reader.read(n).tolist() for n in range(2)] == [[*plain_ids(prose(n, 9)), 0] for n in range(2)]
+
+
 def test_an_empty_table_has_no_shards(spark, frame, tmp_path):
     write_token_files(frame(DOCS, []), f"{tmp_path}/tokens", end_id=0)
     assert read_token_files(spark, f"{tmp_path}/tokens").isEmpty()
