@@ -7,6 +7,7 @@ evenly, and each group is packed in a task of its own. Only lengths and labels a
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 from collections import Counter
 
@@ -49,7 +50,8 @@ def pack_best_fit(
 
     A document of more than ``capacity`` is cut into full pieces and a rest; no other is cut. Pieces go, longest first,
     into the fullest pack that has room, holds nothing of their duplicate ``cluster`` and fewer than ``max_per_source``
-    pieces of their ``source``. Ties go to the smaller id and the older pack, so partitioning has no effect.
+    pieces of their ``source``. A source or cluster that must be spread over most packs is placed ahead of the others.
+    Ties go to the smaller id and the older pack, so partitioning has no effect.
 
     Returns one row per piece: ``doc_id``, ``source`` and ``cluster`` (as text), ``piece`` (from 0), ``token_start`` (in
     the document), ``n_tokens``, ``pack_id`` and ``pack_offset``. A null source or cluster conflicts with nothing. A
@@ -115,7 +117,8 @@ def _pack_group(group: pa.Table, capacity: int, max_per_source: int) -> pa.Table
 
     packs, places = Packs(capacity, max_per_source), np.zeros((len(sizes), 2), np.int64)
     source_bits, cluster_bits = _bits(pieces["source"]), _bits(pieces["cluster"])
-    for piece in np.argsort(-sizes, kind="stable").tolist():
+    urgent = _is_crowded(source_bits, sizes, capacity, max_per_source) | _is_crowded(cluster_bits, sizes, capacity, 1)
+    for piece in np.lexsort((-sizes, ~urgent)).tolist():
         places[piece] = packs.place(int(sizes[piece]), source_bits[piece], cluster_bits[piece])
     return pa.table(
         {
@@ -129,6 +132,17 @@ def _pack_group(group: pa.Table, capacity: int, max_per_source: int) -> pa.Table
     )
 
 
+def _is_crowded(labels: list[int], sizes: np.ndarray, capacity: int, per_pack: int) -> np.ndarray:
+    """Whether each piece's label needs several packs, and over half of those that the pieces with room to spare fill.
+
+    Left to the end, the short pieces of such a label would find the packs full and open a nearly empty one each.
+    """
+    can_share = sizes < capacity
+    counts = Counter(filter(None, itertools.compress(labels, can_share)))
+    limit = per_pack * max(sizes[can_share].sum() / capacity / 2, 1)
+    return np.array([counts[label] for label in labels]) > limit
+
+
 def _bits(labels: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct label of a group, and none for null."""
     codes = labels.combine_chunks().dictionary_encode().indices

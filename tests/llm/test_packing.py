@@ -28,8 +28,15 @@ def plain_placements(items: list[tuple], capacity: int, max_per_source: int) ->
         for doc_id, length, source, cluster in items
         for start in range(0, length, capacity)
     ]
+    rests = [piece for piece in pieces if piece[0] < capacity]
+    most_packs = max(sum(rest[0] for rest in rests) / capacity / 2, 1)
+
+    def turn(piece: tuple) -> tuple:
+        of_source, of_cluster = (sum(rest[n] == piece[n] for rest in rests if rest[n] is not None) for n in (3, 4))
+        return max(of_source / max_per_source, of_cluster) <= most_packs, -piece[0], *piece[1:3]
+
     used, sources, clusters, placements = [], defaultdict(list), defaultdict(list), []
-    for size, doc_id, start, source, cluster in sorted(pieces, key=lambda piece: (-piece[0], *piece[1:3])):
+    for size, doc_id, start, source, cluster in sorted(pieces, key=turn):
         fitting = [
             pack
             for pack in range(len(used))
@@ -74,6 +81,18 @@ def test_each_piece_goes_to_the_tightest_compatible_pack(frame, max_per_source):
     assert_rows(placements, plain_placements(items, 100, max_per_source))
 
 
+@pytest.mark.parametrize(("source", "cluster"), [("hot", None), (None, 0)], ids=["one source", "one cluster"])
+def test_no_pack_is_wasted_when_a_third_of_the_documents_conflict(frame, source, cluster):
+    draw = random.Random(7)
+    lengths = [min(int(draw.lognormvariate(6.4, 0.9)), CAPACITY - 1) for _ in range(1500)]
+    items = [(n, length, *((None, None) if n % 3 else (source, cluster))) for n, length in enumerate(lengths)]
+    pieces = pack_best_fit(frame(ITEMS, items), "length", "cluster").collect()
+    assert tokens_per_document(pieces) == dict(enumerate(lengths))
+    # Each conflicting document needs a pack, and so does each other one that fits beside none of them.
+    fewest = sum(n % 3 == 0 or length + min(lengths[::3]) > CAPACITY for n, length in enumerate(lengths))
+    assert len(checked_packs(pieces, CAPACITY)) == fewest
+
+
 def test_groups_stay_small_and_repeatable_when_a_third_of_the_rows_are_one(frame):
     items = random_items(600) + [(-1, 10, "hot", 0)] * 301
     first, second = (
