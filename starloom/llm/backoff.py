@@ -8,8 +8,8 @@ The model is never gathered in one place. For each n-gram length, the job is a p
 
 The n-grams that go from one chunk to one bucket travel as arrays in a single row, which costs a fraction of a row per
 n-gram. There are as many buckets as chunks, so a bucket holds about a chunk's worth of n-grams. However frequent one
-is, a chunk sends it once, so it adds to its bucket some forty bytes per chunk; beyond tens of terabytes, raise
-``chunk_bytes`` to keep that small. N-grams are identified by 64-bit hashes.
+is, a chunk sends it once, and buckets are salted so that a task hears from about ``fan_in`` chunks at most. N-grams are
+identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from starloom.llm.words import ALPHANUMERIC, Words, list_array, rolling_hashes,
 ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 4 << 20
+FAN_IN = 1 << 20
 
 _EXPLODED = "chunk long, bucket long, ngrams array<long>, counts array<int>"
+_SUMMED = "chunk long, bucket long, ngrams array<long>, counts array<long>"
 _JOINED = "chunk long, bucket long, counts array<long>"
 _SCORES = "doc_id long, n_words long, log_score double, perplexity double, matched array<long>"
 
@@ -43,6 +45,7 @@ def backoff_scores(
     order: int = ORDER,
     backoff: float = BACKOFF,
     chunk_bytes: int = CHUNK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score every row by the n-gram counts of all *other* rows, or of those among them where ``trains`` is true.
 
@@ -54,9 +57,10 @@ def backoff_scores(
     Returns ``doc_id``, ``n_words``, ``log_score`` (the sum of base-10 logarithms), ``perplexity`` and ``matched``: how
     many words were unknown, scored alone, scored as a pair and so on. A null or wordless text has a ``log_score`` of 0
     and no perplexity. Repeated rows count as other rows, null ids are carried along, and other columns are ignored.
+    ``chunk_bytes`` and ``fan_in`` change the plan but not the result.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be positive and backoff must lie in (0, 1]")
+    if order < 1 or fan_in < 2 or not 0 < backoff <= 1:
+        raise ValueError("order must be positive, fan_in at least 2, and backoff must lie in (0, 1]")
     is_counted = F.lit(True) if trains is None else F.coalesce(as_column(trains), F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), "text", is_counted.alias("trains"))
     chunks = rows.mapInArrow(partial(_make_chunks, chunk_bytes=chunk_bytes), "rows binary, words long")
@@ -65,8 +69,7 @@ def backoff_scores(
 
     def corpus_counts(length: int) -> DataFrame:
         exploded = chunks.mapInArrow(partial(_explode, length=length, buckets=buckets), _EXPLODED)
-        counted = exploded.groupBy("bucket").applyInArrow(_count_and_join, _JOINED)
-        return store(counted).withColumn("length", F.lit(length))
+        return _join_counts(exploded, buckets, fan_in).withColumn("length", F.lit(length))
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
         return _score(_open_chunk(chunk["rows"][0]), counts, order, backoff, corpus_words)
@@ -75,6 +78,20 @@ def backoff_scores(
     return chunks.groupBy("chunk").cogroup(joined.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
+def _join_counts(exploded: DataFrame, chunks: int, fan_in: int) -> DataFrame:
+    """For each row of n-grams, their counts over all ``chunks``.
+
+    The bucket of a frequent n-gram gets a row from every chunk. Where that is too many, each salted part of a bucket is
+    summed first and takes part in the join as one chunk; its totals are then handed on to its own rows.
+    """
+    salts = math.ceil(chunks / fan_in)
+    if salts <= 1:
+        return store(exploded.groupBy("bucket").applyInArrow(_count_and_join, _JOINED))
+    parts = exploded.withColumn("salt", F.pmod(F.xxhash64("chunk"), salts)).groupBy("bucket", "salt")
+    totals = _join_counts(parts.applyInArrow(_sum_part, _SUMMED), salts, fan_in)
+    return store(parts.cogroup(totals.groupBy("bucket", "chunk")).applyInArrow(_hand_on_totals, _JOINED))
+
+
 def _make_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Pack runs of rows into single, compressed ones. Once stored, they are the same in every later step."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -124,9 +141,28 @@ def _explode(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
 
 def _count_and_join(bucket: pa.Table) -> pa.Table:
     places = pc.list_flatten(bucket["ngrams"]).combine_chunks().dictionary_encode().indices.to_numpy()
-    count_table = np.bincount(places, pc.list_flatten(bucket["counts"]).to_numpy()).astype(np.int64)
-    joined = list_array(count_table[places], pc.list_value_length(bucket["ngrams"]).to_numpy())
-    return bucket.select(["chunk", "bucket"]).append_column("counts", joined)
+    return _with_counts(bucket, _count_table(bucket, places)[places])
+
+
+def _sum_part(part: pa.Table) -> pa.Table:
+    distinct, places = np.unique(pc.list_flatten(part["ngrams"]).to_numpy(), return_inverse=True)
+    sums = {"ngrams": [distinct], "counts": [_count_table(part, places)]}
+    return pa.table({"chunk": part["salt"][:1], "bucket": part["bucket"][:1], **sums})
+
+
+def _hand_on_totals(part: pa.Table, totals: pa.Table) -> pa.Table:
+    _, places = np.unique(pc.list_flatten(part["ngrams"]).to_numpy(), return_inverse=True)
+    return _with_counts(part, pc.list_flatten(totals["counts"]).to_numpy()[places])
+
+
+def _count_table(rows: pa.Table, places: np.ndarray) -> np.ndarray:
+    """The summed count of each distinct n-gram, given the ``places`` of the rows' n-grams among those."""
+    return np.bincount(places, pc.list_flatten(rows["counts"]).to_numpy()).astype(np.int64)
+
+
+def _with_counts(rows: pa.Table, counts: np.ndarray) -> pa.Table:
+    per_row = list_array(counts, pc.list_value_length(rows["ngrams"]).to_numpy())
+    return rows.select(["chunk", "bucket"]).append_column("counts", per_row)
 
 
 def _score(rows: pa.RecordBatch, joined: pa.Table, order: int, backoff: float, corpus_words: int) -> pa.Table:

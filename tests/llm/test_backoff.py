@@ -46,6 +46,12 @@ def test_scores_do_not_depend_on_chunks_and_only_marked_rows_train(frame, as_if_
     assert_rows(backoff_scores(docs, "curated", order, chunk_bytes=500), plain_scores(rows, order))
 
 
+def test_a_phrase_of_every_chunk_is_counted_exactly_through_salted_buckets(frame, as_if_large):
+    rows = [(n, f"{prose('everywhere', 8)} {prose(n % 5, 12)}", n % 4 > 0) for n in range(14)] + [(14, None, True)]
+    docs = frame(f"{DOCS}, curated boolean", rows).repartition(3)
+    assert_rows(backoff_scores(docs, "curated", order=2, chunk_bytes=50, fan_in=3), plain_scores(rows, 2))
+
+
 def test_odd_rows_are_scored_like_any_others(frame):
     docs = frame(DOCS, odd_rows()).selectExpr("*", "false AS trains", "1 AS chunk")
     assert_rows(backoff_scores(docs), plain_scores([(*row, True) for row in odd_rows()]))
