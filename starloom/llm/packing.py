@@ -32,9 +32,13 @@ def pack_texts(
     docs: DataFrame, capacity: int = CAPACITY, max_per_source: int = 1, tokenizer_path: str | None = None
 ) -> DataFrame:
     """``pack_best_fit`` by each text's tokens and one end token. Equal texts are a cluster; null counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    length = token_count(text, share_tokenizer(docs.sparkSession, tokenizer_path)) + 1
-    return pack_best_fit(docs, length, F.hex(F.xxhash64(text)), capacity=capacity, max_per_source=max_per_source)
+    length = token_count(F.coalesce("text", F.lit("")), share_tokenizer(docs.sparkSession, tokenizer_path)) + 1
+    return pack_best_fit(docs, length, text_cluster(), capacity=capacity, max_per_source=max_per_source)
+
+
+def text_cluster() -> Column:
+    """A label that the rows with one ``text`` share. Null counts as empty."""
+    return F.hex(F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def pack_best_fit(
