@@ -1,10 +1,17 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
+As a job, which takes up a stopped run after its last finished stage::
+
+    spark-submit corpus_pipeline.py /data/corpus /data/out --end-id 50256
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +19,11 @@ from starloom.llm.decontamination import flag_contamination
 from starloom.llm.divergence import fit_references, judge_quality
 from starloom.llm.packing import pack_texts
 from starloom.llm.queries import read_table
+from starloom.llm.sequences import fill_packs
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substrings import remove_repeated_passages
+from starloom.session import build_session
+from starloom.sources import files
 from starloom.workspace import discarding_steps, new_folder
 
 
@@ -57,16 +67,54 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the documents in ``sf_dir``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    return run_stages(spark, sf_dir, new_folder(spark, "corpus"))[-1]
+
+
+def run_stages(spark: SparkSession, sf_dir: str, out_dir: str) -> list[DataFrame]:
+    """The result of each stage, stored under its name in ``out_dir``.
+
+    A stage that is there already is not run again, so other documents need another ``out_dir``.
+    """
+    results = [read_table(spark, sf_dir, "documents")]
     for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with discarding_steps():
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+        results.append(_stored_once(spark, out_dir, name, partial(stage, spark, results[-1], sf_dir)))
+    return results[1:]
+
+
+def write_training_sequences(spark: SparkSession, sf_dir: str, out_dir: str, end_id: int) -> DataFrame:
+    """``run_stages``, and then fill the packs with the remaining texts' token ids, as ``sequences`` in ``out_dir``."""
+    *_, docs, placements = run_stages(spark, sf_dir, out_dir)
+    return _stored_once(spark, out_dir, "sequences", partial(fill_packs, docs, placements, end_id))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="the folder for each stage's result and the sequences")
+    parser.add_argument("--end-id", type=int, required=True, help="the token id that closes each document")
+    args = parser.parse_args(arguments)
+    write_training_sequences(build_session(), args.data_dir, args.out_dir, args.end_id)
+
+
+def _stored_once(spark: SparkSession, out_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name``, which is built unless it exists. It is written as a draft, so it exists only when whole."""
+    folder = f"{out_dir}/{name}"
+    if not files.exists(spark, folder):
+        draft = files.DraftFolder(spark, out_dir)
+        try:
+            with discarding_steps():
+                build().write.parquet(draft.path)
+            files.move(spark, draft.path, folder)
+        finally:
+            draft.discard()
+    return spark.read.parquet(folder)
 
 
 def _wrapped(docs: DataFrame, without: str | None = None) -> DataFrame:
     """The id and text beside the whole ``document``, whose own columns no operator's column can then replace."""
     document = F.struct("*").dropFields(without) if without else F.struct("*")
     return docs.select("doc_id", "text", document.alias("document"))
+
+
+if __name__ == "__main__":
+    main()
