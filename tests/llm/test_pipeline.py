@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from starloom.llm.frames import store
+from tests.faults import FAULT, failing
 from tests.llm.texts import odd_rows, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,3 +49,24 @@ def test_an_empty_corpus_gives_no_packs(spark, frame, tmp_path):
     frame(DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_job_resumes_after_its_finished_stages_and_writes_sequences(spark, frame, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 200 if n else 3), "en", f"site{n % 3}", None) for n in range(8)]
+    frame(DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    (first, keep_good), (last, pack) = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+    arguments = [str(tmp_path), f"{tmp_path}/out", "--end-id", "50256"]
+
+    def broken(spark, docs, sf_dir):
+        return failing(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, keep_good), (last, broken)])
+    with pytest.raises(Exception, match=FAULT):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "out" / last).exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, broken), (last, pack)])
+    corpus_pipeline.main(arguments)
+    packs = spark.read.parquet(f"{tmp_path}/out/sequences").collect()
+    assert sorted(segment.doc_id for row in packs for segment in row.segments) == list(range(1, 8))
+    assert sum(row.ids.count(50256) for row in packs) == 7
