@@ -24,7 +24,7 @@ from starloom.quality.rules import expression_rule, fill_unknown
 from starloom.sources.lake import Lake
 from starloom.sources.mart import BatchRejected, Mart
 from starloom.sources.raw import RawZone
-from starloom.steps import run_each
+from starloom.steps import Retry, run_each
 from tests.comparing import assert_rows, assert_same_rows, local_files, plan_of, tuples
 from tests.faults import FAULT, failing
 
@@ -104,6 +104,14 @@ def test_a_refresh_stores_no_table_after_the_one_that_fails(spark, tiny_dir, lak
     assert all(stored.table in path.parts for path in Path(lake.root).rglob("*.parquet"))
 
 
+def test_a_written_fact_stays_hidden_when_a_dimension_fails(spark, tiny_dir, mart):
+    sources = cleaned(RawZone(spark, tiny_dir).current)
+    star = Star(spark, lambda name: failing(sources(name)) if name == "food_employees" else sources(name))
+    with pytest.raises(Exception, match=FAULT):
+        upsert_star(star, mart, Retry(times=0))
+    assert any(Path(mart.root, FACT_ORDERS.name).rglob("*.parquet")) and mart.tables() == []
+
+
 def test_audited_ingest_skips_missing_and_unreadable_tables(lake, frame):
     rows = frame("x string", [(None,)])
     outcomes = ingest_with_audit({"second": failing(rows), "third": rows}.__getitem__, THREE_TABLES, lake, DECEMBER)
