@@ -44,8 +44,13 @@ def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return sliced.sortWithinPartitions(*order_by).drop("_origin")
 
 
-def with_sequence(df: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
-    """Number all rows from ``start`` without gaps. Rows that tie take consecutive numbers."""
+def with_sequence(
+    df: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1, *, in_order: bool = False
+) -> DataFrame:
+    """Number all rows from ``start`` without gaps. Rows that tie take consecutive numbers.
+
+    ``in_order`` also sorts the result across and within partitions. The ranges are known by then and are not sampled.
+    """
     # Storing the slices pins their boundaries and positions, which a recomputation would sample afresh.
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     slices = materialize(sorted_slices(df, order_by).withColumns({"_slice": F.spark_partition_id(), name: position}))
@@ -53,6 +58,8 @@ def with_sequence(df: DataFrame, name: str, order_by: Sequence[Column | str], st
     firsts = zip(sizes, itertools.accumulate(sizes.values(), initial=start))
     offsets = literal_frame(df.sparkSession, firsts, "_slice int, _first bigint")
     numbered = slices.join(F.broadcast(offsets), "_slice").withColumn(name, F.col(name) + F.col("_first"))
+    if in_order:
+        numbered = numbered.repartitionById(max(sizes, default=0) + 1, "_slice").sortWithinPartitions(name)
     return numbered.drop("_slice", "_first")
 
 

@@ -96,11 +96,12 @@ class Star:
 
     def order_lines(self) -> DataFrame:
         """A fact row, with its ``line_id``, for every delivered line whose order exists."""
-        return stack(run_each(self.spark, self.order_lines_of, SYSTEMS))
 
-    def order_lines_of(self, system: SourceSystem) -> DataFrame:
-        joined = orders.with_header(orders.lines(self.tables, system), orders.headers_with_seller(self.tables, system))
-        return orders.fact_rows(joined, system)
+        def of_system(system: SourceSystem) -> DataFrame:
+            delivered, headers = orders.lines(self.tables, system), orders.headers_with_seller(self.tables, system)
+            return orders.fact_rows(orders.with_header(delivered, headers), system)
+
+        return stack(run_each(self.spark, of_system, SYSTEMS))
 
     def standing_lines(self) -> DataFrame:
         """The fact with one row per key, from the last line entered for it."""
@@ -166,16 +167,26 @@ class NumberedStar(Star):
     FOOD_DESCRIPTION = "Food and Beverage Distributor"
 
     def order_lines(self) -> DataFrame:
-        """Numbered music first, and each source in its order of entry."""
-        return with_sequence(super().order_lines(), "sales_key", ["source_system_id", "line_id"], self.FIRST_SALES_KEY)
-
-    def order_lines_of(self, system: SourceSystem) -> DataFrame:
-        joined = orders.with_header(orders.lines(self.tables, system), orders.headers(self.tables, system))
-        own_keys = {
+        """Numbered and sorted: music first, and each source in its order of entry.
+
+        The lines are sorted under their numeric ids, and their text keys are built only afterwards.
+        """
+        joined, entry_order = stack(run_each(self.spark, self._joined_lines, SYSTEMS)), ["source_system_id", "line_id"]
+        numbered = with_sequence(joined, "sales_key", entry_order, self.FIRST_SALES_KEY, in_order=True)
+        is_music = F.col("source_system_id") == MUSIC.id
+        music, food = self._fact_columns(MUSIC), self._fact_columns(FOOD)
+        mapping = {name: F.when(is_music, music[name]).otherwise(food[name]) for name in music if name != "sales_key"}
+        return conform(numbered, schema.LIVE_FACT_ORDERS.columns, mapping)
+
+    def _joined_lines(self, system: SourceSystem) -> DataFrame:
+        delivered = orders.lines(self.tables, system).select(*orders.LINE_KEY, "line_id", *orders.LINE_MEASURES)
+        return orders.with_header(delivered, orders.headers(self.tables, system)).drop("has_header")
+
+    def _fact_columns(self, system: SourceSystem) -> dict[str, Column]:
+        return orders.fact_columns(system) | {
             "source_order_id": F.col("order_id"),
             "employee_id": self._employee_key(system, F.col("employee_id")),
         }
-        return conform(joined, schema.LIVE_FACT_ORDERS.columns, orders.fact_columns(system) | own_keys)
 
     def _description(self, system: SourceSystem) -> str:
         return self.FOOD_DESCRIPTION if system == FOOD else system.description
