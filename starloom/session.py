@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default of 100, so the next would compile and warm them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session. With a class loader of its own, compiling a plan asks over the network for class names.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
