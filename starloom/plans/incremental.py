@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
 from starloom.operators.conform import conform, literal_frame
+from starloom.operators.dedupe import keep_last
+from starloom.operators.ranges import Reduction
 from starloom.plans import orders
 from starloom.plans.schema import LIVE_FACT_ORDERS, ORDER_HEADERS, ORDER_RANGE
 from starloom.sources.catalog import FOOD, Tables
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
-from starloom.workspace import discarding_steps, materialize
+from starloom.workspace import discarding_steps
 
 LOAD_LOG = MartTable("load_log", {"load_no": "int", "load_name": "string", "landed_before": "date"}, key=("load_no",))
 
@@ -46,9 +48,15 @@ def store_headers(mart: Mart, food_orders: DataFrame) -> None:
     mart.upsert(ORDER_HEADERS, conform(food_orders, ORDER_HEADERS.columns).dropna(subset="order_id"))
 
 
-def with_stored_header(mart: Mart, lines: DataFrame, how: str = "inner") -> DataFrame:
+def with_stored_header(mart: Mart, lines: DataFrame, how: str = "inner", **reduce: Reduction) -> DataFrame:
     """Each line beside its order from ``store_headers``, reading only the partitions that hold those orders."""
-    return orders.with_header(lines, mart.read(ORDER_HEADERS, near=lines), how)
+    return orders.with_header_by_range(lines, mart.read(ORDER_HEADERS, near=lines), how, **reduce)
+
+
+def upsert_live_fact(mart: Mart, lines: DataFrame) -> None:
+    """Upsert the lines whose order is stored. Each key's last line is picked before any text key is built."""
+    winners = with_stored_header(mart, lines.select(*_LINE_LAYOUT), reduce_rows=_last_line_per_product)
+    mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(winners, FOOD), unique=True, clustered=True)
 
 
 class IncrementalFact:
@@ -95,13 +103,22 @@ class IncrementalFact:
         # A line without an order id can never be matched, so it does not wait either.
         new_lines = conform(orders.lines(sources, FOOD).where(is_new & F.isnotnull("order_id")), _LINE_LAYOUT)
         candidates = new_lines.unionByName(self.waiting_lines(near=new_headers).select(*_LINE_LAYOUT))
-        lines = materialize(with_stored_header(self.mart, candidates, "left"))
-        self.mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(lines.where("has_header"), FOOD))
+        upsert_live_fact(self.mart, candidates)
+        lines = with_stored_header(self.mart, candidates, "left", reduce_rows=_one_copy_per_line)
         entered = {"load_no": F.when(F.col("has_header"), number)}
-        self.mart.upsert(LANDED_LINES, conform(lines, LANDED_LINES.columns, entered))
+        self.mart.upsert(LANDED_LINES, conform(lines, LANDED_LINES.columns, entered), unique=True, clustered=True)
         self.mart.insert(LOAD_LOG, literal_frame(self.spark, [(number, *load)], LOAD_LOG.ddl))
 
 
+def _last_line_per_product(lines: DataFrame, order: list[str]) -> DataFrame:
+    return keep_last(lines, [*order, "product_id"], ["line_id"])
+
+
+def _one_copy_per_line(lines: DataFrame, order: list[str]) -> DataFrame:
+    """Rows with one line id are copies, so they all lie with the same order."""
+    return keep_last(lines, [*order, "line_id"])
+
+
 def _landed_by(load: Load) -> Column:
     return F.lit(True) if load.landed_before is None else F.col(LANDED_AT) < midnight(load.landed_before)
 
