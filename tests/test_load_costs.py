@@ -8,11 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import keep_last
+from starloom.operators.joins import lookup_join
 from starloom.operators.ranges import ranged_join
 from starloom.plans.incremental import IncrementalFact, Load
+from starloom.plans.refresh import upsert_star
+from starloom.plans.schema import FACT_ORDERS
+from starloom.plans.star import Star
 from starloom.sources.mart import MartTable
 from starloom.sources.raw import RawZone
-from tests.comparing import assert_rows, local_files, tuples
+from tests.comparing import assert_rows, local_files, plan_of, tuples
 from tests.costs import rows_moved
 
 ORDERS, LINES = 1_000, 60_000
@@ -33,6 +37,13 @@ def sales_dir(raw_zone):
     return raw_zone(food_orders=orders, food_order_details=lines)
 
 
+def amended(tables):
+    """The same sources, but line 0 is gone, line 1 has another quantity and line 2 another product."""
+    changes = {"quantity": F.expr("if(line_id = 1, 9, 1)"), "product_id": F.expr("if(line_id = 2, 99, product_id)")}
+    lines = tables("food_order_details").where("line_id > 0").withColumns(changes)
+    return lambda name: lines if name == "food_order_details" else tables(name)
+
+
 def items(spark, count):
     return spark.range(count, numPartitions=1).selectExpr("id", "md5(string(id)) AS label")
 
@@ -68,3 +79,19 @@ def test_new_keys_are_put_beside_a_large_partition_and_changed_ones_do_not_shuff
     assert 0 < moved["shuffled"] < 20_000 and mart.read(ITEMS).count() == 60_002
     assert_rows(mart.read(ITEMS).where("length(label) < 32"), [(5, "changed"), (70_000, "changed"), (100_000, "new")])
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_second_refresh_shuffles_the_lines_once_and_the_stored_fact_not_at_all(spark, sales_dir, mart):
+    sources = RawZone(spark, sales_dir).current
+    mart.upsert(FACT_ORDERS, Star(spark, sources).standing_lines(), unique=True)
+    with rows_moved(spark) as moved:
+        upsert_star(Star(spark, amended(sources)), mart)
+    assert LINES < moved["shuffled"] < 2 * LINES
+    assert_rows(mart.read(FACT_ORDERS).groupBy("quantity").count(), [(1, LINES), (9, 1)])
+
+
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 2 = 0, 7, id % 1000)"])
+def test_a_hashed_lookup_does_not_sort_the_rows(spark, key):
+    rows, lookup = spark.range(LINES).selectExpr(f"{key} AS k"), spark.range(1000).selectExpr("id AS k", "-id AS v")
+    joined = lookup_join(rows, lookup, "k", hashed=True)
+    assert "Sort" not in plan_of(joined) and joined.where("v = -k").count() == LINES
