@@ -193,7 +193,7 @@ def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     years = sorted(row[0] for row in lines.select(F.year(LANDED_AT)).distinct().collect())
     for year in years + years[-1:]:
         landed = lines.where(on_days(LANDED_AT, date(year, 1, 1), date(year, 12, 31)))
-        mart.upsert(FACT_ORDERS, orders.standing_fact_rows(landed, headers, FOOD), unique=True)
+        mart.upsert(FACT_ORDERS, orders.standing_fact_rows(landed, headers, FOOD), unique=True, clustered=True)
     fact = mart.read(FACT_ORDERS)
     return fact.select("source_order_id", "product_id", "date_key", *orders.LINE_MEASURES, "sales_amount")
 

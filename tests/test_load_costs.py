@@ -11,6 +11,7 @@ from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranges import ranged_join
 from starloom.plans.incremental import IncrementalFact, Load
+from starloom.plans.queries import mart_upsert
 from starloom.plans.refresh import upsert_star
 from starloom.plans.schema import FACT_ORDERS
 from starloom.plans.star import Star
@@ -95,3 +96,10 @@ def test_a_hashed_lookup_does_not_sort_the_rows(spark, key):
     rows, lookup = spark.range(LINES).selectExpr(f"{key} AS k"), spark.range(1000).selectExpr("id AS k", "-id AS v")
     joined = lookup_join(rows, lookup, "k", hashed=True)
     assert "Sort" not in plan_of(joined) and joined.where("v = -k").count() == LINES
+
+
+def test_a_repeated_batch_is_shuffled_once_each_time(spark, sales_dir, configure):
+    configure("spark.sql.shuffle.partitions", 20)
+    with rows_moved(spark) as moved:
+        fact = mart_upsert(spark, sales_dir)
+    assert fact.count() == LINES and 2 * LINES < moved["shuffled"] < 3 * LINES
