@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.plans import orders
-from starloom.plans.incremental import with_stored_header
-from starloom.plans.schema import LIVE_FACT_ORDERS
+from starloom.plans.incremental import upsert_live_fact
 from starloom.quality.chain import build_checks, clean
 from starloom.quality.rule_sets import TableRules
-from starloom.sources.catalog import FOOD
 from starloom.sources.lake import RUN_DATE, Lake
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import EXTRACT_DATE, LANDED_AT
@@ -61,6 +58,6 @@ def upsert_food_fact(lines: DataFrame, mart: Mart) -> DataStreamWriter:
 
     @discarding_steps()
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        mart.upsert(LIVE_FACT_ORDERS, orders.fact_rows(with_stored_header(mart, batch), FOOD))
+        upsert_live_fact(mart, batch)
 
     return lines.writeStream.foreachBatch(upsert)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranges import ranged_join
-from starloom.plans.incremental import IncrementalFact, Load
+from starloom.plans.incremental import IncrementalFact, Load, store_headers
 from starloom.plans.queries import mart_upsert
 from starloom.plans.refresh import upsert_star
-from starloom.plans.schema import FACT_ORDERS
+from starloom.plans.schema import FACT_ORDERS, LIVE_FACT_ORDERS
 from starloom.plans.star import Star
 from starloom.sources.mart import MartTable
 from starloom.sources.raw import RawZone
+from starloom.streaming.deliveries import catch_up, read_deliveries
+from starloom.streaming.ingest import upsert_food_fact
 from tests.comparing import assert_rows, local_files, plan_of, tuples
 from tests.costs import rows_moved
 
@@ -103,3 +105,13 @@ def test_a_repeated_batch_is_shuffled_once_each_time(spark, sales_dir, configure
     with rows_moved(spark) as moved:
         fact = mart_upsert(spark, sales_dir)
     assert fact.count() == LINES and 2 * LINES < moved["shuffled"] < 3 * LINES
+
+
+def test_a_streamed_delivery_is_shuffled_once(spark, sales_dir, mart, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 20)
+    raw, table = RawZone(spark, sales_dir), "food_order_details"
+    store_headers(mart, raw.table("food_orders"))
+    raw.table(table).write.parquet(f"{tmp_path}/inbox/{table}")
+    with rows_moved(spark) as moved:
+        catch_up(upsert_food_fact(read_deliveries(spark, f"{tmp_path}/inbox", table), mart), f"{tmp_path}/checkpoint")
+    assert mart.read(LIVE_FACT_ORDERS).count() == LINES and LINES < moved["shuffled"] < 1.2 * LINES
