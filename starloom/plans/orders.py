@@ -15,6 +15,7 @@ from starloom.operators.conform import conform, labelled, optional, stack
 from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranges import Reduction, ranged_join
+from starloom.operators.sizing import fits_broadcast
 from starloom.plans.schema import CALENDAR_END, CALENDAR_START, FACT_ORDERS, LIVE_FACT_ORDERS
 from starloom.sources.catalog import MUSIC, SYSTEMS, SourceSystem, Tables
 
@@ -104,6 +105,8 @@ def warehouse_key(natural_key: str) -> Column:
 
 def with_header(delivered: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Each line beside its order's customer, date and seller. In a left join, orphans have a null ``has_header``."""
+    if not fits_broadcast(_header_facts(orders)) and not fits_broadcast(delivered):
+        return with_header_by_range(delivered, orders, how)
     return lookup_join(delivered, _header_facts(orders).withColumn("has_header", F.lit(True)), "order_id", how)
 
 

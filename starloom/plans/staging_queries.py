@@ -11,10 +11,11 @@ from pyspark.sql.types import NumericType
 
 from starloom.functions.dates import calendar_parts, date_key, day_of, parse_date
 from starloom.functions.keys import numeric_foreign_key, padded_key, prefixed_key
-from starloom.functions.measures import gross_amount, sales_amount
+from starloom.functions.measures import gross_amount, sales_amount, total
 from starloom.functions.missing import NOT_APPLICABLE, UNKNOWN
 from starloom.functions.text import full_name, split_name
 from starloom.operators.conform import columns_of_type, conform, fill_missing_text, labelled, stack
+from starloom.operators.sizing import task_count
 from starloom.plans import orders
 from starloom.plans.schema import FACT_ORDERS
 from starloom.plans.star import Star, with_list_name
@@ -50,8 +51,12 @@ def padded_seller_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's distinct keys and distinct hashes. While they agree, readers can use ``sales_key`` as a row id."""
-    keys = Star(spark, RawZone(spark, data_dir).current).order_lines().select("sales_key", *FACT_ORDERS.key).distinct()
-    counts = keys.agg(F.count("*").alias("key_count"), F.count_distinct("sales_key").alias("hash_count"))
+    tables = RawZone(spark, data_dir).current
+    keys = Star(spark, tables).order_lines().select("sales_key", *FACT_ORDERS.key)
+    # One shuffle by hash serves both counts, and its tasks grow in number with the lines, not in size.
+    keys = keys.repartition(task_count(keys, orders.all_lines(tables).count()), "sales_key").distinct()
+    per_hash = keys.groupBy("sales_key").agg(F.count("*").alias("keys"))
+    counts = per_hash.agg(total("keys").alias("key_count"), F.count("*").alias("hash_count"))
     return counts.withColumn("collisions", F.col("key_count") - F.col("hash_count"))
 
 

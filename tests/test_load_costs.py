@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -14,6 +15,7 @@ from starloom.plans.incremental import IncrementalFact, Load, store_headers
 from starloom.plans.queries import mart_upsert
 from starloom.plans.refresh import upsert_star
 from starloom.plans.schema import FACT_ORDERS, LIVE_FACT_ORDERS
+from starloom.plans.staging_queries import sales_key_collisions
 from starloom.plans.star import Star
 from starloom.sources.mart import MartTable
 from starloom.sources.raw import RawZone
@@ -115,3 +117,11 @@ def test_a_streamed_delivery_is_shuffled_once(spark, sales_dir, mart, tmp_path,
     with rows_moved(spark) as moved:
         catch_up(upsert_food_fact(read_deliveries(spark, f"{tmp_path}/inbox", table), mart), f"{tmp_path}/checkpoint")
     assert mart.read(LIVE_FACT_ORDERS).count() == LINES and LINES < moved["shuffled"] < 1.2 * LINES
+
+
+def test_keys_are_counted_in_as_many_tasks_as_the_lines_need(spark, sales_dir, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.sql.files.maxPartitionBytes", "1mb")
+    counts = sales_key_collisions(spark, sales_dir)
+    assert re.findall(r"Exchange hashpartitioning\(sales_key.*?(\d+)\)", plan_of(counts)) == ["3"]
+    assert_rows(counts, [(LINES, LINES, 0)])
