@@ -25,6 +25,14 @@ RUN_LOG_TABLE = ("quality", "run_log")
 LOADED, SKIPPED = "loaded", "skipped"
 OUTCOME_LAYOUT = "db_name string, table_name string, extract_attempts int, outcome string, error string"
 
+# The log has several records per source row, mostly of a few labels. Their dictionaries already let readers skip row
+# groups, so statistics would only cost two comparisons per cell. Row keys are too many for a dictionary.
+_AUDIT_LOG_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.enable.dictionary#row_key": "false",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -109,7 +117,7 @@ def _prepare(sources: Tables, entry: TableRules, lake: Lake, run_date: date, ret
             rows = lake.stage(clean(table, entry.columns), entry.database, entry.table, run_date)
             on_failure.callback(rows.discard)
             log = labelled(audit_log(table, entry.columns), db_name=entry.database, table_name=entry.table)
-            records = lake.stage(log, *AUDIT_LOG_TABLE, run_date)
+            records = lake.stage(log, *AUDIT_LOG_TABLE, run_date, **_AUDIT_LOG_OPTIONS)
             on_failure.pop_all()
     except Exception as error:
         logger.warning("Skipped %s.%s: %s", entry.database, entry.table, summary(error))

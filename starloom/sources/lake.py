@@ -71,8 +71,11 @@ class Lake:
         """Add ``df`` to whatever that date already holds."""
         self.stage(df, database, table, run_date).append()
 
-    def stage(self, df: DataFrame, database: str, table: str, run_date: date | str) -> StagedSnapshot:
-        """Write ``df`` where no reader looks, and leave it to the caller to show it. A failed write leaves nothing."""
+    def stage(self, df: DataFrame, database: str, table: str, run_date: date | str, **options: str) -> StagedSnapshot:
+        """Write ``df`` where no reader looks, and leave it to the caller to show it. A failed write leaves nothing.
+
+        ``options`` go to the Parquet writer.
+        """
         folder = self.table_folder(database, table)
         if WRITE_COLUMN in df.columns:
             raise ValueError(f"The lake's folders use the column name {WRITE_COLUMN!r}; rename it in {table}")
@@ -81,7 +84,7 @@ class Lake:
         target = VersionedFolder(self.spark, _date_folder(folder, run_date))
         draft = files.DraftFolder(self.spark, self.root)
         try:
-            df.drop(RUN_DATE).write.option(MARKER_OPTION, False).parquet(draft.path)
+            df.drop(RUN_DATE).write.options(**options).option(MARKER_OPTION, False).parquet(draft.path)
         except Exception:
             draft.discard()
             raise

@@ -122,6 +122,14 @@ def test_audited_ingest_skips_missing_and_unreadable_tables(lake, frame):
     )
 
 
+def test_the_audit_log_alone_is_written_without_statistics(lake, frame):
+    ingest_with_audit(lambda name: frame("x string", [("a",)]), THREE_TABLES[:1], lake, DECEMBER)
+    for table, has_statistics in ((AUDIT_LOG_TABLE, False), (("db", "first"), True)):
+        group = pq.read_metadata(local_files(lake.latest(*table))[-1]).row_group(0)
+        assert {group.column(n).is_stats_set for n in range(group.num_columns)} == {has_statistics}
+    assert_rows(lake.latest(*AUDIT_LOG_TABLE).where("status = 'failed' AND row_key = 'a'").select("value"), [("a",)])
+
+
 def test_a_table_whose_audit_fails_leaves_nothing_and_is_recovered_once(lake, frame):
     rows, reads = frame("x string", [(None,)]), Counter()
 
