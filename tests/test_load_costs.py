@@ -13,7 +13,7 @@ from starloom.operators.joins import lookup_join
 from starloom.operators.ranges import ranged_join
 from starloom.plans.incremental import IncrementalFact, Load, store_headers
 from starloom.plans.queries import mart_upsert
-from starloom.plans.refresh import upsert_star
+from starloom.plans.refresh import preview_refresh, upsert_star
 from starloom.plans.schema import FACT_ORDERS, LIVE_FACT_ORDERS
 from starloom.plans.staging_queries import sales_key_collisions
 from starloom.plans.star import Star
@@ -125,3 +125,12 @@ def test_keys_are_counted_in_as_many_tasks_as_the_lines_need(spark, sales_dir, c
     counts = sales_key_collisions(spark, sales_dir)
     assert re.findall(r"Exchange hashpartitioning\(sales_key.*?(\d+)\)", plan_of(counts)) == ["3"]
     assert_rows(counts, [(LINES, LINES, 0)])
+
+
+def test_a_preview_compares_only_the_rows_near_a_change(spark, sales_dir, mart):
+    sources = RawZone(spark, sales_dir).current
+    mart.upsert(FACT_ORDERS, Star(spark, sources).standing_lines(), unique=True)
+    with rows_moved(spark) as moved:
+        preview = {name: counts for name, *counts in preview_refresh(amended(sources), mart).collect()}
+    assert preview[FACT_ORDERS.name] == [1, 1, LINES - 3, 2]
+    assert LINES < moved["shuffled"] < 2.8 * LINES
