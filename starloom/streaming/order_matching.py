@@ -12,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import seconds_between
 from starloom.operators.conform import conform, labelled, stack
-from starloom.operators.joins import lookup_join
+from starloom.operators.ranges import ranged_join
 from starloom.plans.incremental import store_headers
 from starloom.plans.schema import ORDER_HEADERS, ORDER_RANGE, ORDERS_PER_PARTITION
 from starloom.sources.mart import Mart, MartTable
 from starloom.sources.raw import LANDED_AT
-from starloom.workspace import discarding_steps, materialize
+from starloom.workspace import discarding_steps
 
 _DELIVERED = {
     "line_id": "bigint",
@@ -58,10 +58,10 @@ def match_lines(lines: DataFrame, headers: DataFrame, mart: Mart, within_hours:
 
         # The checkpoint keeps the stream's id, so a replayed batch has the same name and overwrites its own rows.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        copies = batch.where("NOT is_header").groupBy("line_id", "order_id", LANDED_AT).count()
-        new_lines = conform(copies, _DELIVERED, {"batch": F.lit(f"{stream_id}/{batch_id}"), "copies": F.col("count")})
+        delivery = {"batch": F.lit(f"{stream_id}/{batch_id}"), "copies": F.lit(1)}
+        new_lines = conform(batch.where("NOT is_header"), _DELIVERED, delivery)
         waiting = mart.read(LINE_MATCHES, near=new_headers).where("NOT has_header").select(*_DELIVERED)
-        candidates = materialize(new_lines.union(waiting))
+        candidates = labelled(new_lines, is_new=True).union(labelled(waiting, is_new=False))
         mart.upsert(LINE_MATCHES, _judge(candidates, mart.read(ORDER_HEADERS, near=candidates), within_hours))
 
     return stack([labelled(lines, is_header=False), labelled(headers, is_header=True)]).writeStream.foreachBatch(match)
@@ -79,8 +79,14 @@ def matched_lines(mart: Mart) -> DataFrame:
     )
 
 
+def _count_copies(lines: DataFrame, order: list[str]) -> DataFrame:
+    """New lines are counted apart from waiting ones, so a replayed batch does not add to its own stored counts."""
+    return lines.groupBy(*order, "line_id", "batch", LANDED_AT, "is_new").agg(F.sum("copies").alias("copies"))
+
+
 def _judge(lines: DataFrame, headers: DataFrame, within_hours: int) -> DataFrame:
-    joined = lookup_join(lines, headers.withColumnRenamed(LANDED_AT, "header_at"), "order_id")
+    headers = headers.withColumnRenamed(LANDED_AT, "header_at")
+    joined = ranged_join(lines, headers, "order_id", "left", reduce_rows=_count_copies)
     matched = F.coalesce(F.abs(seconds_between(LANDED_AT, "header_at")) <= within_hours * 3600, F.lit(False))
     verdict = {
         "has_header": F.isnotnull("header_at"),

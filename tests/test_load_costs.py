@@ -21,6 +21,7 @@ from starloom.sources.mart import MartTable
 from starloom.sources.raw import RawZone
 from starloom.streaming.deliveries import catch_up, read_deliveries
 from starloom.streaming.ingest import upsert_food_fact
+from starloom.streaming.order_matching import match_lines, matched_lines
 from tests.comparing import assert_rows, local_files, plan_of, tuples
 from tests.costs import rows_moved
 
@@ -134,3 +135,15 @@ def test_a_preview_compares_only_the_rows_near_a_change(spark, sales_dir, mart):
         preview = {name: counts for name, *counts in preview_refresh(amended(sources), mart).collect()}
     assert preview[FACT_ORDERS.name] == [1, 1, LINES - 3, 2]
     assert LINES < moved["shuffled"] < 2.8 * LINES
+
+
+def test_streamed_lines_are_counted_and_matched_in_one_shuffle(spark, sales_dir, mart, tmp_path):
+    tables = RawZone(spark, sales_dir).tables(["food_order_details", "food_orders"])
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/inbox/{name}")
+    with rows_moved(spark) as moved:
+        streams = (read_deliveries(spark, f"{tmp_path}/inbox", name) for name in tables)
+        catch_up(match_lines(*streams, mart), f"{tmp_path}/checkpoint")
+    assert matched_lines(mart).where("matched").count() == LINES
+    # The other shuffle is the upsert's.
+    assert LINES < moved["shuffled"] < 2.2 * LINES and moved["written"] < 1.2 * LINES
