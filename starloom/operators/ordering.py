@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import total
 from starloom.operators.conform import literal_frame
 from starloom.operators.joins import lookup_join
+from starloom.operators.sizing import shuffle_partitions, task_count
 from starloom.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows from 0 in its lower 33 bits.
@@ -38,22 +39,29 @@ def first_rows_per_group(
     return df.withColumn(number_as, position).where(F.col(number_as) <= count)
 
 
-def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """``df`` sorted across and within partitions. Rows that tie may span partitions, so many copies overload none."""
-    sliced = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
+def sorted_slices(df: DataFrame, order_by: Sequence[Column | str], rows: int = 0) -> DataFrame:
+    """``df`` sorted across and within partitions. Rows that tie may span partitions, so many copies overload none.
+
+    Given about how many ``rows`` there are, it takes more partitions than the session's if those would be too large.
+    """
+    tasks = task_count(df, rows) if rows else 0
+    partitions = [tasks] if tasks > shuffle_partitions(df) else []
+    sliced = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*partitions, *order_by, "_origin")
     return sliced.sortWithinPartitions(*order_by).drop("_origin")
 
 
 def with_sequence(
-    df: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1, *, in_order: bool = False
+    df: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1, *, in_order: bool = False, rows: int = 0
 ) -> DataFrame:
     """Number all rows from ``start`` without gaps. Rows that tie take consecutive numbers.
 
     ``in_order`` also sorts the result across and within partitions. The ranges are known by then and are not sampled.
+    ``rows`` is as in ``sorted_slices``.
     """
     # Storing the slices pins their boundaries and positions, which a recomputation would sample afresh.
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    slices = materialize(sorted_slices(df, order_by).withColumns({"_slice": F.spark_partition_id(), name: position}))
+    places = {"_slice": F.spark_partition_id(), name: position}
+    slices = materialize(sorted_slices(df, order_by, rows).withColumns(places))
     sizes = dict(sorted(slices.groupBy("_slice").count().collect()))
     firsts = zip(sizes, itertools.accumulate(sizes.values(), initial=start))
     offsets = literal_frame(df.sparkSession, firsts, "_slice int, _first bigint")

@@ -172,7 +172,8 @@ class NumberedStar(Star):
         The lines are sorted under their numeric ids, and their text keys are built only afterwards.
         """
         joined, entry_order = stack(run_each(self.spark, self._joined_lines, SYSTEMS)), ["source_system_id", "line_id"]
-        numbered = with_sequence(joined, "sales_key", entry_order, self.FIRST_SALES_KEY, in_order=True)
+        delivered = orders.all_lines(self.tables).count()
+        numbered = with_sequence(joined, "sales_key", entry_order, self.FIRST_SALES_KEY, in_order=True, rows=delivered)
         is_music = F.col("source_system_id") == MUSIC.id
         music, food = self._fact_columns(MUSIC), self._fact_columns(FOOD)
         mapping = {name: F.when(is_music, music[name]).otherwise(food[name]) for name in music if name != "sales_key"}
@@ -180,7 +181,7 @@ class NumberedStar(Star):
 
     def _joined_lines(self, system: SourceSystem) -> DataFrame:
         delivered = orders.lines(self.tables, system).select(*orders.LINE_KEY, "line_id", *orders.LINE_MEASURES)
-        return orders.with_header(delivered, orders.headers(self.tables, system)).drop("has_header")
+        return orders.with_header_by_range(delivered, orders.headers(self.tables, system)).drop("has_header")
 
     def _fact_columns(self, system: SourceSystem) -> dict[str, Column]:
         return orders.fact_columns(system) | {

@@ -16,7 +16,7 @@ from starloom.plans.queries import mart_upsert
 from starloom.plans.refresh import preview_refresh, upsert_star
 from starloom.plans.schema import FACT_ORDERS, LIVE_FACT_ORDERS
 from starloom.plans.staging_queries import sales_key_collisions
-from starloom.plans.star import Star
+from starloom.plans.star import NumberedStar, Star
 from starloom.sources.mart import MartTable
 from starloom.sources.raw import RawZone
 from starloom.streaming.deliveries import catch_up, read_deliveries
@@ -147,3 +147,12 @@ def test_streamed_lines_are_counted_and_matched_in_one_shuffle(spark, sales_dir,
     assert matched_lines(mart).where("matched").count() == LINES
     # The other shuffle is the upsert's.
     assert LINES < moved["shuffled"] < 2.2 * LINES and moved["written"] < 1.2 * LINES
+
+
+def test_a_rebuild_sorts_in_as_many_tasks_as_the_lines_need(spark, sales_dir, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.sql.files.maxPartitionBytes", "1mb")
+    fact = NumberedStar(spark, RawZone(spark, sales_dir).current).order_lines()
+    rows = tuples(fact.select("sales_key", "line_id", F.spark_partition_id()).toArrow())
+    assert [row[:2] for row in rows] == [(NumberedStar.FIRST_SALES_KEY + n, n) for n in range(LINES)]
+    assert len({row[2] for row in rows}) == 3
