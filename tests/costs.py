@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the counter holds the numbers of rows ``shuffled`` and ``written`` in it."""
+    """After the block, the counter holds its rows ``shuffled`` and ``written``, and the ``memory`` to sort in."""
     context, moved, tag = spark.sparkContext._jsc.sc(), Counter(), uuid.uuid4().hex
 
     def stages() -> set[int]:
@@ -28,3 +28,4 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         spark.sparkContext.removeJobTag(tag)
     for stage in map(context.statusStore().lastStageAttempt, stages()):
         moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        moved.update(memory=stage.peakExecutionMemory())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dedupe import keep_last
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranges import ranged_join
+from starloom.plans.backup import back_up, restore
 from starloom.plans.incremental import IncrementalFact, Load, store_headers
 from starloom.plans.queries import mart_upsert
 from starloom.plans.refresh import preview_refresh, upsert_star
@@ -156,3 +157,11 @@ def test_a_rebuild_sorts_in_as_many_tasks_as_the_lines_need(spark, sales_dir, co
     rows = tuples(fact.select("sales_key", "line_id", F.spark_partition_id()).toArrow())
     assert [row[:2] for row in rows] == [(NumberedStar.FIRST_SALES_KEY + n, n) for n in range(LINES)]
     assert len({row[2] for row in rows}) == 3
+
+
+def test_backups_and_restores_copy_rows_without_sorting_them(spark, mart, tmp_path):
+    mart.insert(ITEMS, items(spark, 100).withColumn("id", F.col("id") * 5_000))
+    with rows_moved(spark) as moved:
+        back_up(mart, f"{tmp_path}/backups", datetime(2024, 1, 1))
+        restore(mart, f"{tmp_path}/backups")
+    assert (moved["written"], moved["shuffled"], moved["memory"]) == (200, 0, 0)
