@@ -165,3 +165,10 @@ def test_backups_and_restores_copy_rows_without_sorting_them(spark, mart, tmp_pa
         back_up(mart, f"{tmp_path}/backups", datetime(2024, 1, 1))
         restore(mart, f"{tmp_path}/backups")
     assert (moved["written"], moved["shuffled"], moved["memory"]) == (200, 0, 0)
+
+
+def test_rows_for_partitions_of_their_own_are_written_once_and_not_compared(spark, mart):
+    mart.upsert(ITEMS, items(spark, 1_000))
+    with rows_moved(spark) as moved:
+        mart.upsert(ITEMS, items(spark, 1_000).withColumn("id", F.col("id") + 100_000), unique=True)
+    assert (moved["written"], moved["shuffled"], mart.read(ITEMS).count()) == (1_000, 0, 2_000)
