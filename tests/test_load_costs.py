@@ -57,7 +57,7 @@ def items(spark, count):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("key", ["nullif(id DIV 4 - 500, 3)", "if(id % 4 > 0, 7, id)", "if(id % 4 > 0, NULL, id)"])
-def test_a_ranged_join_is_a_plain_join_that_overloads_no_task(spark, configure, how, key):
+def test_a_ranged_join_is_a_plain_join_that_overloads_no_task(spark, configure, as_if_large, how, key):
     configure("spark.sql.files.maxPartitionBytes", "1mb")
     rows = spark.range(160_000, numPartitions=16).selectExpr(f"{key} AS k", "id")
     lookup = spark.range(-400, 150_000).selectExpr("id AS k", "-id AS v")
