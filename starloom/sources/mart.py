@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import column, quoted
 from starloom.functions.keys import hash_key
-from starloom.operators.changes import narrow_to_differences
+from starloom.operators.changes import compare_copies, narrow_to_differences
 from starloom.operators.conform import labelled, literal_frame, stack
 from starloom.operators.dedupe import keep_last
 from starloom.operators.ordering import sorted_slices
 from starloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from starloom.sources import files
+from starloom.sources.parquet import compact_options
 from starloom.sources.sql import query_tables
 from starloom.workspace import discarding_steps, materialize, materialize_observing
 
@@ -159,6 +160,7 @@ class Mart:
 
         Within the batch the last row by ``order_by`` wins; those columns need not belong to the table. The batch is
         computed once. Only its partitions are read, and only those in which a row really changes are written again.
+        Where it repeats most of a large partition, its own files take that partition's place.
 
         ``unique`` promises that no key repeats in the batch, and ``clustered`` says that each of its tasks holds rows
         of only a few partitions. Each saves a shuffle of it.
@@ -176,7 +178,7 @@ class Mart:
         draft = files.DraftFolder(self.spark, self.root)
         try:
             _write(table, incoming, draft.path)
-            self._merge(manifest, self._partition_paths(table, draft.path))
+            self._merge(*self._complete_copies(manifest, draft.path))
         finally:
             draft.discard()
 
@@ -212,6 +214,26 @@ class Mart:
                 unused.append(load)
         return [f"{self.root}/{table.name}/{name}" for name in sorted(unused)]
 
+    def _complete_copies(self, manifest: _Manifest, draft: str) -> tuple[_Manifest, dict[str, str]]:
+        """Add to the draft's nearly full copies of partitions the stored rows that they lack.
+
+        Returns the manifest without those partitions, and the drafted ones that may hold something new.
+        """
+        table, folders = manifest.table, manifest.folders
+        drafted = self._partition_paths(table, draft)
+        shared = drafted.keys() & folders.keys()
+        # In a versioned table, a stored row may be newer than its copy.
+        if table.version or not shared:
+            return manifest, drafted
+        stored, incoming = self._scan(table, folders, shared), self._open(table, [drafted[part] for part in shared])
+        if fits_broadcast(stored) or 2 * estimated_bytes(incoming) < estimated_bytes(stored):
+            return manifest, drafted
+        unchanged, superseded, vanished = compare_copies(stored, incoming, table.key, _partition(table))
+        if vanished is not None:
+            _write(table, _gathered(table, vanished), draft, "append")
+        remaining = replace(manifest, folders={part: folders[part] for part in folders.keys() - superseded})
+        return remaining, {part: drafted[part] for part in drafted.keys() - unchanged}
+
     def _merge(self, manifest: _Manifest, drafted: Mapping[str, str]) -> None:
         """Upsert the drafted partitions. New ones are taken as they are, and rows that stay are copied unshuffled."""
         table, folders, rows = manifest.table, manifest.folders, None
@@ -252,7 +274,7 @@ class Mart:
         if rows is not None:
             _write(table, rows, target)
         for path in drafted:
-            files.move(self.spark, path, f"{target}/{path.rpartition('/')[2]}")
+            files.move(self.spark, path, f"{target}/{path.rpartition('/')[2]}" if table.partition else target)
         if rows is not None or drafted:
             for part, name in self._written(table, load).items():
                 folders[part] = [*folders.get(part, ()), name]
@@ -371,13 +393,14 @@ def _gathered(table: MartTable, rows: DataFrame) -> DataFrame:
     return rows.withColumn(_PART, _partition(table)).hint("rebalance", _PART).drop(_PART)
 
 
-def _write(table: MartTable, rows: DataFrame, folder: str) -> None:
+def _write(table: MartTable, rows: DataFrame, folder: str, mode: str = "error") -> None:
+    options = compact_options(rows, many_valued=table.key[:1])
     with _rejections():
         if not table.partition:
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder, mode)
             return
         with _several_open_files(rows.sparkSession):
-            rows.withColumn(_PART, _partition(table)).write.parquet(folder, partitionBy=_PART)
+            rows.withColumn(_PART, _partition(table)).write.options(**options).parquet(folder, mode, partitionBy=_PART)
 
 
 @contextmanager
