@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +27,17 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         yield moved
     finally:
         spark.sparkContext.removeJobTag(tag)
-    for stage in map(context.statusStore().lastStageAttempt, stages()):
+    completed = 0
+    for stage_id in stages():
+        try:
+            stage = context.statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # A long session forgets its skipped stages first. They moved nothing.
+            if "No stage with id" not in str(error):
+                raise
+            continue
+        completed += stage.status().name() == "COMPLETE"
         moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
         moved.update(memory=stage.peakExecutionMemory())
+    jobs = map(context.statusStore().job, context.statusTracker().getJobIdsForTag(tag))
+    assert completed >= sum(job.numCompletedStages() for job in jobs), "A stage that ran was not counted"

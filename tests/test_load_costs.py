@@ -172,3 +172,16 @@ def test_rows_for_partitions_of_their_own_are_written_once_and_not_compared(spar
     with rows_moved(spark) as moved:
         mart.upsert(ITEMS, items(spark, 1_000).withColumn("id", F.col("id") + 100_000), unique=True)
     assert (moved["written"], moved["shuffled"], mart.read(ITEMS).count()) == (1_000, 0, 2_000)
+
+
+@pytest.mark.parametrize("ids", [range(200), [*range(200), 7]], ids=["unique", "repeated"])
+def test_a_refresh_picks_winners_in_a_dimension_only_if_a_key_repeats(spark, raw_zone, mart, monkeypatch, ids):
+    promised = {}
+
+    def upsert(self, table, batch, *, unique=False, clustered=False):
+        promised[table.name] = unique
+
+    monkeypatch.setattr(type(mart), "upsert", upsert)
+    tracks = [{"track_id": track_id, "name": f"Made-up track {n}"} for n, track_id in enumerate(ids)]
+    upsert_star(Star(spark, RawZone(spark, raw_zone(music_tracks=tracks)).current), mart)
+    assert promised["dim_products"] == (len(set(ids)) == len(ids))
