@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import ROW_KEY, id_of, keyed, store, text_function, with_facts
+from starloom.llm.frames import ROW_KEY, id_of, keyed, store, store_scan, text_function, with_facts
 from starloom.llm.words import ALPHANUMERIC, Words, ranges, rolling_hashes
 
 MIN_MATCH = 5
@@ -142,7 +142,7 @@ def _keyed_matches(
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
         index = docs.sparkSession.sparkContext.broadcast(_seed_index(block, min_match))
         match = text_function(partial(_match, index=index, min_match=min_match, min_coverage=min_coverage), _MATCHES)
-        found.append(store(keyed(docs, match("text").alias("matches")).select(*ROW_KEY, F.inline("matches"))))
+        found.append(store_scan(keyed(docs, match("text").alias("matches")).select(*ROW_KEY, F.inline("matches"))))
         index.destroy()
     return reduce(DataFrame.union, found)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import store, text_function, with_fields
+from starloom.llm.frames import store_scan, text_function, with_fields
 from starloom.llm.words import NON_NEWLINE, Words, rolling_hashes, scramble, slices, struct_array
 from starloom.operators.ordering import first_rows_per_group
 
@@ -89,7 +89,7 @@ def fit_references(
     """
     texts = docs.select(F.col("lang").cast("string"), "text")
     tallies = texts.mapInArrow(partial(_tally, limits=limits), _TALLIES)
-    tallies = store(tallies.groupBy("lang", "word", "class", "step").agg(F.sum("n").alias("n")))
+    tallies = store_scan(tallies.groupBy("lang", "word", "class", "step").agg(F.sum("n").alias("n")))
 
     medians = tallies.where("class IS NOT NULL").groupBy("lang", "class")
     medians = medians.agg(F.percentile("step", 0.5, F.col("n")).alias("step"), F.sum("n").alias("documents"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import as_column
-from starloom.llm.frames import store_counting
+from starloom.llm.frames import small_batches, store_counting
 from starloom.llm.tokens import share_tokenizer, token_count
 from starloom.llm.words import owners_of, ranges
 
@@ -63,14 +63,14 @@ def pack_best_fit(
     """
     if min(capacity, max_per_source, group_size) < 1:
         raise ValueError("capacity, max_per_source and group_size must be positive")
-    items, count = store_counting(
-        docs.select(
-            F.col("doc_id").cast("long"),
-            as_column(source).cast("string").alias("source"),
-            as_column(cluster).cast("string").alias("cluster"),
-            F.greatest(as_column(length).cast("long"), F.lit(0)).alias("length"),
-        )
+    measured = docs.select(
+        F.col("doc_id").cast("long"),
+        as_column(source).cast("string").alias("source"),
+        as_column(cluster).cast("string").alias("cluster"),
+        F.greatest(as_column(length).cast("long"), F.lit(0)).alias("length"),
     )
+    with small_batches(docs.sparkSession):
+        items, count = store_counting(measured)
     groups = max(math.ceil(count / group_size), 1)
     # The copies of a repeated row have one hash, so they are counted and shared out over consecutive groups.
     shares = items.groupBy(*items.columns).count()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.frames import ROW_KEY, id_of, keyed, store, text_function
+from starloom.llm.frames import ROW_KEY, id_of, keyed, store, store_scan, text_function
 from starloom.llm.golay import error_patterns, fuzzy_keys
 from starloom.llm.words import Words, list_array, offsets_of, ranges
 from starloom.operators.joins import lookup_join
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     other. Repeated rows stay repeated, and other columns are ignored. A null id never names a group, so
     ``component_id`` is null only in a group without ids. ``crowded_bucket`` changes the plan but not the result.
     """
-    prints = store(keyed(docs, fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = store_scan(keyed(docs, fingerprint("text", shingle_words).alias("fingerprint")))
     labelled = _label_fingerprints(prints, max_distance, crowded_bucket)
     smallest = labelled.groupBy("root").agg(id_of(F.min("first.rank")).alias("component_id"))
     named = store(lookup_join(labelled, smallest, "root").select("fingerprint", "component_id"))
@@ -68,7 +68,7 @@ def drop_near_duplicates(
 
     Null ids come last, and rows that share the smallest id are told apart by their content.
     """
-    prints = store(keyed(docs, fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = store_scan(keyed(docs, fingerprint("text", shingle_words).alias("fingerprint")))
     labelled = _label_fingerprints(prints, max_distance, crowded_bucket)
     winners = store(labelled.groupBy("root").agg(F.min("first").alias("first")).select("first.*"))
     rows = keyed(docs, F.struct("*").alias("row"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import ROW_KEY, keyed, store, text_function, with_facts, with_fields
+from starloom.llm.frames import ROW_KEY, keyed, store, store_scan, text_function, with_facts, with_fields
 from starloom.llm.minhash import TILE_SIDE, band_keys, cluster_sets, sliding_band_keys, tune_bands
 from starloom.llm.words import Words, list_array, offsets_of, ranges, rolling_hashes, scramble, struct_array
 from starloom.operators.conform import stack
@@ -64,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile
     """
     texts = keyed(docs, "text")
     sketch = partial(_sketch, repeats, tune_bands(repeats.similarity, repeats.recall, repeats.max_hashes))
-    sketches = store(with_fields(texts, text_function(sketch, _SKETCH)("text")).drop("text"))
+    sketches = store_scan(with_fields(texts, text_function(sketch, _SKETCH)("text")).drop("text"))
     paragraphs = sketches.select(*ROW_KEY, F.inline("paragraphs"))
     members = _colliding_paragraphs(paragraphs)
     runs = store(_in_several_documents(sketches.select(*ROW_KEY, F.inline("runs")), "band").drop("first_rank"))
